@@ -16,6 +16,10 @@ NULL_VALUE = "null_value"
 TOO_WIDE = "too_wide"
 
 
+class KeyViolation(ValueError):
+    """A write would leave a table with a null or repeated key."""
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
@@ -51,6 +55,13 @@ def key_problems(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def require_unique_key(rows: DataFrame, table: Table) -> None:
+    """Raise unless ``table``'s key is filled and unique in ``rows``."""
+    problem = key_problems(rows, table.key).first()
+    if problem:
+        raise KeyViolation(f"{table.name}: {problem.asDict()}")
+
+
 def count_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, in one scan: ``row_count``, ``null_count`` and ``blank_count``."""
     types = dict(rows.dtypes)

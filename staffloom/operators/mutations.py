@@ -1,8 +1,8 @@
 """Inserts, updates and merges as set operations. They compute rows; the caller stores them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.ordering import number_rows
@@ -14,14 +14,19 @@ CONFLICT = "conflict"
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the least ``order`` for each key, reduced before the shuffle."""
-    chosen = F.min_by(F.struct(*rows.columns), order)
-    return rows.groupBy(*key).agg(chosen.alias("row")).select("row.*")
+    return _one_per_key(rows, key, lambda row: F.min_by(row, order))
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` for each key, reduced before the shuffle."""
-    chosen = F.max_by(F.struct(*rows.columns), order)
-    return rows.groupBy(*key).agg(chosen.alias("row")).select("row.*")
+    return _one_per_key(rows, key, lambda row: F.max_by(row, order))
+
+
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], choose: Callable[[Column], Column]
+) -> DataFrame:
+    others = F.struct(*(name for name in rows.columns if name not in key))
+    return rows.groupBy(*key).agg(choose(others).alias("row")).select(*key, "row.*")
 
 
 def next_key(target: DataFrame, key: str) -> int:

@@ -241,3 +241,15 @@ SELECT table_name, offered AS offered_rows, rejected AS violating_rows,
 FROM ({_LOAD_COUNTS}) counts(table_name, offered, rejected)
 WHERE table_name <> 'contact_type'
 """
+
+RESUME_STOPPED_MIGRATION = f"""{WITH_MIGRATED}
+SELECT employee_id, last_name, manager_id, title, department_name, username,
+       entry_date AS hire_date, location_name,
+       (SELECT count(*) FROM stored_contact c WHERE c.employee_id = e.employee_id) AS contact_count
+FROM stored_employee e
+LEFT JOIN stored_title USING (title_id)
+LEFT JOIN stored_department USING (department_id)
+LEFT JOIN stored_location USING (location_id)
+LEFT JOIN stored_user_account USING (employee_id)
+LEFT JOIN stored_entry USING (employee_id)
+"""
