@@ -1,10 +1,19 @@
 """How the staff database measures, compares and displays text."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staffloom.functions import ColumnOrName
 
+# Each accented lower-case Latin letter, with the plain letter that it decomposes to.
+_PLAIN_LETTERS = {
+    letter: plain
+    for letter in map(chr, range(0xC0, 0x250))
+    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]) != letter
+}
+
 
 def fold(text: ColumnOrName) -> Column:
     """The form in which text compares: lower case, without trailing spaces."""
@@ -32,3 +41,18 @@ def display_name(last: ColumnOrName = "last_name", first: ColumnOrName = "first_
 def null_if_empty(text: ColumnOrName) -> Column:
     """Null for the empty string, so that it matches nothing in a join."""
     return F.nullif(text, F.lit(""))
+
+
+def simplify(text: ColumnOrName) -> Column:
+    """A lenient form for fuzzy matching: lower case, trimmed and without Latin accents."""
+    accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
+    return F.translate(F.lower(F.trim(text)), accented, plain)
+
+
+def typo_variants(text: ColumnOrName) -> Column:
+    """An array of ``text`` and of ``text`` without each one character.
+
+    Texts that differ by one added, dropped or changed character, or by a swap, share an element.
+    """
+    positions = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.array_distinct(F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, 1)))

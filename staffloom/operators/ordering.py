@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from staffloom.parallel import task_count
+
 RANGES_PER_PARTITION = 8
 SAMPLES_PER_RANGE = 8
 MAX_RANGES = 32_768
@@ -113,11 +115,8 @@ def _with_ranges(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, i
 
 def _split_points(keys: DataFrame) -> list[dict]:
     """Evenly spaced keys, from a sample whose size depends on the cluster but not on the data."""
-    spark = keys.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    slots = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
+    ranges = min(task_count(keys.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES)
+    slots = ranges * SAMPLES_PER_RANGE
     draw = F.xxhash64(*keys.columns)
     drawn = F.struct(*(F.min_by(name, draw).alias(name) for name in keys.columns))
     sample = keys.groupBy(F.pmod(draw, slots)).agg(F.to_json(drawn, _JSON_OPTIONS).alias("key"))

@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs at the same time."""
+"""Keeping the whole cluster busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which this session spreads a shuffle, at least one per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run ``jobs`` side by side and return their results in order.
 

@@ -1,4 +1,4 @@
-"""Which employees and directory accounts take part in the migration."""
+"""Which employees, phones and directory accounts take part in the migration."""
 
 from dataclasses import dataclass
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from staffloom.functions import ColumnOrName
 from staffloom.functions.ldap import guid_text, is_enabled_user, parent_unit
+from staffloom.functions.phones import is_valid_number, parse_phone
 from staffloom.functions.text import fold
 from staffloom.operators.ordering import number_rows
+from staffloom.operators.reshape import unpivot_typed
+from staffloom.schemas.legacy import LEGACY_PHONE_COLUMNS
 
 ACTIVE_STATUS = "A"
 CONTRACTOR_MARK = "Contractor"
@@ -59,6 +62,29 @@ def number_staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return number_rows(employees.where(is_staff(rules)), "employee_id", ["id"])
 
 
+def valid_phones(employees: DataFrame, *keep: str) -> DataFrame:
+    """One row per valid phone of the legacy rows: ``contact_type_id``, ``number`` and ``keep``.
+
+    ``is_first_use`` is false where the employee has the same number in an earlier column.
+    """
+    columns = LEGACY_PHONE_COLUMNS.values()
+    parsed = employees.withColumns({name: parse_phone(name) for name in columns})
+    parsed = parsed.withColumn("numbers", F.array(*columns))
+    phones = unpivot_typed(
+        parsed, [*keep, "numbers"], LEGACY_PHONE_COLUMNS, "contact_type_id", "number"
+    )
+    return (
+        phones.where(is_valid_number(F.col("number")))
+        .withColumn("is_first_use", F.expr("array_position(numbers, number) = contact_type_id"))
+        .drop("numbers")
+    )
+
+
+def with_payroll_key(rows: DataFrame) -> DataFrame:
+    """Add ``payroll_key``, on which HR rows and directory accounts join."""
+    return rows.withColumn("payroll_key", fold("payroll_id"))
+
+
 def staff_accounts(export: DataFrame, search_base: str = STAFF_UNIT) -> DataFrame:
     """The enabled personal accounts directly under ``search_base``.
 
