@@ -39,8 +39,7 @@ def trial_migration(spark: SparkSession, source_folder: str, *tables: Table) ->
 
 def contact_database(spark: SparkSession, source_folder: str) -> Database:
     """A temporary database with just the contact table, which needs no directory export."""
-    contacts = staging.stage_contacts(staging.clean_staff(_employees(spark, source_folder)))
-    return _load_alone(CONTACT, contacts)
+    return _load_alone(CONTACT, stage_contacts(spark, source_folder))
 
 
 def migrate_hr_database(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -102,6 +101,41 @@ def stage_managers(spark: SparkSession, source_folder: str) -> DataFrame:
     return staging.stage_managers(keys)
 
 
+def stage_locations(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The sites with active staff under their new keys, before any constraint applies."""
+    return trial_migration(spark, source_folder).staged.locations()
+
+
+def stage_titles(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The staged employees' distinct titles under their new keys."""
+    return staging.stage_titles(_employees(spark, source_folder).where(is_staff()))
+
+
+def stage_departments(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The departments of the staged employees with a GUID, under their new keys."""
+    return trial_migration(spark, source_folder).staged.departments()
+
+
+def stage_contacts(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The staged employees' valid phones as keyed, typed rows, with the numbers still integers."""
+    return staging.stage_contacts(staging.clean_staff(_employees(spark, source_folder)))
+
+
+def stage_entries(spark: SparkSession, source_folder: str) -> DataFrame:
+    """One hire entry per staged employee."""
+    return staging.stage_entries(number_staff(_employees(spark, source_folder)))
+
+
+def stage_users(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The staged employees' logins under their new keys."""
+    return staging.stage_users(trial_migration(spark, source_folder).staged.employees())
+
+
+def stage_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The staged employees' nicknames, with both the new and the legacy employee key."""
+    return staging.stage_aliases(staging.clean_staff(_employees(spark, source_folder)))
+
+
 def preview_staged_employees(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each staged employee as one wide row, before anything is loaded."""
     staged = trial_migration(spark, source_folder).staged
@@ -109,6 +143,12 @@ def preview_staged_employees(spark: SparkSession, source_folder: str) -> DataFra
     return preview_employees(*tables)
 
 
+def preview_employee_rows(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The preview cut down to the employee table's columns, showing any key that would repeat."""
+    columns = [name for name in EMPLOYEE.columns if name != "location_id"]
+    return preview_staged_employees(spark, source_folder).select(*columns)
+
+
 def load_employees(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded and rejected employees, with the text behind their title and department keys."""
     migration = trial_migration(spark, source_folder, EMPLOYEE)
@@ -136,8 +176,7 @@ def load_departments(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def load_titles(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded and rejected job titles."""
-    titles = staging.stage_titles(_employees(spark, source_folder).where(is_staff()))
-    return _load_alone(TITLE, titles).read_offered(TITLE)
+    return _load_alone(TITLE, stage_titles(spark, source_folder)).read_offered(TITLE)
 
 
 def load_user_accounts(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -147,14 +186,12 @@ def load_user_accounts(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def load_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded and rejected nicknames."""
-    aliases = staging.stage_aliases(staging.clean_staff(_employees(spark, source_folder)))
-    return _load_alone(ALIAS, aliases).read_offered(ALIAS)
+    return _load_alone(ALIAS, stage_aliases(spark, source_folder)).read_offered(ALIAS)
 
 
 def load_hire_entries(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded hire entries."""
-    entries = staging.stage_entries(number_staff(_employees(spark, source_folder)))
-    return _load_alone(ENTRY, entries).read(ENTRY)
+    return _load_alone(ENTRY, stage_entries(spark, source_folder)).read(ENTRY)
 
 
 def load_contacts(spark: SparkSession, source_folder: str) -> DataFrame:

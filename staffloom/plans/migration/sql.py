@@ -196,9 +196,33 @@ phones AS (
     FROM stored_contact GROUP BY employee_id)
 """
 
+STAGE_LOCATIONS = f"""
+SELECT * EXCLUDE (old_location_id, reject_reason), old_location_id FROM ({LOAD_LOCATIONS})
+"""
+
+STAGE_TITLES = f"SELECT title_id, title FROM ({LOAD_TITLES})"
+
+STAGE_DEPARTMENTS = f"{WITH_MIGRATED} FROM stored_department"
+
+STAGE_CONTACTS = f"SELECT * REPLACE (contact::BIGINT AS contact) FROM ({LOAD_CONTACTS})"
+
+STAGE_ENTRIES = LOAD_HIRE_ENTRIES
+
+STAGE_USERS = f"{WITH_MIGRATED} SELECT * EXCLUDE (reject_reason) FROM offered_user_account"
+
+STAGE_ALIASES = f"""{WITH_MIGRATED}
+SELECT alias_id, employee_id, a.alias, old_id FROM offered_alias a JOIN staged USING (employee_id)
+"""
+
+PREVIEW_EMPLOYEE_ROWS = f"""{WITH_MIGRATED}
+SELECT employee_id, first_name, last_name, mail, organization_id, title_id, department_id,
+       manager_id
+FROM linked
+"""
+
 LOAD_EMPLOYEES = f"{WITH_MIGRATED} FROM offered_employee"
 
-LOAD_DEPARTMENTS = f"{WITH_MIGRATED} FROM stored_department"
+LOAD_DEPARTMENTS = STAGE_DEPARTMENTS
 
 LOAD_USER_ACCOUNTS = f"{WITH_MIGRATED} FROM offered_user_account"
 

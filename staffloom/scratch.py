@@ -1,11 +1,12 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffloom.sources import filesystem
+from staffloom.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,9 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty shared folder, which is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/staffloom-{label}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,13 +39,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` as a scratch table and read them back, in session ``spark`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a scratch table and read them back.
 
     Unlike a checkpoint, the table tells the optimizer its true size, so use this inside loops
     and for a join side that should be broadcast only if it turns out to be small.
     """
-    spark = spark or rows.sparkSession
-    path = f"{new_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    return _write_and_read(spark, rows, new_folder(spark, "table"))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read in session ``spark`` and kept only for a ``with`` block."""
+    with TemporaryFolder(spark, shared_folder(spark), "table") as folder:
+        yield _write_and_read(spark, rows, folder)
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

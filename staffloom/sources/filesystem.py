@@ -1,5 +1,7 @@
 """The few folder operations that the library needs, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +30,21 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends; fail if it exists."""
-    system, location = _resolve(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A newly made, uniquely named folder under ``parent``. It is all this library ever deletes.
+
+    It is removed at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/staffloom-{label}-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
