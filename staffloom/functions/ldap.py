@@ -1,5 +1,7 @@
 """Expressions over directory entries: GUIDs, distinguished names and account flags."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def parent_unit(dn: ColumnOrName) -> Column:
     return F.substr(dn, F.length(own_name) + 1)
 
 
+def is_directly_under(dn: ColumnOrName, unit: str) -> Column:
+    """Whether ``unit`` is the entry's ``parent_unit``, ignoring case and trailing spaces."""
+    return fold(dn).rlike(rf"(?s)\A{_NAME_PART}{re.escape(unit.rstrip(' ').lower())}\z")
+
+
 def unit_and_ancestors(dn: ColumnOrName) -> Column:
     """An array of ``dn`` and every unit above it, nearest first."""
     parts = F.regexp_extract_all(dn, F.lit(rf"(?s)\G{_NAME_PART}"), 0)
@@ -45,8 +52,8 @@ def unit_and_ancestors(dn: ColumnOrName) -> Column:
 def is_enabled_user() -> Column:
     """Whether a directory entry is a person's account and is not disabled."""
     flags = F.coalesce("account_control", F.lit(0))
-    return (
-        (fold("object_category") == "person")
-        & (flags.bitwiseAND(DISABLED_FLAG) == 0)
-        & F.exists("object_class", lambda name: fold(name) == "user")
+    # The exact test settles nearly every entry without folding each of its classes.
+    is_user = F.array_contains("object_class", "user") | F.exists(
+        "object_class", lambda name: fold(name) == "user"
     )
+    return (fold("object_category") == "person") & (flags.bitwiseAND(DISABLED_FLAG) == 0) & is_user

@@ -9,6 +9,9 @@ NUMBER_LENGTH = 10
 
 _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
+# The integers that print as ten characters.
+_VALID_NUMBERS = ((1_000_000_000, 9_999_999_999), (-999_999_999, -100_000_000))
+
 
 def parse_phone(text: ColumnOrName) -> Column:
     """The integer in ``text``: 0 if it is blank, null unless it is digits that fit 64 bits.
@@ -19,15 +22,16 @@ def parse_phone(text: ColumnOrName) -> Column:
     return F.when(trimmed.rlike(_SIGNED_DIGITS), trimmed.try_cast("bigint")).when(trimmed == "", 0)
 
 
-def is_valid_number(number: Column) -> Column:
-    """Whether an integer prints as ten characters, of which a minus sign is one."""
-    return F.length(number.cast("string")) == NUMBER_LENGTH
+def is_valid_number(column: str) -> Column:
+    """Whether the integer in ``column`` prints as ten characters, of which a minus sign is one."""
+    return F.expr(
+        " or ".join(f"`{column}` >= {low} and `{column}` <= {high}" for low, high in _VALID_NUMBERS)
+    )
 
 
-def valid_phone(text: ColumnOrName) -> Column:
-    """The integer in ``text`` if the phone rule keeps it, else null."""
-    number = parse_phone(text)
-    return F.when(is_valid_number(number), number)
+def valid_number(column: str) -> Column:
+    """The integer in ``column`` if the phone rule keeps it, else null."""
+    return F.when(is_valid_number(column), F.col(column))
 
 
 def phone_outcome(text: ColumnOrName, number: Column) -> Column:

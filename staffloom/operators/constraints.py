@@ -39,7 +39,7 @@ def check_rows(rows: DataFrame, table: Table) -> DataFrame:
     """
     reasons = ["reject_reason"] if "reject_reason" in rows.columns else []
     bad_keys = key_problems(rows, table.key)
-    if bad_keys.count():
+    if not bad_keys.isEmpty():
         rows = flag_listed(rows, bad_keys, table.key, "_repeated")
         reasons.append(F.when(F.col("_repeated"), REPEATED_KEY))
     reasons.append(violation([*table.key, *table.required], table.widths))

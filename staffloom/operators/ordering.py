@@ -1,7 +1,7 @@
 """Row numbers and running aggregates that never put a whole table or group into one task.
 
 A plain window sorts each group in a single task. Here the sort order is cut into ranges of about
-equal size, each range is windowed by itself, and what the earlier ranges add up to is carried in.
+equal size, each range is sorted by itself, and what the earlier ranges add up to is carried in.
 
 The input is read three times, twice for a few columns only, so checkpoint it if it is costly or
 not deterministic. The ranges are fixed as literals, so a task that is rerun gets the same rows.
@@ -18,45 +18,45 @@ from pyspark.sql.types import ArrayType
 
 from staffloom.parallel import task_count
 
-RANGES_PER_PARTITION = 8
-SAMPLES_PER_RANGE = 8
-MAX_RANGES = 32_768
+MIN_ROWS_PER_RANGE = 10_000
+SAMPLES_PER_TASK = 128
+MAX_SAMPLES = 500_000
+
+# Pieces of groups are hashed to tasks, so they must be smaller than a task's share to even out.
+_PIECES_PER_TASK = 8
+
+# The low bits of ``monotonically_increasing_id`` count the rows of a partition.
+_ROW_INDEX_MASK = 2**33 - 1
 
 _RANGE = "_range"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1
-) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
     """Add column ``name``, counting up from ``start`` without gaps."""
-    numbered = running_counts(rows, {name: F.lit(1)}, order_by)
-    return numbered if start == 1 else numbered.withColumn(name, F.col(name) + (start - 1))
-
-
-def number_within(
-    rows: DataFrame, name: str, within: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Add column ``name``, counting up from 1 in each group, however large the group is."""
-    return running_within(rows, {name: F.lit(1).cast("bigint")}, within, order_by)
+    ranged, ranges = _with_ranges(rows, order_by)
+    earlier = _earlier_totals(ranged, ranges, {name: F.lit(1)})[name]
+    index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
+    in_order = ranged.repartitionById(ranges, _RANGE).sortWithinPartitions(*order_by)
+    return in_order.withColumn(name, earlier + index + start).drop(_RANGE)
 
 
 def running_counts(
     rows: DataFrame, counts: Mapping[str, Column], order_by: Sequence[str]
 ) -> DataFrame:
-    """Add the total of each integer in ``counts`` over all rows up to and including this one."""
+    """Add the total of each of the integer ``counts`` over all rows up to and including this one."""
     ranged, ranges = _with_ranges(rows, order_by)
-    ranged = ranged.withColumns(dict(counts))
-    subtotals = ranged.groupBy(_RANGE).agg(*(F.sum(name).alias(name) for name in counts)).collect()
+    earlier = _earlier_totals(ranged, ranges, counts)
+    so_far = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: earlier[name] + F.sum(count).over(so_far) for name, count in counts.items()}
+    return ranged.repartitionById(ranges, _RANGE).withColumns(totals).drop(_RANGE)
 
-    def earlier_ranges(name: str) -> Column:
-        sizes = {row[_RANGE]: row[name] for row in subtotals}
-        offsets = accumulate((sizes.get(index) or 0 for index in range(ranges)), initial=0)
-        return F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), _RANGE)
 
-    so_far = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: earlier_ranges(name) + F.sum(name).over(so_far) for name in counts}
-    return ranged.withColumns(totals).drop(_RANGE)
+def number_within(
+    rows: DataFrame, name: str, within: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Add column ``name``, counting up from 1 in each group, however large the group is."""
+    return running_within(rows, {name: F.lit(1).cast("bigint")}, within, order_by)
 
 
 def running_within(
@@ -70,9 +70,9 @@ def running_within(
     """Add ``aggregate`` of each of ``values`` over the group's rows up to this one.
 
     ``aggregate`` must give the same answer when applied to its own partial results, as ``sum``,
-    ``min``, ``max`` and ``bit_xor`` do. Null keys form a group.
+    ``min`` and ``max`` do. Null keys form a group.
     """
-    ranged, _ = _with_ranges(rows, [*within, *order_by])
+    ranged, _ = _with_ranges(rows, [*within, *order_by], _PIECES_PER_TASK)
     ranged = ranged.withColumns(dict(values))
 
     pieces = ranged.groupBy(_RANGE, *within).agg(*(aggregate(name).alias(name) for name in values))
@@ -99,10 +99,29 @@ def running_within(
     )
 
 
-def _with_ranges(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
+def _earlier_totals(
+    ranged: DataFrame, ranges: int, counts: Mapping[str, Column]
+) -> dict[str, Column]:
+    """For each of ``counts``, its total over the ranges before a row's own."""
+    if ranges == 1:
+        return dict.fromkeys(counts, F.lit(0))
+    sums = (F.sum(count).alias(name) for name, count in counts.items())
+    subtotals = ranged.groupBy(_RANGE).agg(*sums).collect()
+
+    def lookup(name: str) -> Column:
+        sizes = {row[_RANGE]: row[name] for row in subtotals}
+        offsets = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0)
+        return F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), _RANGE)
+
+    return {name: lookup(name) for name in counts}
+
+
+def _with_ranges(
+    rows: DataFrame, order_by: Sequence[str], per_task: int = 1
+) -> tuple[DataFrame, int]:
     """Add the index of each row's range, which rises with the order; also count the ranges."""
     keys = rows.select(*order_by)
-    points = _split_points(keys)
+    points = _split_points(keys, per_task)
     splits = F.from_json(F.lit(json.dumps(points)), ArrayType(keys.schema), _JSON_OPTIONS)
     ranged = rows.withColumns({"_key": F.struct(*order_by), "_splits": splits, _RANGE: F.lit(0)})
     # A binary search among the split points, one projection per halving.
@@ -113,15 +132,17 @@ def _with_ranges(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, i
     return ranged.drop("_key", "_splits"), len(points) + 1
 
 
-def _split_points(keys: DataFrame) -> list[dict]:
+def _split_points(keys: DataFrame, per_task: int) -> list[dict]:
     """Evenly spaced keys, from a sample whose size depends on the cluster but not on the data."""
-    ranges = min(task_count(keys.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES)
-    slots = ranges * SAMPLES_PER_RANGE
-    draw = F.xxhash64(*keys.columns)
-    drawn = F.struct(*(F.min_by(name, draw).alias(name) for name in keys.columns))
-    sample = keys.groupBy(F.pmod(draw, slots)).agg(F.to_json(drawn, _JSON_OPTIONS).alias("key"))
-
-    names = keys.columns
-    points = [json.loads(row.key) for row in sample.collect()]
-    points.sort(key=lambda point: [(name in point, point.get(name)) for name in names])
-    return points[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    names, tasks = keys.columns, task_count(keys.sparkSession)
+    draw = F.xxhash64(*names)
+    drawn = F.struct(*(F.min_by(name, draw).alias(name) for name in names))
+    slots = (
+        keys.groupBy(F.pmod(draw, min(tasks * SAMPLES_PER_TASK, MAX_SAMPLES)))
+        .agg(F.to_json(drawn, _JSON_OPTIONS).alias("key"), F.count("*").alias("rows"))
+        .collect()
+    )
+    sample = [json.loads(slot.key) for slot in slots]
+    sample.sort(key=lambda point: [(name in point, point.get(name)) for name in names])
+    ranges = min(sum(slot.rows for slot in slots) // MIN_ROWS_PER_RANGE, tasks * per_task)
+    return [sample[len(sample) * index // ranges] for index in range(1, ranges)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.functions.phones import valid_phone
+from staffloom.functions.phones import parse_phone, valid_number
 from staffloom.functions.text import fold, null_if_empty
 from staffloom.operators.components import connected_components
 from staffloom.operators.joins import join_skewed
@@ -17,11 +17,11 @@ IDENTIFYING_COLUMNS = (("payroll_id",), ("first_name", "mobile"))
 def person_clusters(employees: DataFrame) -> DataFrame:
     """Each row's ``person_id``: the smallest id that a chain of shared identifiers leads to."""
     identities = checkpoint(
-        employees.select(
+        employees.withColumn("mobile", parse_phone("mobile")).select(
             "id",
             null_if_empty(fold("payroll_id")).alias("payroll_id"),
             null_if_empty(fold("first_name")).alias("first_name"),
-            valid_phone("mobile").alias("mobile"),
+            valid_number("mobile").alias("mobile"),
         )
     )
     by_payroll, by_mobile = (_star_edges(identities, key) for key in IDENTIFYING_COLUMNS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.functions.phones import is_valid_number
+from staffloom.functions.phones import valid_number
 from staffloom.functions.text import display_name
 from staffloom.operators.constraints import REPEATED_KEY, check_rows
 from staffloom.operators.joins import join_skewed
@@ -24,6 +24,8 @@ def load_table(
 
     With ``all_or_nothing``, one such row sends the whole load to quarantine, as it would fail the
     whole statement in a database. Nothing is ever truncated or given a default.
+
+    ``rows`` are read for the check and again for the write; checkpoint them if they are costly.
     """
     offered = table.plus(reject_reason="string") if "reject_reason" in rows.columns else table
     checked = check_rows(offered.conform(rows), table)
@@ -59,7 +61,6 @@ def preview_employees(
     No constraint applies yet, and a department number with several names repeats its employees.
     """
     keyed = departments.withColumn("department_key", rules.comparable("department_number"))
-    numbers = {kind: F.col(name) for kind, name in STAGED_PHONE_COLUMNS.items()}
     return _link(staged, titles, keyed, rules).select(
         "employee_id",
         "alias",
@@ -73,7 +74,7 @@ def preview_employees(
         "department_number",
         "department_name",
         *(
-            F.when(is_valid_number(numbers[kind]), numbers[kind]).alias(name)
+            valid_number(STAGED_PHONE_COLUMNS[kind]).alias(name)
             for kind, name in PROFILE_PHONE_COLUMNS.items()
         ),
         "username",

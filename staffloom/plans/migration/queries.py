@@ -235,7 +235,7 @@ def _employees(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def _load_alone(table: Table, rows: DataFrame) -> Database:
     database = Database.temporary(rows.sparkSession)
-    load_table(database, table, rows)
+    load_table(database, table, scratch.checkpoint(rows))
     return database
 
 

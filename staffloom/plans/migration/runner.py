@@ -22,6 +22,7 @@ from staffloom.schemas import staff
 from staffloom.schemas.legacy import MIGRATION_SOURCES
 from staffloom.schemas.staff import MIGRATED_TABLES
 from staffloom.schemas.table import Table
+from staffloom.scratch import checkpoint
 from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts
 
@@ -112,7 +113,7 @@ class Migration:
         match table:
             case staff.EMPLOYEE:
                 dimensions = run_together(self._spark, [staged.titles, staged.departments])
-                return employee_rows(staged.employees(), *dimensions, staged.rules)
+                return checkpoint(employee_rows(staged.employees(), *dimensions, staged.rules))
             case staff.DEPARTMENT:
                 return staged.departments()
             case staff.TITLE:

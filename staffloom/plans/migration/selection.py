@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.functions import ColumnOrName
-from staffloom.functions.ldap import guid_text, is_enabled_user, parent_unit
+from staffloom.functions.ldap import guid_text, is_directly_under, is_enabled_user
 from staffloom.functions.phones import is_valid_number, parse_phone
 from staffloom.functions.text import fold
 from staffloom.operators.ordering import number_rows
@@ -74,7 +74,7 @@ def valid_phones(employees: DataFrame, *keep: str) -> DataFrame:
         parsed, [*keep, "numbers"], LEGACY_PHONE_COLUMNS, "contact_type_id", "number"
     )
     return (
-        phones.where(is_valid_number(F.col("number")))
+        phones.where(is_valid_number("number"))
         .withColumn("is_first_use", F.expr("array_position(numbers, number) = contact_type_id"))
         .drop("numbers")
     )
@@ -91,8 +91,7 @@ def staff_accounts(export: DataFrame, search_base: str = STAFF_UNIT) -> DataFram
     ``raw_guid`` is the stored GUID in hex, which identifies even an entry whose GUID is damaged;
     ``object_guid`` is its usual printed form. Login and mail are lower-cased.
     """
-    in_unit = fold(parent_unit("dn")) == fold(F.lit(search_base))
-    return export.where(is_enabled_user() & in_unit).select(
+    return export.where(is_enabled_user() & is_directly_under("dn", search_base)).select(
         F.hex("object_guid").alias("raw_guid"),
         guid_text("object_guid").alias("object_guid"),
         "payroll_id",

@@ -34,7 +34,8 @@ def clean_staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     Employees, aliases and contacts are all numbered in legacy id order, so one pass over that
     order hands out all three keys.
     """
-    cleaned = employees.where(is_staff(rules)).select(
+    names = ("first_name", "last_name", "alias")
+    staff = employees.where(is_staff(rules)).select(
         F.col("id").alias("old_id"),
         F.col("loc_id").alias("old_location_id"),
         F.col("manager_id").alias("old_manager_id"),
@@ -42,7 +43,7 @@ def clean_staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
             parse_phone(LEGACY_PHONE_COLUMNS[contact_type]).alias(name)
             for contact_type, name in STAGED_PHONE_COLUMNS.items()
         ),
-        *(capitalize_first(name).alias(name) for name in ("first_name", "last_name", "alias")),
+        *names,
         "anniversary",
         "title",
         "dept_id",
@@ -53,7 +54,8 @@ def clean_staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         "last_alias_id": F.isnotnull("alias").cast("int"),
         "last_contact_id": _contacts_so_far()[-1],
     }
-    return running_counts(cleaned, counts, ["old_id"])
+    keyed = running_counts(staff, counts, ["old_id"])
+    return keyed.withColumns({name: capitalize_first(name) for name in names})
 
 
 def stage_employees(
@@ -123,7 +125,7 @@ def stage_contacts(staff: DataFrame) -> DataFrame:
         for (contact_type, name), position in zip(STAGED_PHONE_COLUMNS.items(), so_far)
     )
     contacts = staff.select("employee_id", F.inline(F.array(*slots)))
-    return contacts.where(is_valid_number(F.col("contact"))).select(
+    return contacts.where(is_valid_number("contact")).select(
         "contact_id", "employee_id", "contact", "contact_type_id"
     )
 
@@ -163,5 +165,5 @@ def stage_managers(staff: DataFrame) -> DataFrame:
 
 def _contacts_so_far() -> list[Column]:
     """For each phone column, the number of valid phones up to and including it."""
-    valid = (is_valid_number(F.col(name)) for name in STAGED_PHONE_COLUMNS.values())
+    valid = map(is_valid_number, STAGED_PHONE_COLUMNS.values())
     return list(accumulate(F.when(flag, 1).otherwise(0) for flag in valid))

@@ -59,13 +59,13 @@ def escalation_coverage(employees: DataFrame) -> DataFrame:
     )
 
     def offer(contact_type: int) -> Column:
-        number = F.col(LEGACY_PHONE_COLUMNS[contact_type])
+        column = LEGACY_PHONE_COLUMNS[contact_type]
         details = F.struct(
             F.col("id").alias("owner_old_id"),
-            number.cast("string").alias("contact"),
+            F.col(column).cast("string").alias("contact"),
             F.lit(contact_type).cast("bigint").alias("contact_type_id"),
         )
-        return F.when(is_valid_number(number), details)
+        return F.when(is_valid_number(column), details)
 
     best = F.coalesce(*map(offer, CALLING_ORDER))
     staff = checkpoint(parsed.select("id", "manager_id", best.alias("best")))
