@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.forest import follow_links
 from staffloom.operators.joins import join_skewed
+from staffloom.operators.pointer_jumping import follow_links
 from staffloom.scratch import materialize
 from staffloom.sources.literals import no_rows
 

@@ -1,11 +1,6 @@
-"""Parent pointers followed to any depth, loops included.
+"""Depths, loops, subtree totals and common ancestors in a table of parent pointers."""
 
-Everything here works by pointer jumping: each pass makes every jump ``HOPS`` times as long, so
-a chain of a million links takes ten passes. Each pass is written to shared storage, which cuts
-the lineage, and many nodes pointing at one ancestor is just a hot join key.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,47 +8,16 @@ from pyspark.sql import functions as F
 
 from staffloom.operators.joins import flag_listed, join_skewed, where_listed
 from staffloom.operators.ordering import running_within
-from staffloom.operators.reshape import union_all
+from staffloom.operators.pointer_jumping import (
+    HOPS,
+    depths_of,
+    follow_links,
+    jump_tables,
+    list_paths,
+)
+from staffloom.operators.reshape import with_expressions
 from staffloom.scratch import checkpoint, materialize
 
-HOPS = 4
-
-
-def follow_links(links: DataFrame) -> DataFrame:
-    """Follow ``links`` (``id``, ``parent``; one per id) until they reach a node without one.
-
-    Gives each id's ``end``, its ``distance`` and the node ``before_end``. If the links circle
-    instead, ``loop_id`` is the smallest id on that loop and ``end`` is some node on it; every node
-    on a loop is the ``end`` of at least one walk.
-    """
-    walks = links.selectExpr(
-        "id",
-        "parent as end",
-        "false as ended",
-        "1L as distance",
-        "id as before_end",
-        "parent as lowest",
-        "parent as lowest_of_last_jump",
-        "false as circling",
-    )
-    # If two successive jumps have the same lowest node, the walk has been around a whole loop.
-    walks = _jump(
-        walks,
-        restart={"lowest_of_last_jump": "lowest"},
-        absorb={
-            "ended": "onward is null or onward.ended",
-            "distance": "distance + coalesce(onward.distance, 0)",
-            "before_end": "coalesce(onward.before_end, before_end)",
-            "lowest": "least(lowest, onward.lowest)",
-            "lowest_of_last_jump": "onward.lowest",
-            "circling": "lowest_of_last_jump = onward.lowest",
-        },
-        settled="circling",
-    )
-    return walks.selectExpr(
-        "id", "end", "distance", "before_end", "if(ended, null, lowest_of_last_jump) as loop_id"
-    )
-
 
 class Forest:
     """Nodes with a unique ``id`` and a ``parent``, which may be null, unknown or part of a loop.
@@ -68,7 +32,8 @@ class Forest:
         self._nodes = nodes
         self._weights = weights
         broods = nodes.groupBy(F.col("parent").alias("id")).agg(
-            F.count("*").alias("children"), *(F.sum(name).alias(f"{name}_below") for name in weights)
+            F.count("*").alias("children"),
+            *(F.sum(name).alias(f"{name}_below") for name in weights),
         )
         self._inner = materialize(nodes.join(broods, "id"))
         self._links = self._links_of(self._inner)
@@ -81,7 +46,7 @@ class Forest:
         circling = self._walks.where("loop_id is not null")
         tails = self._without_loops(self._links.join(circling, "id", "left_semi"))
         walks = self._walks.where("loop_id is null").unionByName(follow_links(tails))
-        own_kind = "case when on_loop then 'loop' when parent is null then 'top' else 'dangling' end"
+        own_kind = "if(on_loop, 'loop', if(parent is null, 'top', 'dangling'))"
 
         kinds = self._flag_loops(self._inner).selectExpr("id as root", f"{own_kind} as root_kind")
         parents = self._inner.join(walks, "id", "left").selectExpr(
@@ -117,19 +82,7 @@ class Forest:
         are held as arrays: one of length n implies n²/2 result rows, so it is small beside them.
         """
         parents = self._inner.selectExpr("id as parent", f"`{attribute}` as mark")
-        paths = join_skewed(self._inner, parents, "parent", "inner").selectExpr(
-            "id", "parent as end", "false as ended", "array(parent) as path", "array(mark) as marks"
-        )
-        longer = "concat(path, coalesce(onward.path, array()))"
-        unique = f"array_distinct({longer})"
-        paths = _jump(
-            paths,
-            absorb={
-                "ended": f"onward is null or onward.ended or size({unique}) < size({longer})",
-                "path": unique,
-                "marks": f"slice(concat(marks, coalesce(onward.marks, array())), 1, size({unique}))",
-            },
-        )
+        paths = list_paths(join_skewed(self._inner, parents, "parent", "inner"))
         upward = parents.join(paths.withColumnRenamed("id", "parent"), "parent", "left").selectExpr(
             "parent",
             "array_union(array(parent), coalesce(path, array())) as path",
@@ -150,7 +103,7 @@ class Forest:
         """
         sums = ["descendants", *(f"{name}_below" for name in self._weights)]
         totals = self._inner.withColumns({"descendants": F.col("children"), "height": F.lit(1)})
-        for stride, rung in _ladder(self._without_loops(self._links)):
+        for stride, rung in jump_tables(self._without_loops(self._links)):
             receivers = f"array_prepend(slice(coalesce(above, array()), 1, {HOPS - 1}), id)"
             totals = (
                 totals.join(rung, "id", "left")
@@ -180,13 +133,13 @@ class Forest:
         """
         members = pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct()
         links = self._links.union(self._links_of(where_listed(self._nodes, members, "id")))
-        ladder = _ladder(self._without_loops(links.distinct()))[::-1]
-        depths = materialize(_depths(members, ladder))
+        ladder = jump_tables(self._without_loops(links.distinct()))[::-1]
+        depths = materialize(depths_of(members, ladder))
 
         rows = pairs
         for side in ("left", "right"):
             rows = join_skewed(rows, depths.toDF(side, f"{side}_depth"), side)
-        rows = _with_expressions(
+        rows = with_expressions(
             rows,
             low="if(left_depth > right_depth, left, right)",
             high="if(left_depth > right_depth, right, left)",
@@ -197,16 +150,16 @@ class Forest:
         for stride, rung in ladder:
             lifted = f"coalesce(get(above, int(gap div {stride}) - 1), low)"
             rows = join_skewed(rows, rung.toDF("low", "above"), "low")
-            rows = _with_expressions(rows, low=lifted, gap=f"gap % {stride}").drop("above")
+            rows = with_expressions(rows, low=lifted, gap=f"gap % {stride}").drop("above")
 
         # Lift both for as long as they stay apart; the next node up is then the common one.
-        rows = _with_expressions(rows, common="if(low = high, low, null)")
+        rows = with_expressions(rows, common="if(low = high, low, null)")
         for stride, rung in ladder:
             for side in ("low", "high"):
                 rows = join_skewed(rows, rung.toDF(side, f"above_{side}"), side)
             apart = "coalesce(array_size(array_except(above_low, above_high)), 0)"
-            rows = _with_expressions(
-                _with_expressions(rows, apart=apart),
+            rows = with_expressions(
+                with_expressions(rows, apart=apart),
                 common="if(low = high, low, get(above_low, apart))",
                 low="coalesce(get(above_low, apart - 1), low)",
                 high="coalesce(get(above_high, apart - 1), high)",
@@ -248,7 +201,7 @@ class Forest:
         # ``reach`` is how far the deepest node of a member's tree is from the loop's smallest id.
         # Each member's own totals include the member before it, which isn't in its tree.
         members = checkpoint(
-            _with_expressions(
+            with_expressions(
                 members.fillna({"position": 0}), reach="if(descendants = 1, 0, height) + position"
             )
         )
@@ -261,69 +214,10 @@ class Forest:
         # Members nearer to the smallest id must go once more around the loop to reach this one.
         ahead = {"farthest_ahead": F.col("reach")}
         members = running_within(members, ahead, ["loop_id"], ["position"], F.max, False)
-        return _with_expressions(
+        return with_expressions(
             join_skewed(members, loops, "loop_id"),
             children="children - int(length = 1)",
             descendants="size - 1",
             height="greatest(farthest, farthest_ahead + length) - position",
             **{f"{name}_below": f"`{name}_in_all` - `{name}`" for name in self._weights},
         )
-
-
-def _with_expressions(rows: DataFrame, **expressions: str) -> DataFrame:
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
-
-
-def _jump(
-    walks: DataFrame,
-    absorb: Mapping[str, str],
-    restart: Mapping[str, str] | None = None,
-    settled: str = "false",
-) -> DataFrame:
-    """Lengthen ``walks`` (``id``, ``end``, ``ended``, ...) until each has ended or is ``settled``.
-
-    In a pass, a walk takes on the walk that starts at its end, several times over. ``absorb``
-    gives its new columns in terms of its own and those of that ``onward`` walk, which is null if
-    there is none. ``restart`` resets columns before each pass.
-    """
-    walks = materialize(walks)
-    ended: list[DataFrame] = []
-    while not walks.where(f"not {settled}").isEmpty():
-        onward = union_all([walks, *ended]).selectExpr("id as end", "struct(*) as onward")
-        walks = _with_expressions(walks, **(restart or {}))
-        for _ in range(HOPS - 1):
-            walks = join_skewed(walks, onward, "end")
-            walks = _with_expressions(walks, end="coalesce(onward.end, end)", **absorb).drop("onward")
-        walks = materialize(walks)
-        ended.append(walks.where("ended"))
-        walks = walks.where("not ended")
-    return union_all([walks, *ended])
-
-
-def _ladder(links: DataFrame) -> list[tuple[int, DataFrame]]:
-    """Jump tables over ``links`` without loops, for the strides 1, ``HOPS``, ``HOPS``², ...
-
-    Each lists, as ``above``, the ancestors 1 to ``HOPS`` strides up from ``id``, while any exist.
-    """
-    ladder: list[tuple[int, DataFrame]] = []
-    links = materialize(links)
-    while not links.isEmpty():
-        rung = links.toDF("id", "up1")
-        for hop in range(1, HOPS):
-            rung = join_skewed(rung, links.toDF(f"up{hop}", f"up{hop + 1}"), f"up{hop}")
-        rung = materialize(rung)
-        above = F.array_compact(F.array(*rung.columns[1:]))
-        ladder.append((HOPS ** len(ladder), rung.select("id", above.alias("above"))))
-        links = rung.select("id", f"up{HOPS}").dropna()
-    return ladder
-
-
-def _depths(nodes: DataFrame, longest_first: list[tuple[int, DataFrame]]) -> DataFrame:
-    rows = nodes.selectExpr("id as start", "id", "0L as depth")
-    for stride, rung in longest_first:
-        rows = join_skewed(rows, rung, "id").selectExpr(
-            "start",
-            "coalesce(try_element_at(above, -1), id) as id",
-            f"depth + coalesce(array_size(above), 0) * {stride}L as depth",
-        )
-    return rows.select("start", "depth")

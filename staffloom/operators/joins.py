@@ -27,10 +27,10 @@ def join_skewed(left: DataFrame, right: DataFrame, on: Keys, how: str = "left")
     the key, or grouping by it afterwards, silently turns that off. Comparing ``greatest(k, k)``,
     which is ``k``, keeps the planner from sharing a shuffle with those steps.
     """
-    keys = _names(on)
-    twins = {key: f"_right_{key}" for key in keys}
+    twins = {key: f"_right_{key}" for key in _names(on)}
     condition = " and ".join(
-        f"greatest(`{key}`, `{key}`) = greatest(`{twin}`, `{twin}`)" for key, twin in twins.items()
+        f"greatest(`{key}`, `{key}`) = greatest(`{twin}`, `{twin}`) and `{twin}` is not null"
+        for key, twin in twins.items()
     )
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 

@@ -44,7 +44,7 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], start: int
 def running_counts(
     rows: DataFrame, counts: Mapping[str, Column], order_by: Sequence[str]
 ) -> DataFrame:
-    """Add the total of each of the integer ``counts`` over all rows up to and including this one."""
+    """Add the total of each of the integer ``counts`` over this row and all before it."""
     ranged, ranges = _with_ranges(rows, order_by)
     earlier = _earlier_totals(ranged, ranges, counts)
     so_far = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)

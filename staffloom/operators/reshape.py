@@ -1,4 +1,4 @@
-"""Moving between wide rows, with a column per type, and long rows, with a type code."""
+"""Combining tables, and moving between a column per type and rows with a type code."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -11,6 +11,11 @@ from staffloom.scratch import checkpoint
 from staffloom.sources.literals import literal_rows
 
 
+def with_expressions(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Set columns to SQL expressions, all of which see the columns as they were before."""
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)

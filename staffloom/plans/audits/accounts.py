@@ -59,7 +59,8 @@ def attribute_drift(employees: DataFrame, accounts: DataFrame) -> DataFrame:
 
     def comparison(attribute: str) -> Column:
         counterpart, comparable = MIRRORED_ATTRIBUTES[attribute]
-        ours, theirs = (comparable(F.coalesce(name, F.lit(""))) for name in (attribute, counterpart))
+        ours = comparable(F.coalesce(attribute, F.lit("")))
+        theirs = comparable(F.coalesce(counterpart, F.lit("")))
         return F.struct(
             F.lit(attribute).alias("attribute"),
             F.col(attribute).alias("hr_value"),
@@ -68,7 +69,7 @@ def attribute_drift(employees: DataFrame, accounts: DataFrame) -> DataFrame:
         )
 
     staff = with_payroll_key(employees.where(is_staff())).withColumnRenamed("id", "old_id")
-    pairs = join_skewed(staff, with_payroll_key(accounts).drop("payroll_id"), "payroll_key", "inner")
+    pairs = join_skewed(staff, with_payroll_key(accounts), "payroll_key", "inner")
     comparisons = F.inline(F.array(*map(comparison, MIRRORED_ATTRIBUTES)))
     return pairs.select("old_id", "raw_guid", comparisons).where("differs").drop("differs")
 

@@ -43,17 +43,14 @@ def migration_exclusions(
     staged = database.read(STAGED_EMPLOYEE).selectExpr(
         "old_id as id", "employee_id", "account_matches", "object_guid", "department_number"
     )
-    offered = database.read_offered(staff.EMPLOYEE).select("employee_id", "title_id", "reject_reason")
+    offered = database.read_offered(staff.EMPLOYEE)
     offered = flag_listed(offered, database.read_quarantine(staff.TITLE), "title_id", "bad_title")
     outcome = (
         F.when(~is_active(rules), "inactive")
         .when(F.isnull("payroll_id"), "no_payroll_id")
         .when(F.isnull("title"), "no_title")
         .when(is_contractor(rules), "contractor")
-        .otherwise(F.col("fate"))
-    )
-    fate = (
-        F.when(F.col("account_matches") == 0, "no_account")
+        .when(F.col("account_matches") == 0, "no_account")
         .when(F.col("account_matches") > 1, "several_accounts")
         .when(F.isnull("object_guid"), "bad_guid")
         .when(F.isnull("department_number"), "no_department")
@@ -61,7 +58,7 @@ def migration_exclusions(
         .when(F.col("bad_title"), "title_rejected")
         .otherwise("listed")
     )
-    fates = staged.join(offered, "employee_id", "left").select("id", "employee_id", fate.alias("fate"))
+    fates = staged.join(offered, "employee_id", "left")
     return employees.join(fates, "id", "left").select("id", "employee_id", outcome.alias("outcome"))
 
 

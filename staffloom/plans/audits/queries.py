@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffloom.operators.profiling import profile_columns
 from staffloom.plans.audits import accounts, integrity, readiness
-from staffloom.plans.directory.queries import migrated_database
-from staffloom.plans.migration.queries import trial_migration
-from staffloom.plans.migration.selection import staff_accounts
+from staffloom.plans.inputs import (
+    employees_and_accounts,
+    legacy_employees,
+    migrated_database,
+    trial_migration,
+)
 from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_DEPARTMENT, LEGACY_EMPLOYEE
 from staffloom.schemas.staff import ANSWER_LONG, ANSWER_WIDE, EMPLOYEE, HAND_KEPT_TABLES, TITLE
 from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts, read_extracts
 
 
-def employees_and_accounts(spark: SparkSession, source_folder: str) -> tuple[DataFrame, ...]:
-    """The legacy employees and the directory's enabled staff accounts."""
-    employees, export = read_extracts(spark, source_folder, LEGACY_EMPLOYEE, DIRECTORY_EXPORT)
-    return employees, staff_accounts(export)
-
-
 def check_candidate_keys(spark: SparkSession, source_folder: str) -> DataFrame:
     """Null and repeated values in the columns that are treated as keys."""
     return readiness.check_candidate_keys(Extracts(spark, source_folder).read)
@@ -36,12 +33,12 @@ def check_column_widths(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def profile_legacy_columns(spark: SparkSession, source_folder: str) -> DataFrame:
     """Nulls, distinct values and the top value's weight in each legacy employee column."""
-    return profile_columns(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return profile_columns(legacy_employees(spark, source_folder))
 
 
 def phone_cleaning_outcomes(spark: SparkSession, source_folder: str) -> DataFrame:
     """What the phone rule does to each legacy phone value."""
-    return readiness.phone_cleaning_outcomes(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return readiness.phone_cleaning_outcomes(legacy_employees(spark, source_folder))
 
 
 def department_number_conflicts(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -52,7 +49,7 @@ def department_number_conflicts(spark: SparkSession, source_folder: str) -> Data
 
 def sample_for_review(spark: SparkSession, source_folder: str) -> DataFrame:
     """A repeatable 2% sample of each department's staged employees, to check by hand."""
-    return readiness.sample_for_review(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return readiness.sample_for_review(legacy_employees(spark, source_folder))
 
 
 def join_hr_to_directory(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -72,7 +69,7 @@ def directory_attribute_drift(spark: SparkSession, source_folder: str) -> DataFr
 
 def directory_unit_counts(spark: SparkSession, source_folder: str) -> DataFrame:
     """Directory entries per unit, to see what a one-level search misses."""
-    return accounts.unit_counts(*read_extracts(spark, source_folder, DIRECTORY_EXPORT))
+    return accounts.unit_counts(Extracts(spark, source_folder).read(DIRECTORY_EXPORT))
 
 
 def approx_account_membership(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -86,7 +83,7 @@ def approx_account_membership(spark: SparkSession, source_folder: str) -> DataFr
 def migration_exclusions(spark: SparkSession, source_folder: str) -> DataFrame:
     """Whether each legacy employee reaches the directory, or which rule drops them."""
     database = trial_migration(spark, source_folder, EMPLOYEE, TITLE).database
-    (employees,) = read_extracts(spark, source_folder, LEGACY_EMPLOYEE)
+    employees = legacy_employees(spark, source_folder)
     return integrity.migration_exclusions(employees, database)
 
 

@@ -93,7 +93,8 @@ def find_by_phone(
         lambda rows: join_skewed(rows, holders, "employee_id", "left_semi"),
     )
     carried = F.array_distinct(F.array(*map(F.rtrim, PROFILE_PHONE_COLUMNS.values())))
-    return searched(profiles.select(F.explode(F.array_compact(carried)).alias("searched_phone"), "*"))
+    number = F.explode(F.array_compact(carried))
+    return searched(profiles.select(number.alias("searched_phone"), "*"))
 
 
 def _profiles(

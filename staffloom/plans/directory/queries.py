@@ -6,11 +6,9 @@ from staffloom import scratch
 from staffloom.parallel import run_together
 from staffloom.plans.directory import contacts, export, listings, profiles
 from staffloom.plans.edits.contacts import insert_contacts
-from staffloom.plans.migration.queries import contact_database, trial_migration
-from staffloom.plans.migration.selection import number_staff
+from staffloom.plans.inputs import contact_database, migrated_database, staff_keys, trial_migration
 from staffloom.plans.migration.staging import stage_contact_types
 from staffloom.schemas.feeds import CONTACT_CHANGES, LOOKUP_REQUESTS
-from staffloom.schemas.legacy import LEGACY_EMPLOYEE
 from staffloom.schemas.staff import (
     ANSWER_LONG,
     ANSWER_WIDE,
@@ -25,13 +23,6 @@ from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts, read_extracts
 
 
-def migrated_database(spark: SparkSession, source_folder: str) -> Database:
-    """A temporary database that holds a complete migration."""
-    migration = trial_migration(spark, source_folder)
-    migration.run()
-    return migration.database
-
-
 def employee_directory(spark: SparkSession, source_folder: str) -> DataFrame:
     """Every employee's full profile."""
     hand_kept = read_extracts(spark, source_folder, ORGANIZATIONS, ANSWER_WIDE)
@@ -76,16 +67,9 @@ def employee_answers(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def pivot_contacts_by_type(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each staged employee's migrated and inserted contacts in five phone columns."""
-    employees, feed = read_extracts(spark, source_folder, LEGACY_EMPLOYEE, CONTACT_CHANGES)
-    database, staff = run_together(
-        spark,
-        [
-            lambda: contact_database(spark, source_folder),
-            lambda: scratch.checkpoint(number_staff(employees).select("employee_id")),
-        ],
-    )
-    insert_contacts(database, feed)
-    return profiles.phone_columns(staff, database.read(CONTACT))
+    database = contact_database(spark, source_folder)
+    insert_contacts(database, Extracts(spark, source_folder).read(CONTACT_CHANGES))
+    return profiles.phone_columns(staff_keys(spark, source_folder), database.read(CONTACT))
 
 
 def export_employee_profiles(spark: SparkSession, source_folder: str) -> DataFrame:

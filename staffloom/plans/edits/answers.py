@@ -1,7 +1,6 @@
 """Inserts and updates of the recovery answers. New answers get generated keys."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staffloom.operators.constraints import require_unique_key
 from staffloom.operators.joins import where_unlisted
@@ -28,6 +27,11 @@ STAMPED_ANSWER = with_stamps(ANSWER_LONG).plus(origin="string")
 REFUSED_ANSWER_CHANGES = quarantine_of(ANSWER_CHANGES)
 
 
+def edited_answers(database: Database) -> DataFrame:
+    """The stored answers, each with the id of the last change applied to it."""
+    return database.read(STAMPED_ANSWER).select(*ANSWER_LONG.columns, "edited.change_id")
+
+
 def insert_answers(database: Database, feed: DataFrame) -> None:
     """Append the feed's inserts under consecutive keys, in stamp order.
 

@@ -27,6 +27,11 @@ MERGED_CONTACT = STAMPED_CONTACT.plus(applied_changes="bigint")
 REFUSED_CONTACT_CHANGES = quarantine_of(CONTACT_CHANGES)
 
 
+def edited_contacts(database: Database) -> DataFrame:
+    """The stored contacts, each with the id of the last change applied to it."""
+    return database.read(STAMPED_CONTACT).select(*CONTACT.columns, "edited.change_id")
+
+
 def screen_contact_changes(feed: DataFrame, *kinds: str) -> tuple[DataFrame, DataFrame]:
     """The acceptable and the refused contact changes of these kinds."""
     return screen(feed, kinds, CONTACT, list(CONTACT.columns))

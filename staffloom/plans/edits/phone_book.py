@@ -32,9 +32,9 @@ def phone_book_entries(employees: DataFrame, contacts: DataFrame) -> DataFrame:
     return people.join(listed, "employee_id", "left").fillna({"contact_count": 0, "numbers": ""})
 
 
-def build_phone_book(database: Database, employees: DataFrame) -> DataFrame:
-    """Store the phone book of ``employees`` from the stored contacts, and read it back."""
-    return database.replace(PHONE_BOOK, phone_book_entries(employees, database.read(CONTACT)))
+def build_phone_book(database: Database, employees: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Store a new phone book of ``employees``, and read it back."""
+    return database.replace(PHONE_BOOK, phone_book_entries(employees, contacts))
 
 
 def refresh_phone_book(database: Database, before: DataFrame, edited: DataFrame) -> DataFrame:

@@ -4,46 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffloom.parallel import run_together
 from staffloom.plans.edits import answers, contacts, history, phone_book
-from staffloom.plans.migration.hand_kept import import_tables
-from staffloom.plans.migration.queries import contact_database
-from staffloom.plans.migration.selection import number_staff
+from staffloom.plans.inputs import answer_database, contact_database, staff_keys
 from staffloom.schemas.feeds import ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS
-from staffloom.schemas.legacy import LEGACY_EMPLOYEE
 from staffloom.schemas.staff import ANSWER_LONG, ANSWER_WIDE, CONTACT
-from staffloom.scratch import checkpoint
-from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts
 
 
-def answer_database(spark: SparkSession, source_folder: str) -> Database:
-    """A temporary database with just the long answer table."""
-    database = Database.temporary(spark)
-    import_tables(Extracts(spark, source_folder), database, ANSWER_LONG)
-    return database
-
-
-def edited_contacts(database: Database) -> DataFrame:
-    """The stored contacts, each with the id of the last change applied to it."""
-    return database.read(contacts.STAMPED_CONTACT).select(*CONTACT.columns, "edited.change_id")
-
-
-def edited_answers(database: Database) -> DataFrame:
-    """The stored answers, each with the id of the last change applied to it."""
-    return database.read(answers.STAMPED_ANSWER).select(*ANSWER_LONG.columns, "edited.change_id")
-
-
 def insert_contacts(spark: SparkSession, source_folder: str) -> DataFrame:
     """The contact table after the feed's inserts."""
     database = contact_database(spark, source_folder)
     contacts.insert_contacts(database, Extracts(spark, source_folder).read(CONTACT_CHANGES))
-    return edited_contacts(database)
+    return contacts.edited_contacts(database)
 
 
 def update_contacts(spark: SparkSession, source_folder: str) -> DataFrame:
     """The contact table after the feed's updates."""
     database = contact_database(spark, source_folder)
     contacts.update_contacts(database, Extracts(spark, source_folder).read(CONTACT_CHANGES))
-    return edited_contacts(database)
+    return contacts.edited_contacts(database)
 
 
 def apply_contact_changes(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -59,14 +37,14 @@ def insert_answers(spark: SparkSession, source_folder: str) -> DataFrame:
     """The answer table after the feed's inserts."""
     database = answer_database(spark, source_folder)
     answers.insert_answers(database, Extracts(spark, source_folder).read(ANSWER_CHANGES))
-    return edited_answers(database)
+    return answers.edited_answers(database)
 
 
 def update_answers(spark: SparkSession, source_folder: str) -> DataFrame:
     """The answer table after the feed's updates."""
     database = answer_database(spark, source_folder)
     answers.update_answers(database, Extracts(spark, source_folder).read(ANSWER_CHANGES))
-    return edited_answers(database)
+    return answers.edited_answers(database)
 
 
 def merge_wide_answers(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -79,20 +57,20 @@ def merge_wide_answers(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def refresh_phone_book(spark: SparkSession, source_folder: str) -> DataFrame:
     """The phone book after the contact feed, with the entries that ``changed`` marked."""
-    sources = Extracts(spark, source_folder)
-    database, staff = run_together(
+    feed = Extracts(spark, source_folder).read(CONTACT_CHANGES)
+    database = contact_database(spark, source_folder)
+    before = database.read(CONTACT)
+    first, edited = run_together(
         spark,
         [
-            lambda: contact_database(spark, source_folder),
-            lambda: checkpoint(number_staff(sources.read(LEGACY_EMPLOYEE)).select("employee_id")),
+            lambda: phone_book.build_phone_book(database, staff_keys(spark, source_folder), before),
+            lambda: contacts.apply_contact_changes(database, feed),
         ],
     )
-    before = database.read(CONTACT)
-    first = phone_book.build_phone_book(database, staff)
-    edited = contacts.apply_contact_changes(database, sources.read(CONTACT_CHANGES))
-    refreshed = phone_book.refresh_phone_book(database, before, edited)
-    return refreshed.join(first.selectExpr("employee_id", "numbers as was"), "employee_id").selectExpr(
-        *phone_book.PHONE_BOOK.columns, "numbers <> was as changed"
+    return (
+        phone_book.refresh_phone_book(database, before, edited)
+        .join(first.selectExpr("employee_id", "numbers as first_numbers"), "employee_id")
+        .selectExpr(*phone_book.PHONE_BOOK.columns, "numbers <> first_numbers as changed")
     )
 
 

@@ -41,7 +41,8 @@ CONTACT_HISTORY = f"""{_with_contact_timeline("insert", "update")}
 SELECT contact_id, (row_number() OVER in_order)::INT AS version, employee_id, contact,
        contact_type_id, changed_at AS valid_from, lead(changed_at) OVER in_order AS valid_to
 FROM (SELECT *, [employee_id::VARCHAR, contact, contact_type_id::VARCHAR] AS content FROM timeline
-      QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY contact_id ORDER BY position))
+      QUALIFY content IS DISTINCT FROM
+              lag(content) OVER (PARTITION BY contact_id ORDER BY position))
 WINDOW in_order AS (PARTITION BY contact_id ORDER BY position)
 """
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staffloom.plans.hierarchy import reporting
+from staffloom.plans.inputs import legacy_employees
 from staffloom.schemas.feeds import LOOKUP_REQUESTS
 from staffloom.schemas.legacy import LEGACY_EMPLOYEE
 from staffloom.schemas.table import Table
@@ -18,33 +19,33 @@ REPORTING_CLOSURE = Table(
 
 def direct_report_counts(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each legacy employee's manager and number of direct reports."""
-    return reporting.direct_report_counts(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return reporting.direct_report_counts(legacy_employees(spark, source_folder))
 
 
 def reporting_lines(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each legacy employee's depth and top manager, and whether their chain is broken."""
-    return reporting.reporting_lines(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return reporting.reporting_lines(legacy_employees(spark, source_folder))
 
 
 def reporting_closure(spark: SparkSession, source_folder: str) -> DataFrame:
     """The stored table of every employee's direct and indirect managers."""
-    pairs = reporting.reporting_closure(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    pairs = reporting.reporting_closure(legacy_employees(spark, source_folder))
     return Database.temporary(spark).replace(REPORTING_CLOSURE, pairs)
 
 
 def total_report_counts(spark: SparkSession, source_folder: str) -> DataFrame:
     """The size and depth of each manager's whole organization."""
-    return reporting.total_report_counts(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return reporting.total_report_counts(legacy_employees(spark, source_folder))
 
 
 def manager_cycles(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loops among the manager pointers."""
-    return reporting.manager_cycles(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return reporting.manager_cycles(legacy_employees(spark, source_folder))
 
 
 def nearest_staged_manager(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each staged employee's nearest manager who is staged too."""
-    return reporting.nearest_staged_manager(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return reporting.nearest_staged_manager(legacy_employees(spark, source_folder))
 
 
 def lookup_common_managers(spark: SparkSession, source_folder: str) -> DataFrame:

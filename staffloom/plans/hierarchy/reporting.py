@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.functions.text import display_name
-from staffloom.operators.forest import Forest, follow_links
+from staffloom.operators.forest import Forest
 from staffloom.operators.joins import join_skewed, where_listed
+from staffloom.operators.pointer_jumping import follow_links
 from staffloom.plans.migration.selection import is_active, is_staff, number_staff
 from staffloom.scratch import checkpoint, materialize
 

@@ -75,7 +75,8 @@ SELECT caller_id, employee_id, common_old_id, caller_steps, employee_steps
 FROM pairs
 LEFT JOIN (SELECT caller, sought, a.node AS common_old_id, a.distance AS caller_steps,
                   b.distance AS employee_steps
-           FROM pairs JOIN chain a ON a.id = caller JOIN chain b ON b.id = sought AND b.node = a.node
+           FROM pairs JOIN chain a ON a.id = caller
+           JOIN chain b ON b.id = sought AND b.node = a.node
            QUALIFY a.distance = min(a.distance) OVER (PARTITION BY caller, sought))
 USING (caller, sought)
 """

@@ -76,7 +76,9 @@ def predict_departments(employees: DataFrame, model_folder: str) -> DataFrame:
     )
 
 
-def score_predictions(predictions: DataFrame, held_out: DataFrame, training: DataFrame) -> DataFrame:
+def score_predictions(
+    predictions: DataFrame, held_out: DataFrame, training: DataFrame
+) -> DataFrame:
     """Count right predictions, against guessing the manager's department or else the largest."""
     largest = training.groupBy("dept_id").count().orderBy(F.desc("count"), "dept_id").first()
     managers = training.selectExpr("id as manager_id", "dept_id as managers_dept_id")

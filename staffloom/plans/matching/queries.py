@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staffloom import scratch
 from staffloom.operators.joins import flag_listed
-from staffloom.plans.audits.queries import employees_and_accounts
+from staffloom.plans.inputs import employees_and_accounts, legacy_employees
 from staffloom.plans.matching import account_model, department_model
 from staffloom.plans.matching.duplicates import person_clusters
 from staffloom.plans.matching.evaluation import is_held_out, report_scorecard
@@ -18,7 +18,7 @@ from staffloom.sources.extracts import read_extracts
 
 def duplicate_person_clusters(spark: SparkSession, source_folder: str) -> DataFrame:
     """The person that each legacy row belongs to."""
-    return person_clusters(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return person_clusters(legacy_employees(spark, source_folder))
 
 
 def suggest_account_matches(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -28,7 +28,7 @@ def suggest_account_matches(spark: SparkSession, source_folder: str) -> DataFram
 
 def cluster_job_titles(spark: SparkSession, source_folder: str) -> DataFrame:
     """The job that each free-text title stands for."""
-    return cluster_titles(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return cluster_titles(legacy_employees(spark, source_folder))
 
 
 def learn_account_matching(spark: SparkSession, source_folder: str) -> DataFrame:

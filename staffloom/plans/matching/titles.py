@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.functions.text import fold, simplify, typo_variants
-from staffloom.operators.forest import follow_links
 from staffloom.operators.joins import join_skewed
 from staffloom.operators.ordering import number_rows
+from staffloom.operators.pointer_jumping import follow_links
 from staffloom.scratch import checkpoint
 
 # Short forms that are usual in job titles.

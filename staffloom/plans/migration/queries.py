@@ -7,12 +7,13 @@ from staffloom import scratch
 from staffloom.operators.joins import join_skewed
 from staffloom.operators.mutations import UPDATED
 from staffloom.parallel import run_together
+from staffloom.plans.inputs import contact_database, legacy_employees, loaded_alone, trial_migration
 from staffloom.plans.migration import staging
-from staffloom.plans.migration.loads import load_table, preview_employees
+from staffloom.plans.migration.loads import preview_employees
 from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS, location_map
 from staffloom.plans.migration.runner import Migration, migrate
 from staffloom.plans.migration.selection import is_staff, number_staff, staff_accounts
-from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_EMPLOYEE
+from staffloom.schemas.legacy import DIRECTORY_EXPORT
 from staffloom.schemas.staff import (
     ALIAS,
     CONTACT,
@@ -30,18 +31,6 @@ from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts
 
 
-def trial_migration(spark: SparkSession, source_folder: str, *tables: Table) -> Migration:
-    """A migration into a temporary database that has loaded only ``tables`` so far."""
-    migration = Migration(Extracts(spark, source_folder), Database.temporary(spark))
-    migration.load(*tables)
-    return migration
-
-
-def contact_database(spark: SparkSession, source_folder: str) -> Database:
-    """A temporary database with just the contact table, which needs no directory export."""
-    return _load_alone(CONTACT, stage_contacts(spark, source_folder))
-
-
 def migrate_hr_database(spark: SparkSession, source_folder: str) -> DataFrame:
     """Run the whole migration and count each table's loaded and rejected rows."""
     return migrate(spark, source_folder, scratch.new_folder(spark, "database"))
@@ -96,9 +85,9 @@ def stage_employees(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def stage_managers(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees who manage a staged employee."""
-    staff = number_staff(_employees(spark, source_folder))
+    staff = number_staff(legacy_employees(spark, source_folder))
     keys = staff.selectExpr("employee_id", "id as old_id", "manager_id as old_manager_id")
-    return staging.stage_managers(keys)
+    return staging.stage_managers(scratch.checkpoint(keys))
 
 
 def stage_locations(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -108,7 +97,7 @@ def stage_locations(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def stage_titles(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees' distinct titles under their new keys."""
-    return staging.stage_titles(_employees(spark, source_folder).where(is_staff()))
+    return staging.stage_titles(legacy_employees(spark, source_folder).where(is_staff()))
 
 
 def stage_departments(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -118,12 +107,12 @@ def stage_departments(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def stage_contacts(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees' valid phones as keyed, typed rows, with the numbers still integers."""
-    return staging.stage_contacts(staging.clean_staff(_employees(spark, source_folder)))
+    return staging.stage_contacts(staging.clean_staff(legacy_employees(spark, source_folder)))
 
 
 def stage_entries(spark: SparkSession, source_folder: str) -> DataFrame:
     """One hire entry per staged employee."""
-    return staging.stage_entries(number_staff(_employees(spark, source_folder)))
+    return staging.stage_entries(number_staff(legacy_employees(spark, source_folder)))
 
 
 def stage_users(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -133,7 +122,7 @@ def stage_users(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def stage_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees' nicknames, with both the new and the legacy employee key."""
-    return staging.stage_aliases(staging.clean_staff(_employees(spark, source_folder)))
+    return staging.stage_aliases(staging.clean_staff(legacy_employees(spark, source_folder)))
 
 
 def preview_staged_employees(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -176,7 +165,7 @@ def load_departments(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def load_titles(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded and rejected job titles."""
-    return _load_alone(TITLE, stage_titles(spark, source_folder)).read_offered(TITLE)
+    return loaded_alone(TITLE, stage_titles(spark, source_folder)).read_offered(TITLE)
 
 
 def load_user_accounts(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -186,12 +175,12 @@ def load_user_accounts(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def load_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded and rejected nicknames."""
-    return _load_alone(ALIAS, stage_aliases(spark, source_folder)).read_offered(ALIAS)
+    return loaded_alone(ALIAS, stage_aliases(spark, source_folder)).read_offered(ALIAS)
 
 
 def load_hire_entries(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded hire entries."""
-    return _load_alone(ENTRY, stage_entries(spark, source_folder)).read(ENTRY)
+    return loaded_alone(ENTRY, stage_entries(spark, source_folder)).read(ENTRY)
 
 
 def load_contacts(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -229,16 +218,6 @@ def backfill_employee_locations(spark: SparkSession, source_folder: str) -> Data
     )
 
 
-def _employees(spark: SparkSession, source_folder: str) -> DataFrame:
-    return Extracts(spark, source_folder).read(LEGACY_EMPLOYEE)
-
-
-def _load_alone(table: Table, rows: DataFrame) -> Database:
-    database = Database.temporary(rows.sparkSession)
-    load_table(database, table, scratch.checkpoint(rows))
-    return database
-
-
 def _ready_to_locate(spark: SparkSession, source_folder: str, *tables: Table) -> Migration:
     migration = trial_migration(spark, source_folder)
     run_together(spark, [lambda: migration.load(*tables), migration.staged.locations])

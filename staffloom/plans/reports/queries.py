@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffloom.plans.inputs import legacy_employees
 from staffloom.plans.reports import answers, phones, staffing
 from staffloom.schemas.feeds import LOOKUP_REQUESTS
 from staffloom.schemas.legacy import LEGACY_EMPLOYEE, LEGACY_LOCATION
 from staffloom.schemas.staff import ANSWER_LONG, ANSWER_WIDE, QUESTIONS
 from staffloom.sources.database import Database
-from staffloom.sources.extracts import read_extracts
+from staffloom.sources.extracts import Extracts, read_extracts
 
 CUTOVER_DATE = date(2024, 1, 1)
 
@@ -22,40 +23,40 @@ def headcount_rollup(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def hires_by_year(spark: SparkSession, source_folder: str) -> DataFrame:
     """When each department's present staff were hired."""
-    return staffing.hires_by_year(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return staffing.hires_by_year(legacy_employees(spark, source_folder))
 
 
 def approx_tenure_quantiles(spark: SparkSession, source_folder: str) -> DataFrame:
     """The estimated spread of length of service in each department, at the cutover."""
-    (employees,) = read_extracts(spark, source_folder, LEGACY_EMPLOYEE)
+    employees = legacy_employees(spark, source_folder)
     return staffing.tenure_quantiles(employees, as_of=CUTOVER_DATE)
 
 
 def number_employee_roster(spark: SparkSession, source_folder: str) -> DataFrame:
     """The whole workforce numbered in name order, overall and within teams."""
-    return staffing.number_roster(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return staffing.number_roster(legacy_employees(spark, source_folder))
 
 
 def shared_phone_numbers(spark: SparkSession, source_folder: str) -> DataFrame:
     """The numbers that a reverse lookup can't pin on one person."""
-    return phones.shared_numbers(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return phones.shared_numbers(legacy_employees(spark, source_folder))
 
 
 def escalation_coverage(spark: SparkSession, source_folder: str) -> DataFrame:
     """The number to ring for each employee in an incident."""
-    return phones.escalation_coverage(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    return phones.escalation_coverage(legacy_employees(spark, source_folder))
 
 
 def approx_distinct_phones(spark: SparkSession, source_folder: str) -> DataFrame:
     """Estimated different phone numbers per site and in total, from stored sketches."""
-    sketches = phones.site_phone_sketches(*read_extracts(spark, source_folder, LEGACY_EMPLOYEE))
+    sketches = phones.site_phone_sketches(legacy_employees(spark, source_folder))
     stored = Database.temporary(spark).replace(phones.PHONE_SKETCHES, sketches)
     return phones.distinct_phone_estimates(stored)
 
 
 def approx_frequent_lookups(spark: SparkSession, source_folder: str) -> DataFrame:
     """The most searched phone numbers, with estimated counts."""
-    return phones.frequent_lookups(*read_extracts(spark, source_folder, LOOKUP_REQUESTS))
+    return phones.frequent_lookups(Extracts(spark, source_folder).read(LOOKUP_REQUESTS))
 
 
 def question_enrolment(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def headcount_rollup(employees: DataFrame, locations: DataFrame) -> DataFrame:
 
     ``grain`` tells a subtotal's nulls from real ones. Distinct counts are exact.
     """
-    states = locations.select(F.col("id").alias("loc_id"), F.upper(F.rtrim("st_abbr")).alias("state"))
+    states = locations.selectExpr("id as loc_id", "upper(rtrim(st_abbr)) as state")
     people = employees.where(is_active()).select(
         "id",
         "loc_id",
@@ -98,9 +98,6 @@ def tenure_quantiles(employees: DataFrame, as_of: date) -> DataFrame:
 def number_roster(employees: DataFrame) -> DataFrame:
     """Everyone's position in name order, overall and among those who share their manager."""
     order = ["last_name", "first_name", "id"]
-    names = employees.select(
-        "id", "manager_id", fold("last_name").alias("last_name"), fold("first_name").alias("first_name")
-    )
-    roster = checkpoint(number_rows(names, "roster_number", order))
-    teams = number_within(roster, "team_number", ["manager_id"], order)
-    return teams.select("id", "manager_id", "roster_number", "team_number")
+    names = employees.withColumns({name: fold(name) for name in ("last_name", "first_name")})
+    roster = number_rows(names, "roster_number", order).select("id", "manager_id", "roster_number")
+    return number_within(checkpoint(roster), "team_number", ["manager_id"], ["roster_number"])

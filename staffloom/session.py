@@ -8,6 +8,9 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast sides it has measured.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A migration runs some hundred generated classes, more than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffloom.schemas.table import Table
+from staffloom.schemas.table import SchemaMismatch, Table
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,12 @@ class Extracts:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def verify(self, table: Table) -> None:
-        """Raise if the stored columns differ, since a missing one would read as all null."""
-        if table.name not in self.substitutes:
-            table.verify(dict(self.spark.read.parquet(self.path(table)).dtypes))
+        """Raise if a declared column is missing, which a read would silently fill with nulls."""
+        if table.name in self.substitutes:
+            return
+        stored = {name.lower() for name in self.spark.read.parquet(self.path(table)).columns}
+        if missing := [name for name in table.columns if name not in stored]:
+            raise SchemaMismatch(f"{self.path(table)} lacks {', '.join(missing)}")
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store a new extract and read it back. An existing one is never overwritten."""

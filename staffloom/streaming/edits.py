@@ -61,7 +61,7 @@ def _upsert_contacts(database: Database, deciding: DataFrame) -> None:
             f"if(edited <=> created, null, struct(edited as stamp, {values})) as stored_update",
         )
     )
-    inserts_first = "first_insert is not null and (is_stored is null or first_insert.stamp < created)"
+    inserts_first = "is_stored is null or first_insert.stamp < created"
     rows = (
         deciding.join(stored, "contact_id", "left")
         .withColumn("insert", F.expr(f"if({inserts_first}, first_insert, null)"))

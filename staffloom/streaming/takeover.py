@@ -1,10 +1,11 @@
 """Alerting on a contact edit soon after an edit of the same person's recovery answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffloom.schemas.table import Table
+from staffloom.sources.database import Database
 from staffloom.streaming.runner import StreamRunner
 
 PAIRED_EDITS = Table(
@@ -53,13 +54,18 @@ def paired_edits(answer_feed: DataFrame, contact_feed: DataFrame, minutes: int =
 
 
 def alert_on_paired_edits(
-    runner: StreamRunner, answer_feed: DataFrame, contact_feed: DataFrame, folder: str
+    runner: StreamRunner, answer_feed: DataFrame, contact_feed: DataFrame
 ) -> list[StreamingQuery]:
-    """Append each of the ``paired_edits`` once to ``folder``, whichever edit arrives first."""
+    """Append each of the ``paired_edits`` once to the alert folder, whichever arrives first."""
     writer = paired_edits(answer_feed, contact_feed).writeStream.format("parquet")
-    return [runner.start("paired_edits", writer.option("path", folder))]
+    return [runner.start("paired_edits", writer.option("path", alert_folder(runner.database)))]
 
 
-def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts in ``folder``, from finished batches only."""
-    return spark.read.schema(PAIRED_EDITS.schema).parquet(folder)
+def alert_folder(database: Database) -> str:
+    """Where the alerts land. Other jobs can read this folder as a stream of their own."""
+    return f"{database.root}/{PAIRED_EDITS.name}"
+
+
+def read_alerts(database: Database) -> DataFrame:
+    """The alerts so far, from finished batches only."""
+    return database.spark.read.schema(PAIRED_EDITS.schema).parquet(alert_folder(database))

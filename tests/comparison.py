@@ -1,15 +1,18 @@
-"""Comparing a DataFrame with what DuckDB computes from the same extracts."""
+"""Comparing a query with what DuckDB computes from the same extracts."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+# Plan steps that pair up all rows or call Python for each.
+_UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+
+def run_sql(folder, sql):
     """Run ``sql`` with each extract in ``folder`` as a view."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
@@ -18,7 +21,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
+def sql_rows(folder, sql):
+    return [tuple(row.values()) for row in run_sql(folder, sql).to_pylist()]
+
+
+def assert_matches_sql(actual, folder, sql):
     """Check column names, types and the bag of rows."""
     expected = run_sql(folder, sql)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
@@ -29,6 +36,34 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert not surplus and not missing, f"surplus: {surplus[:3]}\nmissing: {missing[:3]}"
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def check_query(spark, query, folder, sql):
+    result = query(spark, folder)
+    assert_matches_sql(result, folder, sql)
+    assert not [step for step in _UNSCALABLE_STEPS if step in physical_plan(result)]
+
+
+@contextmanager
+def started_ahead(request, check):
+    """Start ``check(**parameters)`` for each selected test of a module; yields futures by test id.
+
+    Jobs over small tables spend most of their time waiting, so a few at once finish much sooner.
+    """
+    tests = [
+        item
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _hashable(value):
     if isinstance(value, dict):
         return _hashable(list(value.values()))
