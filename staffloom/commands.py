@@ -27,7 +27,7 @@ from staffloom.sources.extracts import Extracts
 from staffloom.sources.jdbc import RemoteTable, extract_remote
 from staffloom.sources.ldif import ingest_ldif
 from staffloom.streaming import edits, lookups, sessions, takeover
-from staffloom.streaming.runner import StreamRunner, read_feed, wait_for
+from staffloom.streaming.runner import StreamRunner, read_feed
 
 
 def _by_name(tables: Iterable[Table]) -> dict[str, Table]:
@@ -163,7 +163,7 @@ def stream(
     """Follow a feed from where the job last stopped."""
     start, *feeds = STREAM_JOBS[job]
     streams = (read_feed(spark, f"{landing}/{feed.name}", feed, files_per_batch) for feed in feeds)
-    wait_for(start(StreamRunner(Database(spark, database), interval), *streams))
+    start(StreamRunner(Database(spark, database), interval), *streams).awaitTermination()
 
 
 def query(spark: SparkSession, extracts: str, name: str) -> DataFrame:

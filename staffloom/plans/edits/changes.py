@@ -18,12 +18,12 @@ from staffloom.schemas.table import Table
 INSERT = "insert"
 UPDATE = "update"
 
-_STAMP = "struct<changed_at: timestamp_ntz, change_id: bigint>"
+STAMP = "struct<changed_at: timestamp_ntz, change_id: bigint>"
 
 
 def with_stamps(table: Table) -> Table:
     """``table`` as the edit jobs read and write it."""
-    return table.plus(created=_STAMP, edited=_STAMP)
+    return table.plus(created=STAMP, edited=STAMP)
 
 
 def quarantine_of(feed: Table) -> Table:

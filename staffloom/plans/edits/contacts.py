@@ -42,7 +42,7 @@ def insert_contacts(database: Database, feed: DataFrame) -> None:
     inserts, flawed = screen_contact_changes(feed, INSERT)
     stored = database.read(STAMPED_CONTACT)
     added = inserted_rows(stored, inserts)
-    refused = flawed.unionByName(_collisions(inserts, stored.unionByName(added)))
+    refused = flawed.unionByName(colliding_inserts(inserts, stored.unionByName(added)))
     run_together(
         database.spark,
         [
@@ -71,10 +71,9 @@ def apply_contact_changes(database: Database, feed: DataFrame) -> DataFrame:
     Returns the rows that were written. Their ``applied_changes`` counts this merge's changes.
     """
     changes, flawed = screen_contact_changes(feed, INSERT, UPDATE)
-    inserts = changes.where(F.col("change_kind") == INSERT)
     stored = database.read(STAMPED_CONTACT)
-    added = inserted_rows(stored, inserts)
-    refused = flawed.unionByName(_collisions(inserts, stored.unionByName(added)))
+    added = inserted_rows(stored, changes)
+    refused = flawed.unionByName(colliding_inserts(changes, stored.unionByName(added)))
 
     def merge() -> DataFrame:
         last = F.max_by(F.struct(*STAMPED_CONTACT.columns), "edited")
@@ -117,8 +116,9 @@ def row_versions(stored: DataFrame, added: DataFrame, changes: DataFrame) -> Dat
     )
 
 
-def _collisions(inserts: DataFrame, table: DataFrame) -> DataFrame:
+def colliding_inserts(changes: DataFrame, table: DataFrame) -> DataFrame:
     """The acceptable inserts that created no row of ``table``, because their key was taken."""
+    inserts = changes.where(F.col("change_kind") == INSERT)
     creators = table.where("created is not null").select("created.change_id")
     losers = inserts.drop("stamp").distinct().join(creators, "change_id", "left_anti")
     return losers.withColumn("reject_reason", F.lit(REPEATED_KEY))

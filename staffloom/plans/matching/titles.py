@@ -15,6 +15,7 @@ from staffloom.operators.joins import join_skewed
 from staffloom.operators.ordering import number_rows
 from staffloom.operators.pointer_jumping import follow_links
 from staffloom.scratch import checkpoint
+from staffloom.sources.literals import literal_rows
 
 # Short forms that are usual in job titles.
 ABBREVIATIONS = {
@@ -41,6 +42,7 @@ QUALIFIERS = ("i", "ii", "iii", "iv", "v", "contractor")
 
 # Words that set jobs of one family apart.
 SENIORITY = ("junior", "senior", "lead", "principal")
+_SENIORITY_WORD = f"({'|'.join(SENIORITY)}) "
 
 # A spelling seen n times yields to one seen more than DOMINANCE * (n - 1) + 2 times.
 DOMINANCE = 20
@@ -74,7 +76,7 @@ def cluster_titles(
     )
 
     jobs = members.groupBy("job").agg(F.sum("employees").alias("job_employees"))
-    family = F.regexp_replace("job", rf"^({'|'.join(SENIORITY)}) ", "")
+    family = F.regexp_replace("job", f"^{_SENIORITY_WORD}", "")
     return join_skewed(members, number_rows(jobs, "job_id", ["job"]), "job").select(
         "title",
         "employees",
@@ -91,7 +93,14 @@ def _respell_words(titles: DataFrame, abbreviations: Mapping[str, str]) -> DataF
     tokens = F.regexp_extract_all(unbracketed, F.lit(r"[\p{L}\p{M}\p{N}+#&]+|(?<= )-|-(?= )"), 0)
     words = titles.select("*", F.posexplode_outer(tokens).alias("position", "text"))
 
-    vocabulary = _frequencies(words)
+    # The words that this module knows get a head start, so that their typos are caught even
+    # where they are rare themselves.
+    known = literal_rows(
+        titles.sparkSession,
+        {"text": "string", "employees": "bigint"},
+        [(word, DOMINANCE) for word in {*QUALIFIERS, *SENIORITY, *abbreviations.values()}],
+    )
+    vocabulary = _frequencies(words.select(*known.columns).union(known))
     corrections = _dominant_neighbours(
         vocabulary.withColumn("signature", F.explode(typo_variants("text"))),
         vocabulary.where(F.length("text") >= _SHORTEST_CORRECTION).withColumn(
@@ -124,10 +133,11 @@ def _variant_links(cleaned: DataFrame) -> DataFrame:
     words = F.split("text", " ")
     # The closing space keeps these signatures apart from those of typos, which have no spaces.
     openings = F.transform(words, lambda _, n: F.concat_ws(" ", F.slice(words, 1, n), F.lit("")))
-    whole = F.array(F.concat("text", F.lit(" ")))
+    whole = F.concat("text", F.lit(" "))
+    ending = F.regexp_replace(whole, rf"^(?!{_SENIORITY_WORD})\S+ ", "")
     return _dominant_neighbours(
-        jobs.withColumn("signature", F.explode(F.concat(mistyped, openings))),
-        jobs.withColumn("signature", F.explode(F.concat(mistyped, whole))),
+        jobs.withColumn("signature", F.explode(F.concat(mistyped, openings, F.array(ending)))),
+        jobs.withColumn("signature", F.explode(F.concat(mistyped, F.array(whole)))),
     )
 
 

@@ -33,10 +33,11 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = T
     A record that doesn't fit has null for each unfit field and its text in ``raw_record``, which
     is null for all others. Spark can split a large file only if no field holds ``line_breaks``.
     """
-    # The reader takes "" for null too, unless null is given a name that no field can have.
+    # Left to its defaults, the reader takes "" for null and a NUL character for an escape.
+    lossless = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
     return (
         spark.read.schema(table.plus(**{RAW_RECORD: "string"}).schema)
-        .options(**_DIALECT, nullValue=uuid.uuid4().hex, multiLine=line_breaks, enforceSchema=False)
+        .options(**_DIALECT, **lossless, multiLine=line_breaks, enforceSchema=False)
         .csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_RECORD)
     )
 

@@ -6,70 +6,111 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staffloom.operators.joins import where_listed
+from staffloom.parallel import run_together
 from staffloom.plans.edits.answers import insert_answers, update_answers
-from staffloom.plans.edits.changes import INSERT, UPDATE
+from staffloom.plans.edits.changes import INSERT, STAMP, UPDATE
 from staffloom.plans.edits.contacts import (
     CONTACT_VALUES,
     REFUSED_CONTACT_CHANGES,
     STAMPED_CONTACT,
+    colliding_inserts,
     screen_contact_changes,
 )
+from staffloom.schemas.table import Table
+from staffloom.scratch import checkpoint
 from staffloom.sources.database import Database
 from staffloom.streaming.runner import StreamRunner
 
+_CHANGE = f"struct<stamp: {STAMP}, employee_id: bigint, contact: string, contact_type_id: bigint>"
 
-def follow_contact_changes(runner: StreamRunner, feed: DataFrame) -> list[StreamingQuery]:
-    """Keep the contact table as if the feed had applied in stamp order, however it arrives.
+# For each key that wasn't migrated, the only two changes so far that can decide its row.
+DECIDING_CHANGES = Table(
+    "deciding_contact_changes",
+    {"contact_id": "bigint", "first_insert": _CHANGE, "last_update": _CHANGE},
+    key=("contact_id",),
+)
 
-    Only a key's earliest insert and latest update can decide its row, so those two are its state.
-    An update that comes before its insert waits there until the insert arrives.
-    """
-    changes, refused = screen_contact_changes(feed, INSERT, UPDATE)
-    change, kind = F.struct("stamp", *CONTACT_VALUES), F.col("change_kind")
-    deciding = changes.groupBy("contact_id").agg(
-        F.min(F.when(kind == INSERT, change)).alias("first_insert"),
-        F.max(F.when(kind == UPDATE, change)).alias("last_update"),
-    )
-    database = runner.database
-    quarantine = partial(database.upsert, REFUSED_CONTACT_CHANGES)
-    return [
-        runner.for_each_batch("contact_changes", deciding, partial(_upsert_contacts, database)),
-        runner.for_each_batch("refused_contact_changes", refused, quarantine),
-    ]
+
+def follow_contact_changes(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
+    """Keep the contact table as if the feed had applied in stamp order, however it arrives."""
+    return runner.for_each_batch("contact_changes", feed, partial(_merge_batch, runner.database))
 
 
-def follow_answer_updates(runner: StreamRunner, feed: DataFrame) -> list[StreamingQuery]:
+def follow_answer_updates(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
     """Merge each batch of updates into the answer table; an old edit never undoes a newer one."""
-    return [runner.for_each_batch("answer_updates", feed, partial(update_answers, runner.database))]
+    return runner.for_each_batch("answer_updates", feed, partial(update_answers, runner.database))
 
 
-def follow_answer_inserts(runner: StreamRunner, feed: DataFrame) -> list[StreamingQuery]:
+def follow_answer_inserts(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
     """Append each new answer once, under keys that run on without gaps from batch to batch."""
-    return [runner.for_each_batch("answer_inserts", feed, partial(insert_answers, runner.database))]
+    return runner.for_each_batch("answer_inserts", feed, partial(insert_answers, runner.database))
 
 
-def _upsert_contacts(database: Database, deciding: DataFrame) -> None:
-    """Write the rows that the state of the keys in this batch calls for, where they differ."""
-    values = ", ".join(CONTACT_VALUES)
-    stored = (
-        database.read(STAMPED_CONTACT)
-        .join(deciding, "contact_id", "left_semi")
-        .selectExpr(
-            "contact_id",
-            "true as is_stored",
-            "created",
-            f"if(edited <=> created, null, struct(edited as stamp, {values})) as stored_update",
+def _merge_batch(database: Database, feed: DataFrame) -> None:
+    """Apply one batch of contact changes, which may overturn what earlier batches did.
+
+    An update waits in ``DECIDING_CHANGES`` until its insert arrives, and an insert that is dated
+    earlier takes the key from the one that had it. That table is written last, so that a batch
+    which is cut short starts from the same position when it is delivered again.
+    """
+    changes, flawed = screen_contact_changes(feed, INSERT, UPDATE)
+    remembered = where_listed(database.read_or_empty(DECIDING_CHANGES), changes, "contact_id")
+    stored = where_listed(database.read(STAMPED_CONTACT), changes, "contact_id")
+    keys = checkpoint(_resolve(_deciding(changes, remembered), stored))
+
+    rows = keys.where("latest is not null").selectExpr(
+        "contact_id", "latest.*", "created", "latest.stamp as edited"
+    )
+    holders = keys.where("former_insert is not null").selectExpr(
+        "contact_id", "former_insert.*", "former_insert.stamp.*", f"'{INSERT}' as change_kind"
+    )
+    refused = flawed.unionByName(colliding_inserts(changes.unionByName(holders), keys))
+    run_together(
+        database.spark,
+        [
+            lambda: database.upsert(STAMPED_CONTACT, rows),
+            lambda: database.upsert(REFUSED_CONTACT_CHANGES, refused),
+        ],
+    )
+    database.upsert(DECIDING_CHANGES, keys.where("is_stored is null or created is not null"))
+
+
+def _deciding(changes: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Each key's earliest insert and latest update, and the insert that was earliest before."""
+    change, kind = F.struct("stamp", *CONTACT_VALUES), F.col("change_kind")
+    arrived = changes.select(
+        "contact_id",
+        F.when(kind == INSERT, change).alias("first_insert"),
+        F.when(kind == UPDATE, change).alias("last_update"),
+    )
+    return (
+        remembered.withColumn("former_insert", F.col("first_insert"))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy("contact_id")
+        .agg(
+            F.min("first_insert").alias("first_insert"),
+            F.max("last_update").alias("last_update"),
+            F.min("former_insert").alias("former_insert"),
         )
     )
-    inserts_first = "is_stored is null or first_insert.stamp < created"
-    rows = (
-        deciding.join(stored, "contact_id", "left")
-        .withColumn("insert", F.expr(f"if({inserts_first}, first_insert, null)"))
-        .where("is_stored or insert is not null")
+
+
+def _resolve(deciding: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add when each key was ``created`` and the ``latest`` change in effect, if there is one."""
+    values = ", ".join(CONTACT_VALUES)
+    known = stored.selectExpr(
+        "contact_id",
+        "true as is_stored",
+        "created",
+        f"if(edited <=> created, null, struct(edited as stamp, {values})) as stored_update",
+    )
+    creates_the_row = F.expr("is_stored is null or first_insert.stamp < created")
+    exists = F.expr("is_stored or insert is not null")
+    return (
+        deciding.join(known, "contact_id", "left")
+        .withColumn("insert", F.when(creates_the_row, F.col("first_insert")))
         .withColumn("created", F.coalesce("insert.stamp", "created"))
         .withColumn("update", F.expr("if(last_update.stamp < created, null, last_update)"))
-        .withColumn("latest", F.greatest("insert", "update", "stored_update"))
-        .where("latest is not null")
-        .selectExpr("contact_id", "latest.*", "created", "latest.stamp as edited")
+        .withColumn("latest", F.when(exists, F.greatest("insert", "update", "stored_update")))
     )
-    database.upsert(STAMPED_CONTACT, rows)

@@ -53,7 +53,7 @@ def index_phone_holders(database: Database) -> None:
     database.replace(PHONE_HOLDERS, join_skewed(holders, names, "employee_id"))
 
 
-def answer_phone_lookups(runner: StreamRunner, requests: DataFrame) -> list[StreamingQuery]:
+def answer_phone_lookups(runner: StreamRunner, requests: DataFrame) -> StreamingQuery:
     """Append one reply per phone search: how many employees hold the number, and the first."""
     database = runner.database
     if not database.exists(PHONE_HOLDERS):
@@ -69,10 +69,10 @@ def answer_phone_lookups(runner: StreamRunner, requests: DataFrame) -> list[Stre
         .selectExpr("request_id", "phone", "rtrim(phone) as number")
         .dropDuplicates(["request_id"])
     )
-    return [runner.write_once("phone_lookups", searches, PHONE_REPLIES, reply)]
+    return runner.write_once("phone_lookups", searches, PHONE_REPLIES, reply)
 
 
-def count_hourly_lookups(runner: StreamRunner, requests: DataFrame) -> list[StreamingQuery]:
+def count_hourly_lookups(runner: StreamRunner, requests: DataFrame) -> StreamingQuery:
     """Keep the requests, distinct callers and misses per clock hour and kind of request.
 
     Two deduplications run side by side, one letting each request through once and one each caller
@@ -107,4 +107,4 @@ def count_hourly_lookups(runner: StreamRunner, requests: DataFrame) -> list[Stre
     unique = labelled.select(*key, "request_id", "number", "employee_id")
     callers = labelled.select(*key, "caller_id").dropna().distinct()
     events = unique.dropDuplicates(["request_id"]).unionByName(callers, allowMissingColumns=True)
-    return [runner.write_once("hourly_lookups", events, HOURLY_LOOKUPS, add_up)]
+    return runner.write_once("hourly_lookups", events, HOURLY_LOOKUPS, add_up)

@@ -1,6 +1,6 @@
 """Reading a feed as a stream, and starting queries that write to a database."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -31,17 +31,6 @@ def read_feed(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def wait_for(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
-
-
 @dataclass(frozen=True)
 class StreamRunner:
     """Starts named queries, which save their progress inside ``database``.
@@ -97,7 +86,7 @@ class StreamRunner:
             with materialized(spark, batch) as stored:
                 handle(stored, f"{query_id}-{batch_id}")
 
-        return self.start(name, rows.writeStream.outputMode("update").foreachBatch(on_batch))
+        return self.start(name, rows.writeStream.foreachBatch(on_batch))
 
 
 @contextmanager

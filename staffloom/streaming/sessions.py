@@ -27,7 +27,7 @@ LOOKUP_SESSIONS = Table(
 
 def track_lookup_sessions(
     runner: StreamRunner, requests: DataFrame, gap_minutes: int = 30
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the sessions of known callers; a pause of over ``gap_minutes`` starts a new one."""
     database = runner.database
 
@@ -36,7 +36,7 @@ def track_lookup_sessions(
         database.upsert(LOOKUP_SESSIONS, changes, tag)
 
     unique = requests.where("caller_id is not null").dropDuplicates(["request_id"])
-    return [runner.write_once("lookup_sessions", unique, LOOKUP_SESSIONS, absorb)]
+    return runner.write_once("lookup_sessions", unique, LOOKUP_SESSIONS, absorb)
 
 
 def session_changes(sessions: DataFrame, requests: DataFrame, gap_minutes: int) -> DataFrame:

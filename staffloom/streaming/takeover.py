@@ -55,10 +55,10 @@ def paired_edits(answer_feed: DataFrame, contact_feed: DataFrame, minutes: int =
 
 def alert_on_paired_edits(
     runner: StreamRunner, answer_feed: DataFrame, contact_feed: DataFrame
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each of the ``paired_edits`` once to the alert folder, whichever arrives first."""
     writer = paired_edits(answer_feed, contact_feed).writeStream.format("parquet")
-    return [runner.start("paired_edits", writer.option("path", alert_folder(runner.database)))]
+    return runner.start("paired_edits", writer.option("path", alert_folder(runner.database)))
 
 
 def alert_folder(database: Database) -> str:

@@ -1,13 +1,19 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from staffloom.operators import ordering
+from staffloom.plans.migration.hand_kept import import_tables
+from staffloom.plans.migration.runner import Migration
+from staffloom.schemas.staff import HAND_KEPT_TABLES
 from staffloom.session import build_session
 from staffloom.sources.database import Database
+from staffloom.sources.extracts import Extracts
 from tests.awkward import awkward_tables
 from tests.builders import write_extracts
+from tests.company import company_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +66,25 @@ def configure(spark):
     yield apply
     for key, value in originals.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def company(spark, tmp_path_factory):
+    """The small company's extracts."""
+    return Extracts(spark, write_extracts(tmp_path_factory.mktemp("company"), company_tables()))
+
+
+@pytest.fixture(scope="session")
+def migrated(spark, company, tmp_path_factory):
+    """The small company's database, which tests must leave unchanged."""
+    database = Database(spark, str(tmp_path_factory.mktemp("migrated")))
+    Migration(company, database).run()
+    import_tables(company, database, *HAND_KEPT_TABLES)
+    return database
+
+
+@pytest.fixture
+def editable(migrated, database):
+    """A copy of that database."""
+    shutil.copytree(migrated.root, database.root)
+    return database
