@@ -82,6 +82,13 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", choices=commands.STORED_TABLES, metavar="table")
     show.add_argument("--quarantine", action="store_true", help="the rows its load rejected")
 
+    add(commands.superseded, "database")
+
+    for command in (commands.insert, commands.update):
+        statement = add(command, "database")
+        statement.add_argument("table", choices=commands.EDITABLE_TABLES)
+        statement.add_argument("path", help="Parquet file or folder of rows")
+
     edit = add(commands.edit, "database")
     edit.add_argument("job", choices=commands.EDIT_JOBS)
     edit.add_argument("path", help="Parquet file or folder of changes")

@@ -12,9 +12,15 @@ from staffloom.plans.directory.export import export_profiles, profile_documents
 from staffloom.plans.directory.profiles import employee_directory, find_by_phone
 from staffloom.plans.edits import answers as answer_edits
 from staffloom.plans.edits import contacts as contact_edits
+from staffloom.plans.edits.statements import insert_into, update_by_key
 from staffloom.plans.migration import runner
 from staffloom.plans.migration.hand_kept import import_tables
-from staffloom.plans.migration.incremental import register_new_hires, registered_keys
+from staffloom.plans.migration.incremental import (
+    EMPLOYEE_KEYS,
+    TITLE_KEYS,
+    register_new_hires,
+    registered_keys,
+)
 from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS
 from staffloom.plans.migration.selection import Rules
 from staffloom.schemas import legacy, staff
@@ -37,6 +43,7 @@ def _by_name(tables: Iterable[Table]) -> dict[str, Table]:
 HAND_KEPT = _by_name(staff.HAND_KEPT_TABLES)
 JDBC_TABLES = _by_name([legacy.LEGACY_EMPLOYEE, legacy.LEGACY_DEPARTMENT, legacy.LEGACY_LOCATION])
 CSV_TABLES = JDBC_TABLES | HAND_KEPT
+EDITABLE_TABLES = HAND_KEPT | _by_name([answer_edits.STAMPED_ANSWER])
 
 STORED_TABLES = _by_name(
     [
@@ -45,8 +52,12 @@ STORED_TABLES = _by_name(
         *STAGING_TABLES,
         LOCATION_EXCEPTIONS,
         runner.LOAD_VIOLATIONS,
+        EMPLOYEE_KEYS,
+        TITLE_KEYS,
         contact_edits.REFUSED_CONTACT_CHANGES,
         answer_edits.REFUSED_ANSWER_CHANGES,
+        edits.DECIDING_CHANGES,
+        lookups.PHONE_HOLDERS,
         lookups.PHONE_REPLIES,
         lookups.HOURLY_LOOKUPS,
         sessions.LOOKUP_SESSIONS,
@@ -146,8 +157,26 @@ def show(spark: SparkSession, database: str, table: str, quarantine: bool) -> Da
     return (stored.read_quarantine if quarantine else stored.read)(STORED_TABLES[table])
 
 
+def superseded(spark: SparkSession, database: str) -> None:
+    """Print the table folders that are no longer needed, one per line."""
+    stored = Database(spark, database)
+    for table in STORED_TABLES.values():
+        for folder in stored.superseded_folders(table):
+            print(folder)
+
+
+def insert(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Add rows to a hand-kept table, all or none. Rows without keys are given new ones."""
+    insert_into(Database(spark, database), EDITABLE_TABLES[table], spark.read.parquet(path))
+
+
+def update(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Overwrite columns of a hand-kept table by key, in all the given rows or none."""
+    update_by_key(Database(spark, database), EDITABLE_TABLES[table], spark.read.parquet(path))
+
+
 def edit(spark: SparkSession, database: str, job: str, path: str) -> None:
-    """Apply a batch of edits."""
+    """Apply a batch from a feed, quarantining the changes that can't be applied."""
     apply, feed = EDIT_JOBS[job]
     apply(Database(spark, database), spark.read.schema(feed.schema).parquet(path))
 

@@ -47,12 +47,3 @@ def simplify(text: ColumnOrName) -> Column:
     """A lenient form for fuzzy matching: lower case, trimmed and without Latin accents."""
     accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
     return F.translate(F.lower(F.trim(text)), accented, plain)
-
-
-def typo_variants(text: ColumnOrName) -> Column:
-    """An array of ``text`` and of ``text`` without each one character.
-
-    Texts that differ by one added, dropped or changed character, or by a swap, share an element.
-    """
-    positions = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.array_distinct(F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, 1)))

@@ -16,8 +16,8 @@ NULL_VALUE = "null_value"
 TOO_WIDE = "too_wide"
 
 
-class KeyViolation(ValueError):
-    """A write would leave a table with a null or repeated key."""
+class ConstraintViolation(ValueError):
+    """A write would break one of its table's constraints."""
 
 
 def _any(conditions: Iterable[Column]) -> Column:
@@ -38,9 +38,8 @@ def check_rows(rows: DataFrame, table: Table) -> DataFrame:
     are checked at once and by themselves, so whole rows are shuffled only if some key repeats.
     """
     reasons = ["reject_reason"] if "reject_reason" in rows.columns else []
-    bad_keys = key_problems(rows, table.key)
-    if not bad_keys.isEmpty():
-        rows = flag_listed(rows, bad_keys, table.key, "_repeated")
+    if not _key_is_sound(rows, table):
+        rows = flag_listed(rows, key_problems(rows, table.key), table.key, "_repeated")
         reasons.append(F.when(F.col("_repeated"), REPEATED_KEY))
     reasons.append(violation([*table.key, *table.required], table.widths))
     return rows.withColumn("reject_reason", F.coalesce(*reasons)).drop("_repeated")
@@ -57,9 +56,15 @@ def key_problems(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_unique_key(rows: DataFrame, table: Table) -> None:
     """Raise unless ``table``'s key is filled and unique in ``rows``."""
-    problem = key_problems(rows, table.key).first()
-    if problem:
-        raise KeyViolation(f"{table.name}: {problem.asDict()}")
+    if not _key_is_sound(rows, table):
+        raise ConstraintViolation(f"{table.name}: {key_problems(rows, table.key).first().asDict()}")
+
+
+def require_valid_values(rows: DataFrame, table: Table) -> None:
+    """Raise if any row lacks a required value or has one that is too wide."""
+    reasons = rows.select(*table.key, violation(table.required, table.widths).alias("problem"))
+    if flawed := reasons.where("problem is not null").first():
+        raise ConstraintViolation(f"{table.name}: {flawed.asDict()}")
 
 
 def count_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,3 +99,16 @@ def count_too_wide(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
 def _one_row_each(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def _key_is_sound(rows: DataFrame, table: Table) -> bool:
+    """Whether no key is null or repeated.
+
+    Integer keys are ticked off in bitmaps of 64, so consecutive ones shuffle a row per 64 keys.
+    """
+    if [table.columns[name] for name in table.key] != ["bigint"]:
+        return key_problems(rows, table.key).isEmpty()
+    (key,) = table.key
+    ticked = f"bit_count(coalesce(bit_or(shiftleft(1L, int(`{key}` & 63))), 0L))"
+    bitmaps = rows.groupBy(F.shiftright(key, 6)).agg(F.expr(f"count(*) > {ticked} as is_flawed"))
+    return bitmaps.where("is_flawed").isEmpty()

@@ -16,6 +16,7 @@ from staffloom.operators.pointer_jumping import (
     list_paths,
 )
 from staffloom.operators.reshape import with_expressions
+from staffloom.parallel import run_together
 from staffloom.scratch import checkpoint, materialize
 
 
@@ -30,10 +31,10 @@ class Forest:
 
     def __init__(self, nodes: DataFrame, weights: Sequence[str] = ()):
         self._nodes = nodes
-        self._weights = weights
+        self._weight_sums = {name: f"{name}_below" for name in weights}
         broods = nodes.groupBy(F.col("parent").alias("id")).agg(
             F.count("*").alias("children"),
-            *(F.sum(name).alias(f"{name}_below") for name in weights),
+            *(F.sum(name).alias(total) for name, total in self._weight_sums.items()),
         )
         self._inner = materialize(nodes.join(broods, "id"))
         self._links = self._links_of(self._inner)
@@ -101,28 +102,17 @@ class Forest:
         No node counts as its own descendant. Totals are handed up in ever longer jumps, so the
         pairs of nodes and their descendants are never listed.
         """
-        sums = ["descendants", *(f"{name}_below" for name in self._weights)]
-        totals = self._inner.withColumns({"descendants": F.col("children"), "height": F.lit(1)})
-        for stride, rung in jump_tables(self._without_loops(self._links)):
-            receivers = f"array_prepend(slice(coalesce(above, array()), 1, {HOPS - 1}), id)"
-            totals = (
-                totals.join(rung, "id", "left")
-                .selectExpr(*sums, "height", f"posexplode({receivers}) as (hops, id)")
-                .groupBy("id")
-                .agg(
-                    *(F.sum(name).alias(name) for name in sums),
-                    F.max(F.expr(f"height + hops * {stride}L")).alias("height"),
-                )
-            )
-        own = self._inner.select("id", "children", *self._weights)
-        totals = materialize(own.join(totals.select("id", "height", *sums), "id"))
-
-        columns = ["id", "children", "height", *sums]
-        in_trees = self._without_loops(totals).select(*columns)
+        tree_links = self._without_loops(self._links)
+        totals, positions = run_together(
+            self._nodes.sparkSession, [lambda: self._tree_totals(tree_links), self._loop_positions]
+        )
+        columns = ["id", "children", "height", "descendants", *self._weight_sums.values()]
         return (
-            in_trees.unionByName(self._around_loops(totals).select(*columns))
+            self._without_loops(totals)
+            .select(*columns)
+            .union(self._around_loops(totals, positions).select(*columns))
             .where("descendants > 0")
-            .withColumnsRenamed({f"{name}_below": name for name in self._weights})
+            .withColumnsRenamed({total: name for name, total in self._weight_sums.items()})
         )
 
     def common_ancestors(self, pairs: DataFrame) -> DataFrame:
@@ -193,10 +183,31 @@ class Forest:
     def _flag_loops(self, rows: DataFrame) -> DataFrame:
         return flag_listed(rows, self._loop_members, "id", "on_loop")
 
-    def _around_loops(self, totals: DataFrame) -> DataFrame:
-        """Turn the loop members' totals over their own trees into totals over the whole loop."""
+    def _loop_positions(self) -> DataFrame:
+        """The steps from each other member of a loop to its smallest id."""
         onward = self._links.join(self._loop_members, "id").where("id <> loop_id")
-        positions = follow_links(onward).selectExpr("id", "distance as position")
+        return follow_links(onward).selectExpr("id", "distance as position")
+
+    def _tree_totals(self, links: DataFrame) -> DataFrame:
+        """Each inner node's totals over the children of all the nodes that ``links`` lead to it."""
+        sums = ["descendants", *self._weight_sums.values()]
+        totals = with_expressions(self._inner, descendants="children", height="1L")
+        for stride, rung in jump_tables(links):
+            receivers = f"array_prepend(slice(coalesce(above, array()), 1, {HOPS - 1}), id)"
+            totals = (
+                totals.join(rung, "id", "left")
+                .selectExpr(*sums, "height", f"posexplode({receivers}) as (hops, id)")
+                .groupBy("id")
+                .agg(
+                    *(F.sum(name).alias(name) for name in sums),
+                    F.max(F.expr(f"height + hops * {stride}L")).alias("height"),
+                )
+            )
+        own = self._inner.select("id", "children", *self._weight_sums)
+        return checkpoint(own.join(totals.select("id", "height", *sums), "id"))
+
+    def _around_loops(self, totals: DataFrame, positions: DataFrame) -> DataFrame:
+        """Turn the loop members' totals over their own trees into totals over the whole loop."""
         members = totals.join(self._loop_members, "id").join(positions, "id", "left")
         # ``reach`` is how far the deepest node of a member's tree is from the loop's smallest id.
         # Each member's own totals include the member before it, which isn't in its tree.
@@ -209,7 +220,7 @@ class Forest:
             F.count("*").alias("length"),
             F.sum("descendants").alias("size"),
             F.max("reach").alias("farthest"),
-            *(F.sum(f"{name}_below").alias(f"{name}_in_all") for name in self._weights),
+            *(F.sum(total).alias(f"all_{total}") for total in self._weight_sums.values()),
         )
         # Members nearer to the smallest id must go once more around the loop to reach this one.
         ahead = {"farthest_ahead": F.col("reach")}
@@ -219,5 +230,5 @@ class Forest:
             children="children - int(length = 1)",
             descendants="size - 1",
             height="greatest(farthest, farthest_ahead + length) - position",
-            **{f"{name}_below": f"`{name}_in_all` - `{name}`" for name in self._weights},
+            **{total: f"`all_{total}` - `{name}`" for name, total in self._weight_sums.items()},
         )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from staffloom.parallel import task_count
+from staffloom.scratch import checkpoint
 
 MIN_ROWS_PER_RANGE = 10_000
 SAMPLES_PER_TASK = 128
@@ -25,31 +26,32 @@ MAX_SAMPLES = 500_000
 # Pieces of groups are hashed to tasks, so they must be smaller than a task's share to even out.
 _PIECES_PER_TASK = 8
 
-# The low bits of ``monotonically_increasing_id`` count the rows of a partition.
-_ROW_INDEX_MASK = 2**33 - 1
+# ``monotonically_increasing_id`` counts each partition's rows from a multiple of this.
+_IDS_PER_PARTITION = 2**33
 
 _RANGE = "_range"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
-    """Add column ``name``, counting up from ``start`` without gaps."""
-    ranged, ranges = _with_ranges(rows, order_by)
-    earlier = _earlier_totals(ranged, ranges, {name: F.lit(1)})[name]
-    index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
-    in_order = ranged.repartitionById(ranges, _RANGE).sortWithinPartitions(*order_by)
-    return in_order.withColumn(name, earlier + index + start).drop(_RANGE)
+    """Add column ``name``, counting up from ``start`` without gaps. The result is in that order."""
+    points = _split_points(rows.select(*order_by), per_task=1)
+    ranged = _with_ranges(rows, order_by, points)
+    earlier = _rows_in_earlier_ranges(ranged) if points else 0
+    index = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    in_order = ranged.repartitionById(len(points) + 1, _RANGE).sortWithinPartitions(*order_by)
+    return in_order.withColumn(name, index + earlier + start).drop(_RANGE)
 
 
-def running_counts(
-    rows: DataFrame, counts: Mapping[str, Column], order_by: Sequence[str]
-) -> DataFrame:
-    """Add the total of each of the integer ``counts`` over this row and all before it."""
-    ranged, ranges = _with_ranges(rows, order_by)
-    earlier = _earlier_totals(ranged, ranges, counts)
-    so_far = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: earlier[name] + F.sum(count).over(so_far) for name, count in counts.items()}
-    return ranged.repartitionById(ranges, _RANGE).withColumns(totals).drop(_RANGE)
+def number_sorted(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 as they stand, without a shuffle, and checkpoint them.
+
+    They must come from ``orderBy`` or ``number_rows`` by nothing but selects, filters and explodes.
+    """
+    placed = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+    ranged = placed.withColumn(_RANGE, F.expr(f"int(`{name}` div {_IDS_PER_PARTITION})"))
+    index = F.col(name) % _IDS_PER_PARTITION
+    return ranged.withColumn(name, index + _rows_in_earlier_ranges(ranged) + 1).drop(_RANGE)
 
 
 def number_within(
@@ -72,10 +74,18 @@ def running_within(
     ``aggregate`` must give the same answer when applied to its own partial results, as ``sum``,
     ``min`` and ``max`` do. Null keys form a group.
     """
-    ranged, _ = _with_ranges(rows, [*within, *order_by], _PIECES_PER_TASK)
-    ranged = ranged.withColumns(dict(values))
-
-    pieces = ranged.groupBy(_RANGE, *within).agg(*(aggregate(name).alias(name) for name in values))
+    points = _split_points(rows.select(*within, *order_by), _PIECES_PER_TASK)
+    ranged = _with_ranges(rows, [*within, *order_by], points).withColumns(dict(values))
+
+    # Only a group that a split point falls into can lie in more than one range, so there are
+    # never more than MAX_SAMPLES of those.
+    cut = F.explode(_sorted_literal(points, rows.select(*within))).alias("_cut")
+    cut_groups = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(cut))
+    pieces = (
+        ranged.join(cut_groups, F.struct(*within) == F.col("_cut"), "left_semi")
+        .groupBy(_RANGE, *within)
+        .agg(*(aggregate(name).alias(name) for name in values))
+    )
     group = Window.partitionBy(*within).orderBy(_RANGE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     carried = pieces.select(
@@ -99,37 +109,28 @@ def running_within(
     )
 
 
-def _earlier_totals(
-    ranged: DataFrame, ranges: int, counts: Mapping[str, Column]
-) -> dict[str, Column]:
-    """For each of ``counts``, its total over the ranges before a row's own."""
-    if ranges == 1:
-        return dict.fromkeys(counts, F.lit(0))
-    sums = (F.sum(count).alias(name) for name, count in counts.items())
-    subtotals = ranged.groupBy(_RANGE).agg(*sums).collect()
+def _rows_in_earlier_ranges(ranged: DataFrame) -> Column:
+    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+    ranges = range(max(sizes, default=0))
+    offsets = list(accumulate((sizes.get(index, 0) for index in ranges), initial=0))
+    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), _RANGE)
 
-    def lookup(name: str) -> Column:
-        sizes = {row[_RANGE]: row[name] for row in subtotals}
-        offsets = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0)
-        return F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), _RANGE)
 
-    return {name: lookup(name) for name in counts}
-
-
-def _with_ranges(
-    rows: DataFrame, order_by: Sequence[str], per_task: int = 1
-) -> tuple[DataFrame, int]:
-    """Add the index of each row's range, which rises with the order; also count the ranges."""
-    keys = rows.select(*order_by)
-    points = _split_points(keys, per_task)
-    splits = F.from_json(F.lit(json.dumps(points)), ArrayType(keys.schema), _JSON_OPTIONS)
+def _with_ranges(rows: DataFrame, order_by: Sequence[str], points: list[dict]) -> DataFrame:
+    """Add the index of each row's range, by a binary search with one projection per halving."""
+    splits = _sorted_literal(points, rows.select(*order_by))
     ranged = rows.withColumns({"_key": F.struct(*order_by), "_splits": splits, _RANGE: F.lit(0)})
-    # A binary search among the split points, one projection per halving.
     for power in reversed(range(max(len(points), 1).bit_length())):
         ahead = f"{_RANGE} + {2**power}"
         step = f"if(_key >= get(_splits, {ahead} - 1), {ahead}, {_RANGE})"
         ranged = ranged.withColumn(_RANGE, F.expr(step))
-    return ranged.drop("_key", "_splits"), len(points) + 1
+    return ranged.drop("_key", "_splits")
+
+
+def _sorted_literal(points: list[dict], columns: DataFrame) -> Column:
+    """A constant array with the ``columns`` of each point."""
+    text = F.lit(json.dumps(points))
+    return F.sort_array(F.from_json(text, ArrayType(columns.schema), _JSON_OPTIONS))
 
 
 def _split_points(keys: DataFrame, per_task: int) -> list[dict]:
@@ -144,5 +145,6 @@ def _split_points(keys: DataFrame, per_task: int) -> list[dict]:
     )
     sample = [json.loads(slot.key) for slot in slots]
     sample.sort(key=lambda point: [(name in point, point.get(name)) for name in names])
-    ranges = min(sum(slot.rows for slot in slots) // MIN_ROWS_PER_RANGE, tasks * per_task)
+    total = sum(slot.rows for slot in slots)
+    ranges = min(total // MIN_ROWS_PER_RANGE, tasks * per_task, len(sample))
     return [sample[len(sample) * index // ranges] for index in range(1, ranges)]

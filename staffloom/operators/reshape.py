@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.joins import join_children, join_skewed, where_listed, where_unlisted
-from staffloom.scratch import checkpoint
+from staffloom.scratch import checkpoint, materialize
 from staffloom.sources.literals import literal_rows
 
 
@@ -81,12 +81,13 @@ def pivot_typed(
         .drop("_is_parent")
     )
     repeats = rows.groupBy(key, code).count().where("count > 1")
-    crowded = checkpoint(where_listed(parents, repeats, key))
+    crowded = materialize(repeats.select(key))
     if crowded.isEmpty():
         return single
 
     codes = F.explode(F.lit(list(columns)).cast("array<bigint>"))
-    choices = checkpoint(join_children(crowded.withColumn(code, codes), rows, [key, code]))
+    slots = where_listed(parents, crowded, key).withColumn(code, codes)
+    choices = checkpoint(join_children(slots, where_listed(rows, crowded, key), [key, code]))
     per_type = (
         choices.where(F.col(code) == number).select(key, F.col(value).alias(name))
         for number, name in columns.items()

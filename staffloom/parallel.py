@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -16,6 +17,12 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal ``rows`` out to all tasks, ahead of work that is far larger than their size suggests."""
+    # By the column itself, this could be merged into an earlier shuffle and coalesced with it.
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(unique_column))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run ``jobs`` side by side and return their results in order.
 

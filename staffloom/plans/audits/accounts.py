@@ -7,7 +7,7 @@ from staffloom.functions.ldap import is_enabled_user, parent_unit, unit_and_ance
 from staffloom.functions.phones import last_digits
 from staffloom.functions.text import fold
 from staffloom.operators import bloom
-from staffloom.operators.joins import join_children, join_skewed
+from staffloom.operators.joins import join_skewed, where_unlisted
 from staffloom.plans.migration.selection import is_active, is_staff, with_payroll_key
 from staffloom.schemas.table import Table
 from staffloom.scratch import checkpoint
@@ -28,7 +28,9 @@ def join_hr_to_directory(employees: DataFrame, accounts: DataFrame) -> DataFrame
     accounts = checkpoint(with_payroll_key(accounts).select("payroll_key", *shown))
     staff = with_payroll_key(employees.where(is_staff()).select("id", "payroll_id"))
     counted = join_skewed(accounts, accounts.groupBy("payroll_key").count(), "payroll_key", "inner")
-    return join_children(staff, counted, "payroll_key").selectExpr(
+    matched = join_skewed(staff, counted, "payroll_key", "inner")
+    unmatched = where_unlisted(staff, accounts, "payroll_key")
+    return matched.unionByName(unmatched, allowMissingColumns=True).selectExpr(
         "id as old_id", "payroll_id", *shown, "coalesce(count, 0) as account_matches"
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staffloom.operators.profiling import profile_columns
-from staffloom.plans.audits import accounts, integrity, readiness
+from staffloom.plans.audits import accounts, integrity, readiness, reconciliation
 from staffloom.plans.inputs import (
     employees_and_accounts,
     legacy_employees,
@@ -99,3 +99,9 @@ def answer_table_disagreements(spark: SparkSession, source_folder: str) -> DataF
     """The slots on which the wide and the long answer table disagree."""
     tables = read_extracts(spark, source_folder, ANSWER_LONG, ANSWER_WIDE)
     return integrity.answer_table_disagreements(*tables)
+
+
+def reconcile_migration(spark: SparkSession, source_folder: str) -> DataFrame:
+    """How many values of each legacy column the migration kept, cleaned, lost or changed."""
+    employees = legacy_employees(spark, source_folder)
+    return reconciliation.reconcile_migration(employees, migrated_database(spark, source_folder))

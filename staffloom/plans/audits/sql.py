@@ -9,6 +9,7 @@ from staffloom.plans.migration.sql import (
     STAFF_ACCOUNTS,
     WITH_MIGRATED,
     folded,
+    parsed_phone,
     width,
 )
 from staffloom.schemas.legacy import LEGACY_EMPLOYEE
@@ -186,3 +187,33 @@ FULL JOIN (FROM answer_long WHERE question_number IN (1, 2)
 USING (employee_id, question_number)
 WHERE difference IS NOT NULL
 """
+
+RECONCILE_MIGRATION = f"""{WITH_MIGRATED},
+rebuilt AS (
+    SELECT s.old_id, e.first_name, e.last_name, a.alias, t.title, primary_phone AS business_phone,
+           cellphone AS mobile, escalation1 AS esc_primary, escalation2 AS esc_alt1,
+           escalation3 AS esc_alt2, entry_date AS anniversary, l.old_location_id AS loc_id,
+           CASE WHEN e.manager_id IN (SELECT employee_id FROM stored_employee)
+                THEN old_manager_id END AS manager_id
+    FROM stored_employee e JOIN staged s USING (employee_id)
+    LEFT JOIN phones USING (employee_id)
+    LEFT JOIN stored_alias a USING (employee_id)
+    LEFT JOIN stored_entry USING (employee_id)
+    LEFT JOIN stored_title t USING (title_id)
+    LEFT JOIN stored_location l USING (location_id))
+""" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name,
+               CASE WHEN r.{name} IS NULL AND (e.{name} IS NULL OR {form(f"e.{name}")} = {blank})
+                        THEN 'absent'
+                    WHEN r.{name} IS NULL THEN 'lost' WHEN r.{name} = e.{name} THEN 'kept'
+                    WHEN {form(f"r.{name}")} = {form(f"e.{name}")} THEN 'cleaned'
+                    ELSE 'changed' END AS outcome,
+               count(*) AS employees, min(id) AS first_old_id
+        FROM rebuilt r JOIN legacy_employee e ON id = old_id GROUP BY outcome"""
+    for form, blank, names in (
+        (folded, "NULL", "first_name last_name alias title"),
+        (parsed_phone, "0", "business_phone mobile esc_primary esc_alt1 esc_alt2"),
+        (str, "NULL", "anniversary manager_id loc_id"),
+    )
+    for name in names.split()
+)

@@ -33,6 +33,13 @@ def apply_contact_changes(spark: SparkSession, source_folder: str) -> DataFrame:
     )
 
 
+def refused_contact_changes(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The changes that applying the contact feed quarantines, each with its reason."""
+    database = contact_database(spark, source_folder)
+    contacts.apply_contact_changes(database, Extracts(spark, source_folder).read(CONTACT_CHANGES))
+    return database.read(contacts.REFUSED_CONTACT_CHANGES)
+
+
 def insert_answers(spark: SparkSession, source_folder: str) -> DataFrame:
     """The answer table after the feed's inserts."""
     database = answer_database(spark, source_folder)

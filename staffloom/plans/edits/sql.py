@@ -37,6 +37,15 @@ UPDATE_CONTACTS = f"""{_with_contact_timeline("update")}
 SELECT * EXCLUDE (applied_changes) FROM ({_FINAL_CONTACTS})
 """
 
+REFUSED_CONTACT_CHANGES = f"""{_with_contact_timeline("insert", "update")}
+SELECT DISTINCT *,
+       CASE WHEN list_count([contact_id, employee_id, contact_type_id]) < 3 THEN 'null_value'
+            WHEN {width("contact")} > 10 THEN 'too_wide'
+            WHEN change_kind = 'insert' THEN 'repeated_key' END AS reject_reason
+FROM contact_changes ANTI JOIN timeline USING (change_id)
+WHERE change_kind IN ('insert', 'update') AND reject_reason IS NOT NULL
+"""
+
 CONTACT_HISTORY = f"""{_with_contact_timeline("insert", "update")}
 SELECT contact_id, (row_number() OVER in_order)::INT AS version, employee_id, contact,
        contact_type_id, changed_at AS valid_from, lead(changed_at) OVER in_order AS valid_to

@@ -13,7 +13,6 @@ from staffloom.plans.migration.staging import clean_staff, stage_contacts
 from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_EMPLOYEE
 from staffloom.schemas.staff import ANSWER_LONG, CONTACT
 from staffloom.schemas.table import Table
-from staffloom.scratch import checkpoint
 from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts
 
@@ -52,14 +51,14 @@ def migrated_database(spark: SparkSession, source_folder: str) -> Database:
 def loaded_alone(table: Table, rows: DataFrame) -> Database:
     """A database into which only ``table`` was loaded."""
     database = Database.temporary(rows.sparkSession)
-    load_table(database, table, checkpoint(rows))
+    load_table(database, table, rows)
     return database
 
 
 def contact_database(spark: SparkSession, source_folder: str) -> Database:
     """A database with just the migrated contacts, which need no directory export."""
     staff = clean_staff(legacy_employees(spark, source_folder))
-    return loaded_alone(CONTACT, stage_contacts(staff))
+    return loaded_alone(CONTACT, stage_contacts(staff, in_key_order=True))
 
 
 def answer_database(spark: SparkSession, source_folder: str) -> Database:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom import scratch
-from staffloom.operators.joins import flag_listed
+from staffloom.operators.joins import flag_listed, where_listed, where_unlisted
 from staffloom.plans.inputs import employees_and_accounts, legacy_employees
 from staffloom.plans.matching import account_model, department_model
 from staffloom.plans.matching.duplicates import person_clusters
 from staffloom.plans.matching.evaluation import is_held_out, report_scorecard
 from staffloom.plans.matching.suggestions import suggest_accounts
 from staffloom.plans.matching.titles import cluster_titles
-from staffloom.plans.migration.selection import is_staff
+from staffloom.plans.migration.selection import is_staff, with_payroll_key
 from staffloom.schemas.legacy import LEGACY_DEPARTMENT, LEGACY_EMPLOYEE
 from staffloom.sources.extracts import read_extracts
 
@@ -34,7 +34,7 @@ def cluster_job_titles(spark: SparkSession, source_folder: str) -> DataFrame:
 def learn_account_matching(spark: SparkSession, source_folder: str) -> DataFrame:
     """Train the account model, and propose an account for each held-out employee."""
     employees, accounts = employees_and_accounts(spark, source_folder)
-    staff = employees.where(is_staff())
+    staff, accounts = employees.where(is_staff()), scratch.checkpoint(accounts)
     held_out = staff.where(is_held_out())
     model_folder = scratch.new_folder(spark, "account-model")
 
@@ -47,6 +47,20 @@ def learn_account_matching(spark: SparkSession, source_folder: str) -> DataFrame
     return held_out.selectExpr("id as old_id").join(proposals, "old_id", "left")
 
 
+def propose_missing_accounts(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The account model's best unclaimed account for each employee whose payroll id finds none."""
+    employees, accounts = map(with_payroll_key, employees_and_accounts(spark, source_folder))
+    staff, accounts = employees.where(is_staff()), scratch.checkpoint(accounts)
+    linked = where_listed(staff, accounts, "payroll_key")
+    seekers = where_unlisted(staff, accounts, "payroll_key")
+    unclaimed = where_unlisted(accounts, employees, "payroll_key")
+    model_folder = scratch.new_folder(spark, "account-model")
+
+    account_model.train_account_model(account_model.candidate_pairs(linked, accounts), model_folder)
+    pairs = account_model.candidate_pairs(seekers, unclaimed)
+    return account_model.propose_accounts(pairs, model_folder)
+
+
 def predict_missing_departments(spark: SparkSession, source_folder: str) -> DataFrame:
     """Train the department model, and predict for the held-out rows and those that lack one."""
     employees, departments = read_extracts(spark, source_folder, LEGACY_EMPLOYEE, LEGACY_DEPARTMENT)

@@ -10,10 +10,11 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.functions.text import fold, simplify, typo_variants
+from staffloom.functions.text import fold, simplify
 from staffloom.operators.joins import join_skewed
 from staffloom.operators.ordering import number_rows
 from staffloom.operators.pointer_jumping import follow_links
+from staffloom.operators.similarity import with_typo_variants
 from staffloom.scratch import checkpoint
 from staffloom.sources.literals import literal_rows
 
@@ -101,12 +102,8 @@ def _respell_words(titles: DataFrame, abbreviations: Mapping[str, str]) -> DataF
         [(word, DOMINANCE) for word in {*QUALIFIERS, *SENIORITY, *abbreviations.values()}],
     )
     vocabulary = _frequencies(words.select(*known.columns).union(known))
-    corrections = _dominant_neighbours(
-        vocabulary.withColumn("signature", F.explode(typo_variants("text"))),
-        vocabulary.where(F.length("text") >= _SHORTEST_CORRECTION).withColumn(
-            "signature", F.explode(typo_variants("text"))
-        ),
-    )
+    typos = with_typo_variants(vocabulary, "text")
+    corrections = _dominant_neighbours(typos, typos.where(F.length("text") >= _SHORTEST_CORRECTION))
     spelled_out = F.create_map(*map(F.lit, chain.from_iterable(abbreviations.items()))).cast(
         "map<string, string>"
     )
@@ -129,15 +126,14 @@ def _without_qualifiers(text: str) -> Column:
 def _variant_links(cleaned: DataFrame) -> DataFrame:
     """Link each rare job to a dominant one that it misspells, runs together or adds words to."""
     jobs = _frequencies(cleaned).where(F.length("text") >= _SHORTEST_CORRECTION)
-    mistyped = typo_variants(F.replace("text", F.lit(" ")))
-    words = F.split("text", " ")
-    # The closing space keeps these signatures apart from those of typos, which have no spaces.
+    mistyped = with_typo_variants(jobs, "replace(text, ' ')")
+    # A closing space keeps runs of whole words apart from the typo variants, which have no spaces.
+    words, whole = F.split("text", " "), F.concat("text", F.lit(" "))
     openings = F.transform(words, lambda _, n: F.concat_ws(" ", F.slice(words, 1, n), F.lit("")))
-    whole = F.concat("text", F.lit(" "))
     ending = F.regexp_replace(whole, rf"^(?!{_SENIORITY_WORD})\S+ ", "")
+    shortened = jobs.withColumn("variant", F.explode(F.array_append(openings, ending)))
     return _dominant_neighbours(
-        jobs.withColumn("signature", F.explode(F.concat(mistyped, openings, F.array(ending)))),
-        jobs.withColumn("signature", F.explode(F.concat(mistyped, F.array(whole)))),
+        mistyped.union(shortened), mistyped.union(jobs.withColumn("variant", whole))
     )
 
 
@@ -146,13 +142,13 @@ def _frequencies(rows: DataFrame) -> DataFrame:
 
 
 def _dominant_neighbours(rare: DataFrame, common: DataFrame) -> DataFrame:
-    """Link each text, as ``id``, to the most used ``parent`` that shares a signature and dominates.
+    """Link each text, as ``id``, to the most used ``parent`` that shares a variant and dominates.
 
-    Only a signature's most used text can win, so no pairs are formed within a signature.
+    Only a variant's most used text can win, so no pairs are formed within a variant.
     """
-    leaders = common.groupBy("signature").agg(F.max(F.struct("uses", "text")).alias("leader"))
+    leaders = common.groupBy("variant").agg(F.max(F.struct("uses", "text")).alias("leader"))
     return (
-        join_skewed(rare, leaders, "signature", "inner")
+        join_skewed(rare, leaders, "variant", "inner")
         .where(f"leader.uses > {DOMINANCE} * (uses - 1) + 2")
         .groupBy(F.col("text").alias("id"))
         .agg(F.max("leader")["text"].alias("parent"))

@@ -25,7 +25,6 @@ from staffloom.schemas.staff import (
     TITLE,
     USER_ACCOUNT,
 )
-from staffloom.schemas.staging import KEY_COUNTERS
 from staffloom.schemas.table import Table
 from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts
@@ -80,7 +79,9 @@ def scan_directory_accounts(spark: SparkSession, source_folder: str) -> DataFram
 
 def stage_employees(spark: SparkSession, source_folder: str) -> DataFrame:
     """The central staging table: filtered, cleaned, enriched and keyed employees."""
-    return trial_migration(spark, source_folder).staged.employees().drop(*KEY_COUNTERS)
+    staged = trial_migration(spark, source_folder).staged
+    staged.clear()
+    return staged.employees()
 
 
 def stage_managers(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -107,7 +108,8 @@ def stage_departments(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def stage_contacts(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees' valid phones as keyed, typed rows, with the numbers still integers."""
-    return staging.stage_contacts(staging.clean_staff(legacy_employees(spark, source_folder)))
+    staff = staging.clean_staff(legacy_employees(spark, source_folder))
+    return staging.stage_contacts(staff, in_key_order=True)
 
 
 def stage_entries(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -122,7 +124,8 @@ def stage_users(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def stage_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees' nicknames, with both the new and the legacy employee key."""
-    return staging.stage_aliases(staging.clean_staff(legacy_employees(spark, source_folder)))
+    staff = staging.clean_staff(legacy_employees(spark, source_folder))
+    return staging.stage_aliases(staff, in_key_order=True)
 
 
 def preview_staged_employees(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -180,7 +183,7 @@ def load_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def load_hire_entries(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded hire entries."""
-    return loaded_alone(ENTRY, stage_entries(spark, source_folder)).read(ENTRY)
+    return loaded_alone(ENTRY, scratch.checkpoint(stage_entries(spark, source_folder))).read(ENTRY)
 
 
 def load_contacts(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -4,38 +4,33 @@ Every key follows a stated order, so the same sources give the same keys however
 or partitioned.
 """
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.phones import is_valid_number, parse_phone
 from staffloom.functions.text import capitalize_first
 from staffloom.operators.dimensions import extract_dimension
 from staffloom.operators.joins import join_skewed, where_listed
-from staffloom.operators.ordering import number_rows, running_counts
+from staffloom.operators.ordering import number_rows, number_sorted
+from staffloom.operators.reshape import unpivot_typed
 from staffloom.plans.migration.selection import (
     DEFAULT_RULES,
     Rules,
     is_active,
-    is_staff,
+    number_staff,
     staff_accounts,
 )
 from staffloom.schemas.legacy import LEGACY_PHONE_COLUMNS
-from staffloom.schemas.staff import CONTACT_TYPE, CONTACT_TYPE_NAMES, HIRE_ENTRY_TYPE
+from staffloom.schemas.staff import CONTACT, CONTACT_TYPE, CONTACT_TYPE_NAMES, HIRE_ENTRY_TYPE
 from staffloom.schemas.staging import STAGED_EMPLOYEE, STAGED_LOCATION, STAGED_PHONE_COLUMNS
 from staffloom.scratch import checkpoint
 from staffloom.sources.literals import literal_rows
 
 
 def clean_staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The staged legacy rows with clean names and phones and their new keys.
-
-    Employees, aliases and contacts are all numbered in legacy id order, so one pass over that
-    order hands out all three keys.
-    """
-    names = ("first_name", "last_name", "alias")
-    staff = employees.where(is_staff(rules)).select(
+    """The staged legacy rows in order of their new key, with clean names and phones."""
+    return number_staff(employees, rules).select(
+        "employee_id",
         F.col("id").alias("old_id"),
         F.col("loc_id").alias("old_location_id"),
         F.col("manager_id").alias("old_manager_id"),
@@ -43,19 +38,12 @@ def clean_staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
             parse_phone(LEGACY_PHONE_COLUMNS[contact_type]).alias(name)
             for contact_type, name in STAGED_PHONE_COLUMNS.items()
         ),
-        *names,
+        *(capitalize_first(name).alias(name) for name in ("first_name", "last_name", "alias")),
         "anniversary",
         "title",
         "dept_id",
         "payroll_id",
     )
-    counts = {
-        "employee_id": F.lit(1),
-        "last_alias_id": F.isnotnull("alias").cast("int"),
-        "last_contact_id": _contacts_so_far()[-1],
-    }
-    keyed = running_counts(staff, counts, ["old_id"])
-    return keyed.withColumns({name: capitalize_first(name) for name in names})
 
 
 def stage_employees(
@@ -112,22 +100,17 @@ def stage_departments(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
-def stage_contacts(staff: DataFrame) -> DataFrame:
-    """One row per valid phone of ``clean_staff``, keyed in order of employee and type."""
-    so_far = _contacts_so_far()
-    staff = staff.withColumn("earlier", F.col("last_contact_id") - so_far[-1])
-    slots = (
-        F.struct(
-            (F.col("earlier") + position).alias("contact_id"),
-            F.col(name).alias("contact"),
-            F.lit(contact_type).cast("bigint").alias("contact_type_id"),
-        )
-        for (contact_type, name), position in zip(STAGED_PHONE_COLUMNS.items(), so_far)
-    )
-    contacts = staff.select("employee_id", F.inline(F.array(*slots)))
-    return contacts.where(is_valid_number("contact")).select(
-        "contact_id", "employee_id", "contact", "contact_type_id"
+def stage_contacts(staff: DataFrame, in_key_order: bool = False) -> DataFrame:
+    """One row per valid phone of the staged employees, keyed in order of employee and type.
+
+    Rows straight from ``clean_staff`` are ``in_key_order`` already and needn't be sorted again.
+    """
+    ordered = staff if in_key_order else staff.orderBy("employee_id")
+    phones = unpivot_typed(
+        ordered, ["employee_id"], STAGED_PHONE_COLUMNS, "contact_type_id", "contact"
     )
+    contacts = number_sorted(phones.where(is_valid_number("contact")), "contact_id")
+    return contacts.select(*CONTACT.columns)
 
 
 def stage_contact_types(spark: SparkSession) -> DataFrame:
@@ -135,10 +118,17 @@ def stage_contact_types(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, CONTACT_TYPE.columns, CONTACT_TYPE_NAMES.items())
 
 
-def stage_aliases(staff: DataFrame) -> DataFrame:
-    """The nicknames of ``clean_staff``, empty ones included."""
-    named = staff.where("alias is not null")
-    return named.selectExpr("last_alias_id as alias_id", "employee_id", "alias", "old_id")
+def stage_aliases(staff: DataFrame, in_key_order: bool = False) -> DataFrame:
+    """The staged employees' nicknames, empty ones included."""
+    ordered = staff if in_key_order else staff.orderBy("employee_id")
+    named = ordered.where("alias is not null").select("employee_id", "alias", "old_id")
+    return number_sorted(named, "alias_id").select("alias_id", *named.columns)
+
+
+def stage_users(staged: DataFrame) -> DataFrame:
+    """The logins of the staged employees who have one."""
+    users = staged.where("username is not null").select("employee_id", "username", "object_guid")
+    return number_sorted(users.orderBy("employee_id"), "user_id").select("user_id", *users.columns)
 
 
 def stage_entries(staff: DataFrame) -> DataFrame:
@@ -151,19 +141,7 @@ def stage_entries(staff: DataFrame) -> DataFrame:
     )
 
 
-def stage_users(staged: DataFrame) -> DataFrame:
-    """The logins of the staged employees who have one."""
-    users = number_rows(staged.where("username is not null"), "user_id", ["employee_id"])
-    return users.select("user_id", "employee_id", "username", "object_guid")
-
-
 def stage_managers(staff: DataFrame) -> DataFrame:
     """The staged employees who manage a staged employee, with their new and legacy keys."""
     managers = staff.selectExpr("old_manager_id as old_id")
     return where_listed(staff.select("employee_id", "old_id"), managers, "old_id")
-
-
-def _contacts_so_far() -> list[Column]:
-    """For each phone column, the number of valid phones up to and including it."""
-    valid = map(is_valid_number, STAGED_PHONE_COLUMNS.values())
-    return list(accumulate(F.when(flag, 1).otherwise(0) for flag in valid))

@@ -24,8 +24,8 @@ PHONE_SKETCHES = Table(
 # 2^14 registers per site give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# Tracking this many numbers keeps a count's error under 0.03% of all searches.
-_TRACKED_NUMBERS = 10_000
+# The input tasks' sketches are first merged into this many, so that no task merges them all.
+_SKETCH_MERGERS = 256
 
 
 def shared_numbers(employees: DataFrame) -> DataFrame:
@@ -107,16 +107,23 @@ def distinct_phone_estimates(sketches: DataFrame) -> DataFrame:
 def frequent_lookups(requests: DataFrame, share: float = 0.002) -> DataFrame:
     """The numbers that make up at least ``share`` of all phone searches, with estimated counts.
 
-    A fixed-size frequent items sketch does the counting. Its error is far below a quarter of the
-    default ``share``, so cutting at three quarters reports every number that reaches it and none
-    that falls short of half.
+    A frequent items sketch does the counting, sized so that its error stays under a fifth of
+    ``share``. Cutting at three quarters of it thus reports every number that reaches the share and
+    none that falls short of half.
     """
-    cut = 0.75 * share
-    top = F.expr(f"approx_top_k(rtrim(phone), {math.ceil(2 / share)}, {_TRACKED_NUMBERS})")
+    tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
         requests.where("phone is not null")
-        .agg(top.alias("top"), F.count("*").alias("searches"))
+        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(rtrim(phone), {tracked}) as sketch"),
+            F.count("*").alias("searches"),
+        )
+        # Grouped by a constant, no searches give no row; ungrouped, combining nothing is an error.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("searches").alias("searches"))
         .select("searches", F.inline("top").alias("phone", "approx_requests"))
-        .where(F.col("approx_requests") >= cut * F.col("searches"))
+        .where(F.col("approx_requests") >= 0.75 * share * F.col("searches"))
         .drop("searches")
     )

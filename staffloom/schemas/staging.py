@@ -8,9 +8,6 @@ from staffloom.schemas.table import Table
 # The staged phone columns, by the contact type that each becomes.
 STAGED_PHONE_COLUMNS = {1: "phone", 2: "mobile", 3: "esc1", 4: "esc2", 5: "esc3"}
 
-# The highest alias and contact keys handed out up to and including an employee.
-KEY_COUNTERS = ("last_alias_id", "last_contact_id")
-
 STAGED_EMPLOYEE = Table(
     "staged_employee",
     {
@@ -31,7 +28,6 @@ STAGED_EMPLOYEE = Table(
         "mail": "string",
         "object_guid": "string",
         "account_matches": "bigint",
-        **dict.fromkeys(KEY_COUNTERS, "bigint"),
     },
     key=("employee_id",),
 )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 
 class SchemaMismatch(ValueError):
-    """A source lacks declared columns or holds them in other types."""
+    """Columns or their types differ from what a table declares."""
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,12 @@ class Table:
         """The same table with more columns; rows stored without them read as null there."""
         return replace(self, columns={**self.columns, **columns})
 
+    def only(self, *names: str) -> Table:
+        """The same table with just these columns, in this order."""
+        if unknown := [name for name in names if name not in self.columns]:
+            raise SchemaMismatch(f"{self.name} has no column {', '.join(unknown)}")
+        return replace(self, columns={name: self.columns[name] for name in names})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of ``rows``, in the declared order and types."""
         return rows.selectExpr(

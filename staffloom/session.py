@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A migration runs some hundred generated classes, more than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a load write its table and its quarantine side by side, without sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -57,6 +57,16 @@ class Database:
         """The tag of the latest tagged write, by which a restarted job recognizes its work."""
         return next((version.tag for version in self._history(table) if version.tag), None)
 
+    def superseded_folders(self, table: Table) -> list[str]:
+        """The folders of ``table`` that nothing new will read, for whoever clears up storage."""
+        tagged = next((version for version in self._history(table) if version.tag), None)
+        needed = {*self._current(table), self._last_load(table), tagged}
+        return [
+            version.path
+            for version in self._folder(table).newest_first()
+            if version not in needed and version.kind != _DROPPED
+        ]
+
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table`` as of now; later writes don't show in the result."""
         versions = self._current(table)

@@ -23,8 +23,8 @@ ATTRIBUTES = {
 
 LINE_WIDTH = 76
 
-# A value with any of this in it must be written in base64.
-_UNSAFE_TEXT = r"\A[ :<]|[^\x01-\x09\x0B\x0C\x0E-\x7F]| \z"
+# Any other value must be written in base64.
+_SAFE_TEXT = r"\A(?![ :<])[\x01-\x09\x0B\x0C\x0E-\x7F]*+(?<! )\z"
 
 
 def read_ldif(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
@@ -88,7 +88,7 @@ def _value(line: Column) -> Column:
 def _text_line(name: str, text: Column) -> Column:
     plain = F.concat(F.lit(f"{name}: "), text)
     encoded = _base64_line(name, text.cast("binary"))
-    return _wrapped(F.when(text.rlike(_UNSAFE_TEXT), encoded).otherwise(plain))
+    return F.when(text.rlike(_SAFE_TEXT), _wrapped(plain)).otherwise(_wrapped(encoded))
 
 
 def _base64_line(name: str, raw: Column) -> Column:
@@ -98,4 +98,5 @@ def _base64_line(name: str, raw: Column) -> Column:
 def _wrapped(line: Column) -> Column:
     """Fold a long line; each continuation starts with a space, which counts towards its width."""
     piece = rf"(?s)\G(\A.{{{LINE_WIDTH}}}|(?!\A).{{{LINE_WIDTH - 1}}})(?=.)"
-    return F.regexp_replace(line, piece, "$1\n ")
+    folded = F.regexp_replace(line, piece, "$1\n ")
+    return F.when(F.octet_length(line) > LINE_WIDTH, folded).otherwise(line)

@@ -14,12 +14,13 @@ from staffloom.sources.database import Database
 FILES_PER_BATCH = 1000
 
 # Without a watermark, state grows with the feed, so it belongs on disk rather than on the heap.
-# These apply unless the session has its own.
+# Each of these applies unless the session has its own value.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

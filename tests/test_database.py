@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staffloom import scratch
-from staffloom.operators.constraints import KeyViolation, require_unique_key
+from staffloom.operators.constraints import ConstraintViolation, require_unique_key
 from staffloom.operators.mutations import merge_update, next_key
 from staffloom.plans.migration.loads import load_table
 from staffloom.schemas.staff import TITLE
@@ -55,6 +55,8 @@ def test_later_writes_override_earlier_ones(database, titles, monkeypatch):
     assert database.last_tag(TITLE) == "first"
     assert database.read_quarantine(TITLE).count() == 1
     assert bag(before) == bag([(1, "a"), (2, "b")])
+    superseded = [Path(folder).name for folder in database.superseded_folders(TITLE)]
+    assert superseded == ["000000005-append", "000000004-upsert", "000000002-append"]
 
 
 def test_dropping_hides_a_table_but_deletes_nothing(database, titles):
@@ -79,9 +81,11 @@ def test_a_load_quarantines_each_kind_of_violation(database, titles):
 
 
 def test_a_repeated_key_can_be_made_an_error(titles):
-    require_unique_key(titles((1, "a"), (2, "a")), TITLE)
-    with pytest.raises(KeyViolation):
-        require_unique_key(titles((1, "a"), (1, "b")), TITLE)
+    unique = [(key, "a") for key in (-(2**63), *range(-70, 70), 2**63 - 1)]
+    require_unique_key(titles(*unique), TITLE)
+    for key in (-1, 63, None):
+        with pytest.raises(ConstraintViolation):
+            require_unique_key(titles(*unique, (key, "b")), TITLE)
 
 
 def test_new_keys_start_above_the_highest_positive_one(titles):

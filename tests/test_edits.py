@@ -1,9 +1,11 @@
 import pytest
 
+from staffloom.operators.constraints import ConstraintViolation
 from staffloom.plans.edits import answers, contacts, queries, sql
 from staffloom.plans.edits.phone_book import build_phone_book, refresh_phone_book
+from staffloom.plans.edits.statements import insert_into, update_by_key
 from staffloom.schemas.feeds import ANSWER_CHANGES, CONTACT_CHANGES
-from staffloom.schemas.staff import ANSWER_LONG, ANSWER_WIDE, CONTACT, EMPLOYEE
+from staffloom.schemas.staff import ANSWER_LONG, ANSWER_WIDE, CONTACT, EMPLOYEE, TITLE
 from tests.awkward import START, awkward_tables
 from tests.builders import bag, frame
 from tests.comparison import assert_matches_sql
@@ -74,3 +76,33 @@ def test_history_holds_when_a_contact_or_number_spans_many_ranges(spark, folders
     assert_matches_sql(queries.contact_history(spark, folder), folder, sql.CONTACT_HISTORY)
     owners = queries.phone_owners_at_request_time(spark, folder)
     assert_matches_sql(owners, folder, sql.PHONE_OWNERS_AT_REQUEST_TIME)
+
+
+def test_an_insert_takes_values_by_position_and_generates_missing_keys(spark, database):
+    insert_into(database, TITLE, spark.sql("select 42, '7'"), ["title", "title_id"])
+    insert_into(database, TITLE, spark.sql("select explode(array('b', 'a', 'b')) as title"))
+    insert_into(database, TITLE, spark.sql("select 0 as title_id"))
+    assert bag(database.read(TITLE)) == bag([(7, "42"), (8, "a"), (9, "b"), (10, "b"), (0, None)])
+
+
+def test_an_update_overwrites_only_the_given_columns_of_known_keys(spark, database):
+    database.replace(CONTACT, frame(spark, CONTACT, CONTACTS[:2]))
+    changes = spark.sql("values (1, null), (99, 'a'), (99, 'b') as changes(contact_id, contact)")
+    update_by_key(database, CONTACT, changes)
+    assert bag(database.read(CONTACT)) == bag([(1, 0, None, 1), CONTACTS[1]])
+
+
+@pytest.mark.parametrize(
+    ("statement", "rows", "problem"),
+    [
+        (insert_into, [(50, 1, "", 1), (1, 1, "", 1)], "repeated"),
+        (insert_into, [(50, 1, "", 1), (51, None, "", 1)], "null_value"),
+        (update_by_key, [(1, 1, "a", 1), (1, 1, "a", 1)], "repeated"),
+        (update_by_key, [(1, 1, "a", 1), (2, 1, "1" * 11, 1)], "too_wide"),
+    ],
+)
+def test_one_bad_row_fails_a_whole_statement(spark, database, statement, rows, problem):
+    database.replace(CONTACT, frame(spark, CONTACT, CONTACTS))
+    with pytest.raises(ConstraintViolation, match=problem):
+        statement(database, CONTACT, frame(spark, CONTACT, rows))
+    assert bag(database.read(CONTACT)) == bag(CONTACTS)

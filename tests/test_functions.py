@@ -55,13 +55,6 @@ def test_simplified_text_has_no_accents(evaluate):
     assert evaluate(text.simplify("value"), expected) == expected
 
 
-def test_single_typos_share_a_variant(evaluate):
-    typos = ["clerks", "clek", "clurk", "clrek"]
-    variants = evaluate(text.typo_variants("value"), ["clerk", "click", *typos])
-    assert all(set(variants[typo]) & set(variants["clerk"]) for typo in typos)
-    assert not set(variants["click"]) & set(variants["clerk"])
-
-
 def test_phones_parse_as_integers_or_not_at_all(evaluate):
     expected = {" +0512 ": 512, "": 0, "  ": 0, "-7": -7, None: None}
     expected |= dict.fromkeys(["1.0", "1e3", "5-5", "5\n", "\t5", "٥", "-", "9" * 19])

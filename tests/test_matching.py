@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from staffloom.operators.similarity import pairs_within_two_edits
+from staffloom.operators.similarity import pairs_within_two_edits, with_typo_variants
+from staffloom.plans.audits.sql import JOIN_HR_TO_DIRECTORY
 from staffloom.plans.matching import queries
 from staffloom.plans.matching.titles import cluster_titles
 from staffloom.plans.migration.sql import STAFF, STAFF_ACCOUNTS, folded
@@ -40,6 +41,12 @@ def with_held_out_column_changed(spark, source, target, column, value):
     return copy.folder
 
 
+def test_typo_variants_are_the_text_and_each_distinct_deletion(spark):
+    texts = frame(spark, TEXTS, [("åll",), ("",), (None,)])
+    expected = [("åll", "åll"), ("åll", "ll"), ("åll", "ål"), ("", "")]
+    assert bag(with_typo_variants(texts, "text")) == bag(expected)
+
+
 def test_the_edit_distance_join_misses_no_pair(spark):
     rng = random.Random(6)
 
@@ -111,6 +118,18 @@ def test_account_model_beats_equal_names_without_seeing_payroll_ids(
     assert bag(queries.learn_account_matching(spark, blinded)) == bag(proposals)
 
 
+def test_accounts_are_found_again_for_employees_whose_payroll_id_broke(spark, folders, tmp_path):
+    source = folders["sample"]
+    matches = sql_rows(source, f"SELECT old_id, raw_guid FROM ({JOIN_HR_TO_DIRECTORY})")
+    lost = {(id, guid) for id, guid in matches if guid and id % 5 == 0}
+    broken = with_held_out_column_changed(spark, source, tmp_path, "payroll_id", "broken")
+
+    proposals = queries.propose_missing_accounts(spark, broken).where("score > 0.5")
+    found = {(id, guid) for id, guid, _ in proposals.collect() if id in dict(lost)}
+    assert len(found & lost) > 0.75 * len(dict(lost))
+    assert len(found - lost) < 0.05 * len(found)
+
+
 def test_a_phone_tells_namesakes_apart(spark, tmp_path):
     numbers = {id: str(5125550000 + id) for id in range(1, 61)}
     tables = {

@@ -1,6 +1,8 @@
 import pyarrow.parquet as pq
 import pytest
 
+from staffloom.plans.audits.reconciliation import reconcile_migration
+from staffloom.plans.edits.statements import update_by_key
 from staffloom.plans.migration import runner
 from staffloom.plans.migration.incremental import register_new_hires, registered_keys
 from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS
@@ -167,3 +169,16 @@ def test_new_hires_extend_a_migration_without_moving_its_keys(spark, company, ed
     files = files_under(editable.root)
     register_new_hires(editable, everyone)
     assert files_under(editable.root) == files
+
+
+def test_reconciliation_notices_a_value_that_moved(spark, company, editable):
+    update_by_key(editable, staff.EMPLOYEE, spark.sql("select 3 as employee_id, 1 as manager_id"))
+    report = reconcile_migration(company.read(LEGACY_EMPLOYEE), editable)
+    assert bag(report.where("outcome in ('changed', 'lost')")) == bag(
+        [
+            ("manager_id", "changed", 1, 103),
+            ("manager_id", "lost", 1, 105),
+            ("loc_id", "lost", 1, 105),
+            ("business_phone", "lost", 3, 102),
+        ]
+    )

@@ -1,11 +1,11 @@
 import random
 from datetime import datetime
-from itertools import accumulate, groupby
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from staffloom.operators.ordering import number_rows, number_within, running_counts, running_within
+from staffloom.operators.ordering import number_rows, number_sorted, number_within, running_within
 from staffloom.schemas.table import Table
 from tests.builders import bag, frame
 from tests.comparison import physical_plan
@@ -55,11 +55,17 @@ def test_filtering_numbered_rows_leaves_their_numbers(spark):
     )
 
 
-def test_running_counts_equal_a_running_sum(spark):
+def test_rows_derived_from_sorted_ones_are_numbered_as_they_stand(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = sorted_rows()
-    totals = running_counts(frame(spark, ROWS, rows), {"total": F.col("amount")}, ORDER)
-    expected = zip((row[2] for row in rows), accumulate(row[3] for row in rows))
-    assert bag(totals, "id", "total") == bag(list(expected))
+    copies = [(row[2], copy) for row in rows if row[0] != "b" for copy in range(row[3])]
+    expected = bag([(*copy, n) for n, copy in enumerate(copies, 1)])
+    shuffled = frame(spark, ROWS, rows).repartition(3)
+    for in_order in (shuffled.orderBy(*ORDER), number_rows(shuffled, "unused", ORDER)):
+        exploded = in_order.where("not name <=> 'b'").selectExpr(
+            "id", "posexplode(array_repeat(0, amount))"
+        )
+        assert bag(number_sorted(exploded, "n"), "id", "pos", "n") == expected
 
 
 def test_groups_are_numbered_across_tasks(spark, configure):
