@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing", help="folder with a subfolder per feed, where its files land")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
 
     add(commands.query, "extracts").add_argument("name", choices=all_queries(), metavar="name")
     return parser

@@ -182,17 +182,12 @@ def edit(spark: SparkSession, database: str, job: str, path: str) -> None:
 
 
 def stream(
-    spark: SparkSession,
-    database: str,
-    job: str,
-    landing: str,
-    interval: str | None,
-    files_per_batch: int,
+    spark: SparkSession, database: str, job: str, landing: str, files_per_batch: int, **pacing
 ) -> None:
     """Follow a feed from where the job last stopped."""
     start, *feeds = STREAM_JOBS[job]
     streams = (read_feed(spark, f"{landing}/{feed.name}", feed, files_per_batch) for feed in feeds)
-    start(StreamRunner(Database(spark, database), interval), *streams).awaitTermination()
+    start(StreamRunner(Database(spark, database), **pacing), *streams).awaitTermination()
 
 
 def query(spark: SparkSession, extracts: str, name: str) -> DataFrame:

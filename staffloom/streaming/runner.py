@@ -1,8 +1,9 @@
 """Reading a feed as a stream, and starting queries that write to a database."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def read_feed(
     spark: SparkSession, folder: str, feed: Table, files_per_batch: int = FILES_PER_BATCH
@@ -37,17 +40,19 @@ class StreamRunner:
     """Starts named queries, which save their progress inside ``database``.
 
     With an ``interval`` such as '1 minute' they keep running; without, they work through the
-    files that are there and stop.
+    files that are there and stop. A query's state stays in as many partitions as it first started
+    with: ``state_partitions``, or else the session's shuffle partitions.
     """
 
     database: Database
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer``, from where the last query of this ``name`` left off."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.database.root}/stream_progress/{name}"
-        with _state_on_disk(self.database.spark):
+        with _STARTING, _overridden(self.database.spark, self._settings()):
             return writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def for_each_batch(
@@ -74,6 +79,13 @@ class StreamRunner:
 
         return self._handle_batches(name, rows, unless_written)
 
+    def _settings(self) -> dict[str, str]:
+        conf = self.database.spark.conf
+        settings = {key: conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
     def _handle_batches(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
@@ -91,13 +103,16 @@ class StreamRunner:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they needn't stay changed."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    originals = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in originals.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

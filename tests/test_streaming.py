@@ -44,7 +44,9 @@ class Landing:
 
     def run(self, job, database, *feeds):
         streams = [read_feed(self.spark, str(self.folder / feed.name), feed, 1) for feed in feeds]
-        job(StreamRunner(database), *streams).awaitTermination()
+        query = job(StreamRunner(database, state_partitions=2), *streams)
+        query.awaitTermination()
+        return query
 
 
 class CrashingDatabase(Database):
@@ -64,8 +66,7 @@ class CrashingDatabase(Database):
 
 
 @pytest.fixture
-def landing(spark, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
+def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
 
 
@@ -182,3 +183,13 @@ def test_edits_pair_up_whichever_arrives_first(database, landing):
         and answer[1] <= contact[1] <= answer[1] + timedelta(hours=1)
     ]
     assert bag(takeover.read_alerts(database)) == bag(expected)
+
+
+def test_state_goes_to_disk_and_the_session_keeps_its_settings(spark, database, landing):
+    settings = spark.conf.getAll
+    landing.deliver(LOOKUP_REQUESTS, TABLES["lookup_requests"])
+    query = landing.run(sessions.track_lookup_sessions, database, LOOKUP_REQUESTS)
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.getAll == settings
