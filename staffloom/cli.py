@@ -11,6 +11,8 @@ from staffloom.plans.migration.selection import DEFAULT_RULES
 from staffloom.session import build_session
 from staffloom.streaming.runner import FILES_PER_BATCH
 
+_AddCommand = Callable[..., argparse.ArgumentParser]
+
 _FOLDERS = {
     "extracts": "folder with one <table>.parquet per source table",
     "database": "folder of the staff database",
@@ -46,6 +48,12 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument("--output", help="new folder for the whole result, as Parquet")
         return subparser
 
+    for declare in (_transfers, _migrations, _reads, _edits):
+        declare(add)
+    return parser
+
+
+def _transfers(add: _AddCommand) -> None:
     csv = add(commands.extract_csv, "extracts")
     csv.add_argument("table", choices=commands.CSV_TABLES)
     csv.add_argument("path", help="CSV file or folder")
@@ -55,35 +63,53 @@ def _parser() -> argparse.ArgumentParser:
     ldif.add_argument("path", help="LDIF file or folder")
     ldif.add_argument("--crlf", action="store_true", help="lines end in CR LF")
 
-    jdbc = add(commands.extract_jdbc, "extracts")
-    jdbc.add_argument("table", choices=commands.JDBC_TABLES)
-    jdbc.add_argument("url", help="JDBC URL of the legacy database")
-    jdbc.add_argument("--remote-name", help="the table's name there, if it differs")
-    jdbc.add_argument("--properties", help="JSON file of connection properties, such as the login")
-    jdbc.add_argument("--connections", type=int, default=8)
+    for jdbc, tables in (
+        (add(commands.extract_jdbc, "extracts"), commands.JDBC_TABLES),
+        (add(commands.export_jdbc, "database"), commands.STAFF_TABLES),
+    ):
+        jdbc.add_argument("table", choices=tables)
+        jdbc.add_argument("url", help="JDBC URL of the other database")
+        jdbc.add_argument("--remote-name", help="the table's name there, if it differs")
+        jdbc.add_argument("--properties", help="JSON file of connection properties, like the login")
+        jdbc.add_argument("--connections", type=int, default=8)
+
+    importer = add(commands.import_table, "extracts", "database")
+    importer.add_argument("tables", nargs="+", choices=commands.HAND_KEPT)
+    add(commands.export, "database").add_argument("folder", help="where exports are published")
 
+
+def _migrations(add: _AddCommand) -> None:
     migrate = add(commands.migrate, "extracts", "database")
     migrate.add_argument("--resume", action="store_true", help="finish a stopped migration")
     migrate.add_argument("--all-or-nothing", action="store_true", help="a bad row fails its table")
-    migrate.add_argument("--search-base", default=DEFAULT_RULES.search_base)
-    migrate.add_argument("--organization-id", type=int, default=DEFAULT_RULES.organization_id)
-    new_hires = add(commands.new_hires, "extracts", "database")
-    for subparser in (migrate, new_hires):
-        subparser.add_argument("--exact-text", action="store_true", help="case and spaces count")
+    for load in (migrate, add(commands.new_hires, "extracts", "database")):
+        load.add_argument("--search-base", default=DEFAULT_RULES.search_base)
+        load.add_argument("--organization-id", type=int, default=DEFAULT_RULES.organization_id)
+        _offer_exact_text(load)
+    add(commands.rekey_answers, "database")
+
+    _offer_exact_text(add(commands.exclusions, "extracts", "database"))
+    add(commands.reconcile, "extracts", "database")
+    add(commands.orphans, "database")
 
-    importer = add(commands.import_table, "extracts", "database")
-    importer.add_argument("tables", nargs="+", choices=commands.HAND_KEPT)
 
+def _reads(add: _AddCommand) -> None:
     add(commands.directory, "database").add_argument("--phone", help="only holders of this number")
     add(commands.contacts, "database").add_argument("employee_id", type=int)
-    add(commands.export, "database").add_argument("folder", help="where exports are published")
 
     show = add(commands.show, "database")
     show.add_argument("table", choices=commands.STORED_TABLES, metavar="table")
-    show.add_argument("--quarantine", action="store_true", help="the rows its load rejected")
+    show.add_argument("--quarantine", action="store_true", help="the rows its loads rejected")
 
+    sql = add(commands.sql, "database")
+    sql.add_argument("statement")
+    _offer_exact_text(sql)
+
+    add(commands.query, "extracts").add_argument("name", choices=all_queries(), metavar="name")
     add(commands.superseded, "database")
 
+
+def _edits(add: _AddCommand) -> None:
     for command in (commands.insert, commands.update):
         statement = add(command, "database")
         statement.add_argument("table", choices=commands.EDITABLE_TABLES)
@@ -100,5 +126,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
 
-    add(commands.query, "extracts").add_argument("name", choices=all_queries(), metavar="name")
-    return parser
+
+def _offer_exact_text(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--exact-text", action="store_true", help="case and spaces count")

@@ -6,6 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffloom.operators.constraints import require_unique_key, require_valid_values
+from staffloom.plans.audits.integrity import migration_exclusions, orphan_counts
+from staffloom.plans.audits.reconciliation import reconcile_migration
 from staffloom.plans.catalog import all_queries
 from staffloom.plans.directory.contacts import contact_lists
 from staffloom.plans.directory.export import export_profiles, profile_documents
@@ -13,15 +16,11 @@ from staffloom.plans.directory.profiles import employee_directory, find_by_phone
 from staffloom.plans.edits import answers as answer_edits
 from staffloom.plans.edits import contacts as contact_edits
 from staffloom.plans.edits.statements import insert_into, update_by_key
-from staffloom.plans.migration import runner
+from staffloom.plans.migration import rekeying, runner
 from staffloom.plans.migration.hand_kept import import_tables
-from staffloom.plans.migration.incremental import (
-    EMPLOYEE_KEYS,
-    TITLE_KEYS,
-    register_new_hires,
-    registered_keys,
-)
+from staffloom.plans.migration.incremental import EMPLOYEE_KEYS, TITLE_KEYS
 from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS
+from staffloom.plans.migration.new_hires import NewHireLoad
 from staffloom.plans.migration.selection import Rules
 from staffloom.schemas import legacy, staff
 from staffloom.schemas.feeds import ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS
@@ -30,8 +29,9 @@ from staffloom.schemas.table import Table
 from staffloom.sources.database import Database
 from staffloom.sources.delimited import ingest_csv
 from staffloom.sources.extracts import Extracts
-from staffloom.sources.jdbc import RemoteTable, extract_remote
+from staffloom.sources.jdbc import RemoteTable, extract_remote, write_remote
 from staffloom.sources.ldif import ingest_ldif
+from staffloom.sources.views import register_views
 from staffloom.streaming import edits, lookups, sessions, takeover
 from staffloom.streaming.runner import StreamRunner, read_feed
 
@@ -41,19 +41,21 @@ def _by_name(tables: Iterable[Table]) -> dict[str, Table]:
 
 
 HAND_KEPT = _by_name(staff.HAND_KEPT_TABLES)
+STAFF_TABLES = _by_name(staff.MIGRATED_TABLES) | HAND_KEPT
 JDBC_TABLES = _by_name([legacy.LEGACY_EMPLOYEE, legacy.LEGACY_DEPARTMENT, legacy.LEGACY_LOCATION])
 CSV_TABLES = JDBC_TABLES | HAND_KEPT
 EDITABLE_TABLES = HAND_KEPT | _by_name([answer_edits.STAMPED_ANSWER])
 
 STORED_TABLES = _by_name(
     [
-        *staff.MIGRATED_TABLES,
-        *staff.HAND_KEPT_TABLES,
+        *STAFF_TABLES.values(),
         *STAGING_TABLES,
         LOCATION_EXCEPTIONS,
         runner.LOAD_VIOLATIONS,
         EMPLOYEE_KEYS,
         TITLE_KEYS,
+        rekeying.FORMER_KEYS,
+        *map(rekeying.unowned, rekeying.ANSWER_TABLES),
         contact_edits.REFUSED_CONTACT_CHANGES,
         answer_edits.REFUSED_ANSWER_CHANGES,
         edits.DECIDING_CHANGES,
@@ -75,6 +77,7 @@ EDIT_JOBS = {
 }
 STREAM_JOBS = {
     "contact-changes": (edits.follow_contact_changes, CONTACT_CHANGES),
+    "answer-changes": (edits.follow_answer_changes, ANSWER_CHANGES),
     "answer-inserts": (edits.follow_answer_inserts, ANSWER_CHANGES),
     "answer-updates": (edits.follow_answer_updates, ANSWER_CHANGES),
     "phone-lookups": (lookups.answer_phone_lookups, LOOKUP_REQUESTS),
@@ -107,8 +110,7 @@ def extract_jdbc(
     connections: int,
 ) -> None:
     """Pull a legacy table out of its database into an extract."""
-    login = json.loads(Path(properties).read_text()) if properties else {}
-    remote = RemoteTable(url, remote_name or table, login)
+    remote = RemoteTable(url, remote_name or table, _login(properties))
     extract_remote(remote, JDBC_TABLES[table], Extracts(spark, extracts), connections)
 
 
@@ -120,17 +122,25 @@ def migrate(
 
 
 def new_hires(spark: SparkSession, extracts: str, database: str, **rules) -> DataFrame:
-    """Hand out keys to the employees and titles that have none yet."""
+    """Add the staff hired since the migration, keeping all keys and edits."""
     target = Database(spark, database)
-    employees = Extracts(spark, extracts).read(legacy.LEGACY_EMPLOYEE)
-    register_new_hires(target, employees, Rules(**rules))
-    return registered_keys(target)
+    NewHireLoad(Extracts(spark, extracts), target, Rules(**rules)).run()
+    return runner.load_summary(target)
+
+
+def rekey_answers(spark: SparkSession, database: str) -> None:
+    """After a second migration, move the recovery answers to their owners' new keys."""
+    rekeying.rekey_answers(Database(spark, database))
 
 
 def import_table(spark: SparkSession, extracts: str, database: str, tables: list[str]) -> None:
-    """Replace hand-kept tables with their extracts."""
-    chosen = (HAND_KEPT[name] for name in set(tables))
-    import_tables(Extracts(spark, extracts), Database(spark, database), *chosen)
+    """Replace hand-kept tables with their extracts, if all of these keep their constraints."""
+    sources, chosen = Extracts(spark, extracts), [HAND_KEPT[name] for name in set(tables)]
+    for table in chosen:
+        sources.verify(table)
+        require_unique_key(sources.read(table), table)
+        require_valid_values(sources.read(table), table)
+    import_tables(sources, Database(spark, database), *chosen)
 
 
 def directory(spark: SparkSession, database: str, phone: str | None) -> DataFrame:
@@ -151,6 +161,44 @@ def export(spark: SparkSession, database: str, folder: str) -> None:
     export_profiles(profile_documents(stored, stored.read_or_empty(staff.ANSWER_LONG)), folder)
 
 
+def export_jdbc(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    url: str,
+    remote_name: str | None,
+    properties: str | None,
+    connections: int,
+) -> None:
+    """Copy a stored table into a new table of a relational database."""
+    remote = RemoteTable(url, remote_name or table, _login(properties))
+    rows = Database(spark, database).read(STAFF_TABLES[table])
+    write_remote(remote, STAFF_TABLES[table], rows, connections)
+
+
+def sql(spark: SparkSession, database: str, statement: str, exact_text: bool) -> DataFrame:
+    """Run a Spark SQL query over the stored and the staging tables."""
+    register_views(Database(spark, database), STORED_TABLES.values(), exact_text)
+    return spark.sql(statement)
+
+
+def exclusions(spark: SparkSession, extracts: str, database: str, **rules) -> DataFrame:
+    """Account for every legacy employee: listed in the directory, or dropped and why."""
+    employees = Extracts(spark, extracts).read(legacy.LEGACY_EMPLOYEE)
+    return migration_exclusions(employees, Database(spark, database), Rules(**rules))
+
+
+def reconcile(spark: SparkSession, extracts: str, database: str) -> DataFrame:
+    """Count the legacy values that the database has kept, cleaned, lost or changed."""
+    employees = Extracts(spark, extracts).read(legacy.LEGACY_EMPLOYEE)
+    return reconcile_migration(employees, Database(spark, database))
+
+
+def orphans(spark: SparkSession, database: str) -> DataFrame:
+    """Count the stored keys that refer to nothing."""
+    return orphan_counts(Database(spark, database).read_or_empty)
+
+
 def show(spark: SparkSession, database: str, table: str, quarantine: bool) -> DataFrame:
     """Read a stored table."""
     stored = Database(spark, database)
@@ -193,3 +241,7 @@ def stream(
 def query(spark: SparkSession, extracts: str, name: str) -> DataFrame:
     """Run an audit, a report or a dry run of any job straight from the extracts."""
     return all_queries()[name](spark, extracts)
+
+
+def _login(properties: str | None) -> dict[str, str]:
+    return json.loads(Path(properties).read_text()) if properties else {}

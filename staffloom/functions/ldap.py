@@ -10,8 +10,8 @@ from staffloom.functions.text import fold
 
 DISABLED_FLAG = 2
 
-# The stored bytes that make up each group of a printed GUID; the first three are little-endian.
-_GUID_GROUPS = ((3, 2, 1, 0), (5, 4), (7, 6), (8, 9), (10, 11, 12, 13, 14, 15))
+# The stored bytes that make up the first three groups of a printed GUID, which are little-endian.
+_REVERSED_GROUPS = ((3, 2, 1, 0), (5, 4), (7, 6))
 
 # One part of a distinguished name with its closing comma. A backslash escapes what follows it.
 _NAME_PART = r"[^\\,]*+(?:\\.[^\\,]*+)*+,"
@@ -19,11 +19,9 @@ _NAME_PART = r"[^\\,]*+(?:\\.[^\\,]*+)*+,"
 
 def guid_text(raw: ColumnOrName) -> Column:
     """A binary GUID as five upper-case groups; null unless it has exactly 16 bytes."""
-    groups = [
-        F.hex(F.concat(*(F.substring(raw, position + 1, 1) for position in group)))
-        for group in _GUID_GROUPS
-    ]
-    return F.when(F.length(raw) == 16, F.concat_ws("-", *groups))
+    groups = [F.concat(*(F.substring(raw, n + 1, 1) for n in group)) for group in _REVERSED_GROUPS]
+    groups += [F.substring(raw, 9, 2), F.substring(raw, 11, 6)]
+    return F.when(F.length(raw) == 16, F.concat_ws("-", *map(F.hex, groups)))
 
 
 def parent_unit(dn: ColumnOrName) -> Column:
@@ -52,8 +50,7 @@ def unit_and_ancestors(dn: ColumnOrName) -> Column:
 def is_enabled_user() -> Column:
     """Whether a directory entry is a person's account and is not disabled."""
     flags = F.coalesce("account_control", F.lit(0))
-    # The exact test settles nearly every entry without folding each of its classes.
-    is_user = F.array_contains("object_class", "user") | F.exists(
-        "object_class", lambda name: fold(name) == "user"
-    )
+    # This collation compares as ``fold`` does, and unlike a lambda it runs in generated code.
+    classes = F.col("object_class").cast("array<string collate UTF8_LCASE_RTRIM>")
+    is_user = F.array_contains(classes, "user")
     return (fold("object_category") == "person") & (flags.bitwiseAND(DISABLED_FLAG) == 0) & is_user

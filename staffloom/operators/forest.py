@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.joins import flag_listed, join_skewed, where_listed
-from staffloom.operators.ordering import running_within
+from staffloom.operators.ordering import GroupOrder
 from staffloom.operators.pointer_jumping import (
     HOPS,
     depths_of,
@@ -224,7 +224,8 @@ class Forest:
         )
         # Members nearer to the smallest id must go once more around the loop to reach this one.
         ahead = {"farthest_ahead": F.col("reach")}
-        members = running_within(members, ahead, ["loop_id"], ["position"], F.max, False)
+        around = GroupOrder(members, ["loop_id"], ["position"])
+        members = around.running(members, ahead, F.max, "before")
         return with_expressions(
             join_skewed(members, loops, "loop_id"),
             children="children - int(length = 1)",

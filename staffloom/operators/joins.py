@@ -5,34 +5,33 @@ shuffles otherwise.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+# A key is hot from about this many rows on.
+HOT_ROWS = 2_000
+MAX_HOT_KEYS = 1_000
 
-def _names(keys: Keys) -> list[str]:
-    return [keys] if isinstance(keys, str) else list(keys)
+_SAMPLED_ROWS_PER_HOT_KEY = 20
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join on equally named columns when one key may hold much of ``left``.
 
     In an inner join, it may hold much of ``right`` as well. The result has ``left``'s columns
-    followed by the other columns of ``right``.
+    followed by the other columns of ``right``, which must have names of their own.
 
     Spark splits an oversized partition only if the join reads both sides straight from shuffles
-    of its own and no later step reuses their partitioning. Joining to something just grouped by
-    the key, or grouping by it afterwards, silently turns that off. Comparing ``greatest(k, k)``,
-    which is ``k``, keeps the planner from sharing a shuffle with those steps.
+    of its own and no later step reuses their partitioning. Grouping or joining by the same key
+    just before or after would silently turn that off, so the join is detached from its neighbours.
     """
-    twins = {key: f"_right_{key}" for key in _names(on)}
-    condition = " and ".join(
-        f"greatest(`{key}`, `{key}`) = greatest(`{twin}`, `{twin}`) and `{twin}` is not null"
-        for key, twin in twins.items()
-    )
-    return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+    keys = _names(on)
+    joined = _detached(left, keys).join(_detached(right, keys), keys, how)
+    return _detached(joined, keys, first=left.columns)
 
 
 def where_listed(rows: DataFrame, listing: DataFrame, on: Keys) -> DataFrame:
@@ -51,12 +50,53 @@ def flag_listed(rows: DataFrame, listing: DataFrame, on: Keys, flag: str) -> Dat
     return join_skewed(rows, keys, on).fillna({flag: False})
 
 
-def join_children(parents: DataFrame, children: DataFrame, on: Keys) -> DataFrame:
-    """A left join in which one parent may own much of ``children``.
+def hot_keys(key: str, *tables: DataFrame) -> list:
+    """The values of ``key`` that hold very many of the tables' rows, judging by a sample.
+
+    They only choose which way a row takes through a job, never what comes out. No more than
+    ``MAX_HOT_KEYS`` are named, so any other key holds a small share of the rows.
+    """
+    keys = reduce(DataFrame.union, (table.select(key) for table in tables))
+    share = min(_SAMPLED_ROWS_PER_HOT_KEY / HOT_ROWS, 1.0)
+    counts = keys.sample(share, seed=0).dropna().groupBy(key).count()
+    hottest = counts.where(F.col("count") >= share * HOT_ROWS).orderBy(F.desc("count"))
+    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+
 
-    Spark can't split the optional side of an outer join, so this is an inner join plus the
-    parents that it missed.
+def join_children(
+    parents: DataFrame, children: Sequence[DataFrame], on: str, hot: Sequence
+) -> DataFrame:
+    """Left-join each of ``children``, in which the ``hot`` keys may hold much of the rows.
+
+    The other keys take plain joins, which share one shuffle of ``parents``. Spark can't split the
+    optional side of an outer join, so the hot keys take inner joins instead, with a row of nulls
+    standing in wherever a table has nothing for them.
     """
-    childless = where_unlisted(parents, children, on)
-    matched = join_skewed(parents, children, on, "inner")
-    return matched.unionByName(childless, allowMissingColumns=True)
+    if not hot:
+        return reduce(lambda rows, child: rows.join(child, on, "left"), children, parents)
+
+    is_hot = F.isnotnull(on) & F.col(on).isin(hot)
+    listed = F.explode(F.lit(list(hot))).alias(on)
+    keys = parents.sparkSession.range(1, numPartitions=1).select(listed)
+    ordinary, crowded = parents.where(~is_hot), parents.where(is_hot)
+    for child in children:
+        ordinary = ordinary.join(child.where(~is_hot), on, "left")
+        many = child.where(is_hot)
+        padded = many.unionByName(where_unlisted(keys, many, on), allowMissingColumns=True)
+        crowded = join_skewed(crowded, padded, on, "inner")
+    return ordinary.unionByName(crowded)
+
+
+def _names(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def _detached(rows: DataFrame, keys: list[str], first: Sequence[str] = ()) -> DataFrame:
+    """The same rows, with the columns in ``first`` leading, as if not partitioned by ``keys``."""
+    # The greatest of a value and null is that value, but the planner takes it for a new one.
+    return rows.selectExpr(
+        *(
+            f"greatest(`{name}`, null) as `{name}`" if name in keys else f"`{name}`"
+            for name in dict.fromkeys([*first, *rows.columns])
+        )
+    )

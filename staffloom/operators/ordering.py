@@ -1,27 +1,26 @@
 """Row numbers and running aggregates that never put a whole table or group into one task.
 
-A plain window sorts each group in a single task. Here the sort order is cut into ranges of about
-equal size, each range is sorted by itself, and what the earlier ranges add up to is carried in.
+A plain window sorts each group in a single task. Here the sort order is cut into ranges, each
+range is sorted by itself, and what the earlier ranges add up to is carried in.
 
-The input is read three times, twice for a few columns only, so checkpoint it if it is costly or
-not deterministic. The ranges are fixed as literals, so a task that is rerun gets the same rows.
-Orders are ascending with nulls first, and must have no ties for results to be repeatable.
+An order must have no ties for results to be repeatable. Its columns are read ahead of the rows, so
+checkpoint an input that is costly or not deterministic.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from staffloom.parallel import task_count
-from staffloom.scratch import checkpoint
+from staffloom.operators.ranges import RANGE, Ranges
 
-MIN_ROWS_PER_RANGE = 10_000
-SAMPLES_PER_TASK = 128
-MAX_SAMPLES = 500_000
+Aggregate = Callable[[str], Column]
+
+# The rows of its group that a row's running aggregate covers; only 'so_far' includes the row.
+Frame = Literal["so_far", "before", "after"]
 
 # Pieces of groups are hashed to tasks, so they must be smaller than a task's share to even out.
 _PIECES_PER_TASK = 8
@@ -29,122 +28,135 @@ _PIECES_PER_TASK = 8
 # ``monotonically_increasing_id`` counts each partition's rows from a multiple of this.
 _IDS_PER_PARTITION = 2**33
 
-_RANGE = "_range"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
     """Add column ``name``, counting up from ``start`` without gaps. The result is in that order."""
-    points = _split_points(rows.select(*order_by), per_task=1)
-    ranged = _with_ranges(rows, order_by, points)
-    earlier = _rows_in_earlier_ranges(ranged) if points else 0
-    index = F.monotonically_increasing_id() % _IDS_PER_PARTITION
-    in_order = ranged.repartitionById(len(points) + 1, _RANGE).sortWithinPartitions(*order_by)
-    return in_order.withColumn(name, index + earlier + start).drop(_RANGE)
+    return number_parents(rows, name, rows.select(*order_by), {}, start).drop(RANGE)
 
 
-def number_sorted(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1 as they stand, without a shuffle, and checkpoint them.
+def number_parents(
+    rows: DataFrame, name: str, keys: DataFrame, tallies: Mapping[str, Column], start: int = 1
+) -> DataFrame:
+    """Number ``rows``, and prepare for their children to be numbered without another shuffle.
 
-    They must come from ``orderBy`` or ``number_rows`` by nothing but selects, filters and explodes.
+    ``keys`` holds the sort columns of exactly these rows, taken from wherever they are cheapest
+    to read; ``rows`` are read only once. Each of ``tallies`` counts a row's few children of one
+    kind, and becomes a column that ``last_child_number`` reads together with the added ``RANGE``.
     """
-    placed = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
-    ranged = placed.withColumn(_RANGE, F.expr(f"int(`{name}` div {_IDS_PER_PARTITION})"))
-    index = F.col(name) % _IDS_PER_PARTITION
-    return ranged.withColumn(name, index + _rows_in_earlier_ranges(ranged) + 1).drop(_RANGE)
+    ranges = Ranges.of(keys)
+    earlier = _in_earlier_ranges(ranges.assign(keys), F.count("*")) if ranges.cuts else 0
+    index = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    numbered = (
+        ranges.assign(rows)
+        .repartitionById(len(ranges.cuts) + 1, RANGE)
+        .sortWithinPartitions(*keys.columns)
+        .withColumn("_index", index)
+    )
+    # Passing each row once more per child makes the row counter a running sum. Unlike a window,
+    # this needs no second sort and holds no rows back.
+    for tally, children in tallies.items():
+        numbered = (
+            numbered.withColumn("_to_come", F.explode(F.sequence(children, F.lit(0))))
+            .withColumn(tally, index - F.col("_index"))
+            .where("_to_come = 0")
+        )
+    return numbered.withColumn(name, F.col("_index") + earlier + start).drop("_index", "_to_come")
+
+
+def last_child_number(parents: DataFrame, tally: str) -> Column:
+    """The children of all parents up to and including this one, by a ``number_parents`` tally."""
+    return F.col(tally) + _in_earlier_ranges(parents, F.max(tally))
 
 
 def number_within(
     rows: DataFrame, name: str, within: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Add column ``name``, counting up from 1 in each group, however large the group is."""
-    return running_within(rows, {name: F.lit(1).cast("bigint")}, within, order_by)
+    return GroupOrder(rows, within, order_by).number(rows, name)
 
 
-def running_within(
-    rows: DataFrame,
-    values: Mapping[str, Column],
-    within: Sequence[str],
-    order_by: Sequence[str],
-    aggregate: Callable[[str], Column] = F.sum,
-    include_own: bool = True,
-) -> DataFrame:
-    """Add ``aggregate`` of each of ``values`` over the group's rows up to this one.
+class GroupOrder:
+    """An order of the rows within each group. Null keys form a group.
 
-    ``aggregate`` must give the same answer when applied to its own partial results, as ``sum``,
-    ``min`` and ``max`` do. Null keys form a group.
+    It learns from ``rows`` which groups are too large for one task, and then serves any table with
+    these columns. If none is, its methods are plain windows that all share one shuffle.
     """
-    points = _split_points(rows.select(*within, *order_by), _PIECES_PER_TASK)
-    ranged = _with_ranges(rows, [*within, *order_by], points).withColumns(dict(values))
-
-    # Only a group that a split point falls into can lie in more than one range, so there are
-    # never more than MAX_SAMPLES of those.
-    cut = F.explode(_sorted_literal(points, rows.select(*within))).alias("_cut")
-    cut_groups = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(cut))
-    pieces = (
-        ranged.join(cut_groups, F.struct(*within) == F.col("_cut"), "left_semi")
-        .groupBy(_RANGE, *within)
-        .agg(*(aggregate(name).alias(name) for name in values))
-    )
-    group = Window.partitionBy(*within).orderBy(_RANGE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.select(
-        _RANGE,
-        *within,
-        *(aggregate(name).over(earlier).alias(name) for name in values),
-        (F.row_number().over(group) > 1).alias("_carried"),
-    ).where("_carried")
-
-    # What a group brings from earlier ranges enters each later range as an extra first row.
-    so_far = (
-        Window.partitionBy(_RANGE, *within)
-        .orderBy(F.desc_nulls_last("_carried"), *order_by)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    )
-    return (
-        ranged.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: aggregate(name).over(so_far) for name in values})
-        .where("_carried is null")
-        .drop(_RANGE, "_carried")
-    )
-
 
-def _rows_in_earlier_ranges(ranged: DataFrame) -> Column:
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+    def __init__(self, rows: DataFrame, within: Sequence[str], order_by: Sequence[str]):
+        self._within = within
+        self._order_by = order_by
+        ranges = Ranges.of(rows.select(*within, *order_by), _PIECES_PER_TASK)
+        self._ranges = ranges.inside_large_groups(within)
+
+    @property
+    def splits_groups(self) -> bool:
+        """Whether some group is cut into pieces, so that each method reads its input twice."""
+        return bool(self._ranges.cuts)
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add column ``name``, counting up from 1 in each group."""
+        return self.running(rows, {name: F.lit(1).cast("bigint")})
+
+    def running(
+        self,
+        rows: DataFrame,
+        values: Mapping[str, Column],
+        aggregate: Aggregate = F.sum,
+        over: Frame = "so_far",
+    ) -> DataFrame:
+        """Add ``aggregate`` of each of ``values``, ``over`` part of the row's group.
+
+        ``aggregate`` must give the same answer when applied to its own partial results, as ``sum``,
+        ``min`` and ``max`` do.
+        """
+        direction = F.desc if over == "after" else F.asc
+        order = list(map(direction, self._order_by))
+        bounds = (Window.unboundedPreceding, 0 if over == "so_far" else -1)
+        rows = rows.withColumns(dict(values))
+        if not self.splits_groups:
+            group = Window.partitionBy(*self._within).orderBy(*order).rowsBetween(*bounds)
+            return rows.withColumns({name: aggregate(name).over(group) for name in values})
+
+        # What a group brings from its other ranges enters each range as an extra first row.
+        ranged = self._ranges.assign(rows)
+        carried = self._carried(ranged, list(values), aggregate, direction(RANGE))
+        piece = (
+            Window.partitionBy(*self._within, RANGE)
+            .orderBy(F.desc_nulls_last("_carried"), *order)
+            .rowsBetween(*bounds)
+        )
+        return (
+            ranged.unionByName(carried, allowMissingColumns=True)
+            .withColumns({name: aggregate(name).over(piece) for name in values})
+            .where("_carried is null")
+            .drop(RANGE, "_carried")
+        )
+
+    def _carried(
+        self, ranged: DataFrame, names: list[str], aggregate: Aggregate, range_order: Column
+    ) -> DataFrame:
+        """For each piece of a group but its first, the aggregates over the pieces before it."""
+        # There are never more cuts, and so never more groups to broadcast, than ``MAX_SAMPLES``.
+        cut = F.explode(self._ranges.literal(self._within)).alias("_cut")
+        cut_groups = F.broadcast(ranged.sparkSession.range(1, numPartitions=1).select(cut))
+        pieces = (
+            ranged.join(cut_groups, F.struct(*self._within) == F.col("_cut"), "left_semi")
+            .groupBy(RANGE, *self._within)
+            .agg(*(aggregate(name).alias(name) for name in names))
+        )
+        group = Window.partitionBy(*self._within).orderBy(range_order)
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        return pieces.select(
+            RANGE,
+            *self._within,
+            *(aggregate(name).over(earlier).alias(name) for name in names),
+            (F.row_number().over(group) > 1).alias("_carried"),
+        ).where("_carried")
+
+
+def _in_earlier_ranges(ranged: DataFrame, size: Column) -> Column:
+    """The sum of the aggregate ``size`` over the ranges before a row's own."""
+    sizes = dict(ranged.groupBy(RANGE).agg(size).collect())
     ranges = range(max(sizes, default=0))
     offsets = list(accumulate((sizes.get(index, 0) for index in ranges), initial=0))
-    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), _RANGE)
-
-
-def _with_ranges(rows: DataFrame, order_by: Sequence[str], points: list[dict]) -> DataFrame:
-    """Add the index of each row's range, by a binary search with one projection per halving."""
-    splits = _sorted_literal(points, rows.select(*order_by))
-    ranged = rows.withColumns({"_key": F.struct(*order_by), "_splits": splits, _RANGE: F.lit(0)})
-    for power in reversed(range(max(len(points), 1).bit_length())):
-        ahead = f"{_RANGE} + {2**power}"
-        step = f"if(_key >= get(_splits, {ahead} - 1), {ahead}, {_RANGE})"
-        ranged = ranged.withColumn(_RANGE, F.expr(step))
-    return ranged.drop("_key", "_splits")
-
-
-def _sorted_literal(points: list[dict], columns: DataFrame) -> Column:
-    """A constant array with the ``columns`` of each point."""
-    text = F.lit(json.dumps(points))
-    return F.sort_array(F.from_json(text, ArrayType(columns.schema), _JSON_OPTIONS))
-
-
-def _split_points(keys: DataFrame, per_task: int) -> list[dict]:
-    """Evenly spaced keys, from a sample whose size depends on the cluster but not on the data."""
-    names, tasks = keys.columns, task_count(keys.sparkSession)
-    draw = F.xxhash64(*names)
-    drawn = F.struct(*(F.min_by(name, draw).alias(name) for name in names))
-    slots = (
-        keys.groupBy(F.pmod(draw, min(tasks * SAMPLES_PER_TASK, MAX_SAMPLES)))
-        .agg(F.to_json(drawn, _JSON_OPTIONS).alias("key"), F.count("*").alias("rows"))
-        .collect()
-    )
-    sample = [json.loads(slot.key) for slot in slots]
-    sample.sort(key=lambda point: [(name in point, point.get(name)) for name in names])
-    total = sum(slot.rows for slot in slots)
-    ranges = min(total // MIN_ROWS_PER_RANGE, tasks * per_task, len(sample))
-    return [sample[len(sample) * index // ranges] for index in range(1, ranges)]
+    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), RANGE)

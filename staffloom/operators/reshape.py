@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.joins import join_children, join_skewed, where_listed, where_unlisted
-from staffloom.scratch import checkpoint, materialize
 from staffloom.sources.literals import literal_rows
 
 
@@ -54,43 +52,15 @@ def unpivot_typed(
     return stacked.where(F.isnotnull(value))
 
 
-def pivot_typed(
-    parents: DataFrame, rows: DataFrame, key: str, columns: Mapping[int, str], code: str, value: str
-) -> DataFrame:
-    """Spread each parent's typed rows over ``columns``, as one left join per type would.
-
-    A missing type gives null, and repeated types give every combination, so no value is lost.
-    The result has only ``key``, which is unique in ``parents``, and ``columns``.
+def split_typed(
+    rows: DataFrame, key: str, columns: Mapping[int, str], code: str, value: str
+) -> list[DataFrame]:
+    """One table per type, of ``key`` and ``value`` under the type's name in ``columns``.
 
-    Parents whose types don't repeat, which is nearly all, take a single aggregation. The others
-    take joins, so that no parent's values are ever gathered into an array.
+    Joining them all to their parents pivots the rows and, unlike an aggregate, loses no value when
+    a type repeats.
     """
-    parents = parents.select(key)
-    rows = rows.select(key, code, value).where(F.col(code).isin(*columns))
-    single = (
-        rows.unionByName(parents, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(
-            F.bool_or(F.isnull(code)).alias("_is_parent"),
-            *(
-                F.max(F.when(F.col(code) == number, F.col(value))).alias(name)
-                for number, name in columns.items()
-            ),
-        )
-        .where("_is_parent")
-        .drop("_is_parent")
-    )
-    repeats = rows.groupBy(key, code).count().where("count > 1")
-    crowded = materialize(repeats.select(key))
-    if crowded.isEmpty():
-        return single
-
-    codes = F.explode(F.lit(list(columns)).cast("array<bigint>"))
-    slots = where_listed(parents, crowded, key).withColumn(code, codes)
-    choices = checkpoint(join_children(slots, where_listed(rows, crowded, key), [key, code]))
-    per_type = (
-        choices.where(F.col(code) == number).select(key, F.col(value).alias(name))
+    return [
+        rows.where(f"`{code}` = {number}").selectExpr(key, f"`{value}` as `{name}`")
         for number, name in columns.items()
-    )
-    combinations = reduce(lambda left, right: join_skewed(left, right, key, "inner"), per_type)
-    return where_unlisted(single, crowded, key).unionByName(combinations)
+    ]

@@ -7,10 +7,11 @@ from staffloom.functions.ldap import is_enabled_user, parent_unit, unit_and_ance
 from staffloom.functions.phones import last_digits
 from staffloom.functions.text import fold
 from staffloom.operators import bloom
-from staffloom.operators.joins import join_skewed, where_unlisted
+from staffloom.operators.joins import hot_keys, join_children, join_skewed
+from staffloom.parallel import run_together
 from staffloom.plans.migration.selection import is_active, is_staff, with_payroll_key
 from staffloom.schemas.table import Table
-from staffloom.scratch import checkpoint
+from staffloom.scratch import materialize
 
 PAYROLL_FILTER = Table("payroll_filter", bloom.FILTER_COLUMNS)
 
@@ -25,12 +26,16 @@ MIRRORED_ATTRIBUTES = {
 def join_hr_to_directory(employees: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each staged employee with every account of their payroll id, or once with none."""
     shown = ("raw_guid", "object_guid", "username", "mail")
-    accounts = checkpoint(with_payroll_key(accounts).select("payroll_key", *shown))
+    accounts = with_payroll_key(accounts).select("payroll_key", *shown)
     staff = with_payroll_key(employees.where(is_staff()).select("id", "payroll_id"))
-    counted = join_skewed(accounts, accounts.groupBy("payroll_key").count(), "payroll_key", "inner")
-    matched = join_skewed(staff, counted, "payroll_key", "inner")
-    unmatched = where_unlisted(staff, accounts, "payroll_key")
-    return matched.unionByName(unmatched, allowMissingColumns=True).selectExpr(
+    # Few payroll ids have several accounts, so joining only their counts seldom needs a shuffle.
+    repeated = accounts.groupBy("payroll_key").count().where("count > 1")
+    counts, hot = run_together(
+        staff.sparkSession,
+        [lambda: materialize(repeated), lambda: hot_keys("payroll_key", accounts)],
+    )
+    counted = join_skewed(accounts, counts, "payroll_key").fillna({"count": 1})
+    return join_children(staff, [counted], "payroll_key", hot).selectExpr(
         "id as old_id", "payroll_id", *shown, "coalesce(count, 0) as account_matches"
     )
 
@@ -71,7 +76,8 @@ def attribute_drift(employees: DataFrame, accounts: DataFrame) -> DataFrame:
         )
 
     staff = with_payroll_key(employees.where(is_staff())).withColumnRenamed("id", "old_id")
-    pairs = join_skewed(staff, with_payroll_key(accounts), "payroll_key", "inner")
+    accounts = with_payroll_key(accounts).drop("payroll_id")
+    pairs = join_skewed(staff, accounts, "payroll_key", "inner")
     comparisons = F.inline(F.array(*map(comparison, MIRRORED_ATTRIBUTES)))
     return pairs.select("old_id", "raw_guid", comparisons).where("differs").drop("differs")
 

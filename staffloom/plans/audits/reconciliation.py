@@ -62,7 +62,7 @@ def _as_legacy_rows(database: Database) -> DataFrame:
     employees = database.read(staff.EMPLOYEE)
     old_ids = database.read(STAGED_EMPLOYEE).selectExpr("employee_id", "old_id as id")
     hires = database.read(staff.ENTRY).where(F.col("entry_type") == staff.HIRE_ENTRY_TYPE)
-    phones = phone_columns(employees, database.read(staff.CONTACT))
+    phones = phone_columns(employees.select("employee_id"), database.read(staff.CONTACT))
     rows = (
         employees.withColumnRenamed("manager_id", "manager_key")
         .join(old_ids, "employee_id")

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.joins import join_children, join_skewed, where_listed, where_unlisted
+from staffloom.operators.joins import hot_keys, join_children, join_skewed, where_unlisted
 from staffloom.schemas.staff import CONTACT, CONTACT_TYPE, EMPLOYEE
 from staffloom.sources.database import Database
 
@@ -22,8 +22,8 @@ _CONTACT_COLUMNS = [
 
 def contact_lists(database: Database, requested: Requested) -> DataFrame:
     """The requested employees' contacts with type names; one empty row for someone with none."""
-    employees = _only(database.read(EMPLOYEE).select("employee_id"), requested)
-    rows = join_children(employees, _only(database.read(CONTACT), requested), "employee_id")
+    employees = database.read(EMPLOYEE).select("employee_id")
+    rows = _with_contacts(employees, database.read(CONTACT), requested)
     return join_skewed(rows, database.read(CONTACT_TYPE), "contact_type_id").select(
         "contact_id", "employee_id", "contact_type_id", "contact_type", "contact"
     )
@@ -42,21 +42,25 @@ def contacts_full(database: Database, requested: Requested | None = None) -> Dat
             where_unlisted(employees, contacts, "employee_id"), allowMissingColumns=True
         )
     else:
-        rows = join_children(_only(employees, requested), _only(contacts, requested), "employee_id")
+        rows = _with_contacts(employees, contacts, requested)
     return rows.select(*_EMPLOYEE_COLUMNS, *_CONTACT_COLUMNS)
 
 
 def typed_contacts(database: Database, requested: Requested) -> DataFrame:
     """The requested employees with only their contacts of known type, prefixed likewise."""
-    employees, contacts = _prefixed_tables(database, "inner")
-    rows = join_children(_only(employees, requested), _only(contacts, requested), "employee_id")
+    rows = _with_contacts(*_prefixed_tables(database, "inner"), requested)
     return rows.select(*_CONTACT_COLUMNS, *_EMPLOYEE_COLUMNS)
 
 
-def _only(rows: DataFrame, requested: Requested) -> DataFrame:
+def _with_contacts(employees: DataFrame, contacts: DataFrame, requested: Requested) -> DataFrame:
+    """The requested employees, once per contact and once if they have none."""
     if isinstance(requested, DataFrame):
-        return where_listed(rows, requested, "employee_id")
-    return rows.where(F.col("employee_id") == requested)
+        keys = requested.select("employee_id").distinct()
+        employees = employees.join(keys, "employee_id", "left_semi")
+    else:
+        is_requested = F.col("employee_id") == requested
+        employees, contacts = employees.where(is_requested), contacts.where(is_requested)
+    return join_children(employees, [contacts], "employee_id", hot_keys("employee_id", contacts))
 
 
 def _prefixed_tables(database: Database, type_join: str) -> tuple[DataFrame, DataFrame]:

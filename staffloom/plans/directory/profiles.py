@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.functions.text import display_name
-from staffloom.operators.joins import join_children, join_skewed, where_listed
-from staffloom.operators.reshape import pivot_typed
+from staffloom.operators.joins import hot_keys, join_children, join_skewed, where_listed
+from staffloom.operators.reshape import split_typed
 from staffloom.schemas.staff import (
     ALIAS,
     CONTACT,
@@ -50,10 +50,9 @@ PROFILE_COLUMNS = (
 
 
 def phone_columns(employees: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Each employee's contacts in one column per type; a repeated type repeats the employee."""
-    return pivot_typed(
-        employees, contacts, "employee_id", PROFILE_PHONE_COLUMNS, "contact_type_id", "contact"
-    )
+    """Add one column per contact type. Repeated types give a row for every combination."""
+    hot = hot_keys("employee_id", contacts)
+    return join_children(employees, _by_type(contacts), "employee_id", hot)
 
 
 def employee_directory(
@@ -114,7 +113,7 @@ def _profiles(
         "manager_id", F.when(F.isnotnull("manager_name"), F.col("manager_id"))
     )
 
-    # These have one row per employee at most, so they all share a shuffle.
+    # All joins on the employee's own key share one shuffle. These have a row per employee at most.
     reports = everyone.groupBy(F.col("manager_id").alias("employee_id")).agg(
         F.count("*").alias("direct_report_count")
     )
@@ -122,12 +121,9 @@ def _profiles(
     for details in (reports, database.read(ALIAS), database.read(USER_ACCOUNT), hires):
         rows = rows.join(wanted(details), "employee_id", "left")
 
-    # These can repeat an employee any number of times, so they are multiplied while still narrow.
-    phones = phone_columns(employees, wanted(database.read(CONTACT)))
-    forms = wanted(answer_forms).selectExpr("employee_id", "1 as has_qa")
-    enrolment = join_children(employees.select("employee_id"), forms, "employee_id")
-    repeats = join_skewed(phones, enrolment, "employee_id", "inner")
-    rows = join_skewed(rows, repeats, "employee_id", "inner")
+    contacts, forms = database.read(CONTACT), answer_forms.selectExpr("employee_id", "1 as has_qa")
+    hot = hot_keys("employee_id", contacts, forms)
+    rows = join_children(rows, [*_by_type(wanted(contacts)), wanted(forms)], "employee_id", hot)
 
     rows = join_skewed(rows, database.read(TITLE), "title_id", "inner")
     rows = join_skewed(rows, database.read(DEPARTMENT), "department_id", "inner")
@@ -138,3 +134,7 @@ def _profiles(
         .select(*PROFILE_COLUMNS)
         .fillna({"direct_report_count": 0, "has_qa": 0})
     )
+
+
+def _by_type(contacts: DataFrame) -> list[DataFrame]:
+    return split_typed(contacts, "employee_id", PROFILE_PHONE_COLUMNS, "contact_type_id", "contact")

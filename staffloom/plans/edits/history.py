@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.joins import where_listed, where_unlisted
-from staffloom.operators.ordering import number_within, running_within
+from staffloom.operators.joins import where_listed
+from staffloom.operators.ordering import GroupOrder
 from staffloom.plans.edits.changes import INSERT, UPDATE
 from staffloom.plans.edits.contacts import (
     CONTACT_VALUES,
@@ -15,7 +15,7 @@ from staffloom.plans.edits.contacts import (
 )
 from staffloom.schemas.staff import CONTACT
 from staffloom.schemas.table import Table
-from staffloom.scratch import checkpoint
+from staffloom.scratch import checkpoint, materialize
 from staffloom.sources.database import Database
 
 CONTACT_HISTORY = Table(
@@ -32,6 +32,8 @@ CONTACT_HISTORY = Table(
     key=("contact_id", "version"),
 )
 
+_TIME_ORDER = ("valid_from", "change_id")
+
 
 def record_contact_history(database: Database, feed: DataFrame) -> DataFrame:
     """Store the versions that the stored contacts go through under ``feed``; read them back.
@@ -42,30 +44,35 @@ def record_contact_history(database: Database, feed: DataFrame) -> DataFrame:
     """
     changes, _ = screen_contact_changes(feed, INSERT, UPDATE)
     stored = database.read(STAMPED_CONTACT)
-    applied = checkpoint(row_versions(stored, inserted_rows(stored, changes), changes))
-
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *CONTACT.columns, "edited.changed_at as valid_from", "edited.change_id"
-        )
+    applied = materialize(_dated(row_versions(stored, inserted_rows(stored, changes), changes)))
+    edited = applied.select("contact_id").distinct()
 
-    timeline = dated(where_listed(stored, applied, "contact_id").unionByName(applied))
-    untouched = dated(where_unlisted(stored, applied, "contact_id")).withColumn("version", F.lit(1))
-    history = _versions(checkpoint(timeline)).unionByName(untouched, allowMissingColumns=True)
+    timeline = _dated(stored.join(edited, "contact_id", "left_semi")).unionByName(applied)
+    versions = _versions(timeline, GroupOrder(applied, CONTACT.key, _TIME_ORDER))
+    untouched = _dated(stored.join(edited, "contact_id", "left_anti"))
+    history = versions.unionByName(
+        untouched.withColumn("version", F.lit(1)), allowMissingColumns=True
+    )
     return database.replace(CONTACT_HISTORY, history)
 
 
-def _versions(timeline: DataFrame) -> DataFrame:
-    order = ["valid_from", "change_id"]
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*CONTACT.columns, "edited.changed_at as valid_from", "edited.change_id")
+
+
+def _versions(timeline: DataFrame, order: GroupOrder) -> DataFrame:
+    """The rows that differ from the one before, numbered and ended by the next."""
+
+    def rereadable(rows: DataFrame) -> DataFrame:
+        return checkpoint(rows) if order.splits_groups else rows
+
     values = F.struct(*CONTACT_VALUES)
-    # The greatest earlier (order, values) is the row just before this one.
-    previous = {"previous": F.struct(*order, values.alias("values"))}
-    compared = running_within(timeline, previous, CONTACT.key, order, F.max, include_own=False)
+    # The greatest earlier (time, values) is the row just before this one.
+    previous = {"previous": F.struct(*_TIME_ORDER, values.alias("values"))}
+    compared = order.running(rereadable(timeline), previous, F.max, "before")
     altered = compared.where(~F.col("previous.values").eqNullSafe(values)).drop("previous")
-
-    versions = checkpoint(number_within(checkpoint(altered), "version", CONTACT.key, order))
-    ends = versions.selectExpr("contact_id", "version - 1 as version", "valid_from as valid_to")
-    return versions.join(ends, ["contact_id", "version"], "left")
+    numbered = order.number(rereadable(altered), "version")
+    return order.running(rereadable(numbered), {"valid_to": F.col("valid_from")}, F.min, "after")
 
 
 def phone_owners_at_request_time(history: DataFrame, requests: DataFrame) -> DataFrame:
@@ -100,9 +107,9 @@ def phone_owners_at_request_time(history: DataFrame, requests: DataFrame) -> Dat
         "employee_total": F.expr("step * cast(employee_id as decimal(19, 0))"),
     }
     # Events have no request id, so they sort before a search made at the same moment.
-    order = ["moment", "request_id", "contact_id", "version"]
+    order = GroupOrder(sweep, ["number"], ["moment", "request_id", "contact_id", "version"])
     return (
-        running_within(sweep, totals, ["number"], order)
+        order.running(sweep, totals)
         .where("request_id is not null")
         .selectExpr(
             "request_id",

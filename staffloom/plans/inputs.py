@@ -9,10 +9,12 @@ from staffloom.plans.migration.hand_kept import import_tables
 from staffloom.plans.migration.loads import load_table
 from staffloom.plans.migration.runner import Migration
 from staffloom.plans.migration.selection import is_staff, staff_accounts
-from staffloom.plans.migration.staging import clean_staff, stage_contacts
+from staffloom.plans.migration.staging import clean_staff, stage_contacts, with_keys
 from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_EMPLOYEE
 from staffloom.schemas.staff import ANSWER_LONG, CONTACT
+from staffloom.schemas.staging import STAGED_PHONE_COLUMNS
 from staffloom.schemas.table import Table
+from staffloom.scratch import checkpoint
 from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts
 
@@ -34,6 +36,17 @@ def staff_keys(spark: SparkSession, source_folder: str) -> DataFrame:
     return spark.range(1, staged + 1).toDF("employee_id")
 
 
+def staged_columns(spark: SparkSession, source_folder: str, *columns: str) -> DataFrame:
+    """The staged employees' keys with some of their own ``columns``, which needs no join."""
+    staff = clean_staff(legacy_employees(spark, source_folder)).select("old_id", *columns)
+    return checkpoint(with_keys(staff, staff))
+
+
+def staged_contacts(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The rows that the migration offers to the contact table."""
+    return stage_contacts(staged_columns(spark, source_folder, *STAGED_PHONE_COLUMNS.values()))
+
+
 def trial_migration(spark: SparkSession, source_folder: str, *tables: Table) -> Migration:
     """A migration that has loaded only ``tables`` so far."""
     migration = Migration(Extracts(spark, source_folder), Database.temporary(spark))
@@ -57,8 +70,7 @@ def loaded_alone(table: Table, rows: DataFrame) -> Database:
 
 def contact_database(spark: SparkSession, source_folder: str) -> Database:
     """A database with just the migrated contacts, which need no directory export."""
-    staff = clean_staff(legacy_employees(spark, source_folder))
-    return loaded_alone(CONTACT, stage_contacts(staff, in_key_order=True))
+    return loaded_alone(CONTACT, staged_contacts(spark, source_folder))
 
 
 def answer_database(spark: SparkSession, source_folder: str) -> Database:

@@ -5,27 +5,38 @@ department that is most common in it. A logistic regression learns what each cir
 worth at each strength. The saved model is that regression and the circles' tallies.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.functions.text import fold
 from staffloom.operators.classifier import fit_classifier, saved_probability
 from staffloom.operators.joins import join_skewed
+from staffloom.operators.reshape import with_expressions
+from staffloom.parallel import run_together
 from staffloom.plans.matching.evaluation import tally
 from staffloom.schemas.table import Table
+from staffloom.sources.extracts import Extracts
+
+# The columns by which training rows are grouped and tallied, with their types.
+_GROUPS = {
+    "id": "bigint",
+    "manager_id": "bigint",
+    "title": "string",
+    "loc_id": "bigint",
+    "employer": "int",
+}
 
-# The groups that a training row is counted in, each with the value that its members share.
-_GROUPS = {"self": "id", "team": "manager_id", "title": "title", "site": "loc_id", "all": "0"}
-
-# Each circle as the group it consults, the employee's value that selects it, and whether a
+# Each circle as the groups it consults, the employee's column that selects one, and whether a
 # training row is a member of it and must therefore be kept out of its own vote.
 _CIRCLES = {
-    "manager": ("self", "manager_id", "manager_id = id"),
-    "teammates": ("team", "manager_id", "true"),
-    "reports": ("team", "id", "manager_id <=> id"),
+    "manager": ("id", "manager_id", "manager_id = id"),
+    "teammates": ("manager_id", "manager_id", "true"),
+    "reports": ("manager_id", "id", "manager_id <=> id"),
     "title": ("title", "title", "true"),
-    "site": ("site", "loc_id", "true"),
-    "company": ("all", "0", "true"),
+    "site": ("loc_id", "loc_id", "true"),
+    "company": ("employer", "employer", "true"),
 }
 
 # A vote's strength is its share of the circle, in this many steps.
@@ -33,31 +44,14 @@ _STRENGTH_STEPS = 10
 
 FEATURES = [*_CIRCLES, "overruled_manager"]
 
-_TALLIES = Table(
-    "tallies",
-    {
-        "group": "bigint",
-        "members": "bigint",
-        "leaders": "array<struct<votes: bigint, dept_id: bigint>>",
-    },
-)
-
 
 def train_department_model(training: DataFrame, model_folder: str) -> None:
     """Fit on legacy rows whose ``dept_id`` is known, and save the model in a new folder."""
-    groups = F.array(*(_group_key(group, value) for group, value in _GROUPS.items()))
-    # A group has a row per department at most. The runner-up leads if a member's own vote goes.
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "dept_id")), asc=False)
-    tallies = (
-        _with_folded_title(training)
-        .select(F.explode(F.array_compact(groups)).alias("group"), "dept_id")
-        .groupBy("group", "dept_id")
-        .agg(F.count("*").alias("votes"))
-        .groupBy("group")
-        .agg(F.sum("votes").alias("members"), F.slice(ranked, 1, 2).alias("leaders"))
-    )
-    tallies.write.parquet(f"{model_folder}/{_TALLIES.name}")
-    examples = _candidates(training.withColumn("own", F.col("dept_id")), model_folder)
+    model = Extracts(training.sparkSession, model_folder)
+    rows = _evidence(training.withColumnRenamed("dept_id", "own"))
+    saves = [partial(model.write, _tally_table(name), _tallies(rows, name)) for name in _GROUPS]
+    run_together(model.spark, saves)
+    examples = _candidates(rows, model)
     fit_classifier(examples, FEATURES, F.expr("dept_id = own"), f"{model_folder}/classifier")
 
 
@@ -66,10 +60,10 @@ def predict_departments(employees: DataFrame, model_folder: str) -> DataFrame:
 
     A model that was trained on no rows predicts nothing.
     """
-    unknown = employees.drop("dept_id").withColumn("own", F.lit(None).cast("bigint"))
+    unknown = _evidence(employees.withColumn("own", F.lit(None).cast("bigint")))
     confidence = saved_probability(employees.sparkSession, FEATURES, f"{model_folder}/classifier")
     return (
-        _candidates(unknown, model_folder)
+        _candidates(unknown, Extracts(employees.sparkSession, model_folder))
         .groupBy("id")
         .agg(F.max(F.struct(confidence.alias("confidence"), "dept_id")).alias("best"))
         .selectExpr("id", "best.dept_id as predicted_dept_id", "best.confidence")
@@ -92,57 +86,73 @@ def score_predictions(
     )
 
 
-def _candidates(employees: DataFrame, model_folder: str) -> DataFrame:
+def _evidence(employees: DataFrame) -> DataFrame:
+    """What the model may see of each row, and its ``own`` department if it is a training row."""
+    rows = employees.withColumns({"title": fold("title"), "employer": F.lit(0)})
+    return rows.select(*_GROUPS, "own")
+
+
+def _tally_table(column: str) -> Table:
+    leaders = "array<struct<votes: bigint, dept_id: bigint>>"
+    columns = {"group": _GROUPS[column], "members": "bigint", "leaders": leaders}
+    return Table(f"tallies_by_{column}", columns)
+
+
+def _tallies(rows: DataFrame, column: str) -> DataFrame:
+    """Each group's size and two leading departments; the second leads if one vote is withdrawn."""
+    members = rows.selectExpr(f"{column} as group", "own as dept_id").where("group is not null")
+    if column == "id":
+        sole_vote = "array(named_struct('votes', 1L, 'dept_id', dept_id))"
+        return with_expressions(members, members="1L", leaders=sole_vote)
+    # A group has a row per department at most.
+    ranked = F.sort_array(F.collect_list(F.struct("votes", "dept_id")), asc=False)
+    return (
+        members.groupBy("group", "dept_id")
+        .agg(F.count("*").alias("votes"))
+        .groupBy("group")
+        .agg(F.sum("votes").alias("members"), F.slice(ranked, 1, 2).alias("leaders"))
+    )
+
+
+def _candidates(rows: DataFrame, model: Extracts) -> DataFrame:
     """One row per employee and department that a circle votes for, with its ``FEATURES``."""
-    reader = employees.sparkSession.read.schema(_TALLIES.schema)
-    tallies = reader.parquet(f"{model_folder}/{_TALLIES.name}")
-    circles = (
-        F.struct(
-            F.lit(circle).alias("circle"),
-            _group_key(group, value).alias("group"),
-            F.expr(f"if({is_member}, own, null) as own_vote"),
+    for circle in _CIRCLES:
+        rows = _with_vote(rows, circle, model)
+    choices = F.array_distinct(F.array(*(f"{name}_choice" for name in _CIRCLES)))
+    return (
+        rows.withColumn("dept_id", F.explode(choices))
+        .where("dept_id is not null")
+        .selectExpr(
+            "id",
+            "own",
+            "dept_id",
+            *(f"if({name}_choice = dept_id, {name}_strength, 0) as {name}" for name in _CIRCLES),
+            "int((manager_choice = dept_id and teammates_choice <> dept_id) is true)"
+            " as overruled_manager",
         )
-        for circle, (group, value, is_member) in _CIRCLES.items()
     )
-    asked = _with_folded_title(employees).select("id", "own", F.inline(F.array(*circles)))
+
+
+def _with_vote(rows: DataFrame, circle: str, model: Extracts) -> DataFrame:
+    """Add the circle's choice and its strength, not counting the employee's own vote."""
+    groups, selector, is_member = _CIRCLES[circle]
+    own_vote = f"if({is_member}, own, null)"
 
     def others_for(place: int) -> str:
         leader = f"get(leaders, {place})"
         return (
-            f"named_struct('votes', {leader}.votes - int({leader}.dept_id <=> own_vote),"
+            f"named_struct('votes', {leader}.votes - int({leader}.dept_id <=> {own_vote}),"
             f" 'dept_id', {leader}.dept_id)"
         )
 
-    votes = (
-        join_skewed(asked, tallies, "group", "inner")
+    asked = rows.withColumn("group", F.col(selector))
+    share = f"lead.votes / (members + int({own_vote} is null))"
+    return (
+        join_skewed(asked, model.read(_tally_table(groups)), "group")
         .withColumn("lead", F.expr(f"greatest({others_for(0)}, {others_for(1)})"))
-        .where("lead.votes > 0")
-        .withColumn("share", F.expr("lead.votes / (members + int(own_vote is null))"))
-    )
-    ballots = votes.groupBy("id").agg(
-        F.first("own").alias("own"),
-        *(
-            F.expr(f"max(if(circle = '{circle}', {value}, null)) as {circle}_{name}")
-            for circle in _CIRCLES
-            for name, value in (("choice", "lead.dept_id"), ("share", "share"))
-        ),
-    )
-    choices = F.array_distinct(F.array_compact(F.array(*(f"{name}_choice" for name in _CIRCLES))))
-    return ballots.withColumn("dept_id", F.explode(choices)).selectExpr(
-        "id",
-        "own",
-        "dept_id",
-        *(
-            f"if({name}_choice = dept_id, int(ceil({name}_share * {_STRENGTH_STEPS})), 0) as {name}"
-            for name in _CIRCLES
-        ),
-        "if(manager_choice = dept_id and teammates_choice <> dept_id, 1, 0) as overruled_manager",
+        .selectExpr(
+            *rows.columns,
+            f"if(lead.votes > 0, lead.dept_id, null) as {circle}_choice",
+            f"int(ceil({share} * {_STRENGTH_STEPS})) as {circle}_strength",
+        )
     )
-
-
-def _with_folded_title(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("title", fold("title"))
-
-
-def _group_key(group: str, value: str) -> Column:
-    return F.expr(f"if({value} is null, null, xxhash64('{group}', {value}))")

@@ -66,7 +66,9 @@ def predict_missing_departments(spark: SparkSession, source_folder: str) -> Data
     employees, departments = read_extracts(spark, source_folder, LEGACY_EMPLOYEE, LEGACY_DEPARTMENT)
     rows = flag_listed(employees, departments.selectExpr("id as dept_id"), "dept_id", "labelled")
     kind = F.when(~F.col("labelled"), "missing").when(is_held_out(), "held_out")
-    rows = rows.withColumn("row_kind", kind)
+    rows = scratch.materialize(
+        rows.select("id", "manager_id", "title", "loc_id", "dept_id", kind.alias("row_kind"))
+    )
     training, unseen = rows.where("row_kind is null"), rows.where("row_kind is not null")
     model_folder = scratch.new_folder(spark, "department-model")
 

@@ -35,12 +35,17 @@ def load_table(
 
 
 def employee_rows(
-    staged: DataFrame, titles: DataFrame, departments: DataFrame, rules: Rules = DEFAULT_RULES
+    staged: DataFrame,
+    titles: DataFrame,
+    departments: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    colleagues: DataFrame | None = None,
 ) -> DataFrame:
     """The rows offered to the employee table, with keys for title, department and manager.
 
     Departments are matched by number alone. A number with several names would insert its
-    employees once per name, so they are offered once, already rejected.
+    employees once per name, so they are offered once, already rejected. If ``staged`` is only part
+    of the staff, managers are found among all their ``colleagues``.
     """
     names = F.count("*")
     by_number = departments.groupBy(
@@ -49,8 +54,9 @@ def employee_rows(
         F.when(names == 1, F.first("department_id")).alias("department_id"),
         F.when(names > 1, REPEATED_KEY).alias("reject_reason"),
     )
-    linked = _link(staged, titles, by_number, rules).withColumn("location_id", F.lit(None))
-    return EMPLOYEE.plus(reject_reason="string").conform(linked)
+    linked = _link(staged, staged if colleagues is None else colleagues, titles, by_number, rules)
+    unlocated = linked.withColumn("location_id", F.lit(None))
+    return EMPLOYEE.plus(reject_reason="string").conform(unlocated)
 
 
 def preview_employees(
@@ -61,7 +67,7 @@ def preview_employees(
     No constraint applies yet, and a department number with several names repeats its employees.
     """
     keyed = departments.withColumn("department_key", rules.comparable("department_number"))
-    return _link(staged, titles, keyed, rules).select(
+    return _link(staged, staged, titles, keyed, rules).select(
         "employee_id",
         "alias",
         "first_name",
@@ -85,9 +91,11 @@ def preview_employees(
     )
 
 
-def _link(staged: DataFrame, titles: DataFrame, departments: DataFrame, rules: Rules) -> DataFrame:
+def _link(
+    staged: DataFrame, everyone: DataFrame, titles: DataFrame, departments: DataFrame, rules: Rules
+) -> DataFrame:
     """The employees with a GUID and a department number, joined to what they refer to."""
-    managers = staged.select(
+    managers = everyone.select(
         F.col("old_id").alias("old_manager_id"),
         F.col("employee_id").alias("manager_id"),
         display_name().alias("manager_name"),

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.joins import join_children, join_skewed
+from staffloom.operators.joins import hot_keys, join_children, join_skewed
 from staffloom.operators.mutations import CONFLICT, UPDATED, merge_update
-from staffloom.parallel import run_together
 from staffloom.schemas.staff import EMPLOYEE, USER_ACCOUNT
 from staffloom.schemas.table import Table
 from staffloom.scratch import checkpoint
@@ -26,7 +25,8 @@ def location_map(staged: DataFrame, users: DataFrame, locations: DataFrame) -> D
     """
     people = staged.select("old_id", "object_guid", "old_location_id")
     sited = join_skewed(people, _site_keys(locations), "old_location_id")
-    return join_children(sited, users.select("object_guid", "employee_id"), "object_guid").select(
+    logins = users.select("object_guid", "employee_id")
+    return join_children(sited, [logins], "object_guid", hot_keys("object_guid", logins)).select(
         "old_id",
         "employee_id",
         "location_id",
@@ -34,13 +34,10 @@ def location_map(staged: DataFrame, users: DataFrame, locations: DataFrame) -> D
     )
 
 
-def merge_locations(
-    database: Database, staged: DataFrame, locations: DataFrame, all_or_nothing: bool = False
-) -> None:
-    """Merge ``location_map`` into the stored employee table.
-
-    Employees whom it doesn't match exactly once keep their site and are listed in
-    ``LOCATION_EXCEPTIONS``. With ``all_or_nothing``, one conflict leaves the whole table as it is.
+def with_locations(
+    employees: DataFrame, staged: DataFrame, users: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """``employees`` with ``location_map`` merged in, and the merge's ``outcome`` for each.
 
     The map is counted per GUID rather than spelled out, because it grows with the square of the
     number of people who share an account.
@@ -50,23 +47,32 @@ def merge_locations(
         .groupBy("object_guid")
         .agg(F.count("*").alias("holders"), F.min("old_location_id").alias("old_location_id"))
     )
-    logins = database.read(USER_ACCOUNT).select("employee_id", "object_guid")
+    logins = users.select("employee_id", "object_guid")
     source = join_skewed(logins, per_account, "object_guid", "inner")
     source = join_skewed(source, _site_keys(locations), "old_location_id")
-    merged = checkpoint(
-        merge_update(database.read(EMPLOYEE), source, "employee_id", ["location_id"], "holders")
-    )
+    return merge_update(employees, source, "employee_id", ["location_id"], "holders")
+
 
+def merge_locations(
+    database: Database, staged: DataFrame, locations: DataFrame, all_or_nothing: bool = False
+) -> None:
+    """Give the stored employees their sites.
+
+    Employees who aren't matched exactly once keep their site and are listed in
+    ``LOCATION_EXCEPTIONS``. With ``all_or_nothing``, one conflict leaves the whole table as it is.
+    """
+    merged = with_locations(database.read(EMPLOYEE), staged, database.read(USER_ACCOUNT), locations)
     outcome = F.col("outcome")
-    writes = [lambda: database.replace(LOCATION_EXCEPTIONS, merged.where(outcome != UPDATED))]
+    if all_or_nothing:
+        merged = checkpoint(merged)
     if not all_or_nothing or merged.where(outcome == CONFLICT).isEmpty():
-        writes.append(lambda: database.replace(EMPLOYEE, merged, tag=_LOCATED))
-    run_together(database.spark, writes)
+        merged = database.replace(EMPLOYEE.plus(outcome="string"), merged, tag=_LOCATED)
+    database.replace(LOCATION_EXCEPTIONS, merged.where(outcome != UPDATED))
 
 
 def locations_are_merged(database: Database) -> bool:
     """Whether ``merge_locations`` has finished for the stored employee table."""
-    return database.last_tag(EMPLOYEE) == _LOCATED and database.exists(LOCATION_EXCEPTIONS)
+    return database.has_tag(EMPLOYEE, _LOCATED) and database.exists(LOCATION_EXCEPTIONS)
 
 
 def _site_keys(locations: DataFrame) -> DataFrame:

@@ -7,12 +7,19 @@ from staffloom import scratch
 from staffloom.operators.joins import join_skewed
 from staffloom.operators.mutations import UPDATED
 from staffloom.parallel import run_together
-from staffloom.plans.inputs import contact_database, legacy_employees, loaded_alone, trial_migration
+from staffloom.plans.inputs import (
+    contact_database,
+    legacy_employees,
+    loaded_alone,
+    staged_columns,
+    staged_contacts,
+    trial_migration,
+)
 from staffloom.plans.migration import staging
 from staffloom.plans.migration.loads import preview_employees
 from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS, location_map
 from staffloom.plans.migration.runner import Migration, migrate
-from staffloom.plans.migration.selection import is_staff, number_staff, staff_accounts
+from staffloom.plans.migration.selection import is_staff, staff_accounts
 from staffloom.schemas.legacy import DIRECTORY_EXPORT
 from staffloom.schemas.staff import (
     ALIAS,
@@ -25,6 +32,7 @@ from staffloom.schemas.staff import (
     TITLE,
     USER_ACCOUNT,
 )
+from staffloom.schemas.staging import STAGED_EMPLOYEE
 from staffloom.schemas.table import Table
 from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts
@@ -81,14 +89,12 @@ def stage_employees(spark: SparkSession, source_folder: str) -> DataFrame:
     """The central staging table: filtered, cleaned, enriched and keyed employees."""
     staged = trial_migration(spark, source_folder).staged
     staged.clear()
-    return staged.employees()
+    return STAGED_EMPLOYEE.conform(staged.employees())
 
 
 def stage_managers(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees who manage a staged employee."""
-    staff = number_staff(legacy_employees(spark, source_folder))
-    keys = staff.selectExpr("employee_id", "id as old_id", "manager_id as old_manager_id")
-    return staging.stage_managers(scratch.checkpoint(keys))
+    return staging.stage_managers(staged_columns(spark, source_folder, "old_manager_id"))
 
 
 def stage_locations(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -108,13 +114,12 @@ def stage_departments(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def stage_contacts(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees' valid phones as keyed, typed rows, with the numbers still integers."""
-    staff = staging.clean_staff(legacy_employees(spark, source_folder))
-    return staging.stage_contacts(staff, in_key_order=True)
+    return staged_contacts(spark, source_folder)
 
 
 def stage_entries(spark: SparkSession, source_folder: str) -> DataFrame:
     """One hire entry per staged employee."""
-    return staging.stage_entries(number_staff(legacy_employees(spark, source_folder)))
+    return staging.stage_entries(staged_columns(spark, source_folder, "anniversary"))
 
 
 def stage_users(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -124,8 +129,7 @@ def stage_users(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def stage_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees' nicknames, with both the new and the legacy employee key."""
-    staff = staging.clean_staff(legacy_employees(spark, source_folder))
-    return staging.stage_aliases(staff, in_key_order=True)
+    return staging.stage_aliases(staged_columns(spark, source_folder, "alias"))
 
 
 def preview_staged_employees(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -183,7 +187,7 @@ def load_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def load_hire_entries(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded hire entries."""
-    return loaded_alone(ENTRY, scratch.checkpoint(stage_entries(spark, source_folder))).read(ENTRY)
+    return loaded_alone(ENTRY, stage_entries(spark, source_folder)).read(ENTRY)
 
 
 def load_contacts(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running a whole migration, from scratch or from where an earlier start stopped."""
 
+import logging
 from collections.abc import Callable, Iterable
 from functools import partial
 
@@ -16,6 +17,7 @@ from staffloom.plans.migration.locations import (
     locations_are_merged,
     merge_locations,
 )
+from staffloom.plans.migration.rekeying import FORMER_KEYS, remember_keys
 from staffloom.plans.migration.selection import DEFAULT_RULES, Rules
 from staffloom.plans.migration.staging_area import StagingArea
 from staffloom.schemas import staff
@@ -33,6 +35,8 @@ LOAD_VIOLATIONS = Table(
 # Tables that speak of one migration's keys and would be wrong for the next.
 _BYPRODUCTS = (LOCATION_EXCEPTIONS, LOAD_VIOLATIONS, EMPLOYEE_KEYS, TITLE_KEYS)
 
+logger = logging.getLogger(__name__)
+
 
 def migrate(
     spark: SparkSession,
@@ -80,6 +84,8 @@ class Migration:
             self.merge_locations()
         if self._all_or_nothing and not self.database.exists(LOAD_VIOLATIONS):
             self._report_violations()
+        if self.database.exists(FORMER_KEYS):
+            logger.warning("the answers in %s need rekeying after this reload", self.database.root)
 
     def start(self) -> None:
         """Check the sources, clear what an earlier migration left, create the tables and stage.
@@ -88,6 +94,7 @@ class Migration:
         was cut short is never mistaken for one that can be resumed.
         """
         self._for_each(self._sources.verify, MIGRATION_SOURCES)
+        remember_keys(self.database)
         self.staged.clear()
         for table in (*MIGRATED_TABLES, *_BYPRODUCTS):
             self.database.drop(table)
@@ -107,6 +114,7 @@ class Migration:
     def _load_once(self, table: Table) -> None:
         if not self.database.is_loaded(table):
             load_table(self.database, table, self._offered_rows(table), self._all_or_nothing)
+            logger.info("loaded %s", table.name)
 
     def _offered_rows(self, table: Table) -> DataFrame:
         staged = self.staged

@@ -85,13 +85,18 @@ def with_payroll_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("payroll_key", fold("payroll_id"))
 
 
+def is_staff_account(search_base: str = STAFF_UNIT) -> Column:
+    """Whether a directory entry is an enabled personal account directly under ``search_base``."""
+    return is_enabled_user() & is_directly_under("dn", search_base)
+
+
 def staff_accounts(export: DataFrame, search_base: str = STAFF_UNIT) -> DataFrame:
-    """The enabled personal accounts directly under ``search_base``.
+    """The directory entries that are staff accounts.
 
     ``raw_guid`` is the stored GUID in hex, which identifies even an entry whose GUID is damaged;
     ``object_guid`` is its usual printed form. Login and mail are lower-cased.
     """
-    return export.where(is_enabled_user() & is_directly_under("dn", search_base)).select(
+    return export.where(is_staff_account(search_base)).select(
         F.hex("object_guid").alias("raw_guid"),
         guid_text("object_guid").alias("object_guid"),
         "payroll_id",

@@ -4,33 +4,32 @@ Every key follows a stated order, so the same sources give the same keys however
 or partitioned.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffloom.functions.ldap import guid_text
 from staffloom.functions.phones import is_valid_number, parse_phone
 from staffloom.functions.text import capitalize_first
 from staffloom.operators.dimensions import extract_dimension
 from staffloom.operators.joins import join_skewed, where_listed
-from staffloom.operators.ordering import number_rows, number_sorted
-from staffloom.operators.reshape import unpivot_typed
+from staffloom.operators.ordering import last_child_number, number_parents, number_rows
 from staffloom.plans.migration.selection import (
     DEFAULT_RULES,
     Rules,
     is_active,
-    number_staff,
-    staff_accounts,
+    is_staff,
+    is_staff_account,
 )
 from staffloom.schemas.legacy import LEGACY_PHONE_COLUMNS
 from staffloom.schemas.staff import CONTACT, CONTACT_TYPE, CONTACT_TYPE_NAMES, HIRE_ENTRY_TYPE
-from staffloom.schemas.staging import STAGED_EMPLOYEE, STAGED_LOCATION, STAGED_PHONE_COLUMNS
+from staffloom.schemas.staging import STAGED_LOCATION, STAGED_PHONE_COLUMNS, TALLIED_EMPLOYEE
 from staffloom.scratch import checkpoint
 from staffloom.sources.literals import literal_rows
 
 
 def clean_staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The staged legacy rows in order of their new key, with clean names and phones."""
-    return number_staff(employees, rules).select(
-        "employee_id",
+    """The legacy rows that are staged, with clean names and phones."""
+    return employees.where(is_staff(rules)).select(
         F.col("id").alias("old_id"),
         F.col("loc_id").alias("old_location_id"),
         F.col("manager_id").alias("old_manager_id"),
@@ -46,10 +45,26 @@ def clean_staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def with_keys(staff: DataFrame, old_ids: DataFrame) -> DataFrame:
+    """Add ``employee_id``, and a tally for each child table whose columns ``staff`` has.
+
+    One sort thus settles the keys of employees, contacts, nicknames and logins. ``old_ids`` has
+    the same legacy ids as ``staff``, from before any join.
+    """
+    tallies = {}
+    if "phone" in staff.columns:
+        tallies["contact_tally"] = sum(map(_contacts_in, STAGED_PHONE_COLUMNS.values()))
+    if "alias" in staff.columns:
+        tallies["alias_tally"] = F.isnotnull("alias").cast("int")
+    if "username" in staff.columns:
+        tallies["user_tally"] = F.isnotnull("username").cast("int")
+    return number_parents(staff, "employee_id", old_ids.select("old_id"), tallies)
+
+
 def stage_employees(
     employees: DataFrame, departments: DataFrame, export: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """``clean_staff`` with each employee's department and directory account.
+    """``clean_staff`` with each employee's keys, department and directory account.
 
     An employee whose payroll id matches several accounts gets none of them, since they would
     otherwise be staged twice; ``account_matches`` tells the two cases apart.
@@ -57,20 +72,21 @@ def stage_employees(
     names = departments.selectExpr(
         "id as dept_id", "dept_number as department_number", "name as department_name"
     )
-    account_columns = ("username", "mail", "object_guid")
-    matches = F.count("*")
     accounts = (
-        staff_accounts(export, rules.search_base)
-        .where("payroll_id is not null")
+        export.where(is_staff_account(rules.search_base))
         .groupBy(rules.comparable("payroll_id").alias("payroll_key"))
         .agg(
-            matches.alias("account_matches"),
-            *(F.when(matches == 1, F.first(name)).alias(name) for name in account_columns),
+            F.count("*").alias("account_matches"),
+            F.expr("if(count(*) = 1, lower(first(account_name)), null) as username"),
+            F.expr("if(count(*) = 1, lower(first(mail)), null) as mail"),
+            F.expr("if(count(*) = 1, first(object_guid), null) as object_guid"),
         )
     )
     staff = clean_staff(employees, rules).withColumn("payroll_key", rules.comparable("payroll_id"))
-    enriched = join_skewed(join_skewed(staff, accounts, "payroll_key"), names, "dept_id")
-    return STAGED_EMPLOYEE.conform(enriched.fillna({"account_matches": 0}))
+    keyed = with_keys(join_skewed(staff, accounts, "payroll_key"), staff)
+    # What only widens the rows comes after their shuffles.
+    rows = join_skewed(keyed, names, "dept_id").withColumn("object_guid", guid_text("object_guid"))
+    return TALLIED_EMPLOYEE.conform(rows.fillna({"account_matches": 0}))
 
 
 def stage_locations(
@@ -100,17 +116,19 @@ def stage_departments(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
-def stage_contacts(staff: DataFrame, in_key_order: bool = False) -> DataFrame:
-    """One row per valid phone of the staged employees, keyed in order of employee and type.
-
-    Rows straight from ``clean_staff`` are ``in_key_order`` already and needn't be sorted again.
-    """
-    ordered = staff if in_key_order else staff.orderBy("employee_id")
-    phones = unpivot_typed(
-        ordered, ["employee_id"], STAGED_PHONE_COLUMNS, "contact_type_id", "contact"
+def stage_contacts(staged: DataFrame) -> DataFrame:
+    """One row per valid phone of the staged employees, keyed in order of employee and type."""
+    key, phones = F.col("last_key"), []
+    for contact_type, name in reversed(STAGED_PHONE_COLUMNS.items()):
+        phones[:0] = [key, F.col(name), F.lit(contact_type).cast("bigint")]
+        key = key - _contacts_in(name)
+    contacts = F.stack(F.lit(len(STAGED_PHONE_COLUMNS)), *phones)
+    return (
+        staged.withColumn("last_key", last_child_number(staged, "contact_tally"))
+        .select("employee_id", contacts.alias("contact_id", "contact", "contact_type_id"))
+        .where(is_valid_number("contact"))
+        .select(*CONTACT.columns)
     )
-    contacts = number_sorted(phones.where(is_valid_number("contact")), "contact_id")
-    return contacts.select(*CONTACT.columns)
 
 
 def stage_contact_types(spark: SparkSession) -> DataFrame:
@@ -118,17 +136,17 @@ def stage_contact_types(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, CONTACT_TYPE.columns, CONTACT_TYPE_NAMES.items())
 
 
-def stage_aliases(staff: DataFrame, in_key_order: bool = False) -> DataFrame:
+def stage_aliases(staged: DataFrame) -> DataFrame:
     """The staged employees' nicknames, empty ones included."""
-    ordered = staff if in_key_order else staff.orderBy("employee_id")
-    named = ordered.where("alias is not null").select("employee_id", "alias", "old_id")
-    return number_sorted(named, "alias_id").select("alias_id", *named.columns)
+    key = last_child_number(staged, "alias_tally").alias("alias_id")
+    return staged.where("alias is not null").select(key, "employee_id", "alias", "old_id")
 
 
 def stage_users(staged: DataFrame) -> DataFrame:
     """The logins of the staged employees who have one."""
-    users = staged.where("username is not null").select("employee_id", "username", "object_guid")
-    return number_sorted(users.orderBy("employee_id"), "user_id").select("user_id", *users.columns)
+    key = last_child_number(staged, "user_tally").alias("user_id")
+    users = staged.where("username is not null")
+    return users.select(key, "employee_id", "username", "object_guid")
 
 
 def stage_entries(staff: DataFrame) -> DataFrame:
@@ -145,3 +163,7 @@ def stage_managers(staff: DataFrame) -> DataFrame:
     """The staged employees who manage a staged employee, with their new and legacy keys."""
     managers = staff.selectExpr("old_manager_id as old_id")
     return where_listed(staff.select("employee_id", "old_id"), managers, "old_id")
+
+
+def _contacts_in(phone_column: str) -> Column:
+    return F.when(is_valid_number(phone_column), 1).otherwise(0)

@@ -19,6 +19,7 @@ from staffloom.schemas.staging import (
     STAGED_LOCATION,
     STAGED_TITLE,
     STAGING_TABLES,
+    TALLIED_EMPLOYEE,
 )
 from staffloom.schemas.table import Table
 from staffloom.sources.database import Database
@@ -49,7 +50,7 @@ class StagingArea:
     def employees(self) -> DataFrame:
         """The staged employees."""
         sources = map(self._sources.read, (LEGACY_EMPLOYEE, LEGACY_DEPARTMENT, DIRECTORY_EXPORT))
-        return self._stored(STAGED_EMPLOYEE, lambda: staging.stage_employees(*sources, self.rules))
+        return self._stored(TALLIED_EMPLOYEE, lambda: staging.stage_employees(*sources, self.rules))
 
     def locations(self) -> DataFrame:
         """The staged sites, with their legacy ids."""

@@ -32,8 +32,16 @@ STAGED_EMPLOYEE = Table(
     key=("employee_id",),
 )
 
+# The staged employees as stored, with the running counts that give their child rows' keys.
+TALLIED_EMPLOYEE = STAGED_EMPLOYEE.plus(
+    key_range="int", contact_tally="bigint", alias_tally="bigint", user_tally="bigint"
+)
+
+# The staff hired since the migration, for as long as they are being loaded.
+STAGED_HIRES = replace(TALLIED_EMPLOYEE, name="staged_hires")
+
 STAGED_TITLE = replace(TITLE, name="staged_title")
 STAGED_DEPARTMENT = replace(DEPARTMENT, name="staged_department")
 STAGED_LOCATION = replace(LOCATION, name="staged_location").plus(old_location_id="bigint")
 
-STAGING_TABLES = (STAGED_EMPLOYEE, STAGED_TITLE, STAGED_DEPARTMENT, STAGED_LOCATION)
+STAGING_TABLES = (STAGED_EMPLOYEE, STAGED_TITLE, STAGED_DEPARTMENT, STAGED_LOCATION, STAGED_HIRES)

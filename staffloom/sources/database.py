@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Iterator
 from itertools import takewhile
 
@@ -53,6 +54,14 @@ class Database:
         """Whether a load of ``table`` has finished since it was last dropped."""
         return self._last_load(table) is not None
 
+    def revision(self, table: Table) -> int:
+        """A number that grows with every write to ``table``, and is 0 while it doesn't exist."""
+        return next((version.number for version in self._history(table)), 0)
+
+    def has_tag(self, table: Table, tag: str) -> bool:
+        """Whether a write with this ``tag`` has finished since ``table`` was last dropped."""
+        return any(version.tag == tag for version in self._history(table))
+
     def last_tag(self, table: Table) -> str | None:
         """The tag of the latest tagged write, by which a restarted job recognizes its work."""
         return next((version.tag for version in self._history(table) if version.tag), None)
@@ -76,7 +85,7 @@ class Database:
         patches = versions[len(plain) :]
         if versions[0].kind == _LOAD:
             offered = self._scan(table.plus(verdict="string"), plain[:1])
-            rows = offered.where(f"verdict = '{_ACCEPTED}'").drop("verdict")
+            rows = offered.where(F.col("verdict") == _ACCEPTED).drop("verdict")
             if plain[1:]:
                 rows = rows.unionByName(self._scan(table, plain[1:]))
         else:
@@ -87,16 +96,17 @@ class Database:
         """Like ``read``, for a table that comes into being with its first rows."""
         return self.read(table) if self.exists(table) else self._scan(table, [])
 
-    def read_offered(self, table: Table) -> DataFrame:
-        """Every row that the last load stored, with a ``reject_reason`` if it is in quarantine."""
+    def read_quarantine(self, table: Table) -> DataFrame:
+        """The rows rejected by the last load and since, with their ``reject_reason``."""
         load = self._last_load(table)
         rows = self._scan(table.plus(verdict="string"), [load] if load else [])
-        reason = F.nullif("verdict", F.lit(_ACCEPTED))
-        return rows.withColumn("reject_reason", reason).drop("verdict")
+        rows = rows.where(F.col("verdict") != _ACCEPTED).toDF(*table.columns, "reject_reason")
+        later = _later_rejects(table)
+        return rows.unionByName(self.read(later)) if self.exists(later) else rows
 
-    def read_quarantine(self, table: Table) -> DataFrame:
-        """The rows that the last load rejected, with their ``reject_reason``."""
-        return self.read_offered(table).where("reject_reason is not null")
+    def read_offered(self, table: Table) -> DataFrame:
+        """The stored and the quarantined rows; only the latter have a ``reject_reason``."""
+        return self.read(table).unionByName(self.read_quarantine(table), allowMissingColumns=True)
 
     def create(self, table: Table) -> None:
         """Make ``table`` exist, empty, unless it does already."""
@@ -105,8 +115,9 @@ class Database:
 
     def drop(self, table: Table) -> None:
         """Take ``table`` and its quarantine out of the database, if it is there."""
-        if self.exists(table):
-            self._folder(table).mark(_DROPPED)
+        for part in (_later_rejects(table), table):
+            if self.exists(part):
+                self._folder(part).mark(_DROPPED)
 
     def replace(self, table: Table, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and read them back."""
@@ -125,6 +136,16 @@ class Database:
         self._publish(table, rows, _APPEND, tag)
         self._compact_if_due(table)
 
+    def append_once(self, table: Table, rows: DataFrame, tag: str) -> None:
+        """Add ``rows``, unless an earlier attempt with this ``tag`` has done so."""
+        if not self.has_tag(table, tag):
+            self.append(table, rows, tag)
+
+    def extend(self, table: Table, checked: DataFrame, tag: str) -> None:
+        """Add to the table and its quarantine once, sorting rows by ``reject_reason``."""
+        self.append_once(table, checked.where("reject_reason is null"), tag)
+        self.append_once(_later_rejects(table), checked.where("reject_reason is not null"), tag)
+
     def upsert(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Store ``rows``, one per key, in place of any rows with their keys.
 
@@ -161,9 +182,11 @@ class Database:
 
     def _overlay(self, table: Table, rows: DataFrame, versions: list[Version]) -> DataFrame:
         patches = self._scan(table.plus(removed="boolean"), versions)
-        # Folder names start with their number, so the greatest path is the latest write.
-        newest = F.max_by(F.struct(*patches.columns), "_metadata.file_path")
-        latest = patches.groupBy(*table.key).agg(newest.alias("row")).select("row.*")
+        latest = patches
+        if len(versions) > 1:
+            # Folder names start with their number, so the greatest path is the latest write.
+            newest = F.max_by(F.struct(*patches.columns), "_metadata.file_path")
+            latest = patches.groupBy(*table.key).agg(newest.alias("row")).select("row.*")
         untouched = rows.join(patches, list(table.key), "left_anti").select(*table.columns)
         return untouched.unionByName(latest.where("removed is not true").drop("removed"))
 
@@ -173,3 +196,9 @@ class Database:
     def _compact_if_due(self, table: Table) -> None:
         if len(self._current(table)) > COMPACT_AFTER:
             self._publish(table, self.read(table), _SNAPSHOT)
+
+
+def _later_rejects(table: Table) -> Table:
+    """The part of ``table``'s quarantine that ``Database.extend`` fills."""
+    nested = dataclasses.replace(table, name=f"{table.name}/later_rejects", key=())
+    return nested.plus(reject_reason="string")

@@ -15,6 +15,7 @@ _VERSION_NAME = re.compile(r"(?P<number>\d{9})-(?P<kind>[a-z]+)(?:-(?P<tag>.+))?
 class Version(NamedTuple):
     """One finished write: where it lies, what kind it is and the tag that its writer gave it."""
 
+    number: int
     path: str
     kind: str
     tag: str | None
@@ -35,7 +36,8 @@ class VersionedFolder:
         """The finished writes."""
         for name in reversed(self._names()):
             if self._is_finished(name):
-                yield Version(f"{self._folder}/{name.string}", name["kind"], name["tag"])
+                path = f"{self._folder}/{name.string}"
+                yield Version(int(name["number"]), path, name["kind"], name["tag"])
 
     def publish(self, writer: DataFrameWriter, kind: str, tag: str | None = None) -> None:
         """Save ``writer``'s rows as the next version."""

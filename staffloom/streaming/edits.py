@@ -47,6 +47,16 @@ def follow_answer_inserts(runner: StreamRunner, feed: DataFrame) -> StreamingQue
     return runner.for_each_batch("answer_inserts", feed, partial(insert_answers, runner.database))
 
 
+def follow_answer_changes(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
+    """Apply both the inserts and the updates, as the answer table's only writer."""
+
+    def apply(batch: DataFrame) -> None:
+        insert_answers(runner.database, batch)
+        update_answers(runner.database, batch)
+
+    return runner.for_each_batch("answer_changes", feed, apply)
+
+
 def _merge_batch(database: Database, feed: DataFrame) -> None:
     """Apply one batch of contact changes, which may overturn what earlier batches did.
 

@@ -34,12 +34,15 @@ HOURLY_LOOKUPS = Table(
 )
 
 
-def index_phone_holders(database: Database) -> None:
-    """Store the reply for every number that a loaded employee holds.
+def phone_holders(database: Database) -> DataFrame:
+    """The reply for every number that a loaded employee holds.
 
-    A help desk number is thus counted once, rather than once per request. Run this again to let
-    ``answer_phone_lookups`` see edited contacts.
+    It is stored, and worked out again only once employees or contacts have changed. A help desk
+    number is thus counted once, rather than once per request.
     """
+    basis = f"{database.revision(EMPLOYEE)}-{database.revision(CONTACT)}"
+    if database.last_tag(PHONE_HOLDERS) == basis:
+        return database.read(PHONE_HOLDERS)
     names = database.read(EMPLOYEE).select("employee_id", display_name().alias("display_name"))
     holders = (
         join_skewed(database.read(CONTACT), names, "employee_id", "left_semi")
@@ -50,17 +53,15 @@ def index_phone_holders(database: Database) -> None:
             F.min("employee_id").alias("employee_id"),
         )
     )
-    database.replace(PHONE_HOLDERS, join_skewed(holders, names, "employee_id"))
+    return database.replace(PHONE_HOLDERS, join_skewed(holders, names, "employee_id"), basis)
 
 
 def answer_phone_lookups(runner: StreamRunner, requests: DataFrame) -> StreamingQuery:
     """Append one reply per phone search: how many employees hold the number, and the first."""
     database = runner.database
-    if not database.exists(PHONE_HOLDERS):
-        index_phone_holders(database)
 
     def reply(searches: DataFrame, tag: str) -> None:
-        holders = where_listed(database.read(PHONE_HOLDERS), searches, "number")
+        holders = where_listed(phone_holders(database), searches, "number")
         replies = join_skewed(searches, holders, "number").fillna({"match_count": 0})
         database.append(PHONE_REPLIES, replies, tag)
 

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from staffloom.operators import ordering
+from staffloom.operators import joins, ranges
 from staffloom.plans.migration.hand_kept import import_tables
 from staffloom.plans.migration.runner import Migration
 from staffloom.schemas.staff import HAND_KEPT_TABLES
@@ -50,7 +50,13 @@ def database(spark, tmp_path):
 @pytest.fixture
 def small_ranges(monkeypatch):
     """Cut even a few rows into many ranges, as a large table would be."""
-    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 3)
+    monkeypatch.setattr(ranges, "MIN_ROWS_PER_RANGE", 3)
+
+
+@pytest.fixture
+def few_rows_are_hot(monkeypatch):
+    """Treat a key with a handful of rows as a large table's key with millions."""
+    monkeypatch.setattr(joins, "HOT_ROWS", 4)
 
 
 @pytest.fixture

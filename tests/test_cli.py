@@ -2,13 +2,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from staffloom.cli import main
+from staffloom.operators.constraints import ConstraintViolation
 from staffloom.plans.directory.export import read_profiles
 from staffloom.schemas.feeds import CONTACT_CHANGES
 from staffloom.schemas.legacy import DIRECTORY_EXPORT, MIGRATION_SOURCES
 from staffloom.sources.delimited import write_csv
 from staffloom.sources.ldif import write_ldif
 from tests.awkward import START
-from tests.builders import arrow_table, bag
+from tests.builders import arrow_table, bag, files_under, write_extracts
 
 
 def run(*arguments):
@@ -53,3 +54,35 @@ def test_tables_and_queries_can_be_shown(company, migrated, capsys):
     run("query", company.folder, "stale_directory_accounts")
     shown = capsys.readouterr().out
     assert "Sales" in shown and "not_active" in shown
+
+
+@pytest.mark.parametrize(("options", "found"), [([], 3), (["--exact-text"], 0)])
+def test_sql_compares_text_as_the_database_does(spark, migrated, tmp_path, options, found):
+    statement = """select count(*) from staged_employee s join title t on s.title = t.title
+                   where t.title like 'ENGIN%' and s.old_location_id in (1, 2)"""
+    run("sql", migrated.root, statement, *options, "--output", tmp_path / "count")
+    assert spark.read.parquet(str(tmp_path / "count")).first()[0] == found
+
+
+def test_a_real_database_can_be_audited(company, migrated, capsys):
+    run("orphans", migrated.root)
+    for audit in ("exclusions", "reconcile"):
+        run(audit, company.folder, migrated.root)
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("employee.manager_id", "no_department", "cleaned"))
+
+
+def test_later_runs_leave_an_up_to_date_database_as_it_is(company, editable):
+    before = files_under(f"{editable.root}/employee"), files_under(f"{editable.root}/answer_wide")
+    run("new-hires", company.folder, editable.root)
+    run("rekey-answers", editable.root)
+    after = files_under(f"{editable.root}/employee"), files_under(f"{editable.root}/answer_wide")
+    assert after == before
+
+
+def test_a_flawed_extract_stops_the_whole_import(tmp_path):
+    tables = {"organizations": [(1, "Main")], "questions": [(1, "Pet?"), (1, "Street?")]}
+    extracts = write_extracts(tmp_path / "extracts", tables)
+    with pytest.raises(ConstraintViolation, match="questions"):
+        run("import-table", extracts, tmp_path / "database", *tables)
+    assert not files_under(tmp_path / "database")

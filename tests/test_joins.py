@@ -3,14 +3,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from staffloom.operators import joins
 from staffloom.operators.joins import (
     flag_listed,
+    hot_keys,
     join_children,
     join_skewed,
     where_listed,
     where_unlisted,
 )
-from staffloom.operators.reshape import pivot_typed
+from staffloom.operators.reshape import split_typed
 from staffloom.schemas.table import Table
 from tests.builders import bag, frame
 from tests.comparison import physical_plan
@@ -35,8 +37,9 @@ def hot_rows(spark, configure):
 
 
 def splits_the_hot_key(rows):
+    """In how many of its joins the query does so."""
     rows.collect()
-    return "skew=true" in physical_plan(rows)
+    return physical_plan(rows).count("skew=true")
 
 
 def test_a_hot_key_is_split_even_against_a_grouped_side(hot_rows):
@@ -45,10 +48,29 @@ def test_a_hot_key_is_split_even_against_a_grouped_side(hot_rows):
     assert splits_the_hot_key(join_skewed(hot_rows, counts, "key"))
 
 
+def test_a_hot_key_is_split_in_each_of_several_steps_on_it(spark, hot_rows):
+    first, second = (spark.range(60_000).selectExpr("id as key", f"id as {name}") for name in "ab")
+    twice = join_skewed(join_skewed(hot_rows, first, "key"), second, "key")
+    assert splits_the_hot_key(twice.groupBy("key").max("payload", "a", "b")) == 2
+
+
 def test_a_parent_with_very_many_children_is_split(spark, hot_rows):
     parents = spark.range(60_000).toDF("key")
     assert not splits_the_hot_key(parents.join(hot_rows, "key", "left"))
-    assert splits_the_hot_key(join_children(parents, hot_rows, "key"))
+    assert splits_the_hot_key(join_children(parents, [hot_rows], "key", hot_keys("key", hot_rows)))
+
+
+def test_children_of_ordinary_parents_share_one_shuffle_of_them(spark, hot_rows):
+    children = [spark.range(100 + n).selectExpr("id + 1 as key", f"id as c{n}") for n in range(3)]
+    joined = join_children(hot_rows, children, "key", hot_keys("key", *children))
+    assert physical_plan(joined).count("Exchange") == 1 + len(children)
+
+
+def test_only_the_hottest_keys_are_named(hot_rows, monkeypatch):
+    second = hot_rows.selectExpr("if(key % 10 = 1, 7, null) as key")
+    assert hot_keys("key", hot_rows, second) == [0, 7]
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    assert hot_keys("key", hot_rows, second) == [0]
 
 
 def test_the_joins_return_what_plain_joins_do(spark):
@@ -56,14 +78,16 @@ def test_the_joins_return_what_plain_joins_do(spark):
     children = frame(spark, CHILDREN, [(1, 1, "x"), (1, 1, "x"), (3, 1, "y"), (None, 1, "z")])
     plain = {how: bag(parents.join(children, "key", how)) for how in ("left", "inner")}
     assert {how: bag(join_skewed(parents, children, "key", how)) for how in plain} == plain
-    assert bag(join_children(parents, children, "key")) == plain["left"]
+    for hot in ([], [1], [2, 3, 2**40]):
+        assert bag(join_children(parents, [children], "key", hot)) == plain["left"]
     assert bag(where_listed(parents, children, "key")) == {(1, "a"): 2}
     assert bag(where_unlisted(parents, children, "key")) == bag([(2, "b"), (None, "c")])
     flags = bag(flag_listed(parents, children, "key", "flag"), "name", "flag")
     assert flags == {("a", True): 2, ("b", False): 1, ("c", False): 1}
 
 
-def test_a_pivot_equals_one_left_join_per_type(spark):
+@pytest.mark.parametrize("hot", [[], range(-3, 30, 2)])
+def test_a_pivot_equals_one_left_join_per_type(spark, hot):
     rng = random.Random(2)
     parents = spark.range(30).toDF("key")
     rows = [
@@ -75,4 +99,5 @@ def test_a_pivot_equals_one_left_join_per_type(spark):
     for code, name in columns.items():
         typed = children.where(F.col("type") == code).select("key", F.col("value").alias(name))
         expected = expected.join(typed, "key", "left")
-    assert bag(pivot_typed(parents, children, "key", columns, "type", "value")) == bag(expected)
+    by_type = split_typed(children, "key", columns, "type", "value")
+    assert bag(join_children(parents, by_type, "key", list(hot))) == bag(expected)

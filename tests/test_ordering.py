@@ -1,12 +1,19 @@
 import random
 from datetime import datetime
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from staffloom.operators.ordering import number_rows, number_sorted, number_within, running_within
+from staffloom.operators.ordering import (
+    GroupOrder,
+    last_child_number,
+    number_parents,
+    number_rows,
+    number_within,
+)
 from staffloom.schemas.table import Table
+from staffloom.scratch import materialize
 from tests.builders import bag, frame
 from tests.comparison import physical_plan
 
@@ -55,17 +62,19 @@ def test_filtering_numbered_rows_leaves_their_numbers(spark):
     )
 
 
-def test_rows_derived_from_sorted_ones_are_numbered_as_they_stand(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_children_are_numbered_from_stored_parents_in_any_layout(spark):
     rows = sorted_rows()
-    copies = [(row[2], copy) for row in rows if row[0] != "b" for copy in range(row[3])]
-    expected = bag([(*copy, n) for n, copy in enumerate(copies, 1)])
-    shuffled = frame(spark, ROWS, rows).repartition(3)
-    for in_order in (shuffled.orderBy(*ORDER), number_rows(shuffled, "unused", ORDER)):
-        exploded = in_order.where("not name <=> 'b'").selectExpr(
-            "id", "posexplode(array_repeat(0, amount))"
-        )
-        assert bag(number_sorted(exploded, "n"), "id", "pos", "n") == expected
+    parents = frame(spark, ROWS, rows).repartition(3)
+    tallies = {"many": F.greatest("amount", F.lit(0)), "few": F.isnull("name").cast("int")}
+    numbered = number_parents(parents, "n", parents.select(*ORDER), tallies)
+    stored = materialize(numbered.repartition(5, "id"))
+
+    found = stored.select("id", "n", *(last_child_number(stored, tally) for tally in tallies))
+    many = accumulate(max(row[3], 0) for row in rows)
+    few = accumulate(int(row[0] is None) for row in rows)
+    ids = [row[2] for row in rows]
+    assert bag(found.toDF(*"abcd")) == bag(list(zip(ids, range(1, len(rows) + 1), many, few)))
+    assert "Exchange" not in physical_plan(found)
 
 
 def test_groups_are_numbered_across_tasks(spark, configure):
@@ -78,13 +87,24 @@ def test_groups_are_numbered_across_tasks(spark, configure):
     assert largest_share(numbered) < 0.3
 
 
-def test_a_running_maximum_can_leave_out_the_row_itself(spark):
+@pytest.mark.parametrize("over", ["before", "after"])
+@pytest.mark.parametrize("split", [True, False])
+def test_a_running_maximum_can_leave_out_the_row_itself(spark, over, split):
     rows = sorted_rows()
-    found = running_within(
-        frame(spark, ROWS, rows), {"top": F.col("id")}, ["name"], ORDER[1:], F.max, False
-    )
-    expected = [
-        (row[2], max((other[2] for other in rows[:n] if other[0] == row[0]), default=None))
-        for n, row in enumerate(rows)
-    ]
-    assert bag(found, "id", "top") == bag(expected)
+    order = GroupOrder(frame(spark, ROWS, rows if split else []), ["name"], ORDER[1:])
+    assert order.splits_groups == split
+    found = order.running(frame(spark, ROWS, rows), {"top": F.col("id")}, F.max, over)
+
+    def top(n):
+        others = rows[:n] if over == "before" else rows[n + 1 :]
+        return max((other[2] for other in others if other[0] == rows[n][0]), default=None)
+
+    assert bag(found, "id", "top") == bag([(row[2], top(n)) for n, row in enumerate(rows)])
+
+
+def test_windows_over_small_groups_share_one_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("id div 2 as pair", "id")
+    order = GroupOrder(rows, ["pair"], ["id"])
+    found = order.running(order.number(rows, "n"), {"next": F.col("id")}, F.min, "after")
+    assert physical_plan(found).count("Exchange") == 1
+    assert bag(found.selectExpr("n", "next - id as step")) == {(1, 1): 10_000, (2, None): 10_000}

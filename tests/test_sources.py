@@ -10,11 +10,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_DEPARTMENT, LEGACY_EMPLOYEE
+from staffloom.schemas.staff import CONTACT, EMPLOYEE, ENTRY
 from staffloom.schemas.table import SchemaMismatch
 from staffloom.sources import jdbc
 from staffloom.sources.delimited import ingest_csv, read_csv, write_csv
 from staffloom.sources.extracts import Extracts
-from staffloom.sources.jdbc import IncompleteExtract, RemoteTable, extract_remote, read_remote
+from staffloom.sources.jdbc import (
+    FailedDelivery,
+    IncompleteExtract,
+    RemoteTable,
+    extract_remote,
+    read_remote,
+    write_remote,
+)
 from staffloom.sources.ldif import ingest_ldif, read_ldif, write_ldif
 from tests.builders import bag, frame
 
@@ -133,3 +141,18 @@ def test_an_extract_that_lost_rows_is_an_error(spark, extracts, remote, monkeypa
     monkeypatch.setattr(jdbc, "read_remote", lambda *_: rows.where("id = 1"))
     with pytest.raises(IncompleteExtract, match="1 of 2"):
         extract_remote(remote, LEGACY_DEPARTMENT, extracts, 2)
+
+
+@pytest.mark.parametrize("table", [EMPLOYEE, ENTRY], ids=lambda table: table.name)
+def test_a_stored_table_is_delivered_whole_and_only_once(spark, migrated, remote, table):
+    write_remote(remote, table, migrated.read(table), connections=2)
+    with pytest.raises(FailedDelivery, match="already exists"):
+        write_remote(remote, table, migrated.read(table), connections=2)
+    assert bag(read_remote(spark, remote, table, 2)) == bag(migrated.read(table))
+
+
+def test_a_prepared_remote_table_keeps_its_own_widths(spark, remote):
+    prepared = frame(spark, CONTACT, []).write.options(createTableColumnTypes="contact varchar(10)")
+    prepared.jdbc(remote.url, remote.name)
+    with pytest.raises(SPARK_ERRORS, match="truncation"):
+        write_remote(remote, CONTACT, frame(spark, CONTACT, [(1, 1, "1" * 11, 1)]), connections=1)

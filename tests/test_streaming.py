@@ -16,12 +16,12 @@ from staffloom.plans.edits.contacts import (
 )
 from staffloom.schemas.feeds import ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS
 from staffloom.schemas.staff import ANSWER_LONG, CONTACT
-from staffloom.sources.database import Database
 from staffloom.streaming import edits, lookups, sessions, takeover
 from staffloom.streaming.runner import StreamRunner, read_feed
 from tests.awkward import START, awkward_tables
 from tests.builders import arrow_table, bag, frame
 from tests.company import HELP_DESK
+from tests.crashes import CrashingDatabase
 from tests.replay import replay_answer_updates, replay_contacts, screen_answers
 
 TABLES = awkward_tables()
@@ -49,22 +49,6 @@ class Landing:
         return query
 
 
-class CrashingDatabase(Database):
-    """Fails just after its first write to a table, before Spark can note the batch as done."""
-
-    def __init__(self, database, table):
-        super().__init__(database.spark, database.root)
-        self.fatal = table.name
-
-    def append(self, table, *arguments):
-        super().append(table, *arguments)
-        assert table.name != self.fatal, "crashed"
-
-    def upsert(self, table, *arguments):
-        super().upsert(table, *arguments)
-        assert table.name != self.fatal, "crashed"
-
-
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
@@ -121,6 +105,23 @@ def test_new_answers_are_stored_once_under_consecutive_keys(spark, database, lan
     assert bag(quarantine, "change_id", "reject_reason") == bag([*refused.items()])
 
 
+def test_one_stream_can_update_the_answers_it_inserted(database, landing):
+    database.create(ANSWER_LONG)
+    landing.deliver(ANSWER_CHANGES, [(1, START, "insert", None, 7, 1, 1, "first")])
+    landing.deliver(ANSWER_CHANGES, [(2, START, "update", 1, None, 2, 2, "second")])
+    landing.run(edits.follow_answer_changes, database, ANSWER_CHANGES)
+    assert bag(edited_answers(database)) == bag([(1, 7, 2, 2, "second", 2)])
+
+
+def test_phone_replies_follow_edits_of_the_contacts(spark, editable, landing):
+    for id in (1, 2):
+        landing.deliver(LOOKUP_REQUESTS, [(id, START, None, "5125550199", None)])
+        landing.run(lookups.answer_phone_lookups, editable, LOOKUP_REQUESTS)
+        editable.upsert(CONTACT, frame(spark, CONTACT, [(9, 5, "5125550199", 2)]))
+    replies = editable.read(lookups.PHONE_REPLIES)
+    assert bag(replies, "request_id", "display_name") == bag([(1, None), (2, "Roy, Sam")])
+
+
 def test_each_phone_search_gets_one_reply(editable, landing):
     table = lookups.PHONE_REPLIES
     run_with_a_crash(landing, lookups.answer_phone_lookups, editable, LOOKUP_REQUESTS, table)
