@@ -87,6 +87,7 @@ def _migrations(add: _AddCommand) -> None:
         load.add_argument("--organization-id", type=int, default=DEFAULT_RULES.organization_id)
         _offer_exact_text(load)
     add(commands.rekey_answers, "database")
+    add(commands.repair, "extracts", "database").add_argument("job", choices=commands.REPAIR_JOBS)
 
     _offer_exact_text(add(commands.exclusions, "extracts", "database"))
     add(commands.reconcile, "extracts", "database")

@@ -16,15 +16,18 @@ from staffloom.plans.directory.profiles import employee_directory, find_by_phone
 from staffloom.plans.edits import answers as answer_edits
 from staffloom.plans.edits import contacts as contact_edits
 from staffloom.plans.edits.statements import insert_into, update_by_key
+from staffloom.plans.inputs import legacy_employees
 from staffloom.plans.migration import rekeying, runner
 from staffloom.plans.migration.hand_kept import import_tables
 from staffloom.plans.migration.incremental import EMPLOYEE_KEYS, TITLE_KEYS
 from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS
 from staffloom.plans.migration.new_hires import NewHireLoad
 from staffloom.plans.migration.selection import Rules
+from staffloom.plans.repairs.managers import relink_managers
+from staffloom.plans.repairs.phones import recover_phones
 from staffloom.schemas import legacy, staff
 from staffloom.schemas.feeds import ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS
-from staffloom.schemas.staging import STAGING_TABLES
+from staffloom.schemas.staging import STAGED_EMPLOYEE, STAGING_TABLES
 from staffloom.schemas.table import Table
 from staffloom.sources.database import Database
 from staffloom.sources.delimited import ingest_csv
@@ -66,6 +69,8 @@ STORED_TABLES = _by_name(
     ]
 )
 
+REPAIR_JOBS = {"phones": recover_phones, "managers": relink_managers}
+
 # Each job with the feeds that it reads.
 EDIT_JOBS = {
     "insert-contacts": (contact_edits.insert_contacts, CONTACT_CHANGES),
@@ -133,6 +138,12 @@ def rekey_answers(spark: SparkSession, database: str) -> None:
     rekeying.rekey_answers(Database(spark, database))
 
 
+def repair(spark: SparkSession, extracts: str, database: str, job: str) -> DataFrame:
+    """Put back phones or manager links that the migration lost, and show what was changed."""
+    stored, employees = Database(spark, database), legacy_employees(spark, extracts)
+    return REPAIR_JOBS[job](stored, employees, stored.read(STAGED_EMPLOYEE))
+
+
 def import_table(spark: SparkSession, extracts: str, database: str, tables: list[str]) -> None:
     """Replace hand-kept tables with their extracts, if all of these keep their constraints."""
     sources, chosen = Extracts(spark, extracts), [HAND_KEPT[name] for name in set(tables)]
@@ -184,14 +195,13 @@ def sql(spark: SparkSession, database: str, statement: str, exact_text: bool) ->
 
 def exclusions(spark: SparkSession, extracts: str, database: str, **rules) -> DataFrame:
     """Account for every legacy employee: listed in the directory, or dropped and why."""
-    employees = Extracts(spark, extracts).read(legacy.LEGACY_EMPLOYEE)
+    employees = legacy_employees(spark, extracts)
     return migration_exclusions(employees, Database(spark, database), Rules(**rules))
 
 
 def reconcile(spark: SparkSession, extracts: str, database: str) -> DataFrame:
     """Count the legacy values that the database has kept, cleaned, lost or changed."""
-    employees = Extracts(spark, extracts).read(legacy.LEGACY_EMPLOYEE)
-    return reconcile_migration(employees, Database(spark, database))
+    return reconcile_migration(legacy_employees(spark, extracts), Database(spark, database))
 
 
 def orphans(spark: SparkSession, database: str) -> DataFrame:

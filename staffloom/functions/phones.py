@@ -1,5 +1,7 @@
 """The phone rule: a number is kept if it reads as an integer that prints as ten characters."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,12 @@ def parse_phone(text: ColumnOrName) -> Column:
 
 def is_valid_number(column: str) -> Column:
     """Whether the integer in ``column`` prints as ten characters, of which a minus sign is one."""
-    return F.expr(
-        " or ".join(f"`{column}` >= {low} and `{column}` <= {high}" for low, high in _VALID_NUMBERS)
-    )
+    return F.expr(_is_valid(column))
+
+
+def count_valid_numbers(columns: Iterable[str]) -> Column:
+    """How many of the integers in ``columns`` the phone rule keeps."""
+    return F.expr(" + ".join(f"if({_is_valid(name)}, 1, 0)" for name in columns) or "0")
 
 
 def valid_number(column: str) -> Column:
@@ -50,3 +55,17 @@ def phone_outcome(text: ColumnOrName, number: Column) -> Column:
 def last_digits(text: ColumnOrName) -> Column:
     """The last ten digits of a number in any format, which leaves out a country code."""
     return F.right(F.regexp_replace(text, "[^0-9]+", ""), F.lit(NUMBER_LENGTH))
+
+
+def unformat_phone(text: ColumnOrName) -> Column:
+    """The ten digits of a North American number in a usual format; null for any other text.
+
+    Besides punctuation and the country code, this drops the ``.0`` that a spreadsheet adds.
+    """
+    digits = F.regexp_replace(text, r"\.0 *\z|[ ().-]", "")
+    return F.when(digits.rlike(r"\A(\+?1)?[2-9][0-9]{9}\z"), F.right(digits, F.lit(NUMBER_LENGTH)))
+
+
+def _is_valid(column: str) -> str:
+    ranges = (f"`{column}` >= {low} and `{column}` <= {high}" for low, high in _VALID_NUMBERS)
+    return " or ".join(ranges)

@@ -23,10 +23,12 @@ def extract_dimension(
     stands for them all, so the result doesn't depend on the order of the input.
     """
     forms = {f"_form_{name}": comparable(name) for name in columns}
-    # Dropping exact repeats first is a hash aggregation; picking a spelling needs a sort.
+    # Picking a spelling needs a sort, so exact repeats are first dropped by a hash aggregation. A
+    # plain ``distinct`` there would be optimized away.
     values = (
-        rows.select(*columns)
-        .distinct()
+        rows.groupBy(*columns)
+        .count()
+        .where("count > 0")
         .withColumns(forms)
         .groupBy(*forms)
         .agg(F.min(F.struct(*columns)).alias("spelling"))

@@ -25,46 +25,50 @@ Frame = Literal["so_far", "before", "after"]
 # Pieces of groups are hashed to tasks, so they must be smaller than a task's share to even out.
 _PIECES_PER_TASK = 8
 
-# ``monotonically_increasing_id`` counts each partition's rows from a multiple of this.
-_IDS_PER_PARTITION = 2**33
+# A row's position in its partition, which Spark documents as the lower 33 bits of this id.
+_ROW_INDEX = f"(monotonically_increasing_id() % {2**33}L)"
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
     """Add column ``name``, counting up from ``start`` without gaps. The result is in that order."""
-    return number_parents(rows, name, rows.select(*order_by), {}, start).drop(RANGE)
+    return number_in_ranges(rows, name, rows.select(*order_by), start).drop(RANGE)
 
 
-def number_parents(
-    rows: DataFrame, name: str, keys: DataFrame, tallies: Mapping[str, Column], start: int = 1
-) -> DataFrame:
-    """Number ``rows``, and prepare for their children to be numbered without another shuffle.
+def number_in_ranges(rows: DataFrame, name: str, keys: DataFrame, start: int = 1) -> DataFrame:
+    """Like ``number_rows``, but it reads ``rows`` only once and leaves each its ``RANGE``.
 
-    ``keys`` holds the sort columns of exactly these rows, taken from wherever they are cheapest
-    to read; ``rows`` are read only once. Each of ``tallies`` counts a row's few children of one
-    kind, and becomes a column that ``last_child_number`` reads together with the added ``RANGE``.
+    ``keys`` holds the sort columns of exactly these rows, from wherever they are cheapest to read.
     """
     ranges = Ranges.of(keys)
     earlier = _in_earlier_ranges(ranges.assign(keys), F.count("*")) if ranges.cuts else 0
-    index = F.monotonically_increasing_id() % _IDS_PER_PARTITION
-    numbered = (
+    return (
         ranges.assign(rows)
         .repartitionById(len(ranges.cuts) + 1, RANGE)
         .sortWithinPartitions(*keys.columns)
-        .withColumn("_index", index)
+        .withColumn(name, F.expr(f"{_ROW_INDEX} + {start}L") + earlier)
     )
+
+
+def tally_children(parents: DataFrame, children: Mapping[str, Column]) -> DataFrame:
+    """Prepare for the parents' children to be numbered without a shuffle of their own.
+
+    Each of ``children`` counts a parent's few children of one kind, and becomes a column for
+    ``last_child_number``. The parents must come from ``number_in_ranges`` by projections only.
+    """
+    rows = parents.withColumn("_index", F.expr(_ROW_INDEX))
     # Passing each row once more per child makes the row counter a running sum. Unlike a window,
     # this needs no second sort and holds no rows back.
-    for tally, children in tallies.items():
-        numbered = (
-            numbered.withColumn("_to_come", F.explode(F.sequence(children, F.lit(0))))
-            .withColumn(tally, index - F.col("_index"))
+    for tally, count in children.items():
+        rows = (
+            rows.withColumn("_to_come", F.explode(F.sequence(count, F.lit(0))))
+            .withColumn(tally, F.expr(f"{_ROW_INDEX} - _index"))
             .where("_to_come = 0")
         )
-    return numbered.withColumn(name, F.col("_index") + earlier + start).drop("_index", "_to_come")
+    return rows.drop("_index", "_to_come")
 
 
 def last_child_number(parents: DataFrame, tally: str) -> Column:
-    """The children of all parents up to and including this one, by a ``number_parents`` tally."""
+    """The children of all parents up to and including this one, however they are stored by now."""
     return F.col(tally) + _in_earlier_ranges(parents, F.max(tally))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("migration", "directory", "edits", "audits", "reports", "hierarchy", "matching")
+AREAS = ("migration", "directory", "edits", "audits", "repairs", "reports", "hierarchy", "matching")
 
 
 def queries_of(area: str) -> dict[str, Query]:

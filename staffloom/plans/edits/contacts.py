@@ -122,3 +122,29 @@ def colliding_inserts(changes: DataFrame, table: DataFrame) -> DataFrame:
     creators = table.where("created is not null").select("created.change_id")
     losers = inserts.drop("stamp").distinct().join(creators, "change_id", "left_anti")
     return losers.withColumn("reject_reason", F.lit(REPEATED_KEY))
+
+
+def change_outcomes(database: Database, feed: DataFrame) -> DataFrame:
+    """What ``apply_contact_changes`` would do with each change, without writing anything.
+
+    Beside 'applied' and the reasons for a refusal, this shows the changes that are lost silently:
+    those of an 'unknown_kind', and updates of an 'unknown_key' or 'older_than_row'.
+    """
+    changes, flawed = screen_contact_changes(feed, INSERT, UPDATE)
+    stored = database.read(STAMPED_CONTACT)
+    rows = stored.unionByName(inserted_rows(stored, changes)).selectExpr(
+        "contact_id", "created", "edited", "true as is_known"
+    )
+    outcome = f"""case when stamp in (created, edited) then 'applied'
+                       when change_kind = '{INSERT}' then '{REPEATED_KEY}'
+                       when is_known is null then 'unknown_key'
+                       when stamp < edited then 'older_than_row'
+                       else 'applied' end"""
+    shown = ("change_id", "change_kind", "contact_id")
+    unknown = feed.where(~F.col("change_kind").isin(INSERT, UPDATE)).select(*shown).distinct()
+    return (
+        join_skewed(changes.select(*shown, "stamp").distinct(), rows, "contact_id")
+        .selectExpr(*shown, f"{outcome} as outcome")
+        .union(flawed.select(*shown, "reject_reason"))
+        .union(unknown.withColumn("outcome", F.lit("unknown_kind")))
+    )

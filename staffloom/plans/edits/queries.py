@@ -40,6 +40,12 @@ def refused_contact_changes(spark: SparkSession, source_folder: str) -> DataFram
     return database.read(contacts.REFUSED_CONTACT_CHANGES)
 
 
+def contact_change_outcomes(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Whether each change in the contact feed would apply, be refused or silently do nothing."""
+    feed = Extracts(spark, source_folder).read(CONTACT_CHANGES)
+    return contacts.change_outcomes(contact_database(spark, source_folder), feed)
+
+
 def insert_answers(spark: SparkSession, source_folder: str) -> DataFrame:
     """The answer table after the feed's inserts."""
     database = answer_database(spark, source_folder)

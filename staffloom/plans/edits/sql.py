@@ -46,6 +46,16 @@ FROM contact_changes ANTI JOIN timeline USING (change_id)
 WHERE change_kind IN ('insert', 'update') AND reject_reason IS NOT NULL
 """
 
+CONTACT_CHANGE_OUTCOMES = f"""{_with_contact_timeline("insert", "update")}
+SELECT DISTINCT change_id, c.change_kind, c.contact_id,
+       CASE WHEN c.change_kind NOT IN ('insert', 'update') THEN 'unknown_kind'
+            WHEN reject_reason IS NOT NULL THEN reject_reason
+            WHEN change_id IN (SELECT change_id FROM timeline) THEN 'applied'
+            WHEN c.contact_id IN (SELECT contact_id FROM timeline) THEN 'older_than_row'
+            ELSE 'unknown_key' END AS outcome
+FROM contact_changes c LEFT JOIN ({REFUSED_CONTACT_CHANGES}) USING (change_id)
+"""
+
 CONTACT_HISTORY = f"""{_with_contact_timeline("insert", "update")}
 SELECT contact_id, (row_number() OVER in_order)::INT AS version, employee_id, contact,
        contact_type_id, changed_at AS valid_from, lead(changed_at) OVER in_order AS valid_to

@@ -67,14 +67,22 @@ def manager_cycles(employees: DataFrame) -> DataFrame:
 def nearest_staged_manager(employees: DataFrame) -> DataFrame:
     """Each staged employee's nearest staged manager, climbing past leavers and contractors."""
     staff = checkpoint(number_staff(employees).select("id", "employee_id", "manager_id"))
-    unstaged = _nodes(employees.where(~is_staff() & F.isnotnull("manager_id")))
-    in_the_way = where_listed(unstaged, employees.selectExpr("manager_id as id"), "id")
+    return nearest_member_above(staff, employees.where(~is_staff()))
+
+
+def nearest_member_above(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Each member's nearest manager who is one too, and how many ``others`` were ``skipped``.
+
+    Both have the legacy ``id`` and ``manager_id``, and members an ``employee_id`` as well.
+    """
+    managers = members.selectExpr("manager_id as id").union(others.select("manager_id"))
+    in_the_way = where_listed(_nodes(others).dropna(), managers, "id")
     detours = follow_links(in_the_way).selectExpr("id as manager_id", "end", "distance")
 
-    reached = join_skewed(staff, detours, "manager_id").selectExpr(
+    reached = join_skewed(members, detours, "manager_id").selectExpr(
         "id", "employee_id", "nullif(coalesce(end, manager_id), id) as reached", "distance"
     )
-    keys = staff.selectExpr("id as reached", "employee_id as manager_id")
+    keys = members.selectExpr("id as reached", "employee_id as manager_id")
     return join_skewed(reached, keys, "reached").selectExpr(
         "id as old_id",
         "employee_id",

@@ -5,11 +5,12 @@ Their databases are temporary, so an entry point is a dry run that can't harm a
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffloom.operators.ranges import RANGE
 from staffloom.plans.migration.hand_kept import import_tables
 from staffloom.plans.migration.loads import load_table
 from staffloom.plans.migration.runner import Migration
 from staffloom.plans.migration.selection import is_staff, staff_accounts
-from staffloom.plans.migration.staging import clean_staff, stage_contacts, with_keys
+from staffloom.plans.migration.staging import clean_staff, stage_contacts, with_tallies
 from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_EMPLOYEE
 from staffloom.schemas.staff import ANSWER_LONG, CONTACT
 from staffloom.schemas.staging import STAGED_PHONE_COLUMNS
@@ -38,8 +39,9 @@ def staff_keys(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def staged_columns(spark: SparkSession, source_folder: str, *columns: str) -> DataFrame:
     """The staged employees' keys with some of their own ``columns``, which needs no join."""
-    staff = clean_staff(legacy_employees(spark, source_folder)).select("old_id", *columns)
-    return checkpoint(with_keys(staff, staff))
+    staff = legacy_employees(spark, source_folder).where(is_staff())
+    chosen = clean_staff(staff, staff).select("employee_id", "old_id", RANGE, *columns)
+    return checkpoint(with_tallies(chosen))
 
 
 def staged_contacts(spark: SparkSession, source_folder: str) -> DataFrame:

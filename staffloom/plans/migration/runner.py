@@ -1,7 +1,7 @@
 """Running a whole migration, from scratch or from where an earlier start stopped."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,7 +142,7 @@ class Migration:
 
     def _report_violations(self) -> None:
         violations = {
-            table.name: _violations(self.database, table).select(
+            table.name: _violations(self.database.read_quarantine(table)).select(
                 F.col(*table.key).alias("row_key"), "reject_reason"
             )
             for table in MIGRATED_TABLES
@@ -155,37 +155,44 @@ class Migration:
 
 def load_summary(database: Database) -> DataFrame:
     """Per migrated table, its stored and quarantined rows, and the employees who have a site."""
-    cells = {
-        table.name: {
-            "loaded_rows": database.read(table),
-            "rejected_rows": database.read_quarantine(table),
-        }
-        for table in MIGRATED_TABLES
-    }
-    employees = cells[staff.EMPLOYEE.name]
-    employees["located_rows"] = employees["loaded_rows"].where("location_id is not null")
-    return tabulate_counts(cells, "table_name")
+
+    def cells(table: Table) -> dict[str, DataFrame]:
+        stored = database.read(table)
+        counted = {"loaded_rows": stored, "rejected_rows": database.read_quarantine(table)}
+        if table == staff.EMPLOYEE:
+            counted["located_rows"] = stored.where("location_id is not null")
+        return counted
+
+    return _count_per_table(database, MIGRATED_TABLES, cells)
 
 
 def commit_summary(database: Database) -> DataFrame:
     """Per table that is filled from the sources, how its all-or-nothing load went."""
-    cells = {
-        table.name: {
-            "offered_rows": database.read_offered(table),
-            "violating_rows": _violations(database, table),
+
+    def cells(table: Table) -> dict[str, DataFrame]:
+        quarantine = database.read_quarantine(table)
+        return {
             "stored_rows": database.read(table),
+            "quarantined_rows": quarantine,
+            "violating_rows": _violations(quarantine),
         }
-        for table in MIGRATED_TABLES
-        if table != staff.CONTACT_TYPE
-    }
-    return tabulate_counts(cells, "table_name").selectExpr(
+
+    tables = [table for table in MIGRATED_TABLES if table != staff.CONTACT_TYPE]
+    return _count_per_table(database, tables, cells).selectExpr(
         "table_name",
-        "offered_rows",
+        "stored_rows + quarantined_rows as offered_rows",
         "violating_rows",
         "violating_rows = 0 as committed",
         "stored_rows",
     )
 
 
-def _violations(database: Database, table: Table) -> DataFrame:
-    return database.read_quarantine(table).where(F.col("reject_reason") != WITHHELD)
+def _count_per_table(
+    database: Database, tables: Sequence[Table], cells: Callable[[Table], dict[str, DataFrame]]
+) -> DataFrame:
+    rows = run_together(database.spark, [partial(cells, table) for table in tables])
+    return tabulate_counts({table.name: row for table, row in zip(tables, rows)}, "table_name")
+
+
+def _violations(quarantine: DataFrame) -> DataFrame:
+    return quarantine.where(F.col("reject_reason") != WITHHELD)

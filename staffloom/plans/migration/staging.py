@@ -4,15 +4,20 @@ Every key follows a stated order, so the same sources give the same keys however
 or partitioned.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.ldap import guid_text
-from staffloom.functions.phones import is_valid_number, parse_phone
+from staffloom.functions.phones import count_valid_numbers, is_valid_number, parse_phone
 from staffloom.functions.text import capitalize_first
 from staffloom.operators.dimensions import extract_dimension
 from staffloom.operators.joins import join_skewed, where_listed
-from staffloom.operators.ordering import last_child_number, number_parents, number_rows
+from staffloom.operators.ordering import (
+    last_child_number,
+    number_in_ranges,
+    number_rows,
+    tally_children,
+)
 from staffloom.plans.migration.selection import (
     DEFAULT_RULES,
     Rules,
@@ -27,44 +32,40 @@ from staffloom.scratch import checkpoint
 from staffloom.sources.literals import literal_rows
 
 
-def clean_staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The legacy rows that are staged, with clean names and phones."""
-    return employees.where(is_staff(rules)).select(
-        F.col("id").alias("old_id"),
-        F.col("loc_id").alias("old_location_id"),
-        F.col("manager_id").alias("old_manager_id"),
-        *(
-            parse_phone(LEGACY_PHONE_COLUMNS[contact_type]).alias(name)
-            for contact_type, name in STAGED_PHONE_COLUMNS.items()
-        ),
-        *(capitalize_first(name).alias(name) for name in ("first_name", "last_name", "alias")),
-        "anniversary",
-        "title",
-        "dept_id",
-        "payroll_id",
+def clean_staff(staff: DataFrame, legacy_ids: DataFrame) -> DataFrame:
+    """Legacy rows in order of their new ``employee_id``, with clean names and phones.
+
+    ``legacy_ids`` is ``staff`` as it was before any join.
+    """
+    phones = {LEGACY_PHONE_COLUMNS[kind]: name for kind, name in STAGED_PHONE_COLUMNS.items()}
+    old_keys = {"id": "old_id", "loc_id": "old_location_id", "manager_id": "old_manager_id"}
+    names = {name: capitalize_first(name) for name in ("first_name", "last_name", "alias")}
+    return (
+        number_in_ranges(staff, "employee_id", legacy_ids.select("id"))
+        .withColumns(names | {name: parse_phone(name) for name in phones})
+        .withColumnsRenamed(old_keys | phones)
     )
 
 
-def with_keys(staff: DataFrame, old_ids: DataFrame) -> DataFrame:
-    """Add ``employee_id``, and a tally for each child table whose columns ``staff`` has.
+def with_tallies(staff: DataFrame) -> DataFrame:
+    """Add to ``clean_staff`` a tally for each child table whose columns it has.
 
-    One sort thus settles the keys of employees, contacts, nicknames and logins. ``old_ids`` has
-    the same legacy ids as ``staff``, from before any join.
+    One sort thus settles the keys of employees, contacts, nicknames and logins.
     """
-    tallies = {}
+    children = {}
     if "phone" in staff.columns:
-        tallies["contact_tally"] = sum(map(_contacts_in, STAGED_PHONE_COLUMNS.values()))
+        children["contact_tally"] = count_valid_numbers(STAGED_PHONE_COLUMNS.values())
     if "alias" in staff.columns:
-        tallies["alias_tally"] = F.isnotnull("alias").cast("int")
+        children["alias_tally"] = F.expr("int(alias is not null)")
     if "username" in staff.columns:
-        tallies["user_tally"] = F.isnotnull("username").cast("int")
-    return number_parents(staff, "employee_id", old_ids.select("old_id"), tallies)
+        children["user_tally"] = F.expr("int(username is not null)")
+    return tally_children(staff, children)
 
 
 def stage_employees(
     employees: DataFrame, departments: DataFrame, export: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """``clean_staff`` with each employee's keys, department and directory account.
+    """The staff, cleaned and keyed, with each employee's department and directory account.
 
     An employee whose payroll id matches several accounts gets none of them, since they would
     otherwise be staged twice; ``account_matches`` tells the two cases apart.
@@ -82,8 +83,9 @@ def stage_employees(
             F.expr("if(count(*) = 1, first(object_guid), null) as object_guid"),
         )
     )
-    staff = clean_staff(employees, rules).withColumn("payroll_key", rules.comparable("payroll_id"))
-    keyed = with_keys(join_skewed(staff, accounts, "payroll_key"), staff)
+    staff = employees.where(is_staff(rules))
+    linkable = staff.withColumn("payroll_key", rules.comparable("payroll_id"))
+    keyed = with_tallies(clean_staff(join_skewed(linkable, accounts, "payroll_key"), staff))
     # What only widens the rows comes after their shuffles.
     rows = join_skewed(keyed, names, "dept_id").withColumn("object_guid", guid_text("object_guid"))
     return TALLIED_EMPLOYEE.conform(rows.fillna({"account_matches": 0}))
@@ -118,14 +120,15 @@ def stage_departments(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def stage_contacts(staged: DataFrame) -> DataFrame:
     """One row per valid phone of the staged employees, keyed in order of employee and type."""
-    key, phones = F.col("last_key"), []
-    for contact_type, name in reversed(STAGED_PHONE_COLUMNS.items()):
-        phones[:0] = [key, F.col(name), F.lit(contact_type).cast("bigint")]
-        key = key - _contacts_in(name)
-    contacts = F.stack(F.lit(len(STAGED_PHONE_COLUMNS)), *phones)
+    phones = []
+    for kind, name in STAGED_PHONE_COLUMNS.items():
+        later = (column for other, column in STAGED_PHONE_COLUMNS.items() if other > kind)
+        phones += [F.expr(f"{kind}L"), F.col(name), count_valid_numbers(later)]
+    stacked = F.stack(F.lit(len(STAGED_PHONE_COLUMNS)), *phones)
+    last_key = last_child_number(staged, "contact_tally").alias("last_key")
     return (
-        staged.withColumn("last_key", last_child_number(staged, "contact_tally"))
-        .select("employee_id", contacts.alias("contact_id", "contact", "contact_type_id"))
+        staged.select("employee_id", last_key, stacked.alias("contact_type_id", "contact", "later"))
+        .withColumn("contact_id", F.expr("last_key - later"))
         .where(is_valid_number("contact"))
         .select(*CONTACT.columns)
     )
@@ -163,7 +166,3 @@ def stage_managers(staff: DataFrame) -> DataFrame:
     """The staged employees who manage a staged employee, with their new and legacy keys."""
     managers = staff.selectExpr("old_manager_id as old_id")
     return where_listed(staff.select("employee_id", "old_id"), managers, "old_id")
-
-
-def _contacts_in(phone_column: str) -> Column:
-    return F.when(is_valid_number(phone_column), 1).otherwise(0)

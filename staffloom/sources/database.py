@@ -85,7 +85,7 @@ class Database:
         patches = versions[len(plain) :]
         if versions[0].kind == _LOAD:
             offered = self._scan(table.plus(verdict="string"), plain[:1])
-            rows = offered.where(F.col("verdict") == _ACCEPTED).drop("verdict")
+            rows = offered.where(f"verdict = '{_ACCEPTED}'").drop("verdict")
             if plain[1:]:
                 rows = rows.unionByName(self._scan(table, plain[1:]))
         else:
@@ -100,7 +100,7 @@ class Database:
         """The rows rejected by the last load and since, with their ``reject_reason``."""
         load = self._last_load(table)
         rows = self._scan(table.plus(verdict="string"), [load] if load else [])
-        rows = rows.where(F.col("verdict") != _ACCEPTED).toDF(*table.columns, "reject_reason")
+        rows = rows.where(f"verdict <> '{_ACCEPTED}'").toDF(*table.columns, "reject_reason")
         later = _later_rejects(table)
         return rows.unionByName(self.read(later)) if self.exists(later) else rows
 

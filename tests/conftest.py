@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from staffloom.operators import joins, ranges
+from staffloom.operators import ranges
 from staffloom.plans.migration.hand_kept import import_tables
 from staffloom.plans.migration.runner import Migration
 from staffloom.schemas.staff import HAND_KEPT_TABLES
@@ -53,12 +53,6 @@ def small_ranges(monkeypatch):
     monkeypatch.setattr(ranges, "MIN_ROWS_PER_RANGE", 3)
 
 
-@pytest.fixture
-def few_rows_are_hot(monkeypatch):
-    """Treat a key with a handful of rows as a large table's key with millions."""
-    monkeypatch.setattr(joins, "HOT_ROWS", 4)
-
-
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

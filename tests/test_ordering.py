@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from staffloom.operators.ordering import (
     GroupOrder,
     last_child_number,
-    number_parents,
+    number_in_ranges,
     number_rows,
     number_within,
+    tally_children,
 )
 from staffloom.schemas.table import Table
 from staffloom.scratch import materialize
@@ -66,7 +67,7 @@ def test_children_are_numbered_from_stored_parents_in_any_layout(spark):
     rows = sorted_rows()
     parents = frame(spark, ROWS, rows).repartition(3)
     tallies = {"many": F.greatest("amount", F.lit(0)), "few": F.isnull("name").cast("int")}
-    numbered = number_parents(parents, "n", parents.select(*ORDER), tallies)
+    numbered = tally_children(number_in_ranges(parents, "n", parents.select(*ORDER)), tallies)
     stored = materialize(numbered.repartition(5, "id"))
 
     found = stored.select("id", "n", *(last_child_number(stored, tally) for tally in tallies))
