@@ -9,6 +9,7 @@ from staffloom import commands
 from staffloom.plans.catalog import all_queries
 from staffloom.plans.migration.selection import DEFAULT_RULES
 from staffloom.session import build_session
+from staffloom.sources.database import COMPACT_AFTER
 from staffloom.streaming.runner import FILES_PER_BATCH
 
 _AddCommand = Callable[..., argparse.ArgumentParser]
@@ -106,7 +107,11 @@ def _reads(add: _AddCommand) -> None:
     sql.add_argument("statement")
     _offer_exact_text(sql)
 
-    add(commands.query, "extracts").add_argument("name", choices=all_queries(), metavar="name")
+    query, entry_points = add(commands.query, "extracts"), all_queries()
+    query.add_argument("name", choices=entry_points, metavar="name", help="one of those below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in entry_points.items())
+
     add(commands.superseded, "database")
 
 
@@ -125,6 +130,7 @@ def _edits(add: _AddCommand) -> None:
     stream.add_argument("landing", help="folder with a subfolder per feed, where its files land")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--compact-after", type=int, default=COMPACT_AFTER, metavar="BATCHES")
     stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
 
 

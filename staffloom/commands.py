@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffloom.functions.ldap import category_name
 from staffloom.operators.constraints import require_unique_key, require_valid_values
 from staffloom.plans.audits.integrity import migration_exclusions, orphan_counts
 from staffloom.plans.audits.reconciliation import reconcile_migration
@@ -33,7 +34,7 @@ from staffloom.sources.database import Database
 from staffloom.sources.delimited import ingest_csv
 from staffloom.sources.extracts import Extracts
 from staffloom.sources.jdbc import RemoteTable, extract_remote, write_remote
-from staffloom.sources.ldif import ingest_ldif
+from staffloom.sources.ldif import read_ldif
 from staffloom.sources.views import register_views
 from staffloom.streaming import edits, lookups, sessions, takeover
 from staffloom.streaming.runner import StreamRunner, read_feed
@@ -101,8 +102,10 @@ def extract_csv(
 
 
 def extract_ldif(spark: SparkSession, extracts: str, path: str, crlf: bool) -> None:
-    """Turn an LDIF dump into the directory export."""
-    ingest_ldif(path, Extracts(spark, extracts), "\r\n" if crlf else "\n")
+    """Turn an LDIF dump into the directory export, with categories by their short names."""
+    entries = read_ldif(spark, path, "\r\n" if crlf else "\n")
+    entries = entries.withColumn("object_category", category_name("object_category"))
+    Extracts(spark, extracts).write(legacy.DIRECTORY_EXPORT, entries)
 
 
 def extract_jdbc(
@@ -181,7 +184,7 @@ def export_jdbc(
     properties: str | None,
     connections: int,
 ) -> None:
-    """Copy a stored table into a new table of a relational database."""
+    """Copy a stored table into a new or empty table of a relational database."""
     remote = RemoteTable(url, remote_name or table, _login(properties))
     rows = Database(spark, database).read(STAFF_TABLES[table])
     write_remote(remote, STAFF_TABLES[table], rows, connections)
@@ -240,12 +243,19 @@ def edit(spark: SparkSession, database: str, job: str, path: str) -> None:
 
 
 def stream(
-    spark: SparkSession, database: str, job: str, landing: str, files_per_batch: int, **pacing
+    spark: SparkSession,
+    database: str,
+    job: str,
+    landing: str,
+    files_per_batch: int,
+    compact_after: int,
+    **pacing,
 ) -> None:
     """Follow a feed from where the job last stopped."""
     start, *feeds = STREAM_JOBS[job]
     streams = (read_feed(spark, f"{landing}/{feed.name}", feed, files_per_batch) for feed in feeds)
-    start(StreamRunner(Database(spark, database), **pacing), *streams).awaitTermination()
+    stored = Database(spark, database, compact_after)
+    start(StreamRunner(stored, **pacing), *streams).awaitTermination()
 
 
 def query(spark: SparkSession, extracts: str, name: str) -> DataFrame:

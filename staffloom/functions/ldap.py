@@ -47,6 +47,11 @@ def unit_and_ancestors(dn: ColumnOrName) -> Column:
     )
 
 
+def category_name(category: ColumnOrName) -> Column:
+    """The short name, such as ``Person``, of a category that is given as its schema entry."""
+    return F.regexp_replace(category, r"(?is)\ACN=([^,]+),CN=Schema,CN=Configuration,.*", "$1")
+
+
 def is_enabled_user() -> Column:
     """Whether a directory entry is a person's account and is not disabled."""
     flags = F.coalesce("account_control", F.lit(0))

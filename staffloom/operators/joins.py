@@ -44,6 +44,17 @@ def where_unlisted(rows: DataFrame, listing: DataFrame, on: Keys) -> DataFrame:
     return join_skewed(rows, listing.select(*_names(on)).distinct(), on, "left_anti")
 
 
+def where_new(rows: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
+    """The rows whose key isn't ``stored`` yet. The key must be unique on both sides.
+
+    An anti-join can't broadcast the rows that it filters, so it would shuffle every stored key
+    however few the rows are. Looking their keys up first only scans the stored ones.
+    """
+    keys = _names(on)
+    taken = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
+    return rows.join(taken, keys, "left_anti")
+
+
 def flag_listed(rows: DataFrame, listing: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add a boolean ``flag`` that says whether each row's key occurs in ``listing``."""
     keys = listing.select(*_names(on)).distinct().withColumn(flag, F.lit(True))

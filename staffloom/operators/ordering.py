@@ -141,7 +141,7 @@ class GroupOrder:
     ) -> DataFrame:
         """For each piece of a group but its first, the aggregates over the pieces before it."""
         # There are never more cuts, and so never more groups to broadcast, than ``MAX_SAMPLES``.
-        cut = F.explode(self._ranges.literal(self._within)).alias("_cut")
+        cut = F.explode(self._ranges.cut_groups(self._within)).alias("_cut")
         cut_groups = F.broadcast(ranged.sparkSession.range(1, numPartitions=1).select(cut))
         pieces = (
             ranged.join(cut_groups, F.struct(*self._within) == F.col("_cut"), "left_semi")

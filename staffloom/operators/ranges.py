@@ -58,18 +58,24 @@ class Ranges:
         return replace(self, cuts=kept)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``RANGE``, from 0, by a binary search with one projection per halving."""
-        names = self.columns.names
-        start = {"_key": F.struct(*names), "_cuts": self.literal(names), RANGE: F.lit(0)}
-        ranged = rows.withColumns(start)
+        """Add each row's ``RANGE``, from 0, by a binary search with one projection per halving.
+
+        A greater key never gets a lower range, even where Python has sorted the cuts differently
+        than Spark would.
+        """
+        ranged = rows.withColumns({"_key": F.struct(*self.columns.names), RANGE: F.lit(0)})
+        halve = F.expr(f"2 * {RANGE} + if(_key >= get(_pivots, {RANGE}), 1, 0)")
         for power in reversed(range(len(self.cuts).bit_length())):
-            ahead = f"{RANGE} + {2**power}"
-            step = f"if(_key >= get(_cuts, {ahead} - 1), {ahead}, {RANGE})"
-            ranged = ranged.withColumn(RANGE, F.expr(step))
-        return ranged.drop("_key", "_cuts")
-
-    def literal(self, names: Sequence[str]) -> Column:
-        """A constant, sorted array with these columns of each cut."""
-        element = StructType([self.columns[name] for name in names])
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(element), _JSON_OPTIONS)
-        return F.sort_array(cuts)
+            pivots = _constant_array(self.cuts[2**power - 1 :: 2 ** (power + 1)], self.columns)
+            ranged = ranged.withColumn("_pivots", pivots).withColumn(RANGE, halve)
+        return ranged.drop("_key", "_pivots")
+
+    def cut_groups(self, within: Sequence[str]) -> Column:
+        """A constant array of the groups that a cut falls into; only they can span ranges."""
+        group = StructType([self.columns[name] for name in within])
+        distinct = {tuple(map(cut.get, within)): cut for cut in self.cuts}
+        return _constant_array(list(distinct.values()), group)
+
+
+def _constant_array(values: Sequence[dict], element: StructType) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element), _JSON_OPTIONS)

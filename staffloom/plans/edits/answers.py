@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from staffloom.operators.constraints import require_unique_key
-from staffloom.operators.joins import where_unlisted
+from staffloom.operators.joins import where_new, where_unlisted
 from staffloom.operators.mutations import last_per_key, with_generated_keys
 from staffloom.parallel import run_together
 from staffloom.plans.edits.changes import (
@@ -42,7 +42,7 @@ def insert_answers(database: Database, feed: DataFrame) -> None:
 
     def append() -> None:
         applied = stored.where("created is not null").select("created.change_id")
-        pending = checkpoint(inserts.distinct().join(applied, "change_id", "left_anti"))
+        pending = checkpoint(where_new(inserts.distinct(), applied, "change_id"))
         rows = with_generated_keys(
             stored, pending, "employee_answer_id", ["changed_at", "change_id"]
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.constraints import REPEATED_KEY
-from staffloom.operators.joins import join_skewed
+from staffloom.operators.joins import join_skewed, where_new
 from staffloom.operators.mutations import first_per_key
 from staffloom.parallel import run_together
 from staffloom.plans.edits.changes import (
@@ -98,7 +98,7 @@ def inserted_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
         *CONTACT.columns, "stamp as created", "stamp as edited"
     )
     first = first_per_key(inserts, CONTACT.key, "created")
-    return checkpoint(first.join(stored, "contact_id", "left_anti"))
+    return checkpoint(where_new(first, stored, "contact_id"))
 
 
 def row_versions(stored: DataFrame, added: DataFrame, changes: DataFrame) -> DataFrame:

@@ -93,25 +93,27 @@ def _evidence(employees: DataFrame) -> DataFrame:
 
 
 def _tally_table(column: str) -> Table:
-    leaders = "array<struct<votes: bigint, dept_id: bigint>>"
-    columns = {"group": _GROUPS[column], "members": "bigint", "leaders": leaders}
-    return Table(f"tallies_by_{column}", columns)
+    leaders = dict.fromkeys(("leader", "next_leader"), "struct<votes: bigint, dept_id: bigint>")
+    return Table(f"tallies_by_{column}", {"group": _GROUPS[column], "members": "bigint", **leaders})
 
 
 def _tallies(rows: DataFrame, column: str) -> DataFrame:
-    """Each group's size and two leading departments; the second leads if one vote is withdrawn."""
+    """Each group's size and ``leader``, and the ``next_leader`` if that one loses a vote."""
     members = rows.selectExpr(f"{column} as group", "own as dept_id").where("group is not null")
     if column == "id":
-        sole_vote = "array(named_struct('votes', 1L, 'dept_id', dept_id))"
-        return with_expressions(members, members="1L", leaders=sole_vote)
-    # A group has a row per department at most.
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "dept_id")), asc=False)
-    return (
-        members.groupBy("group", "dept_id")
-        .agg(F.count("*").alias("votes"))
-        .groupBy("group")
-        .agg(F.sum("votes").alias("members"), F.slice(ranked, 1, 2).alias("leaders"))
-    )
+        groups = with_expressions(members, members="1L", top="array(struct(1L as votes, dept_id))")
+    else:
+        # A group has a row per department at most.
+        ranked = F.sort_array(F.collect_list(F.struct("votes", "dept_id")), asc=False)
+        groups = (
+            members.groupBy("group", "dept_id")
+            .agg(F.count("*").alias("votes"))
+            .groupBy("group")
+            .agg(F.sum("votes").alias("members"), ranked.alias("top"))
+        )
+    weakened = "struct(top[0].votes - 1 as votes, top[0].dept_id as dept_id)"
+    next_leader = f"greatest({weakened}, get(top, 1))"
+    return with_expressions(groups, leader="top[0]", next_leader=next_leader)
 
 
 def _candidates(rows: DataFrame, model: Extracts) -> DataFrame:
@@ -137,19 +139,11 @@ def _with_vote(rows: DataFrame, circle: str, model: Extracts) -> DataFrame:
     """Add the circle's choice and its strength, not counting the employee's own vote."""
     groups, selector, is_member = _CIRCLES[circle]
     own_vote = f"if({is_member}, own, null)"
-
-    def others_for(place: int) -> str:
-        leader = f"get(leaders, {place})"
-        return (
-            f"named_struct('votes', {leader}.votes - int({leader}.dept_id <=> {own_vote}),"
-            f" 'dept_id', {leader}.dept_id)"
-        )
-
     asked = rows.withColumn("group", F.col(selector))
     share = f"lead.votes / (members + int({own_vote} is null))"
     return (
         join_skewed(asked, model.read(_tally_table(groups)), "group")
-        .withColumn("lead", F.expr(f"greatest({others_for(0)}, {others_for(1)})"))
+        .withColumn("lead", F.expr(f"if(leader.dept_id = {own_vote}, next_leader, leader)"))
         .selectExpr(
             *rows.columns,
             f"if(lead.votes > 0, lead.dept_id, null) as {circle}_choice",

@@ -14,7 +14,6 @@ from staffloom.schemas.table import Table
 from staffloom.sources.literals import no_rows
 from staffloom.sources.versions import Version, VersionedFolder
 
-# After this many appends and upserts a table is rewritten, so that reads stay cheap.
 COMPACT_AFTER = 32
 
 _SNAPSHOT = "snapshot"
@@ -34,12 +33,14 @@ class Database:
     """Declared tables under ``root``, one folder each.
 
     Plain Parquet can't be changed in place, so every write adds a folder. Appends and upserts
-    store only their own rows, and a read lays them over the last full copy.
+    store only their own rows, and a read lays them over the last full copy. After
+    ``compact_after`` of them the table is rewritten, so that reads stay cheap.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = COMPACT_AFTER):
         self.spark = spark
         self.root = root
+        self.compact_after = compact_after
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Database:
@@ -194,7 +195,7 @@ class Database:
         self._folder(table).publish(table.conform(rows).write.format("parquet"), kind, tag)
 
     def _compact_if_due(self, table: Table) -> None:
-        if len(self._current(table)) > COMPACT_AFTER:
+        if len(self._current(table)) > self.compact_after:
             self._publish(table, self.read(table), _SNAPSHOT)
 
 

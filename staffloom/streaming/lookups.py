@@ -85,7 +85,8 @@ def count_hourly_lookups(runner: StreamRunner, requests: DataFrame) -> Streaming
         contacts = database.read(CONTACT).withColumn("number", F.rtrim("contact"))
         flagged = events
         for column in ("number", "employee_id"):
-            found = where_listed(contacts, events, column)
+            held, sought = (rows.select(column).distinct() for rows in (contacts, events))
+            found = held.join(sought, column, "left_semi")
             flagged = flag_listed(flagged, found, column, f"{column}_found")
         hit = "if(request_kind = 'phone', number_found, employee_id_found)"
         counts = flagged.selectExpr(

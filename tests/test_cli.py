@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from staffloom.cli import main
 from staffloom.operators.constraints import ConstraintViolation
@@ -21,7 +22,8 @@ def test_from_text_dumps_to_a_published_directory(spark, company, tmp_path):
     for table in MIGRATION_SOURCES:
         dump = str(tmp_path / table.name)
         if table == DIRECTORY_EXPORT:
-            write_ldif(company.read(table), dump)
+            category = F.lit("CN=Person,CN=Schema,CN=Configuration,DC=example,DC=org")
+            write_ldif(company.read(table).withColumn("object_category", category), dump)
             run("extract-ldif", extracts, dump)
         else:
             write_csv(company.read(table), dump)

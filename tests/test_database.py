@@ -11,7 +11,6 @@ from staffloom.operators.constraints import ConstraintViolation, require_unique_
 from staffloom.operators.mutations import merge_update, next_key
 from staffloom.plans.migration.loads import load_table
 from staffloom.schemas.staff import TITLE
-from staffloom.sources import database as storage
 from staffloom.sources.database import MissingTable
 from tests.builders import bag, files_under, frame
 
@@ -38,8 +37,8 @@ def test_files_of_an_unfinished_write_are_invisible(database, titles):
     assert bag(database.read(TITLE)) == bag([(1, "a")])
 
 
-def test_later_writes_override_earlier_ones(database, titles, monkeypatch):
-    monkeypatch.setattr(storage, "COMPACT_AFTER", 4)
+def test_later_writes_override_earlier_ones(database, titles):
+    database.compact_after = 4
     load_table(database, TITLE, titles((1, "a"), (2, "b"), (9, "x" * 51)))
     before = database.read(TITLE)
     database.append(TITLE, titles((3, "c")))

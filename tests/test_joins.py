@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from staffloom.operators.joins import (
     join_children,
     join_skewed,
     where_listed,
+    where_new,
     where_unlisted,
 )
 from staffloom.operators.reshape import split_typed
@@ -73,6 +75,13 @@ def test_only_the_hottest_keys_are_named(hot_rows, monkeypatch):
     assert hot_keys("key", hot_rows, second) == [0]
 
 
+def test_a_few_new_rows_are_found_without_shuffling_the_stored_ones(spark):
+    stored = spark.range(5_000_000).toDF("key")
+    found = where_new(spark.range(-2, 3).toDF("key"), stored, "key")
+    assert sorted(row.key for row in found.collect()) == [-2, -1]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", physical_plan(found))
+
+
 def test_the_joins_return_what_plain_joins_do(spark):
     parents = frame(spark, PARENTS, [(1, "a"), (1, "a"), (2, "b"), (None, "c")])
     children = frame(spark, CHILDREN, [(1, 1, "x"), (1, 1, "x"), (3, 1, "y"), (None, 1, "z")])

@@ -129,6 +129,14 @@ def test_portions_are_balanced_despite_far_out_keys(spark, remote, portions):
     assert len(sizes) == portions and max(sizes.values()) <= 1.5 * len(ids) / portions
 
 
+def test_remote_columns_can_be_renamed_and_widened(spark, extracts, remote):
+    columns = ("decimal(id) as NR", "'010' as CODE", "'Ops' as NAME")
+    spark.range(9).selectExpr(*columns).write.jdbc(remote.url, remote.name)
+    renamed = f"(SELECT nr AS id, code AS dept_number, name FROM {remote.name}) renamed"
+    stored = extract_remote(RemoteTable(remote.url, renamed), LEGACY_DEPARTMENT, extracts, 2)
+    assert bag(stored) == bag([(id, "010", "Ops") for id in range(9)])
+
+
 def test_a_remote_table_of_another_shape_is_an_error(spark, remote):
     spark.range(1).selectExpr("id", "7 as dept_number").write.jdbc(remote.url, remote.name)
     with pytest.raises(SchemaMismatch, match="dept_number should be string.*name .* missing"):
