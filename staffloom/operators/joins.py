@@ -92,7 +92,7 @@ def join_children(
     ordinary, crowded = parents.where(~is_hot), parents.where(is_hot)
     for child in children:
         ordinary = ordinary.join(child.where(~is_hot), on, "left")
-        many = child.where(is_hot)
+        many = _detached(child.where(is_hot), [on])
         padded = many.unionByName(where_unlisted(keys, many, on), allowMissingColumns=True)
         crowded = join_skewed(crowded, padded, on, "inner")
     return ordinary.unionByName(crowded)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
+# Once every core has a task, smaller ones than this only add overhead.
+MIN_ROWS_PER_TASK = 20_000
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle, at least one per core."""
@@ -18,9 +21,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal ``rows`` out to all tasks, ahead of work that is far larger than their size suggests."""
+    """Deal ``rows`` out to all cores, ahead of work that is far larger than their size suggests."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(rows.sparkSession)
+    if tasks > cores:
+        tasks = min(tasks, max(cores, rows.count() // MIN_ROWS_PER_TASK))
     # By the column itself, this could be merged into an earlier shuffle and coalesced with it.
-    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(unique_column))
+    return rows.repartition(tasks, F.xxhash64(unique_column))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

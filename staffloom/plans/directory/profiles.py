@@ -89,7 +89,7 @@ def find_by_phone(
         database,
         organizations,
         answer_forms,
-        lambda rows: join_skewed(rows, holders, "employee_id", "left_semi"),
+        lambda rows: rows.join(holders, "employee_id", "left_semi"),
     )
     carried = F.array_distinct(F.array(*map(F.rtrim, PROFILE_PHONE_COLUMNS.values())))
     number = F.explode(F.array_compact(carried))

@@ -195,8 +195,13 @@ class Database:
         self._folder(table).publish(table.conform(rows).write.format("parquet"), kind, tag)
 
     def _compact_if_due(self, table: Table) -> None:
-        if len(self._current(table)) > self.compact_after:
-            self._publish(table, self.read(table), _SNAPSHOT)
+        paths = [version.path for version in self._current(table)]
+        if len(paths) <= self.compact_after:
+            return
+        # Other jobs may have stored columns that this writer doesn't know of.
+        files = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+        whole = table.plus(**dict(files.drop("removed").dtypes))
+        self._publish(whole, self.read(whole), _SNAPSHOT)
 
 
 def _later_rejects(table: Table) -> Table:

@@ -43,7 +43,8 @@ def read_ldif(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame
     ran_together = F.raise_error(F.lit(f"LDIF entries aren't separated by {line_end * 2!r}"))
     copies = F.when(dn_lines > 1, ran_together).otherwise(dn_lines)
     entries = entries.select(F.inline(F.array_repeat(F.struct("lines", "names"), copies)))
-    return entries.select(*(_column(name).alias(name) for name in DIRECTORY_EXPORT.columns))
+    lines = entries.select(*(_lines_of(name).alias(name) for name in DIRECTORY_EXPORT.columns))
+    return lines.select(*(_parsed(name).alias(name) for name in DIRECTORY_EXPORT.columns))
 
 
 def ingest_ldif(path: str, extracts: Extracts, line_end: str = "\n") -> DataFrame:
@@ -69,12 +70,19 @@ def _before(text: Column, separator: str) -> Column:
     return F.substring_index(text, separator, 1)
 
 
-def _column(column: str) -> Column:
-    name, kind = ATTRIBUTES[column].lower(), DIRECTORY_EXPORT.columns[column]
+def _lines_of(column: str) -> Column:
+    """The record's line for ``column``, or all of them if it is a list."""
+    name = ATTRIBUTES[column].lower()
+    if DIRECTORY_EXPORT.columns[column] == "array<string>":
+        return F.filter("lines", lambda _, index: F.get("names", index) == name)
+    return F.get("lines", (F.array_position("names", name) - 1).cast("int"))
+
+
+def _parsed(column: str) -> Column:
+    kind = DIRECTORY_EXPORT.columns[column]
     if kind == "array<string>":
-        lines = F.filter("lines", lambda _, index: F.get("names", index) == name)
-        return F.transform(lines, _value).cast(kind)
-    value = _value(F.get("lines", (F.array_position("names", name) - 1).cast("int")))
+        return F.transform(column, _value).cast(kind)
+    value = _value(F.col(column))
     return value if kind == "binary" else value.cast("string").cast(kind)
 
 

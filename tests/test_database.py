@@ -58,6 +58,17 @@ def test_later_writes_override_earlier_ones(database, titles):
     assert superseded == ["000000005-append", "000000004-upsert", "000000002-append"]
 
 
+def test_a_rewrite_keeps_the_columns_that_its_writer_does_not_know(database, titles):
+    database.compact_after = 2
+    noted = TITLE.plus(note="struct<by: string>")
+    load_table(database, TITLE, titles((1, "a"), (9, "x" * 51)))
+    database.upsert(noted, titles((1, "A")).withColumn("note", F.expr("struct('me' as by)")))
+    database.append(TITLE, titles((2, "b")))
+    rewritten = database.read(noted)
+    assert all("snapshot" in path for path in rewritten.inputFiles())
+    assert bag(rewritten, "title", "note.by") == bag([("A", "me"), ("b", None)])
+
+
 def test_dropping_hides_a_table_but_deletes_nothing(database, titles):
     database.drop(TITLE)
     load_table(database, TITLE, titles((1, "a"), (2, "x" * 51)))
