@@ -1,6 +1,7 @@
 """The few folder operations that the library needs, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -38,6 +39,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file and the folders above it; fail if the file exists."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str, max_bytes: int = 2**20) -> bytes:
+    """The content of a small file; fail if it has more than ``max_bytes``."""
+    system, location = _resolve(spark, path)
+    if (size := system.getFileStatus(location).getLen()) > max_bytes:
+        raise ValueError(f"{path} has {size} bytes, and at most {max_bytes} are allowed")
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 class TemporaryFolder:
     """A newly made, uniquely named folder under ``parent``. It is all this library ever deletes.
 
