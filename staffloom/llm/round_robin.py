@@ -62,10 +62,10 @@ class RoundRobin:
     def _complete_rounds(self, positions: np.ndarray) -> np.ndarray:
         """The most rounds that fit before each position, by bisection from a close estimate.
 
-        Between the ends of two queues the stream grows linearly, but for the deficits, and those
-        are under a token per queue.
+        Outside the last round of a queue the stream grows linearly, but for the deficits, and
+        those are under a token per queue.
         """
-        ends = np.unique(np.append(self._lifetimes, 0))
+        ends = np.unique([0, *self._lifetimes, *np.maximum(self._lifetimes - 1, 0)])
         lengths, slack = self.sent(ends).sum(axis=1), len(self.totals) + 1
         low = np.interp(positions - slack, lengths, ends).astype(np.int64)
         high = np.interp(positions + slack, lengths, ends).astype(np.int64) + 1
