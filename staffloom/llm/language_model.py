@@ -112,7 +112,8 @@ class LanguageModel:
             return smoothing.log_probabilities(pa.array([text]), levels_of)[0]
 
         keys = F.explode(row_udf(distinct_keys, "array<long>")(text_bytes()))
-        requests = settle(docs.select(row_key().alias("row"), keys.alias("key")))
+        texts = docs.select(row_key().alias("row"), "text")
+        requests = settle(texts.select("row", keys.alias("key")))
         answers = (
             join_skewed(requests, self.counts.probe(requests), "key", "inner")
             .groupBy("row")

@@ -44,14 +44,15 @@ def remove_boilerplate(
 
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """Each line that isn't blank: its ``row``, ``site``, ``position`` and hash, named ``line``."""
-    each = docs.select(
-        row_key().alias("row"),
-        F.col(site).cast("string").alias("site"),
-        F.posexplode(lines(F.col("text"))).alias("position", "line"),
-    ).withColumn("line", stripped(F.col("line")))
     # Sites are hashed too, since a sketch would skip an empty name.
-    hashes = {"line": F.xxhash64("line"), "site": F.when(F.isnotnull("site"), F.xxhash64("site"))}
-    return settle(each.where(F.col("line") != "").withColumns(hashes))
+    site_hash = F.when(F.isnotnull(site), F.xxhash64(site))
+    return settle(
+        docs.select(row_key().alias("row"), site_hash.alias("site"), "text")
+        .select("row", "site", F.posexplode(lines(F.col("text"))).alias("position", "line"))
+        .withColumn("line", stripped(F.col("line")))
+        .where(F.col("line") != "")
+        .withColumn("line", F.xxhash64("line"))
+    )
 
 
 def widespread_lines(
