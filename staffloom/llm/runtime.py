@@ -42,7 +42,11 @@ def prepare_workers(spark: SparkSession) -> None:
 def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that maps whole Arrow arrays."""
     prepare_workers(SparkSession.active())
-    return F.arrow_udf(function, returns, F.ArrowUDFType.SCALAR)
+
+    def each_batch(*columns: pa.Array) -> pa.Array:
+        return function(*columns)
+
+    return F.arrow_udf(each_batch, returns)
 
 
 def row_udf(function: Callable, returns: str) -> Callable[..., Column]:
