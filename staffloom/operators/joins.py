@@ -1,22 +1,29 @@
-"""Equi-joins in the shapes that let adaptive execution split a hot key over many tasks.
+"""Equi-joins that spread a hot key over many tasks.
+
+Adaptive execution splits a key that brings much input, provided that the join has the right shape.
+A key that repeats on both sides makes much output from little input, and is split here instead.
 
 Nothing here forces a broadcast. Spark broadcasts a side whose size is under its threshold and
 shuffles otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffloom.parallel import task_count
+
 Keys = str | Sequence[str]
 
 # A key is hot from about this many rows on.
-HOT_ROWS = 2_000
+HOT_ROWS = 250
 MAX_HOT_KEYS = 1_000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 20
+_SAMPLED_ROWS_PER_HOT_KEY = 10
+_PIECES_PER_TASK = 4
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -28,6 +35,8 @@ def join_skewed(left: DataFrame, right: DataFrame, on: Keys, how: str = "left")
     Spark splits an oversized partition only if the join reads both sides straight from shuffles
     of its own and no later step reuses their partitioning. Grouping or joining by the same key
     just before or after would silently turn that off, so the join is detached from its neighbours.
+    That also keeps filters on the key from reaching the scans, so where no neighbouring step has
+    the same key, as with a stored dimension, a plain join is better and is split just as well.
     """
     keys = _names(on)
     joined = _detached(left, keys).join(_detached(right, keys), keys, how)
@@ -61,41 +70,72 @@ def flag_listed(rows: DataFrame, listing: DataFrame, on: Keys, flag: str) -> Dat
     return join_skewed(rows, keys, on).fillna({flag: False})
 
 
-def hot_keys(key: str, *tables: DataFrame) -> list:
-    """The values of ``key`` that hold very many of the tables' rows, judging by a sample.
+def hot_keys(key: str, *tables: DataFrame) -> dict[object, list[int]]:
+    """The values of ``key`` that hold many rows of any table, with about how many in each.
 
-    They only choose which way a row takes through a job, never what comes out. No more than
-    ``MAX_HOT_KEYS`` are named, so any other key holds a small share of the rows.
+    They come from a sample, and only choose which way a row takes through a job, never what comes
+    out. At most ``MAX_HOT_KEYS`` are named: those for which joining the tables makes most rows.
     """
-    keys = reduce(DataFrame.union, (table.select(key) for table in tables))
     share = min(_SAMPLED_ROWS_PER_HOT_KEY / HOT_ROWS, 1.0)
-    counts = keys.sample(share, seed=0).dropna().groupBy(key).count()
-    hottest = counts.where(F.col("count") >= share * HOT_ROWS).orderBy(F.desc("count"))
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+    tagged = (table.select(key, F.lit(n).alias("_table")) for n, table in enumerate(tables))
+    sample = reduce(DataFrame.union, tagged).sample(share, seed=0).dropna()
+    counts = (F.ceil(F.count_if(F.col("_table") == n) / share) for n in range(len(tables)))
+    joined = reduce(mul, (F.col("_sizes")[n] + 1.0 for n in range(len(tables))))
+    return dict(
+        sample.groupBy(key)
+        .agg(F.array(*counts).alias("_sizes"))
+        .where(F.array_max("_sizes") >= HOT_ROWS)
+        .orderBy(joined.desc())
+        .take(MAX_HOT_KEYS)
+    )
 
 
-def join_children(
-    parents: DataFrame, children: Sequence[DataFrame], on: str, hot: Sequence
-) -> DataFrame:
-    """Left-join each of ``children``, in which the ``hot`` keys may hold much of the rows.
+def join_many(left: DataFrame, right: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """A left or inner join in which a key may repeat heavily on both sides."""
+    return _join_in_cells(left, right, on, how, hot_keys(on, left, right))
+
 
-    The other keys take plain joins, which share one shuffle of ``parents``. Spark can't split the
-    optional side of an outer join, so the hot keys take inner joins instead, with a row of nulls
-    standing in wherever a table has nothing for them.
+def join_children(parents: DataFrame, children: Sequence[DataFrame], on: str) -> DataFrame:
+    """Left-join each of ``children``, of which a parent may have very many.
+
+    If none has, these are plain joins that share one shuffle of ``parents``.
     """
-    if not hot:
-        return reduce(lambda rows, child: rows.join(child, on, "left"), children, parents)
-
-    is_hot = F.isnotnull(on) & F.col(on).isin(hot)
-    listed = F.explode(F.lit(list(hot))).alias(on)
-    keys = parents.sparkSession.range(1, numPartitions=1).select(listed)
-    ordinary, crowded = parents.where(~is_hot), parents.where(is_hot)
-    for child in children:
-        ordinary = ordinary.join(child.where(~is_hot), on, "left")
-        many = _detached(child.where(is_hot), [on])
-        padded = many.unionByName(where_unlisted(keys, many, on), allowMissingColumns=True)
-        crowded = join_skewed(crowded, padded, on, "inner")
-    return ordinary.unionByName(crowded)
+    sizes = hot_keys(on, *children)
+    so_far = dict.fromkeys(sizes, 1)
+    for n, child in enumerate(children):
+        pairs = {key: (so_far[key], sizes[key][n]) for key in sizes}
+        parents = _join_in_cells(parents, child, on, "left", pairs)
+        so_far = {key: rows * max(more, 1) for key, (rows, more) in pairs.items()}
+    return parents
+
+
+def _join_in_cells(
+    left: DataFrame, right: DataFrame, on: str, how: str, sizes: Mapping[object, Sequence[int]]
+) -> DataFrame:
+    """Cut both sides of each hot key into pieces, and join each pair of pieces by itself."""
+    if not sizes:
+        return left.join(right, on, how).select(*dict.fromkeys(left.columns + right.columns))
+    tasks = task_count(left.sparkSession)
+    cell = [on, "_piece0", "_piece1"]
+
+    def pieces(side: int) -> Column:
+        most = tasks * _PIECES_PER_TASK
+        counts = [min(rows[side] // HOT_ROWS + 1, most) for rows in sizes.values()]
+        keys = F.lit(list(sizes)).cast(f"array<{dict(left.dtypes)[on]}>")
+        by_key = F.map_from_arrays(keys, F.lit(counts))
+        return F.when(F.col(on).isin(list(sizes)), by_key[F.col(on)]).otherwise(1)
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        own = F.pmod(F.hash(*rows.columns), pieces(side))
+        others = F.explode(F.sequence(F.lit(0), pieces(1 - side) - 1))
+        rows = rows.withColumn(f"_piece{side}", own).withColumn(f"_piece{1 - side}", others)
+        # Without a stated number, Spark would put cells with so little input back into one task.
+        return rows.repartition(tasks, *cell)
+
+    joined = dealt(left, 0).join(dealt(right, 1).withColumn("_matched", F.lit(True)), cell, how)
+    # A key is cut only if it has rows, so a row that meets an empty piece has a match in another.
+    complete = joined.where(F.col("_matched") | (pieces(1) == 1))
+    return complete.select(*dict.fromkeys(left.columns + right.columns))
 
 
 def _names(keys: Keys) -> list[str]:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffloom.operators.joins import hot_keys, join_children
+from staffloom.scratch import materialize
 from staffloom.sources.literals import literal_rows
 
 
@@ -52,15 +54,32 @@ def unpivot_typed(
     return stacked.where(F.isnotnull(value))
 
 
-def split_typed(
+def pivot_typed(
     rows: DataFrame, key: str, columns: Mapping[int, str], code: str, value: str
-) -> list[DataFrame]:
-    """One table per type, of ``key`` and ``value`` under the type's name in ``columns``.
+) -> DataFrame:
+    """Each ``key`` with one column of ``value`` per type in ``columns``; other types are ignored.
 
-    Joining them all to their parents pivots the rows and, unlike an aggregate, loses no value when
-    a type repeats.
+    No value is lost when a type repeats: the key gets a row for every combination. Keys with few
+    rows are gathered in one aggregation, and hot ones are instead joined type by type.
     """
-    return [
-        rows.where(f"`{code}` = {number}").selectExpr(key, f"`{value}` as `{name}`")
+    rows = rows.where(F.isnotnull(key) & F.col(code).isin(list(columns)))
+    hot = list(hot_keys(key, rows))
+    is_hot = F.col(key).isin(hot)
+
+    # Inside a struct, a null value survives being collected.
+    lists = (
+        F.collect_list(F.when(F.col(code) == number, F.struct(value)))[value].alias(name)
+        for number, name in columns.items()
+    )
+    wide = rows.where(~is_hot).groupBy(key).agg(*lists)
+    for name in columns.values():
+        wide = wide.withColumn(name, F.explode_outer(name))
+    if not hot:
+        return wide
+
+    crowded = materialize(rows.where(is_hot).select(key, code, value))
+    by_type = [
+        crowded.where(F.col(code) == number).select(key, F.col(value).alias(name))
         for number, name in columns.items()
     ]
+    return wide.unionByName(join_children(crowded.select(key).distinct(), by_type, key))

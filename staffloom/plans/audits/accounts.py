@@ -7,8 +7,7 @@ from staffloom.functions.ldap import is_enabled_user, parent_unit, unit_and_ance
 from staffloom.functions.phones import last_digits
 from staffloom.functions.text import fold
 from staffloom.operators import bloom
-from staffloom.operators.joins import hot_keys, join_children, join_skewed
-from staffloom.parallel import run_together
+from staffloom.operators.joins import join_many, join_skewed
 from staffloom.plans.migration.selection import is_active, is_staff, with_payroll_key
 from staffloom.schemas.table import Table
 from staffloom.scratch import materialize
@@ -30,12 +29,8 @@ def join_hr_to_directory(employees: DataFrame, accounts: DataFrame) -> DataFrame
     staff = with_payroll_key(employees.where(is_staff()).select("id", "payroll_id"))
     # Few payroll ids have several accounts, so joining only their counts seldom needs a shuffle.
     repeated = accounts.groupBy("payroll_key").count().where("count > 1")
-    counts, hot = run_together(
-        staff.sparkSession,
-        [lambda: materialize(repeated), lambda: hot_keys("payroll_key", accounts)],
-    )
-    counted = join_skewed(accounts, counts, "payroll_key").fillna({"count": 1})
-    return join_children(staff, [counted], "payroll_key", hot).selectExpr(
+    counted = join_skewed(accounts, materialize(repeated), "payroll_key").fillna({"count": 1})
+    return join_many(staff, counted, "payroll_key").selectExpr(
         "id as old_id", "payroll_id", *shown, "coalesce(count, 0) as account_matches"
     )
 
@@ -75,9 +70,14 @@ def attribute_drift(employees: DataFrame, accounts: DataFrame) -> DataFrame:
             (ours != theirs).alias("differs"),
         )
 
-    staff = with_payroll_key(employees.where(is_staff())).withColumnRenamed("id", "old_id")
-    accounts = with_payroll_key(accounts).drop("payroll_id")
-    pairs = join_skewed(staff, accounts, "payroll_key", "inner")
+    staff = with_payroll_key(employees.where(is_staff()))
+    counterparts = (counterpart for counterpart, _ in MIRRORED_ATTRIBUTES.values())
+    pairs = join_many(
+        staff.selectExpr("payroll_key", "id as old_id", *MIRRORED_ATTRIBUTES),
+        with_payroll_key(accounts).select("payroll_key", "raw_guid", *counterparts),
+        "payroll_key",
+        "inner",
+    )
     comparisons = F.inline(F.array(*map(comparison, MIRRORED_ATTRIBUTES)))
     return pairs.select("old_id", "raw_guid", comparisons).where("differs").drop("differs")
 

@@ -62,11 +62,11 @@ def _as_legacy_rows(database: Database) -> DataFrame:
     employees = database.read(staff.EMPLOYEE)
     old_ids = database.read(STAGED_EMPLOYEE).selectExpr("employee_id", "old_id as id")
     hires = database.read(staff.ENTRY).where(F.col("entry_type") == staff.HIRE_ENTRY_TYPE)
-    phones = phone_columns(employees.select("employee_id"), database.read(staff.CONTACT))
+    phones = dict(zip(staff.PROFILE_PHONE_COLUMNS.values(), LEGACY_PHONE_COLUMNS.values()))
     rows = (
-        employees.withColumnRenamed("manager_id", "manager_key")
+        phone_columns(employees, database.read(staff.CONTACT))
+        .withColumnsRenamed({"manager_id": "manager_key", **phones})
         .join(old_ids, "employee_id")
-        .join(phones.toDF("employee_id", *LEGACY_PHONE_COLUMNS.values()), "employee_id")
         .join(database.read(staff.ALIAS), "employee_id", "left")
         .join(hires.withColumnRenamed("entry_date", "anniversary"), "employee_id", "left")
     )
@@ -78,4 +78,4 @@ def _as_legacy_rows(database: Database) -> DataFrame:
     )
     rows = join_skewed(rows, managers, "manager_key")
     rows = join_skewed(rows, sites, "location_id")
-    return join_skewed(rows, database.read(staff.TITLE), "title_id")
+    return rows.join(database.read(staff.TITLE), "title_id", "left")

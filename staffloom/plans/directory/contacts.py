@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.joins import hot_keys, join_children, join_skewed, where_unlisted
+from staffloom.operators.joins import join_children, join_skewed, where_unlisted
 from staffloom.schemas.staff import CONTACT, CONTACT_TYPE, EMPLOYEE
 from staffloom.sources.database import Database
 
@@ -60,7 +60,7 @@ def _with_contacts(employees: DataFrame, contacts: DataFrame, requested: Request
     else:
         is_requested = F.col("employee_id") == requested
         employees, contacts = employees.where(is_requested), contacts.where(is_requested)
-    return join_children(employees, [contacts], "employee_id", hot_keys("employee_id", contacts))
+    return join_children(employees, [contacts], "employee_id")
 
 
 def _prefixed_tables(database: Database, type_join: str) -> tuple[DataFrame, DataFrame]:

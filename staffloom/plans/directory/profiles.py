@@ -1,13 +1,12 @@
 """The employee directory, and finding people in it by phone number."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.functions.text import display_name
-from staffloom.operators.joins import hot_keys, join_children, join_skewed, where_listed
-from staffloom.operators.reshape import split_typed
+from staffloom.operators.joins import join_children, where_listed
+from staffloom.operators.pruning import near_keys
+from staffloom.operators.reshape import pivot_typed
 from staffloom.schemas.staff import (
     ALIAS,
     CONTACT,
@@ -51,8 +50,7 @@ PROFILE_COLUMNS = (
 
 def phone_columns(employees: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add one column per contact type. Repeated types give a row for every combination."""
-    hot = hot_keys("employee_id", contacts)
-    return join_children(employees, _by_type(contacts), "employee_id", hot)
+    return employees.join(_by_type(contacts), "employee_id", "left")
 
 
 def employee_directory(
@@ -64,7 +62,8 @@ def employee_directory(
     profile appears once per such row and once per combination of repeated contact types. The
     manager shows only if they are a stored employee themselves.
     """
-    return _profiles(database, organizations, answer_forms, lambda rows: rows)
+    people = phone_columns(_with_managers(database), database.read(CONTACT))
+    return _profiles(database, people, organizations, answer_forms, F.lit(True))
 
 
 def find_by_phone(
@@ -83,58 +82,57 @@ def find_by_phone(
         numbers = phones.select(F.rtrim("phone").alias("searched_phone"))
         return where_listed(rows, numbers, "searched_phone")
 
-    contacts = database.read(CONTACT).withColumn("searched_phone", F.rtrim("contact"))
-    holders = materialize(searched(contacts).select("employee_id").distinct())
-    profiles = _profiles(
-        database,
-        organizations,
-        answer_forms,
-        lambda rows: rows.join(holders, "employee_id", "left_semi"),
-    )
+    contacts = database.read(CONTACT)
+    matches = searched(contacts.withColumn("searched_phone", F.rtrim("contact")))
+    holders = materialize(matches.select("employee_id"))
+    nearby = near_keys(holders, "employee_id")
+    theirs = materialize(contacts.where(nearby).join(holders, "employee_id", "left_semi"))
+
+    people = _with_managers(database).where(nearby).join(_by_type(theirs), "employee_id")
+    profiles = _profiles(database, people, organizations, answer_forms, nearby)
     carried = F.array_distinct(F.array(*map(F.rtrim, PROFILE_PHONE_COLUMNS.values())))
     number = F.explode(F.array_compact(carried))
     return searched(profiles.select(number.alias("searched_phone"), "*"))
 
 
-def _profiles(
-    database: Database,
-    organizations: DataFrame,
-    answer_forms: DataFrame,
-    wanted: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """The profiles of the employees whose rows ``wanted`` lets through, in any table."""
-    everyone = database.read(EMPLOYEE)
-    employees = wanted(everyone)
-
-    managers = everyone.select(
+def _with_managers(database: Database) -> DataFrame:
+    """The stored employees with ``manager_name``. A manager who isn't stored counts as none."""
+    employees = database.read(EMPLOYEE)
+    managers = employees.select(
         F.col("employee_id").alias("manager_id"), display_name().alias("manager_name")
     )
-    rows = join_skewed(employees, managers, "manager_id").withColumn(
+    return employees.join(managers, "manager_id", "left").withColumn(
         "manager_id", F.when(F.isnotnull("manager_name"), F.col("manager_id"))
     )
 
+
+def _profiles(
+    database: Database,
+    people: DataFrame,
+    organizations: DataFrame,
+    answer_forms: DataFrame,
+    nearby: Column,
+) -> DataFrame:
+    """Complete the profiles of ``people``, whose ``employee_id`` all pass the test ``nearby``."""
     # All joins on the employee's own key share one shuffle. These have a row per employee at most.
-    reports = everyone.groupBy(F.col("manager_id").alias("employee_id")).agg(
-        F.count("*").alias("direct_report_count")
-    )
+    reports = database.read(EMPLOYEE).groupBy(F.col("manager_id").alias("employee_id"))
+    reports = reports.agg(F.count("*").alias("direct_report_count"))
     hires = database.read(ENTRY).where(F.col("entry_type") == HIRE_ENTRY_TYPE)
     for details in (reports, database.read(ALIAS), database.read(USER_ACCOUNT), hires):
-        rows = rows.join(wanted(details), "employee_id", "left")
-
-    contacts, forms = database.read(CONTACT), answer_forms.selectExpr("employee_id", "1 as has_qa")
-    hot = hot_keys("employee_id", contacts, forms)
-    rows = join_children(rows, [*_by_type(wanted(contacts)), wanted(forms)], "employee_id", hot)
+        people = people.join(details.where(nearby), "employee_id", "left")
 
-    rows = join_skewed(rows, database.read(TITLE), "title_id", "inner")
-    rows = join_skewed(rows, database.read(DEPARTMENT), "department_id", "inner")
-    rows = join_skewed(rows, database.read(LOCATION), "location_id")
-    rows = join_skewed(rows, organizations, "organization_id")
+    forms = answer_forms.selectExpr("employee_id", "employee_answer_id", "1 as has_qa")
     return (
-        rows.withColumnRenamed("entry_date", "hire_date")
+        join_children(people, [forms.where(nearby)], "employee_id")
+        .join(database.read(TITLE), "title_id")
+        .join(database.read(DEPARTMENT), "department_id")
+        .join(database.read(LOCATION), "location_id", "left")
+        .join(organizations, "organization_id", "left")
+        .withColumnRenamed("entry_date", "hire_date")
         .select(*PROFILE_COLUMNS)
         .fillna({"direct_report_count": 0, "has_qa": 0})
     )
 
 
-def _by_type(contacts: DataFrame) -> list[DataFrame]:
-    return split_typed(contacts, "employee_id", PROFILE_PHONE_COLUMNS, "contact_type_id", "contact")
+def _by_type(contacts: DataFrame) -> DataFrame:
+    return pivot_typed(contacts, "employee_id", PROFILE_PHONE_COLUMNS, "contact_type_id", "contact")

@@ -112,6 +112,6 @@ def _link(
         )
         .drop("title", "department_number", "department_name")
     )
-    rows = join_skewed(rows, managers, "old_manager_id")
-    rows = join_skewed(rows, titles.withColumn("title_key", title_key), "title_key")
+    rows = rows.join(managers, "old_manager_id", "left")
+    rows = rows.join(titles.withColumn("title_key", title_key), "title_key", "left")
     return join_skewed(rows, departments, "department_key")

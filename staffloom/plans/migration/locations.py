@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.joins import hot_keys, join_children, join_skewed
+from staffloom.operators.joins import join_many, join_skewed
 from staffloom.operators.mutations import CONFLICT, UPDATED, merge_update
 from staffloom.schemas.staff import EMPLOYEE, USER_ACCOUNT
 from staffloom.schemas.table import Table
@@ -24,9 +24,9 @@ def location_map(staged: DataFrame, users: DataFrame, locations: DataFrame) -> D
     logins too, and all those rows are shown, since they are why the merge reports a conflict.
     """
     people = staged.select("old_id", "object_guid", "old_location_id")
-    sited = join_skewed(people, _site_keys(locations), "old_location_id")
+    sited = people.join(_site_keys(locations), "old_location_id", "left")
     logins = users.select("object_guid", "employee_id")
-    return join_children(sited, [logins], "object_guid", hot_keys("object_guid", logins)).select(
+    return join_many(sited, logins, "object_guid").select(
         "old_id",
         "employee_id",
         "location_id",
@@ -49,7 +49,7 @@ def with_locations(
     )
     logins = users.select("employee_id", "object_guid")
     source = join_skewed(logins, per_account, "object_guid", "inner")
-    source = join_skewed(source, _site_keys(locations), "old_location_id")
+    source = source.join(_site_keys(locations), "old_location_id", "left")
     return merge_update(employees, source, "employee_id", ["location_id"], "holders")
 
 

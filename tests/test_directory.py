@@ -69,6 +69,27 @@ def test_one_employee_id_is_pushed_into_both_scans(migrated):
     assert scans and all("EqualTo(employee_id,2)" in line for line in scans)
 
 
+def scans_of(rows, column):
+    lines = physical_plan(rows).splitlines()
+    return [line for line in lines if "FileScan" in line and f"{column}#" in line]
+
+
+def test_contacts_are_read_once(migrated, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert len(scans_of(employee_directory(*tables(migrated)), "contact_type_id")) == 1
+    found = find_by_phone(*tables(migrated), HELP_DESK)
+    assert len(scans_of(found, "contact_type_id")) == 1 and "LeftSemi" not in physical_plan(found)
+
+
+def test_filters_on_a_department_or_a_number_reach_the_scans(migrated, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    department = employee_directory(*tables(migrated)).where("department_id = 2")
+    scans = scans_of(department, "department_id")
+    assert len(scans) == 2 and all("EqualTo(department_id,2)" in line for line in scans)
+    (logins,) = scans_of(find_by_phone(*tables(migrated), HELP_DESK), "username")
+    assert "LessThanOrEqual(employee_id,3)" in logins
+
+
 def test_an_export_replaces_the_last_and_holds_no_answers(spark, migrated, tmp_path):
     # The recovery answer is made up for the test.
     answers = frame(spark, ANSWER_LONG, [(1, 1, 1, 8, "goldfish"), (2, 1, 2, 3, "goldfish")])

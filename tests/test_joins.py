@@ -9,12 +9,13 @@ from staffloom.operators.joins import (
     flag_listed,
     hot_keys,
     join_children,
+    join_many,
     join_skewed,
     where_listed,
     where_new,
     where_unlisted,
 )
-from staffloom.operators.reshape import split_typed
+from staffloom.operators.reshape import pivot_typed
 from staffloom.schemas.table import Table
 from tests.builders import bag, frame
 from tests.comparison import physical_plan
@@ -56,23 +57,42 @@ def test_a_hot_key_is_split_in_each_of_several_steps_on_it(spark, hot_rows):
     assert splits_the_hot_key(twice.groupBy("key").max("payload", "a", "b")) == 2
 
 
+def largest_share(rows):
+    """The share of the rows that the busiest task makes, and the number of all rows."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts), sum(counts)
+
+
 def test_a_parent_with_very_many_children_is_split(spark, hot_rows):
     parents = spark.range(60_000).toDF("key")
-    assert not splits_the_hot_key(parents.join(hot_rows, "key", "left"))
-    assert splits_the_hot_key(join_children(parents, [hot_rows], "key", hot_keys("key", hot_rows)))
+    assert largest_share(parents.join(hot_rows, "key", "left"))[0] > 0.25
+    assert largest_share(join_children(parents, [hot_rows], "key"))[0] < 0.1
+
+
+def test_a_key_with_little_input_and_much_output_is_split(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    left = spark.range(1_100).selectExpr("if(id < 1000, 0, id) as key", "id as a")
+    right = spark.range(4_000).selectExpr("id div 4000 as key", "id as b")
+    share, rows = largest_share(join_many(left, right, "key"))
+    assert share < 0.25 and rows == 4_000_100
+
+    typed = spark.range(3_000).selectExpr("id div 3000 as key", "id % 2 as type", "id as value")
+    share, rows = largest_share(pivot_typed(typed, "key", {0: "a", 1: "b"}, "type", "value"))
+    assert share < 0.25 and rows == 1_500**2
 
 
 def test_children_of_ordinary_parents_share_one_shuffle_of_them(spark, hot_rows):
     children = [spark.range(100 + n).selectExpr("id + 1 as key", f"id as c{n}") for n in range(3)]
-    joined = join_children(hot_rows, children, "key", hot_keys("key", *children))
+    joined = join_children(hot_rows, children, "key")
     assert physical_plan(joined).count("Exchange") == 1 + len(children)
 
 
 def test_only_the_hottest_keys_are_named(hot_rows, monkeypatch):
     second = hot_rows.selectExpr("if(key % 10 = 1, 7, null) as key")
-    assert hot_keys("key", hot_rows, second) == [0, 7]
+    sizes = hot_keys("key", hot_rows, second)
+    assert sizes == {0: [pytest.approx(20_000, rel=0.2), 0], 7: [0, pytest.approx(4_000, rel=0.3)]}
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-    assert hot_keys("key", hot_rows, second) == [0]
+    assert list(hot_keys("key", hot_rows, second)) == [0]
 
 
 def test_a_few_new_rows_are_found_without_shuffling_the_stored_ones(spark):
@@ -82,21 +102,24 @@ def test_a_few_new_rows_are_found_without_shuffling_the_stored_ones(spark):
     assert re.search(r"BroadcastHashJoin .*LeftSemi", physical_plan(found))
 
 
-def test_the_joins_return_what_plain_joins_do(spark):
+def test_the_joins_return_what_plain_joins_do(spark, monkeypatch):
     parents = frame(spark, PARENTS, [(1, "a"), (1, "a"), (2, "b"), (None, "c")])
     children = frame(spark, CHILDREN, [(1, 1, "x"), (1, 1, "x"), (3, 1, "y"), (None, 1, "z")])
     plain = {how: bag(parents.join(children, "key", how)) for how in ("left", "inner")}
     assert {how: bag(join_skewed(parents, children, "key", how)) for how in plain} == plain
-    for hot in ([], [1], [2, 3, 2**40]):
-        assert bag(join_children(parents, [children], "key", hot)) == plain["left"]
+    for threshold in (1, 2, 100):
+        monkeypatch.setattr(joins, "HOT_ROWS", threshold)
+        assert bag(join_children(parents, [children], "key")) == plain["left"]
+        assert {how: bag(join_many(parents, children, "key", how)) for how in plain} == plain
     assert bag(where_listed(parents, children, "key")) == {(1, "a"): 2}
     assert bag(where_unlisted(parents, children, "key")) == bag([(2, "b"), (None, "c")])
     flags = bag(flag_listed(parents, children, "key", "flag"), "name", "flag")
     assert flags == {("a", True): 2, ("b", False): 1, ("c", False): 1}
 
 
-@pytest.mark.parametrize("hot", [[], range(-3, 30, 2)])
-def test_a_pivot_equals_one_left_join_per_type(spark, hot):
+@pytest.mark.parametrize("threshold", [3, 100])
+def test_a_pivot_equals_one_left_join_per_type(spark, monkeypatch, threshold):
+    monkeypatch.setattr(joins, "HOT_ROWS", threshold)
     rng = random.Random(2)
     parents = spark.range(30).toDF("key")
     rows = [
@@ -108,5 +131,5 @@ def test_a_pivot_equals_one_left_join_per_type(spark, hot):
     for code, name in columns.items():
         typed = children.where(F.col("type") == code).select("key", F.col("value").alias(name))
         expected = expected.join(typed, "key", "left")
-    by_type = split_typed(children, "key", columns, "type", "value")
-    assert bag(join_children(parents, by_type, "key", list(hot))) == bag(expected)
+    wide = pivot_typed(children, "key", columns, "type", "value")
+    assert bag(parents.join(wide, "key", "left")) == bag(expected)
