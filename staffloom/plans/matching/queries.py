@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staffloom import scratch
 from staffloom.operators.joins import flag_listed, where_listed, where_unlisted
+from staffloom.parallel import run_together
 from staffloom.plans.inputs import employees_and_accounts, legacy_employees
 from staffloom.plans.matching import account_model, department_model
 from staffloom.plans.matching.duplicates import person_clusters
@@ -53,12 +54,19 @@ def propose_missing_accounts(spark: SparkSession, source_folder: str) -> DataFra
     staff, accounts = employees.where(is_staff()), scratch.checkpoint(accounts)
     linked = where_listed(staff, accounts, "payroll_key")
     seekers = where_unlisted(staff, accounts, "payroll_key")
-    unclaimed = where_unlisted(accounts, employees, "payroll_key")
+    flagged = flag_listed(accounts, employees, "payroll_key", "claimed")
     model_folder = scratch.new_folder(spark, "account-model")
 
-    account_model.train_account_model(account_model.candidate_pairs(linked, accounts), model_folder)
-    pairs = account_model.candidate_pairs(seekers, unclaimed)
-    return account_model.propose_accounts(pairs, model_folder)
+    known, sought = run_together(
+        spark,
+        [
+            lambda: account_model.candidate_pairs(linked, accounts),
+            lambda: account_model.candidate_pairs(seekers, flagged, available="not claimed"),
+        ],
+    )
+    account_model.train_account_model(known, model_folder)
+    proposals = scratch.checkpoint(account_model.propose_accounts(sought, model_folder))
+    return account_model.review_proposals(seekers, proposals)
 
 
 def predict_missing_departments(spark: SparkSession, source_folder: str) -> DataFrame:
