@@ -1,7 +1,8 @@
 """Grouping free-text titles into the jobs that they stand for.
 
 Which spellings are typos is learned from the titles themselves: a rare spelling is taken for a
-slip of one that is a single typo away and far more common.
+slip of one that is a single typo away and far more common. So is which of the phrases after a dash,
+comma or bracket only qualify a job, as the name of a site does. No other word is ever dropped.
 """
 
 from collections.abc import Mapping
@@ -10,8 +11,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.functions.text import fold, simplify
-from staffloom.operators.joins import join_skewed
+from staffloom.functions.text import fold, null_if_empty, simplify
+from staffloom.operators.joins import flag_listed, join_skewed, where_unlisted
 from staffloom.operators.ordering import number_rows
 from staffloom.operators.pointer_jumping import follow_links
 from staffloom.operators.similarity import with_typo_variants
@@ -39,14 +40,21 @@ ABBREVIATIONS = {
 }
 
 # Words that give a pay grade or the terms of employment, and so don't change the job.
-QUALIFIERS = ("i", "ii", "iii", "iv", "v", "contractor")
+QUALIFIERS = ("i", "ii", "iii", "iv", "v", "acting", "contractor", "interim", "temporary")
 
 # Words that set jobs of one family apart.
 SENIORITY = ("junior", "senior", "lead", "principal")
 _SENIORITY_WORD = f"({'|'.join(SENIORITY)}) "
 
-# A spelling seen n times yields to one seen more than DOMINANCE * (n - 1) + 2 times.
-DOMINANCE = 20
+# A spelling seen n times yields to one seen more than DOMINANCE * (n - 1) + 2 times. People
+# seldom make the very same slip twice, so what is commoner than that is a word of its own.
+DOMINANCE = 100
+
+# A phrase is a qualifier once it is an occasional addition to this many unrelated jobs.
+MIN_QUALIFIED_JOBS = 3
+
+_WORD = r"[\p{L}\p{M}\p{N}+#&]+"
+_PHRASE_BREAK = r"[(),;]|(?<= )-|-(?= )"
 
 # Shorter words are too often one typo away from a different word.
 _SHORTEST_CORRECTION = 4
@@ -58,7 +66,8 @@ def cluster_titles(
     """One row per distinct title, with the ``job_id`` and ``job_title`` of its cluster.
 
     ``Sr. Netwrok Engr II - Northside`` joins ``Senior Network Engineer``, whose ``job_family`` is
-    ``Network Engineer``. ``employees`` counts the title's rows and ``job_employees`` the job's.
+    ``Network Engineer``, if Northside has other staff too. ``employees`` counts the title's rows
+    and ``job_employees`` the job's.
     """
     titles = checkpoint(
         employees.where("title is not null")
@@ -68,9 +77,7 @@ def cluster_titles(
         .agg(F.min("title").alias("title"), F.sum("count").alias("employees"))
         .select("title", "employees")
     )
-    cleaned = checkpoint(
-        _respell_words(titles, abbreviations).withColumn("text", _without_qualifiers("text"))
-    )
+    cleaned = checkpoint(_without_qualifiers(_respell_words(titles, abbreviations)))
     merges = follow_links(_variant_links(cleaned)).selectExpr("id as text", "end")
     members = checkpoint(
         join_skewed(cleaned, merges, "text").withColumn("job", F.coalesce("end", "text"))
@@ -89,9 +96,8 @@ def cluster_titles(
 
 
 def _respell_words(titles: DataFrame, abbreviations: Mapping[str, str]) -> DataFrame:
-    """Add ``text``: the title's words and free-standing dashes, corrected and spelled out."""
-    unbracketed = F.regexp_replace(simplify("title"), r"\([^)]*\)?", " ")
-    tokens = F.regexp_extract_all(unbracketed, F.lit(r"[\p{L}\p{M}\p{N}+#&]+|(?<= )-|-(?= )"), 0)
+    """Add ``text``: the title's words and phrase breaks, corrected and spelled out."""
+    tokens = F.regexp_extract_all(simplify("title"), F.lit(f"{_WORD}|{_PHRASE_BREAK}"), 0)
     words = titles.select("*", F.posexplode_outer(tokens).alias("position", "text"))
 
     # The words that this module knows get a head start, so that their typos are caught even
@@ -116,25 +122,52 @@ def _respell_words(titles: DataFrame, abbreviations: Mapping[str, str]) -> DataF
     )
 
 
-def _without_qualifiers(text: str) -> Column:
-    """Drop the qualifiers and whatever follows a dash, unless that leaves nothing."""
-    words = F.filter(F.split(text, " "), lambda word: ~word.isin(*QUALIFIERS))
-    before_dash = F.regexp_substr(F.array_join(words, " "), F.lit("[^- ][^-]*"))
-    return F.coalesce(F.trim(before_dash), text)
+def _without_qualifiers(titles: DataFrame) -> DataFrame:
+    """Take the listed words and the learned phrases out of ``text``, unless that leaves nothing."""
+
+    def plain(phrase: Column) -> Column:
+        return F.array_join(F.filter(F.split(phrase, " "), lambda w: ~w.isin("", *QUALIFIERS)), " ")
+
+    parts = F.array_remove(F.transform(F.split("text", "[(),;-]"), plain), "")
+    phrases = checkpoint(
+        titles.withColumn("head", F.get(parts, 0)).select(
+            "*", F.posexplode_outer(parts).alias("position", "phrase")
+        )
+    )
+    flagged = flag_listed(phrases, _qualifying_phrases(phrases), "phrase", "qualifies")
+    kept = F.when((F.col("position") == 0) | ~F.col("qualifies"), F.struct("position", "phrase"))
+    job = F.array_join(F.sort_array(F.collect_list(kept))["phrase"], " ")
+    whole = F.array_join(F.regexp_extract_all(F.min("text"), F.lit(_WORD), 0), " ")
+    return flagged.groupBy("title", "employees").agg(
+        F.coalesce(null_if_empty(job), whole).alias("text")
+    )
+
+
+def _qualifying_phrases(phrases: DataFrame) -> DataFrame:
+    """The phrases that follow unrelated jobs, each of which is commoner without them.
+
+    Jobs that end in the same word are related. A phrase that also opens a job, as in ``Finance
+    Manager``, names a line of work however many jobs it follows.
+    """
+    uses = F.sum("employees").alias("uses")
+    jobs = phrases.where("position = 0").groupBy("head").agg(uses).toDF("head", "all_uses")
+    additions = phrases.where("position > 0").groupBy("head", "phrase").agg(uses)
+    recurring = (
+        join_skewed(additions, jobs, "head", "inner")
+        .where("2 * uses < all_uses")
+        .groupBy("phrase")
+        .agg(F.count_distinct(F.substring_index("head", " ", -1)).alias("jobs"))
+        .where(F.col("jobs") >= MIN_QUALIFIED_JOBS)
+    )
+    subjects = jobs.select(F.regexp_replace("head", r" ?\S+$", "").alias("phrase"))
+    return where_unlisted(recurring, subjects, "phrase")
 
 
 def _variant_links(cleaned: DataFrame) -> DataFrame:
-    """Link each rare job to a dominant one that it misspells, runs together or adds words to."""
+    """Link each rare job to a dominant one that it misspells or runs together."""
     jobs = _frequencies(cleaned).where(F.length("text") >= _SHORTEST_CORRECTION)
     mistyped = with_typo_variants(jobs, "replace(text, ' ')")
-    # A closing space keeps runs of whole words apart from the typo variants, which have no spaces.
-    words, whole = F.split("text", " "), F.concat("text", F.lit(" "))
-    openings = F.transform(words, lambda _, n: F.concat_ws(" ", F.slice(words, 1, n), F.lit("")))
-    ending = F.regexp_replace(whole, rf"^(?!{_SENIORITY_WORD})\S+ ", "")
-    shortened = jobs.withColumn("variant", F.explode(F.array_append(openings, ending)))
-    return _dominant_neighbours(
-        mistyped.union(shortened), mistyped.union(jobs.withColumn("variant", whole))
-    )
+    return _dominant_neighbours(mistyped, mistyped)
 
 
 def _frequencies(rows: DataFrame) -> DataFrame:

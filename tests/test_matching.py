@@ -1,6 +1,7 @@
 """Fuzzy matching and the two models. Names, titles and their typos are made up for the tests."""
 
 import logging
+import math
 import random
 from collections import Counter
 
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 from staffloom.operators.similarity import pairs_within_two_edits, with_typo_variants
 from staffloom.plans.audits.sql import JOIN_HR_TO_DIRECTORY
 from staffloom.plans.matching import queries
+from staffloom.plans.matching.account_model import (
+    candidate_pairs,
+    propose_accounts,
+    review_proposals,
+    train_account_model,
+)
 from staffloom.plans.matching.titles import cluster_titles
+from staffloom.plans.migration.selection import staff_accounts
 from staffloom.plans.migration.sql import STAFF, STAFF_ACCOUNTS, folded
 from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_DEPARTMENT, LEGACY_EMPLOYEE
 from staffloom.schemas.table import Table
@@ -71,8 +79,11 @@ def test_titles_of_one_job_share_a_cluster(spark):
             *("Contrator - Network Engineer", "NetworkEngineer", " Network  Engineer (Contractor)"),
         ],
         "Senior Network Engineer": ["Sr. Network Engr III", 'Senoir Network Engineer, "Special"'],
-        "Network Operator": ["Network Operater", "Acting Network Operator"],
-        "Contract Administrator": ["Contract Admin"],
+        "Network Operator": [
+            *("Network Operater", "Acting Network Operator"),
+            "Network Operator (Northside), Special",
+        ],
+        "Contract Administrator": ["Contract Admin", "Contract Admin - Special - Northside"],
         "Director Finance": ["Director, Finance"],
         "Director Legal": ["Dir., Légal"],
         "Trainer": [],
@@ -83,13 +94,75 @@ def test_titles_of_one_job_share_a_cluster(spark):
     rows = cluster_titles(frame(spark, LEGACY_EMPLOYEE, people)).collect()
 
     expected = {title: job for job, variants in jobs.items() for title in (job, *variants)}
-    assert {row.title: row.job_title for row in rows} == {**expected, "": "", "(x)": ""}
-    assert sorted(id for id, _ in {(row.job_id, row.job_title) for row in rows}) == [*range(1, 10)]
+    assert {row.title: row.job_title for row in rows} == {**expected, "": "", "(x)": "X"}
+    assert sorted(id for id, _ in {(row.job_id, row.job_title) for row in rows}) == [*range(1, 11)]
     senior = next(row for row in rows if row.title == "Sr. Network Engr III")
     assert senior.job_family == "Network Engineer"
     assert (senior.employees, senior.job_employees) == (1, 32)
 
 
+def test_a_rare_job_stays_apart_from_a_common_one_that_it_resembles(spark):
+    common = ("Nurse", "Sales Manager", "Trainer", "Director", "Analyst")
+    rare = ("Nurse Practitioner", "Assistant Sales Manager", "Trainee", "Director - Legal")
+    subjects = ("Director - Sales", "Trainer (Sales)", "Analyst, Sales")
+    titles = [*common * 200, *(*rare, *subjects, "Director, Finance") * 9, "Director - Finance"]
+    people = frame(spark, LEGACY_EMPLOYEE, [employee(id, title=t) for id, t in enumerate(titles)])
+    jobs = {row.title: row.job_id for row in cluster_titles(people).collect()}
+    assert jobs.pop("Director - Finance") == jobs["Director, Finance"]
+    assert len(set(jobs.values())) == len(jobs)
+
+
+def test_proposals_are_the_best_of_all_accounts_without_pairing_out_a_crowd(spark, tmp_path):
+    rng = random.Random(8)
+    switchboard = "8005550100"
+    people, entries = [], []
+    for id in range(150):
+        first, last = "".join(rng.choices("abcd", k=6)), rng.choice(["lee", "lee", "lea", "ortiz"])
+        desk = rng.choice([switchboard, str(5125550000 + id)])
+        alias = rng.choice([None, "al", "bo"])
+        given = rng.choice([first, first, f"x{first[1:-1]}y", alias])
+        people.append((id, first, last, alias, desk))
+        surname = rng.choice([last] * 5 + ["roy"])
+        entries.append((id, given, surname, rng.choice([desk, switchboard, ""])))
+
+    def shared_signatures(person, entry):
+        (_, first, last, alias, desk), (_, given, surname, phone) = person, entry
+        similar = given and edit_distance(f"{first}\t{last}", f"{given}\t{surname}") <= 2
+        nickname = given and (alias, last) == (given, surname)
+        shared = [(given, surname)] * bool(similar or nickname) + [(surname,)] * (last == surname)
+        shared += [(*signature, "#", phone) for signature in shared] * (phone in (desk, ""))
+        shared += ([("#", phone)] + [(given, None, phone)] * (first == given)) * (phone == desk)
+        agreements = (first == given, last == surname, nickname, similar, phone == desk)
+        return shared, [int(bool(agrees)) for agrees in (*agreements, phone in (desk, ""))]
+
+    everything = []
+    for person in people:
+        weighed = [(entry[0], *shared_signatures(person, entry)) for entry in entries]
+        bearers = Counter(signature for _, shared, _ in weighed for signature in shared)
+        for id, shared, agreements in (pair for pair in weighed if pair[1]):
+            rarity = -math.ceil(math.log2(min(bearers[signature] for signature in shared)))
+            everything.append((person[0], f"{id:032X}", *agreements, rarity))
+
+    columns = ("id", "first_name", "last_name", "alias", "business_phone")
+    staff = frame(spark, LEGACY_EMPLOYEE, [employee(**dict(zip(columns, row))) for row in people])
+    listed = [account(id, given_name=a, surname=b, telephone=c) for id, a, b, c in entries]
+    pairs = candidate_pairs(staff, staff_accounts(frame(spark, DIRECTORY_EXPORT, listed)))
+    train_account_model(pairs, str(tmp_path))
+    all_pairs = frame(spark, Table("pairs", dict(pairs.drop("is_match").dtypes)), everything)
+    found, expected = (bag(propose_accounts(each, str(tmp_path))) for each in (pairs, all_pairs))
+    assert found == expected
+    assert pairs.count() < len(everything) / 5
+
+
+def test_doubtful_contested_and_missing_proposals_are_marked(spark):
+    seekers = frame(spark, LEGACY_EMPLOYEE, [employee(id) for id in range(1, 6)])
+    table = Table("proposals", {"old_id": "bigint", "raw_guid": "string", "percent": "int"})
+    proposals = frame(spark, table, [(1, "A", 90), (2, "A", 60), (3, "B", 90), (4, "B", 10)])
+    reviewed = review_proposals(seekers, proposals.selectExpr("*", "percent / 100 as score"))
+    statuses = ["contested", "contested", "proposed", "doubtful", "none"]
+    assert bag(reviewed, "old_id", "status") == bag([*enumerate(statuses, 1)])
+
+
 def test_account_model_beats_equal_names_without_seeing_payroll_ids(
     spark, folders, tmp_path, caplog
 ):
@@ -124,8 +197,10 @@ def test_accounts_are_found_again_for_employees_whose_payroll_id_broke(spark, fo
     lost = {(id, guid) for id, guid in matches if guid and id % 5 == 0}
     broken = with_held_out_column_changed(spark, source, tmp_path, "payroll_id", "broken")
 
-    proposals = queries.propose_missing_accounts(spark, broken).where("score > 0.5")
-    found = {(id, guid) for id, guid, _ in proposals.collect() if id in dict(lost)}
+    proposals = queries.propose_missing_accounts(spark, broken).collect()
+    seekers = {id for id, guid in matches if not guid or id % 5 == 0}
+    assert sorted(row.old_id for row in proposals) == sorted(seekers)
+    found = {row[:2] for row in proposals if row.old_id in dict(lost) and (row.score or 0) > 0.5}
     assert len(found & lost) > 0.75 * len(dict(lost))
     assert len(found - lost) < 0.05 * len(found)
 
