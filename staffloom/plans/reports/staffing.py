@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffloom.functions.text import fold
-from staffloom.operators.joins import join_skewed
 from staffloom.operators.ordering import number_rows, number_within
 from staffloom.plans.migration.selection import is_active, is_contractor, is_staff
 from staffloom.scratch import checkpoint
@@ -27,7 +26,6 @@ def headcount_rollup(employees: DataFrame, locations: DataFrame) -> DataFrame:
     """
     states = locations.selectExpr("id as loc_id", "upper(rtrim(st_abbr)) as state")
     people = employees.where(is_active()).select(
-        "id",
         "loc_id",
         "dept_id",
         "manager_id",
@@ -35,22 +33,25 @@ def headcount_rollup(employees: DataFrame, locations: DataFrame) -> DataFrame:
         is_contractor().alias("is_contractor"),
         is_staff().alias("is_staff"),
     )
-    summed_over = F.bit_count(F.grouping_id())
-    counts = {
-        "headcount": F.count("id"),
-        "contractors": F.count_if("is_contractor"),
-        "staged": F.count_if("is_staff"),
-        "distinct_titles": F.count_distinct("title"),
-        "distinct_managers": F.count_distinct("manager_id"),
-    }
-    keys = ["state", "loc_id", "dept_id"]
+    # People are first counted per title and per manager, and only those groups are rolled up.
+    by_title, by_manager = (["loc_id", "dept_id", name] for name in ("title", "manager_id"))
+    once = F.grouping("manager_id")
+    groups = people.groupingSets([by_title, by_manager], *by_title, "manager_id").agg(
+        (once * F.count("*")).alias("headcount"),
+        (once * F.count_if("is_contractor")).alias("contractors"),
+        (once * F.count_if("is_staff")).alias("staged"),
+    )
+    sums = {name: F.sum(name) for name in ("headcount", "contractors", "staged")}
+    distinct = {"distinct_titles": F.count("title"), "distinct_managers": F.count("manager_id")}
+    counts = sums | distinct
+    keys, values = ["state", "loc_id", "dept_id"], ["title", "manager_id"]
+    grain = F.get(F.lit(list(_GRAINS)), F.bit_count(F.grouping_id())).alias("grain")
     rollup = (
-        join_skewed(people, states, "loc_id")
-        .rollup(*keys)
-        .agg(
-            F.get(F.lit(list(_GRAINS)), summed_over).alias("grain"),
-            *(count.alias(name) for name, count in counts.items()),
-        )
+        groups.join(states, "loc_id", "left")
+        .groupingSets([keys[:depth] + values for depth in range(len(_GRAINS))], *keys, *values)
+        .agg(grain, *(total.alias(name) for name, total in sums.items()))
+        .groupBy("grain", *keys)
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
     # A rollup of no rows has no total, so one of zeros is added in.
     zeros = employees.sparkSession.range(1, numPartitions=1).selectExpr(
