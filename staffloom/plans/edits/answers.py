@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from staffloom.operators.constraints import require_unique_key
 from staffloom.operators.joins import where_new, where_unlisted
-from staffloom.operators.mutations import last_per_key, with_generated_keys
+from staffloom.operators.mutations import last_per_key, next_key, with_generated_keys
+from staffloom.operators.ordering import number_rows
+from staffloom.operators.pruning import near_keys
 from staffloom.parallel import run_together
 from staffloom.plans.edits.changes import (
     INSERT,
@@ -26,6 +28,8 @@ SLOT = ("employee_id", "question_number")
 STAMPED_ANSWER = with_stamps(ANSWER_LONG).plus(origin="string")
 REFUSED_ANSWER_CHANGES = quarantine_of(ANSWER_CHANGES)
 
+_KEYS_FROM = "keys-from-"
+
 
 def edited_answers(database: Database) -> DataFrame:
     """The stored answers, each with the id of the last change applied to it."""
@@ -41,13 +45,14 @@ def insert_answers(database: Database, feed: DataFrame) -> None:
     stored = database.read(STAMPED_ANSWER)
 
     def append() -> None:
-        applied = stored.where("created is not null").select("created.change_id")
+        nearby = near_keys(inserts, "change_id", stored_as="created.change_id")
+        applied = stored.where(nearby).select("created.change_id")
         pending = checkpoint(where_new(inserts.distinct(), applied, "change_id"))
-        rows = with_generated_keys(
-            stored, pending, "employee_answer_id", ["changed_at", "change_id"]
-        )
+        start = _next_answer_key(database, stored)
+        rows = number_rows(pending, "employee_answer_id", ["changed_at", "change_id"], start)
         lineage = ("stamp as created", "stamp as edited", "null as origin")
-        database.append(STAMPED_ANSWER, rows.selectExpr(*ANSWER_LONG.columns, *lineage))
+        rows = rows.selectExpr(*ANSWER_LONG.columns, *lineage)
+        database.append(STAMPED_ANSWER, rows, f"{_KEYS_FROM}{start}")
 
     run_together(database.spark, [append, lambda: database.upsert(REFUSED_ANSWER_CHANGES, refused)])
 
@@ -55,7 +60,8 @@ def insert_answers(database: Database, feed: DataFrame) -> None:
 def update_answers(database: Database, feed: DataFrame) -> None:
     """Apply the feed's updates of slot, question and text. An answer never changes its owner."""
     updates, refused = screen(feed, [UPDATE], ANSWER_LONG, ANSWER_VALUES)
-    changed = updated_rows(database.read(STAMPED_ANSWER), updates, ANSWER_LONG.key, ANSWER_VALUES)
+    stored = database.read(STAMPED_ANSWER).where(near_keys(updates, "employee_answer_id"))
+    changed = updated_rows(stored, updates, ANSWER_LONG.key, ANSWER_VALUES)
     run_together(
         database.spark,
         [
@@ -89,3 +95,11 @@ def merge_wide_answers(database: Database, wide: DataFrame) -> None:
     )
     require_unique_key(stored.unionByName(rows), ANSWER_LONG)
     database.append(STAMPED_ANSWER, rows)
+
+
+def _next_answer_key(database: Database, stored: DataFrame) -> int:
+    """Each insert is tagged with its first key, so the next one needn't read any lower ones."""
+    tag = database.last_tag(STAMPED_ANSWER) or ""
+    lowest = int(tag.removeprefix(_KEYS_FROM)) if tag.startswith(_KEYS_FROM) else 1
+    recent = stored.where(f"employee_answer_id >= {lowest}L")
+    return max(next_key(recent, "employee_answer_id"), lowest)

@@ -9,6 +9,7 @@ from staffloom.operators.mutations import first_per_key
 from staffloom.parallel import run_together
 from staffloom.plans.edits.changes import (
     INSERT,
+    STAMP,
     UPDATE,
     quarantine_of,
     screen,
@@ -17,6 +18,7 @@ from staffloom.plans.edits.changes import (
 )
 from staffloom.schemas.feeds import CONTACT_CHANGES
 from staffloom.schemas.staff import CONTACT
+from staffloom.schemas.table import Table
 from staffloom.scratch import checkpoint
 from staffloom.sources.database import Database
 
@@ -26,6 +28,15 @@ STAMPED_CONTACT = with_stamps(CONTACT)
 MERGED_CONTACT = STAMPED_CONTACT.plus(applied_changes="bigint")
 REFUSED_CONTACT_CHANGES = quarantine_of(CONTACT_CHANGES)
 
+_CHANGE = f"struct<stamp: {STAMP}, employee_id: bigint, contact: string, contact_type_id: bigint>"
+
+# For each key that wasn't migrated, the only two streamed changes so far that can decide its row.
+DECIDING_CHANGES = Table(
+    "deciding_contact_changes",
+    {"contact_id": "bigint", "first_insert": _CHANGE, "last_update": _CHANGE},
+    key=("contact_id",),
+)
+
 
 def edited_contacts(database: Database) -> DataFrame:
     """The stored contacts, each with the id of the last change applied to it."""

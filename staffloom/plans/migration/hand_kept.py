@@ -9,6 +9,9 @@ from staffloom.sources.extracts import Extracts
 
 
 def import_tables(extracts: Extracts, database: Database, *tables: Table) -> None:
-    """Store an unchanged copy of each table's extract in ``database``."""
-    copies = [partial(database.replace, table, extracts.read(table)) for table in tables]
-    run_together(database.spark, copies)
+    """Store a copy of each table's extract in ``database``, with each file in order of its key."""
+
+    def copy(table: Table) -> None:
+        database.replace(table, extracts.read(table).sortWithinPartitions(*table.key))
+
+    run_together(database.spark, [partial(copy, table) for table in tables])

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 
 from staffloom import scratch
 from staffloom.schemas.table import Table
+from staffloom.sources import filesystem
 from staffloom.sources.literals import no_rows
 from staffloom.sources.versions import Version, VersionedFolder
 
 COMPACT_AFTER = 32
 
+# A write is merged with the newer ones only if it is at most this many times their size.
+_MERGE_RATIO = 4
+
 _SNAPSHOT = "snapshot"
 _LOAD = "load"
 _APPEND = "append"
@@ -34,7 +39,8 @@ class Database:
 
     Plain Parquet can't be changed in place, so every write adds a folder. Appends and upserts
     store only their own rows, and a read lays them over the last full copy. After
-    ``compact_after`` of them the table is rewritten, so that reads stay cheap.
+    ``compact_after`` of them the newest are merged, so that reads stay cheap; the full copy is
+    rewritten only once they amount to a real share of it.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_after: int = COMPACT_AFTER):
@@ -112,7 +118,7 @@ class Database:
     def create(self, table: Table) -> None:
         """Make ``table`` exist, empty, unless it does already."""
         if not self.exists(table):
-            self._publish(table, self._scan(table, []), _SNAPSHOT)
+            self._folder(table).mark(_SNAPSHOT, note=table.schema)
 
     def drop(self, table: Table) -> None:
         """Take ``table`` and its quarantine out of the database, if it is there."""
@@ -131,6 +137,8 @@ class Database:
         rows = table.plus(verdict="string").conform(checked.withColumn("verdict", verdict))
         writer = rows.write.format("parquet").partitionBy("verdict")
         self._folder(table).publish(writer, _LOAD)
+        if self.exists(later := _later_rejects(table)):
+            self._folder(later).mark(_DROPPED)
 
     def append(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``, whose keys must be new."""
@@ -156,6 +164,17 @@ class Database:
         self._publish(written, rows, _UPSERT, tag)
         self._compact_if_due(table)
 
+    def remember(self, topic: str, values: Mapping) -> None:
+        """Store a few settings that later jobs on this database need."""
+        self._notes(topic).mark(_SNAPSHOT, note=json.dumps(values))
+
+    def recall(self, topic: str) -> dict:
+        """What was last remembered about ``topic``; empty if nothing was."""
+        return json.loads(self._notes(topic).latest_note() or "{}")
+
+    def _notes(self, topic: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/settings/{topic}")
+
     def _folder(self, table: Table) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{table.name}")
 
@@ -170,6 +189,8 @@ class Database:
         """The last full copy and the writes after it, oldest first."""
         versions = []
         for version in self._history(table):
+            if versions and version.number >= versions[0].since:
+                continue
             versions.insert(0, version)
             if version.kind in (_SNAPSHOT, _LOAD):
                 break
@@ -182,26 +203,47 @@ class Database:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _overlay(self, table: Table, rows: DataFrame, versions: list[Version]) -> DataFrame:
-        patches = self._scan(table.plus(removed="boolean"), versions)
-        latest = patches
-        if len(versions) > 1:
-            # Folder names start with their number, so the greatest path is the latest write.
-            newest = F.max_by(F.struct(*patches.columns), "_metadata.file_path")
-            latest = patches.groupBy(*table.key).agg(newest.alias("row")).select("row.*")
-        untouched = rows.join(patches, list(table.key), "left_anti").select(*table.columns)
+        patched = self._scan(table, versions)
+        untouched = rows.join(patched, list(table.key), "left_anti").select(*table.columns)
+        latest = self._latest_patches(table, versions)
         return untouched.unionByName(latest.where("removed is not true").drop("removed"))
 
+    def _latest_patches(self, table: Table, versions: list[Version]) -> DataFrame:
+        patches = self._scan(table.plus(removed="boolean"), versions)
+        if len(versions) == 1:
+            return patches
+        # Folder names start with their number, so the greatest path is the latest write.
+        newest = F.max_by(F.struct(*patches.columns), "_metadata.file_path")
+        columns = (name if name in table.key else f"row.{name}" for name in patches.columns)
+        return patches.groupBy(*table.key).agg(newest.alias("row")).select(*columns)
+
     def _publish(self, table: Table, rows: DataFrame, kind: str, tag: str | None = None) -> None:
         self._folder(table).publish(table.conform(rows).write.format("parquet"), kind, tag)
 
     def _compact_if_due(self, table: Table) -> None:
-        paths = [version.path for version in self._current(table)]
-        if len(paths) <= self.compact_after:
+        older = self._current(table)
+        if len(older) <= self.compact_after:
             return
+        newest, size = [], 0
+        while older:
+            next_size = filesystem.size_of(self.spark, older[-1].path)
+            if len(newest) > 1 and next_size > _MERGE_RATIO * size:
+                break
+            newest.insert(0, older.pop())
+            size += next_size
+
         # Other jobs may have stored columns that this writer doesn't know of.
+        paths = [version.path for version in newest]
         files = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
         whole = table.plus(**dict(files.drop("removed").dtypes))
-        self._publish(whole, self.read(whole), _SNAPSHOT)
+        if not older:
+            kind, rows = _SNAPSHOT, self.read(whole)
+        elif all(version.kind == _APPEND for version in newest):
+            kind, rows = f"{_APPEND}{newest[0].since}", self._scan(whole, newest)
+        else:
+            kind, rows = f"{_UPSERT}{newest[0].since}", self._latest_patches(whole, newest)
+            whole = whole.plus(removed="boolean")
+        self._publish(whole, rows.orderBy(*table.key) if table.key else rows, kind)
 
 
 def _later_rejects(table: Table) -> Table:

@@ -9,20 +9,25 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from staffloom.sources import filesystem
 
 _FINISHED = "_SUCCESS"
-_VERSION_NAME = re.compile(r"(?P<number>\d{9})-(?P<kind>[a-z]+)(?:-(?P<tag>.+))?")
+_NOTE = "_note.txt"
+_VERSION_NAME = re.compile(r"(?P<number>\d{9})-(?P<kind>[a-z]+)(?P<since>\d+)?(?:-(?P<tag>.+))?")
 
 
 class Version(NamedTuple):
-    """One finished write: where it lies, what kind it is and the tag that its writer gave it."""
+    """One finished write: where it lies, what kind it is and the tag that its writer gave it.
+
+    It stands for all writes from the number ``since`` on, which is its own unless it merged them.
+    """
 
     number: int
     path: str
     kind: str
     tag: str | None
+    since: int
 
 
 class VersionedFolder:
-    """A folder with one subfolder per write, named ``<number>-<kind>[-<tag>]``.
+    """A folder with one subfolder per write, named ``<number>-<kind>[<since>][-<tag>]``.
 
     A subfolder counts once Spark has put its success marker there, so a failed write is
     invisible. Nothing is ever deleted. There must be only one writer at a time.
@@ -37,16 +42,26 @@ class VersionedFolder:
         for name in reversed(self._names()):
             if self._is_finished(name):
                 path = f"{self._folder}/{name.string}"
-                yield Version(int(name["number"]), path, name["kind"], name["tag"])
+                number = int(name["number"])
+                yield Version(number, path, name["kind"], name["tag"], int(name["since"] or number))
 
     def publish(self, writer: DataFrameWriter, kind: str, tag: str | None = None) -> None:
         """Save ``writer``'s rows as the next version."""
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.save(self._next_path(kind, tag))
 
-    def mark(self, kind: str) -> None:
-        """Add a version that holds no data."""
-        filesystem.touch(self._spark, f"{self._next_path(kind, None)}/{_FINISHED}")
+    def mark(self, kind: str, note: str | None = None) -> None:
+        """Add a version that holds no rows, and at most a short ``note``."""
+        path = self._next_path(kind, None)
+        if note is not None:
+            filesystem.write_bytes(self._spark, f"{path}/{_NOTE}", note.encode())
+        filesystem.touch(self._spark, f"{path}/{_FINISHED}")
+
+    def latest_note(self) -> str | None:
+        """The note of the newest version, if there is any version."""
+        for version in self.newest_first():
+            return filesystem.read_bytes(self._spark, f"{version.path}/{_NOTE}").decode()
+        return None
 
     def _names(self) -> list[re.Match]:
         names = filesystem.list_names(self._spark, self._folder)

@@ -7,30 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffloom.operators.joins import where_listed
+from staffloom.operators.pruning import near_keys
 from staffloom.parallel import run_together
 from staffloom.plans.edits.answers import insert_answers, update_answers
-from staffloom.plans.edits.changes import INSERT, STAMP, UPDATE
+from staffloom.plans.edits.changes import INSERT, UPDATE
 from staffloom.plans.edits.contacts import (
     CONTACT_VALUES,
+    DECIDING_CHANGES,
     REFUSED_CONTACT_CHANGES,
     STAMPED_CONTACT,
     colliding_inserts,
     screen_contact_changes,
 )
-from staffloom.schemas.table import Table
 from staffloom.scratch import checkpoint
 from staffloom.sources.database import Database
 from staffloom.streaming.runner import StreamRunner
 
-_CHANGE = f"struct<stamp: {STAMP}, employee_id: bigint, contact: string, contact_type_id: bigint>"
-
-# For each key that wasn't migrated, the only two changes so far that can decide its row.
-DECIDING_CHANGES = Table(
-    "deciding_contact_changes",
-    {"contact_id": "bigint", "first_insert": _CHANGE, "last_update": _CHANGE},
-    key=("contact_id",),
-)
-
 
 def follow_contact_changes(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
     """Keep the contact table as if the feed had applied in stamp order, however it arrives."""
@@ -65,8 +57,11 @@ def _merge_batch(database: Database, feed: DataFrame) -> None:
     which is cut short starts from the same position when it is delivered again.
     """
     changes, flawed = screen_contact_changes(feed, INSERT, UPDATE)
-    remembered = where_listed(database.read_or_empty(DECIDING_CHANGES), changes, "contact_id")
-    stored = where_listed(database.read(STAMPED_CONTACT), changes, "contact_id")
+    nearby = near_keys(changes, "contact_id")
+    remembered, stored = (
+        where_listed(rows.where(nearby), changes, "contact_id")
+        for rows in (database.read_or_empty(DECIDING_CHANGES), database.read(STAMPED_CONTACT))
+    )
     keys = checkpoint(_resolve(_deciding(changes, remembered), stored))
 
     rows = keys.where("latest is not null").selectExpr(

@@ -1,11 +1,14 @@
 """Answering directory requests as they stream in, and counting them by the hour."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffloom.functions.text import display_name
 from staffloom.operators.joins import flag_listed, join_skewed, where_listed
+from staffloom.operators.pruning import near_keys
 from staffloom.schemas.staff import CONTACT, EMPLOYEE
 from staffloom.schemas.table import Table
 from staffloom.sources.database import Database
@@ -15,6 +18,8 @@ _REPLY_COLUMNS = {"match_count": "bigint", "employee_id": "bigint", "display_nam
 
 PHONE_HOLDERS = Table("phone_holders", {"number": "string", **_REPLY_COLUMNS}, key=("number",))
 
+HELD_NUMBERS = Table("held_numbers", {"number": "string"}, key=("number",))
+
 PHONE_REPLIES = Table(
     "phone_replies",
     {"request_id": "bigint", "phone": "string", **_REPLY_COLUMNS},
@@ -40,9 +45,24 @@ def phone_holders(database: Database) -> DataFrame:
     It is stored, and worked out again only once employees or contacts have changed. A help desk
     number is thus counted once, rather than once per request.
     """
-    basis = f"{database.revision(EMPLOYEE)}-{database.revision(CONTACT)}"
-    if database.last_tag(PHONE_HOLDERS) == basis:
-        return database.read(PHONE_HOLDERS)
+    return _by_number(database, PHONE_HOLDERS, _count_holders, EMPLOYEE, CONTACT)
+
+
+def _by_number(
+    database: Database, table: Table, derive: Callable[[Database], DataFrame], *sources: Table
+) -> DataFrame:
+    """A derived table, stored in order of its numbers so that a batch reads only its own."""
+    basis = "-".join(str(database.revision(source)) for source in sources)
+    if database.last_tag(table) == basis:
+        return database.read(table)
+    return database.replace(table, derive(database).orderBy("number"), basis)
+
+
+def _distinct_numbers(database: Database) -> DataFrame:
+    return database.read(CONTACT).select(F.rtrim("contact").alias("number")).dropna().distinct()
+
+
+def _count_holders(database: Database) -> DataFrame:
     names = database.read(EMPLOYEE).select("employee_id", display_name().alias("display_name"))
     holders = (
         join_skewed(database.read(CONTACT), names, "employee_id", "left_semi")
@@ -53,7 +73,7 @@ def phone_holders(database: Database) -> DataFrame:
             F.min("employee_id").alias("employee_id"),
         )
     )
-    return database.replace(PHONE_HOLDERS, join_skewed(holders, names, "employee_id"), basis)
+    return join_skewed(holders, names, "employee_id")
 
 
 def answer_phone_lookups(runner: StreamRunner, requests: DataFrame) -> StreamingQuery:
@@ -61,7 +81,8 @@ def answer_phone_lookups(runner: StreamRunner, requests: DataFrame) -> Streaming
     database = runner.database
 
     def reply(searches: DataFrame, tag: str) -> None:
-        holders = where_listed(phone_holders(database), searches, "number")
+        nearby = phone_holders(database).where(near_keys(searches, "number"))
+        holders = where_listed(nearby, searches, "number")
         replies = join_skewed(searches, holders, "number").fillna({"match_count": 0})
         database.append(PHONE_REPLIES, replies, tag)
 
@@ -82,10 +103,11 @@ def count_hourly_lookups(runner: StreamRunner, requests: DataFrame) -> Streaming
     database, key = runner.database, HOURLY_LOOKUPS.key
 
     def add_up(events: DataFrame, tag: str) -> None:
-        contacts = database.read(CONTACT).withColumn("number", F.rtrim("contact"))
+        numbers = _by_number(database, HELD_NUMBERS, _distinct_numbers, CONTACT)
         flagged = events
-        for column in ("number", "employee_id"):
-            held, sought = (rows.select(column).distinct() for rows in (contacts, events))
+        for column, stored in (("number", numbers), ("employee_id", database.read(CONTACT))):
+            nearby = stored.where(near_keys(events, column))
+            held, sought = (rows.select(column).distinct() for rows in (nearby, events))
             found = held.join(sought, column, "left_semi")
             flagged = flag_listed(flagged, found, column, f"{column}_found")
         hit = "if(request_kind = 'phone', number_found, employee_id_found)"

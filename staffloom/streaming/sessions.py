@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staffloom.operators.pruning import near_keys
 from staffloom.schemas.table import Table
 from staffloom.streaming.runner import StreamRunner
 
@@ -32,8 +33,12 @@ def track_lookup_sessions(
     database = runner.database
 
     def absorb(batch: DataFrame, tag: str) -> None:
-        changes = session_changes(database.read_or_empty(LOOKUP_SESSIONS), batch, gap_minutes)
-        database.upsert(LOOKUP_SESSIONS, changes, tag)
+        # As text, a clock time reaches the filter without passing through any time zone.
+        reach = F.expr(f"string(min(requested_at) - interval {gap_minutes} minutes)")
+        recent = F.col("session_end") >= F.lit(batch.agg(reach).first()[0]).cast("timestamp_ntz")
+        nearby = recent & near_keys(batch, "caller_id")
+        stored = database.read_or_empty(LOOKUP_SESSIONS).where(nearby)
+        database.upsert(LOOKUP_SESSIONS, session_changes(stored, batch, gap_minutes), tag)
 
     unique = requests.where("caller_id is not null").dropDuplicates(["request_id"])
     return runner.write_once("lookup_sessions", unique, LOOKUP_SESSIONS, absorb)

@@ -1,10 +1,16 @@
 """Alerting on a contact edit soon after an edit of the same person's recovery answers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staffloom.operators.joins import join_many, where_new
+from staffloom.operators.pruning import near_keys
+from staffloom.operators.reshape import union_tagged
 from staffloom.schemas.table import Table
+from staffloom.scratch import materialized
 from staffloom.sources.database import Database
 from staffloom.streaming.runner import StreamRunner
 
@@ -20,35 +26,57 @@ PAIRED_EDITS = Table(
     key=("answer_change_id", "contact_change_id"),
 )
 
+WINDOW_MINUTES = 60
+
+_EDIT = ("change_id", "employee_id", "changed_at")
+
+# Every edit so far. ``slot`` counts the windows of the clock since 1970.
+SEEN_EDITS = Table(
+    "seen_edits",
+    {
+        "slot": "bigint",
+        "feed": "string",
+        "change_id": "bigint",
+        "employee_id": "bigint",
+        "changed_at": "timestamp_ntz",
+    },
+    key=("slot", "feed", "change_id"),
+)
+
+
+def all_edits(answer_feed: DataFrame, contact_feed: DataFrame) -> DataFrame:
+    """The changes that name an employee, in the columns of ``SEEN_EDITS``; streams or tables."""
+    feeds = {"answer": answer_feed, "contact": contact_feed}
+    edits = {name: feed.select(*_EDIT) for name, feed in feeds.items()}
+    minutes = "timestampdiff(minute, timestamp_ntz '1970-01-01', changed_at)"
+    slot = F.expr(f"{minutes} div {WINDOW_MINUTES}")
+    return union_tagged(edits, "feed").where("employee_id is not null").withColumn("slot", slot)
 
-def paired_edits(answer_feed: DataFrame, contact_feed: DataFrame, minutes: int = 60) -> DataFrame:
-    """Each answer change with each of that employee's contact changes in the next ``minutes``.
 
-    The feeds may be streams or tables. They are joined on employee and slot of the clock, so an
-    employee with very many edits is spread over tasks and only nearby edits are compared. An
-    answer change is offered to its own slot and the next.
+def paired_edits(answers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each answer edit in one table with that employee's contact edits of the next hour in another.
+
+    An answer edit is offered to its own slot and the next, so only nearby edits are compared, and
+    a slot in which one employee has very many is spread over tasks.
     """
-    span = f"interval {minutes} minutes"
 
-    def edits(feed: DataFrame, prefix: str, moments: str) -> DataFrame:
+    def side(edits: DataFrame, feed: str, slots: str) -> DataFrame:
         return (
-            feed.where("employee_id is not null")
-            .select("employee_id", "change_id", "changed_at")
-            .dropDuplicates(["change_id"])
-            .withColumn("moment", F.expr(moments))
-            .select(
-                "employee_id",
-                F.window("moment", f"{minutes} minutes")["start"].alias("slot"),
-                F.col("change_id").alias(f"{prefix}_change_id"),
-                F.col("changed_at").alias(f"{prefix}_changed_at"),
+            edits.where(F.col("feed") == feed)
+            .withColumn("slot", F.expr(slots))
+            .selectExpr(
+                "xxhash64(employee_id, slot) as meeting",
+                *(f"{name} as {feed}_{name}" for name in _EDIT),
             )
         )
 
-    answers = edits(answer_feed, "answer", f"explode(array(changed_at, changed_at + {span}))")
-    contacts = edits(contact_feed, "contact", "changed_at")
+    offered = side(answers, "answer", "explode(array(slot, slot + 1))")
+    latest = f"answer_changed_at + interval {WINDOW_MINUTES} minutes"
     return (
-        answers.join(contacts, ["employee_id", "slot"])
-        .where(f"contact_changed_at between answer_changed_at and answer_changed_at + {span}")
+        join_many(offered, side(contacts, "contact", "slot"), "meeting", "inner")
+        .where("answer_employee_id = contact_employee_id")
+        .where(f"contact_changed_at between answer_changed_at and {latest}")
+        .withColumnRenamed("answer_employee_id", "employee_id")
         .select(*PAIRED_EDITS.columns)
     )
 
@@ -56,16 +84,27 @@ def paired_edits(answer_feed: DataFrame, contact_feed: DataFrame, minutes: int =
 def alert_on_paired_edits(
     runner: StreamRunner, answer_feed: DataFrame, contact_feed: DataFrame
 ) -> StreamingQuery:
-    """Append each of the ``paired_edits`` once to the alert folder, whichever arrives first."""
-    writer = paired_edits(answer_feed, contact_feed).writeStream.format("parquet")
-    return runner.start("paired_edits", writer.option("path", alert_folder(runner.database)))
-
+    """Append each of the ``paired_edits`` once to the alert folder, whichever arrives first.
 
-def alert_folder(database: Database) -> str:
-    """Where the alerts land. Other jobs can read this folder as a stream of their own."""
-    return f"{database.root}/{PAIRED_EDITS.name}"
+    Earlier edits wait in a table rather than in join state, which could neither forget them nor
+    split a hot key. A batch reads only the hours around its own edits.
+    """
+    edits = all_edits(answer_feed, contact_feed)
+    return runner.for_each_batch("edit_pairs", edits, partial(_pair_batch, runner.database))
 
 
 def read_alerts(database: Database) -> DataFrame:
     """The alerts so far, from finished batches only."""
-    return database.spark.read.schema(PAIRED_EDITS.schema).parquet(alert_folder(database))
+    return database.read_or_empty(PAIRED_EDITS)
+
+
+def _pair_batch(database: Database, batch: DataFrame) -> None:
+    """The edits are stored last, so a batch that is cut short finds the same ones new again."""
+    slots = batch.selectExpr("explode(sequence(slot - 1, slot + 1)) as slot")
+    seen = database.read_or_empty(SEEN_EDITS).where(near_keys(slots, "slot"))
+    tag = f"after-{database.revision(SEEN_EDITS)}"
+    with materialized(database.spark, where_new(batch.distinct(), seen, SEEN_EDITS.key)) as new:
+        if database.last_tag(PAIRED_EDITS) != tag:
+            pairs = paired_edits(new, seen.unionByName(new)).union(paired_edits(seen, new))
+            database.append(PAIRED_EDITS, pairs, tag)
+        database.append(SEEN_EDITS, new.sortWithinPartitions("slot"))

@@ -7,8 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staffloom import scratch
+from staffloom.operators import pruning
 from staffloom.operators.constraints import ConstraintViolation, require_unique_key
 from staffloom.operators.mutations import merge_update, next_key
+from staffloom.operators.pruning import near_keys
 from staffloom.plans.migration.loads import load_table
 from staffloom.schemas.staff import TITLE
 from staffloom.sources.database import MissingTable
@@ -69,6 +71,53 @@ def test_a_rewrite_keeps_the_columns_that_its_writer_does_not_know(database, tit
     assert bag(rewritten, "title", "note.by") == bag([("A", "me"), ("b", None)])
 
 
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_small_writes_are_merged_without_rewriting_a_large_table(spark, database, titles, write):
+    database.compact_after = 4
+    large = spark.range(50_000).selectExpr("id as title_id", "uuid() as title")
+    base = database.replace(TITLE, large)
+    expected = dict(base.where("title_id < 20").collect())
+    for n in range(1, 15):
+        if write == "upsert" and n % 3 == 0:
+            rows = titles((n, None), (1 - n, "again")).withColumn("removed", F.isnull("title"))
+            database.upsert(TITLE, rows)
+            expected[1 - n] = "again"
+            del expected[n]
+        else:
+            database.append(TITLE, titles((-n, "new")))
+            expected[-n] = "new"
+
+    stored = database.read(TITLE)
+    assert bag(stored.where("title_id < 20")) == bag([*expected.items()])
+    assert set(base.inputFiles()) < set(stored.inputFiles())
+    assert len({Path(file).parent for file in stored.inputFiles()}) <= 4
+
+
+def test_a_batch_reads_only_the_ranges_of_its_keys(spark, database, titles):
+    rows = spark.range(800_000, numPartitions=8).selectExpr("id as title_id", "'a' as title")
+    database.replace(TITLE, rows)
+    database.upsert(TITLE, titles((5, "b")))
+    nearby = near_keys(titles((5, ""), (9, ""), (700_000, ""), (None, "")), "title_id")
+    found = database.read(TITLE).where(nearby)
+    assert sorted(row.title_id for row in found.collect()) == [5, 6, 7, 8, 9, 700_000]
+
+    base = database.replace(TITLE, rows).where(nearby)
+    base.collect()
+    scan = base._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 200_000
+
+
+@pytest.mark.parametrize("limits", [(1, 100), (3, 100), (3, 2)])
+def test_key_ranges_let_every_key_through(titles, monkeypatch, limits):
+    monkeypatch.setattr(pruning, "MAX_RANGES", limits[0])
+    monkeypatch.setattr(pruning, "MAX_BLOCKS", limits[1])
+    keys = [-(2**63), -1, 0, 5_000, 2**40, 2**63 - 1]
+    batch = titles(*zip(keys, ["", "5125550100", "5125559", "é", "\uffff", "🌻"]))
+    for column in TITLE.columns:
+        assert batch.where(near_keys(batch, column)).count() == len(keys)
+        assert batch.where(near_keys(titles(), column)).isEmpty()
+
+
 def test_dropping_hides_a_table_but_deletes_nothing(database, titles):
     database.drop(TITLE)
     load_table(database, TITLE, titles((1, "a"), (2, "x" * 51)))
