@@ -39,14 +39,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a scratch table and read them back.
 
     Unlike a checkpoint, the table tells the optimizer its true size, so use this inside loops
     and for a join side that should be broadcast only if it turns out to be small.
     """
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, new_folder(spark, "table"))
+    return _write_and_read(spark, rows, new_folder(spark, "table"), compression)
 
 
 @contextmanager
@@ -56,6 +56,8 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(spark, rows, folder)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, folder: str, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
