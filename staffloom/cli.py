@@ -82,15 +82,20 @@ def _transfers(add: _AddCommand) -> None:
 def _migrations(add: _AddCommand) -> None:
     migrate = add(commands.migrate, "extracts", "database")
     migrate.add_argument("--resume", action="store_true", help="finish a stopped migration")
-    migrate.add_argument("--all-or-nothing", action="store_true", help="a bad row fails its table")
-    for load in (migrate, add(commands.new_hires, "extracts", "database")):
-        load.add_argument("--search-base", default=DEFAULT_RULES.search_base)
-        load.add_argument("--organization-id", type=int, default=DEFAULT_RULES.organization_id)
-        _offer_exact_text(load)
+    # Left out, these take their defaults, or on a resume the values that the migration began with.
+    switch = {"action": "store_const", "const": True}
+    migrate.add_argument("--all-or-nothing", **switch, help="a bad row fails its table")
+    migrate.add_argument("--exact-text", **switch, help="case and spaces count")
+    migrate.add_argument("--search-base", help=f"default: {DEFAULT_RULES.search_base}")
+    migrate.add_argument("--organization-id", type=int)
+    add(commands.merge_locations, "database")
+    for later_run in (commands.new_hires, commands.sync, commands.merge_phones):
+        add(later_run, "extracts", "database")
+    add(commands.diff, "extracts").add_argument("newer_extracts", help="a later folder of extracts")
     add(commands.rekey_answers, "database")
     add(commands.repair, "extracts", "database").add_argument("job", choices=commands.REPAIR_JOBS)
 
-    _offer_exact_text(add(commands.exclusions, "extracts", "database"))
+    add(commands.exclusions, "extracts", "database")
     add(commands.reconcile, "extracts", "database")
     add(commands.orphans, "database")
 
@@ -105,7 +110,7 @@ def _reads(add: _AddCommand) -> None:
 
     sql = add(commands.sql, "database")
     sql.add_argument("statement")
-    _offer_exact_text(sql)
+    sql.add_argument("--exact-text", action="store_true", help="case and spaces count")
 
     query, entry_points = add(commands.query, "extracts"), all_queries()
     query.add_argument("name", choices=entry_points, metavar="name", help="one of those below")
@@ -132,7 +137,3 @@ def _edits(add: _AddCommand) -> None:
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--compact-after", type=int, default=COMPACT_AFTER, metavar="BATCHES")
     stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
-
-
-def _offer_exact_text(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--exact-text", action="store_true", help="case and spaces count")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffloom.functions.ldap import category_name
 from staffloom.operators.constraints import require_unique_key, require_valid_values
+from staffloom.operators.snapshots import differences
 from staffloom.plans.audits.integrity import migration_exclusions, orphan_counts
 from staffloom.plans.audits.reconciliation import reconcile_migration
 from staffloom.plans.catalog import all_queries
@@ -16,19 +17,21 @@ from staffloom.plans.directory.export import export_profiles, profile_documents
 from staffloom.plans.directory.profiles import employee_directory, find_by_phone
 from staffloom.plans.edits import answers as answer_edits
 from staffloom.plans.edits import contacts as contact_edits
+from staffloom.plans.edits.later_phones import PHONE_CONFLICTS, merge_later_phones
 from staffloom.plans.edits.statements import insert_into, update_by_key
 from staffloom.plans.inputs import legacy_employees
-from staffloom.plans.migration import rekeying, runner
+from staffloom.plans.migration import locations, rekeying, runner
 from staffloom.plans.migration.hand_kept import import_tables
 from staffloom.plans.migration.incremental import EMPLOYEE_KEYS, TITLE_KEYS
-from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS
 from staffloom.plans.migration.new_hires import NewHireLoad
 from staffloom.plans.migration.selection import Rules
+from staffloom.plans.migration.settings import continued_settings
+from staffloom.plans.migration.sync import Sync
 from staffloom.plans.repairs.managers import relink_managers
 from staffloom.plans.repairs.phones import recover_phones
 from staffloom.schemas import legacy, staff
 from staffloom.schemas.feeds import ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS
-from staffloom.schemas.staging import STAGED_EMPLOYEE, STAGING_TABLES
+from staffloom.schemas.staging import STAGED_EMPLOYEE, STAGED_LOCATION, STAGING_TABLES
 from staffloom.schemas.table import Table
 from staffloom.sources.database import Database
 from staffloom.sources.delimited import ingest_csv
@@ -54,7 +57,7 @@ STORED_TABLES = _by_name(
     [
         *STAFF_TABLES.values(),
         *STAGING_TABLES,
-        LOCATION_EXCEPTIONS,
+        locations.LOCATION_EXCEPTIONS,
         runner.LOAD_VIOLATIONS,
         EMPLOYEE_KEYS,
         TITLE_KEYS,
@@ -62,11 +65,15 @@ STORED_TABLES = _by_name(
         *map(rekeying.unowned, rekeying.ANSWER_TABLES),
         contact_edits.REFUSED_CONTACT_CHANGES,
         answer_edits.REFUSED_ANSWER_CHANGES,
-        edits.DECIDING_CHANGES,
+        contact_edits.DECIDING_CHANGES,
+        PHONE_CONFLICTS,
+        lookups.HELD_NUMBERS,
         lookups.PHONE_HOLDERS,
         lookups.PHONE_REPLIES,
         lookups.HOURLY_LOOKUPS,
         sessions.LOOKUP_SESSIONS,
+        takeover.SEEN_EDITS,
+        takeover.PAIRED_EDITS,
     ]
 )
 
@@ -123,16 +130,48 @@ def extract_jdbc(
 
 
 def migrate(
-    spark: SparkSession, extracts: str, database: str, resume: bool, all_or_nothing: bool, **rules
+    spark: SparkSession,
+    extracts: str,
+    database: str,
+    resume: bool,
+    all_or_nothing: bool | None,
+    **options,
 ) -> DataFrame:
     """Build the staff database from the legacy extracts, replacing an earlier migration."""
-    return runner.migrate(spark, extracts, database, Rules(**rules), resume, all_or_nothing)
+    given = {name: value for name, value in options.items() if value is not None}
+    rules = Rules(**given) if given else None
+    return runner.migrate(spark, extracts, database, rules, resume, all_or_nothing)
+
+
+def merge_locations(spark: SparkSession, database: str) -> DataFrame:
+    """Give the employees their sites after an all-or-nothing migration, and show the exceptions."""
+    stored = Database(spark, database)
+    staged = map(stored.read, (STAGED_EMPLOYEE, STAGED_LOCATION))
+    locations.merge_locations(stored, *staged, continued_settings(stored).all_or_nothing)
+    return stored.read(locations.LOCATION_EXCEPTIONS)
+
 
+def sync(spark: SparkSession, extracts: str, database: str) -> DataFrame:
+    """Bring the migrated tables up to newer extracts, keeping all keys but no edits."""
+    return Sync(Extracts(spark, extracts), Database(spark, database)).run()
 
-def new_hires(spark: SparkSession, extracts: str, database: str, **rules) -> DataFrame:
+
+def merge_phones(spark: SparkSession, extracts: str, database: str) -> DataFrame:
+    """Take over the phone changes in newer extracts, except where someone edited the same phone."""
+    stored, later = Database(spark, database), legacy_employees(spark, extracts)
+    return merge_later_phones(stored, stored.read(STAGED_EMPLOYEE), later)
+
+
+def diff(spark: SparkSession, extracts: str, newer_extracts: str) -> DataFrame:
+    """List the legacy employees that were added, removed or changed between two extracts."""
+    snapshots = (legacy_employees(spark, folder) for folder in (extracts, newer_extracts))
+    return differences(legacy.LEGACY_EMPLOYEE, *snapshots)
+
+
+def new_hires(spark: SparkSession, extracts: str, database: str) -> DataFrame:
     """Add the staff hired since the migration, keeping all keys and edits."""
     target = Database(spark, database)
-    NewHireLoad(Extracts(spark, extracts), target, Rules(**rules)).run()
+    NewHireLoad(Extracts(spark, extracts), target).run()
     return runner.load_summary(target)
 
 
@@ -196,10 +235,10 @@ def sql(spark: SparkSession, database: str, statement: str, exact_text: bool) ->
     return spark.sql(statement)
 
 
-def exclusions(spark: SparkSession, extracts: str, database: str, **rules) -> DataFrame:
+def exclusions(spark: SparkSession, extracts: str, database: str) -> DataFrame:
     """Account for every legacy employee: listed in the directory, or dropped and why."""
-    employees = legacy_employees(spark, extracts)
-    return migration_exclusions(employees, Database(spark, database), Rules(**rules))
+    stored, employees = Database(spark, database), legacy_employees(spark, extracts)
+    return migration_exclusions(employees, stored, continued_settings(stored).rules)
 
 
 def reconcile(spark: SparkSession, extracts: str, database: str) -> DataFrame:

@@ -40,36 +40,32 @@ def number_in_ranges(rows: DataFrame, name: str, keys: DataFrame, start: int = 1
     ``keys`` holds the sort columns of exactly these rows, from wherever they are cheapest to read.
     """
     ranges = Ranges.of(keys)
-    earlier = _in_earlier_ranges(ranges.assign(keys), F.count("*")) if ranges.cuts else 0
+    (earlier,) = _in_earlier_ranges(ranges.assign(keys), F.count("*")) if ranges.cuts else [0]
     return (
         ranges.assign(rows)
         .repartitionById(len(ranges.cuts) + 1, RANGE)
-        .sortWithinPartitions(*keys.columns)
+        .sortWithinPartitions(RANGE, *keys.columns)
         .withColumn(name, F.expr(f"{_ROW_INDEX} + {start}L") + earlier)
     )
 
 
-def tally_children(parents: DataFrame, children: Mapping[str, Column]) -> DataFrame:
+def tally_children(
+    parents: DataFrame, order_by: Sequence[str], children: Mapping[str, Column]
+) -> DataFrame:
     """Prepare for the parents' children to be numbered without a shuffle of their own.
 
-    Each of ``children`` counts a parent's few children of one kind, and becomes a column for
-    ``last_child_number``. The parents must come from ``number_in_ranges`` by projections only.
+    Each of ``children`` counts a parent's few children of one kind, and becomes a running sum for
+    ``last_child_numbers``. Straight after ``number_in_ranges``, this reuses its shuffle and sort.
     """
-    rows = parents.withColumn("_index", F.expr(_ROW_INDEX))
-    # Passing each row once more per child makes the row counter a running sum. Unlike a window,
-    # this needs no second sort and holds no rows back.
-    for tally, count in children.items():
-        rows = (
-            rows.withColumn("_to_come", F.explode(F.sequence(count, F.lit(0))))
-            .withColumn(tally, F.expr(f"{_ROW_INDEX} - _index"))
-            .where("_to_come = 0")
-        )
-    return rows.drop("_index", "_to_come")
+    so_far = Window.partitionBy(RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(count).over(so_far) for name, count in children.items()}
+    return parents.withColumns(sums)
 
 
-def last_child_number(parents: DataFrame, tally: str) -> Column:
-    """The children of all parents up to and including this one, however they are stored by now."""
-    return F.col(tally) + _in_earlier_ranges(parents, F.max(tally))
+def last_child_numbers(parents: DataFrame, tallies: Sequence[str]) -> DataFrame:
+    """Turn each tally into the children of all parents up to this one, however they are stored."""
+    earlier = _in_earlier_ranges(parents, *map(F.max, tallies))
+    return parents.withColumns({name: F.col(name) + more for name, more in zip(tallies, earlier)})
 
 
 def number_within(
@@ -158,9 +154,10 @@ class GroupOrder:
         ).where("_carried")
 
 
-def _in_earlier_ranges(ranged: DataFrame, size: Column) -> Column:
-    """The sum of the aggregate ``size`` over the ranges before a row's own."""
-    sizes = dict(ranged.groupBy(RANGE).agg(size).collect())
-    ranges = range(max(sizes, default=0))
-    offsets = list(accumulate((sizes.get(index, 0) for index in ranges), initial=0))
-    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), RANGE)
+def _in_earlier_ranges(ranged: DataFrame, *sizes: Column) -> list[Column]:
+    """The sum of each aggregate in ``sizes`` over the ranges before a row's own."""
+    found = {index: values for index, *values in ranged.groupBy(RANGE).agg(*sizes).collect()}
+    earlier = [found.get(index, [0] * len(sizes)) for index in range(max(found, default=0))]
+    offsets = (accumulate((values[n] for values in earlier), initial=0) for n in range(len(sizes)))
+    texts = (F.lit(json.dumps(list(sums))) for sums in offsets)
+    return [F.get(F.from_json(text, "array<bigint>"), RANGE) for text in texts]

@@ -23,6 +23,7 @@ MIN_ROWS_PER_RANGE = 2_000
 SAMPLES_PER_TASK = 128
 MAX_SAMPLES = 500_000
 
+_ROWS_PER_SAMPLE = 8
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -39,14 +40,19 @@ class Ranges:
         names, tasks = keys.columns, task_count(keys.sparkSession)
         draw = F.xxhash64(*names)
         drawn = F.struct(*(F.min_by(name, draw).alias(name) for name in names))
+        size = min(tasks * SAMPLES_PER_TASK, MAX_SAMPLES)
+        # Spark sorts rows to pick text from each group, so most of them are thinned out first.
+        has_text = "string" in dict(keys.dtypes).values()
+        thinning = max(keys.count() // (size * _ROWS_PER_SAMPLE), 1) if has_text else 1
         slots = (
-            keys.groupBy(F.pmod(draw, min(tasks * SAMPLES_PER_TASK, MAX_SAMPLES)))
+            keys.where(F.pmod(F.hash(draw), thinning) == 0)
+            .groupBy(F.pmod(draw, size))
             .agg(F.to_json(drawn, _JSON_OPTIONS).alias("key"), F.count("*").alias("rows"))
             .collect()
         )
         sample = [json.loads(slot.key) for slot in slots]
         sample.sort(key=lambda key: [(name in key, key.get(name)) for name in names])
-        total = sum(slot.rows for slot in slots)
+        total = thinning * sum(slot.rows for slot in slots)
         count = min(total // MIN_ROWS_PER_RANGE, tasks * per_task, len(sample))
         return cls(keys.schema, [sample[len(sample) * n // count] for n in range(1, count)])
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staffloom.operators.profiling import profile_columns
+from staffloom.operators.snapshots import changes_of, differences
 from staffloom.plans.audits import accounts, integrity, readiness, reconciliation
 from staffloom.plans.inputs import (
     employees_and_accounts,
@@ -10,7 +11,12 @@ from staffloom.plans.inputs import (
     migrated_database,
     trial_migration,
 )
-from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_DEPARTMENT, LEGACY_EMPLOYEE
+from staffloom.schemas.legacy import (
+    DIRECTORY_EXPORT,
+    LEGACY_DEPARTMENT,
+    LEGACY_EMPLOYEE,
+    LEGACY_EMPLOYEE_LATER,
+)
 from staffloom.schemas.staff import ANSWER_LONG, ANSWER_WIDE, EMPLOYEE, HAND_KEPT_TABLES, TITLE
 from staffloom.sources.database import Database
 from staffloom.sources.extracts import Extracts, read_extracts
@@ -21,6 +27,14 @@ def check_candidate_keys(spark: SparkSession, source_folder: str) -> DataFrame:
     return readiness.check_candidate_keys(Extracts(spark, source_folder).read)
 
 
+def diff_legacy_snapshots(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Who was added, removed or changed between the two employee extracts, and in which columns."""
+    snapshots = read_extracts(spark, source_folder, LEGACY_EMPLOYEE, LEGACY_EMPLOYEE_LATER)
+    changes = differences(LEGACY_EMPLOYEE, *snapshots)
+    stored = Database.temporary(spark).replace(changes_of(LEGACY_EMPLOYEE), changes)
+    return stored.drop("earlier", "later")
+
+
 def check_required_columns(spark: SparkSession, source_folder: str) -> DataFrame:
     """Missing values in the columns that fill required target columns."""
     return readiness.check_required_columns(Extracts(spark, source_folder).read)

@@ -217,3 +217,23 @@ rebuilt AS (
     )
     for name in names.split()
 )
+
+_COMPARED = {
+    name: folded if kind == "string" else str
+    for name, kind in LEGACY_EMPLOYEE.columns.items()
+    if name != "id"
+}
+_CHANGED = ", ".join(f"if(a.{n} IS DISTINCT FROM b.{n}, '{n}', NULL)" for n in _COMPARED)
+_ALIKE = " AND ".join(
+    f"{form('a.' + n)} IS NOT DISTINCT FROM {form('b.' + n)}" for n, form in _COMPARED.items()
+)
+
+DIFF_LEGACY_SNAPSHOTS = f"""
+SELECT id, 'changed' AS change_kind,
+       [name FOR name IN [{_CHANGED}] IF name IS NOT NULL] AS changed_columns, {_ALIKE} AS cosmetic
+FROM legacy_employee a JOIN legacy_employee_later b USING (id) WHERE len(changed_columns) > 0
+UNION ALL
+SELECT id, 'removed', [], false FROM legacy_employee ANTI JOIN legacy_employee_later USING (id)
+UNION ALL
+SELECT id, 'added', [], false FROM legacy_employee_later ANTI JOIN legacy_employee USING (id)
+"""

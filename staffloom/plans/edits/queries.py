@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staffloom.parallel import run_together
-from staffloom.plans.edits import answers, contacts, history, phone_book
-from staffloom.plans.inputs import answer_database, contact_database, staff_keys
+from staffloom.plans.edits import answers, contacts, history, later_phones, phone_book
+from staffloom.plans.inputs import (
+    answer_database,
+    contact_database,
+    loaded_alone,
+    staff_keys,
+    staged_columns,
+)
+from staffloom.plans.migration.staging import stage_contacts
 from staffloom.schemas.feeds import ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS
+from staffloom.schemas.legacy import LEGACY_EMPLOYEE_LATER
 from staffloom.schemas.staff import ANSWER_LONG, ANSWER_WIDE, CONTACT
+from staffloom.schemas.staging import STAGED_PHONE_COLUMNS
 from staffloom.sources.extracts import Extracts
 
 
@@ -46,6 +55,16 @@ def contact_change_outcomes(spark: SparkSession, source_folder: str) -> DataFram
     return contacts.change_outcomes(contact_database(spark, source_folder), feed)
 
 
+def merge_later_phones(spark: SparkSession, source_folder: str) -> DataFrame:
+    """What became of each phone change in the later snapshot, merged into the edited contacts."""
+    extracts = Extracts(spark, source_folder)
+    staged = staged_columns(spark, source_folder, *STAGED_PHONE_COLUMNS.values())
+    database = loaded_alone(CONTACT, stage_contacts(staged))
+    contacts.apply_contact_changes(database, extracts.read(CONTACT_CHANGES))
+    slots = later_phones.merge_later_phones(database, staged, extracts.read(LEGACY_EMPLOYEE_LATER))
+    return later_phones.with_slot_contacts(slots, database)
+
+
 def insert_answers(spark: SparkSession, source_folder: str) -> DataFrame:
     """The answer table after the feed's inserts."""
     database = answer_database(spark, source_folder)

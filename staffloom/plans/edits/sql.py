@@ -1,6 +1,6 @@
 """The edit jobs' results in DuckDB SQL, over views named after the extracts."""
 
-from staffloom.plans.migration.sql import LOAD_CONTACTS, STAFF, width
+from staffloom.plans.migration.sql import LOAD_CONTACTS, STAFF, VALID_PHONES, as_of_later, width
 
 
 def _with_contact_timeline(*kinds: str) -> str:
@@ -134,3 +134,39 @@ SELECT {_HIGHEST_ANSWER_KEY} + row_number() OVER (ORDER BY employee_id, question
        employee_id, question_number, question_id, answer, 'wide'
 FROM ({LATEST_WIDE_SLOTS}) ANTI JOIN answer_long USING (employee_id, question_number)
 """
+
+MERGE_LATER_PHONES = f"""
+WITH edited AS (
+    SELECT contact_id, employee_id, contact_type_id, contact FROM ({APPLY_CONTACT_CHANGES})),
+slots AS (
+    SELECT employee_id, contact_type_id, a.contact AS earlier_contact, b.contact AS later_contact
+    FROM ({VALID_PHONES}) a
+    FULL JOIN ({as_of_later(VALID_PHONES)}) b USING (id, contact_type_id)
+    JOIN ({STAFF}) USING (id)
+    WHERE a.contact IS DISTINCT FROM b.contact AND id IN (SELECT id FROM legacy_employee_later)),
+judged AS (
+    SELECT slots.*,
+           CASE WHEN list_contains(held, later_contact) OR held IS NULL AND later_contact IS NULL
+                THEN 'agreed'
+                WHEN held IS DISTINCT FROM if(earlier_contact IS NULL, NULL, [earlier_contact])
+                THEN 'conflict'
+                WHEN earlier_contact IS NULL THEN 'inserted'
+                WHEN later_contact IS NULL THEN 'deleted' ELSE 'updated' END AS outcome
+    FROM slots
+    LEFT JOIN (SELECT employee_id, contact_type_id, list(rtrim(contact, ' ')) AS held
+               FROM edited GROUP BY ALL) USING (employee_id, contact_type_id)),
+afterwards AS (
+    SELECT contact_id, employee_id, contact_type_id,
+           if(outcome = 'updated', later_contact, contact) AS contact
+    FROM edited JOIN judged USING (employee_id, contact_type_id) WHERE outcome <> 'deleted'
+    UNION ALL
+    SELECT (SELECT greatest(max(contact_id), 0) FROM edited)
+               + row_number() OVER (ORDER BY employee_id, contact_type_id),
+           employee_id, contact_type_id, later_contact
+    FROM judged WHERE outcome = 'inserted')
+SELECT judged.*, coalesce(listed, []) AS contacts
+FROM judged
+LEFT JOIN (SELECT employee_id, contact_type_id,
+                  list(struct_pack(contact_id, contact) ORDER BY contact_id) AS listed
+           FROM afterwards GROUP BY ALL) USING (employee_id, contact_type_id)
+"""

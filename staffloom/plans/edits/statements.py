@@ -25,7 +25,7 @@ def insert_into(
     key get consecutive ones above the highest, in the order of their values.
     """
     given = table.only(*(columns or rows.columns))
-    rows = given.conform(rows.toDF(*given.columns))
+    rows = given.by_position(rows)
     # The serial number only sets equal rows apart, so that they too can be spread over tasks.
     rows = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
 

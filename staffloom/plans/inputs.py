@@ -10,7 +10,12 @@ from staffloom.plans.migration.hand_kept import import_tables
 from staffloom.plans.migration.loads import load_table
 from staffloom.plans.migration.runner import Migration
 from staffloom.plans.migration.selection import is_staff, staff_accounts
-from staffloom.plans.migration.staging import clean_staff, stage_contacts, with_tallies
+from staffloom.plans.migration.staging import (
+    clean_staff,
+    stage_contacts,
+    with_child_keys,
+    with_tallies,
+)
 from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_EMPLOYEE
 from staffloom.schemas.staff import ANSWER_LONG, CONTACT
 from staffloom.schemas.staging import STAGED_PHONE_COLUMNS
@@ -41,7 +46,7 @@ def staged_columns(spark: SparkSession, source_folder: str, *columns: str) -> Da
     """The staged employees' keys with some of their own ``columns``, which needs no join."""
     staff = legacy_employees(spark, source_folder).where(is_staff())
     chosen = clean_staff(staff, staff).select("employee_id", "old_id", RANGE, *columns)
-    return checkpoint(with_tallies(chosen))
+    return with_child_keys(checkpoint(with_tallies(chosen)))
 
 
 def staged_contacts(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -64,9 +69,9 @@ def migrated_database(spark: SparkSession, source_folder: str) -> Database:
 
 
 def loaded_alone(table: Table, rows: DataFrame) -> Database:
-    """A database into which only ``table`` was loaded."""
+    """A database into which only ``table`` was loaded, from ``rows`` by position."""
     database = Database.temporary(rows.sparkSession)
-    load_table(database, table, rows)
+    load_table(database, table, table.by_position(rows))
     return database
 
 

@@ -36,13 +36,13 @@ def register_new_hires(
     known = database.read_or_empty(EMPLOYEE_KEYS)
     staff = employees.where(is_staff(rules)).selectExpr("id as old_id", "title")
     hires = checkpoint(staff.join(known, "old_id", "left_anti"))
-    if hires.isEmpty():
+    titles = database.read_or_empty(TITLE_KEYS)
+    spellings = _with_title_key(staff.select("title").distinct(), rules)
+    unseen = where_unlisted(spellings, _with_title_key(titles, rules), "title_key")
+    if hires.isEmpty() and unseen.isEmpty():
         return
     run = F.lit(next_key(known, "employee_run"))
 
-    titles = database.read_or_empty(TITLE_KEYS)
-    spellings = _with_title_key(hires.select("title").distinct(), rules)
-    unseen = where_unlisted(spellings, _with_title_key(titles, rules), "title_key")
     new_titles = extract_dimension(
         unseen, ["title"], "title_id", rules.comparable, start=next_key(titles, "title_id")
     )

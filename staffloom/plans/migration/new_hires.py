@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from staffloom.operators.constraints import check_rows
 from staffloom.operators.joins import join_skewed, where_listed, where_unlisted
-from staffloom.operators.mutations import UPDATED, next_key
+from staffloom.operators.mutations import UPDATED
 from staffloom.parallel import run_together
 from staffloom.plans.edits.statements import update_by_key
 from staffloom.plans.migration import staging
 from staffloom.plans.migration.incremental import EMPLOYEE_KEYS, TITLE_KEYS, register_new_hires
 from staffloom.plans.migration.loads import employee_rows
 from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS, with_locations
-from staffloom.plans.migration.selection import DEFAULT_RULES, Rules
+from staffloom.plans.migration.selection import Rules
+from staffloom.plans.migration.settings import continued_settings, first_free_key
 from staffloom.schemas import legacy, staff
 from staffloom.schemas.staging import (
     STAGED_DEPARTMENT,
@@ -36,10 +37,10 @@ class NewHireLoad:
     is thus finished by the next one, which repeats nothing.
     """
 
-    def __init__(self, sources: Extracts, database: Database, rules: Rules = DEFAULT_RULES):
+    def __init__(self, sources: Extracts, database: Database, rules: Rules | None = None):
         self._sources = sources
         self._database = database
-        self._rules = rules
+        self._rules = continued_settings(database, rules).rules
 
     def run(self) -> None:
         """Stage the new hires, then append to the dimensions, the child tables and the staff."""
@@ -51,7 +52,7 @@ class NewHireLoad:
         if not database.exists(STAGED_HIRES):
             return
 
-        hires = database.read(STAGED_HIRES)
+        hires = staging.with_child_keys(database.read(STAGED_HIRES))
         steps = [
             partial(self._add_to_dimension, staff.TITLE, STAGED_TITLE),
             partial(self._add_to_dimension, staff.DEPARTMENT, STAGED_DEPARTMENT),
@@ -85,13 +86,15 @@ class NewHireLoad:
             .drop("employee_id")
             .join(keys.select("old_id", "employee_id"), "old_id")
         )
-        steps = [self._stage_titles, partial(self._stage_departments, hires), self._stage_locations]
-        run_together(database.spark, steps)
+        steps = [partial(stage, hires) for stage in (self._stage_titles, self._stage_departments)]
+        run_together(database.spark, [*steps, self._stage_locations])
         database.replace(STAGED_HIRES, hires)
 
-    def _stage_titles(self) -> None:
+    def _stage_titles(self, hires: DataFrame) -> None:
         registered, staged = map(self._database.read, (TITLE_KEYS, STAGED_TITLE))
-        self._database.append(STAGED_TITLE, registered.join(staged, "title_id", "left_anti"))
+        form = {"form": self._rules.comparable("title")}
+        held = where_listed(registered.withColumns(form), hires.withColumns(form), "form")
+        self._database.append(STAGED_TITLE, held.join(staged, "title_id", "left_anti"))
 
     def _stage_departments(self, hires: DataFrame) -> None:
         # Inside a struct, a null number or name equals another.
@@ -102,21 +105,21 @@ class NewHireLoad:
             hires.withColumns(identity), staged.withColumns(identity), "department"
         )
         added = staging.stage_departments(unseen, self._rules)
-        self._database.append(STAGED_DEPARTMENT, _keyed_after(staged, added, "department_id"))
+        self._database.append(STAGED_DEPARTMENT, self._keyed_after(staged, added, "department_id"))
 
     def _stage_locations(self) -> None:
         employees, sites = map(self._sources.read, (legacy.LEGACY_EMPLOYEE, legacy.LEGACY_LOCATION))
         staged = self._database.read(STAGED_LOCATION)
         unseen = sites.join(staged.selectExpr("old_location_id as id"), "id", "left_anti")
         added = staging.stage_locations(employees, unseen, self._rules)
-        self._database.append(STAGED_LOCATION, _keyed_after(staged, added, "location_id"))
+        self._database.append(STAGED_LOCATION, self._keyed_after(staged, added, "location_id"))
 
     def _add_to_dimension(self, table: Table, staged: Table) -> None:
         offered = self._database.read_offered(table)
         self._add(table, self._database.read(staged).join(offered, list(table.key), "left_anti"))
 
     def _add_children(self, table: Table, rows: DataFrame) -> None:
-        self._add(table, _keyed_after(self._database.read_offered(table), rows, *table.key))
+        self._add(table, self._keyed_after(self._database.read_offered(table), rows, *table.key))
 
     def _add(self, table: Table, rows: DataFrame) -> None:
         self._database.extend(table, check_rows(table.conform(rows), table), self._tag())
@@ -137,16 +140,17 @@ class NewHireLoad:
         database.append_once(LOCATION_EXCEPTIONS, exceptions, self._tag())
 
     def _link_their_reports(self, hires: DataFrame) -> None:
-        """Fill in the manager of the earlier staff whose legacy row named one of the hires."""
+        """Give a hire to the earlier staff whose legacy row named them and who have no manager."""
         earlier = self._database.read(STAGED_EMPLOYEE).join(hires, "employee_id", "left_anti")
         managers = hires.selectExpr("old_id as old_manager_id", "employee_id as manager_id")
         reports = join_skewed(earlier, managers, "old_manager_id", "inner")
+        unmanaged = self._database.read(staff.EMPLOYEE).where("manager_id is null")
+        reports = reports.join(unmanaged, "employee_id", "left_semi")
         update_by_key(self._database, staff.EMPLOYEE, reports.select("employee_id", "manager_id"))
 
     def _tag(self) -> str:
         return f"hires-{self._database.revision(STAGED_HIRES)}"
 
-
-def _keyed_after(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Move the keys of ``rows``, which start at 1, to follow the highest ``stored`` one."""
-    return rows.withColumn(key, F.col(key) + (next_key(stored, key) - 1))
+    def _keyed_after(self, stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+        """Move the keys of ``rows``, which start at 1, to follow the highest ever ``stored``."""
+        return rows.withColumn(key, F.col(key) + (first_free_key(self._database, stored, key) - 1))

@@ -11,6 +11,7 @@ from staffloom.plans.inputs import (
     contact_database,
     legacy_employees,
     loaded_alone,
+    migrated_database,
     staged_columns,
     staged_contacts,
     trial_migration,
@@ -20,6 +21,7 @@ from staffloom.plans.migration.loads import preview_employees
 from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS, location_map
 from staffloom.plans.migration.runner import Migration, migrate
 from staffloom.plans.migration.selection import is_staff, staff_accounts
+from staffloom.plans.migration.sync import Sync, later_sources
 from staffloom.schemas.legacy import DIRECTORY_EXPORT
 from staffloom.schemas.staff import (
     ALIAS,
@@ -65,7 +67,7 @@ def resume_stopped_migration(spark: SparkSession, source_folder: str) -> DataFra
         .join(database.read(CONTACT).groupBy("employee_id").count(), "employee_id", "left")
     )
     for dimension in (TITLE, DEPARTMENT, LOCATION):
-        rows = join_skewed(rows, database.read(dimension), dimension.key)
+        rows = rows.join(database.read(dimension), list(dimension.key), "left")
     return rows.selectExpr(
         "employee_id",
         "last_name",
@@ -79,6 +81,12 @@ def resume_stopped_migration(spark: SparkSession, source_folder: str) -> DataFra
     )
 
 
+def sync_hr_database(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Migrate, bring the database up to the later snapshot, and show each employee's fate."""
+    later = later_sources(Extracts(spark, source_folder))
+    return Sync(later, migrated_database(spark, source_folder)).run()
+
+
 def scan_directory_accounts(spark: SparkSession, source_folder: str) -> DataFrame:
     """The enabled staff accounts in the directory export."""
     accounts = staff_accounts(Extracts(spark, source_folder).read(DIRECTORY_EXPORT))
@@ -124,7 +132,7 @@ def stage_entries(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def stage_users(spark: SparkSession, source_folder: str) -> DataFrame:
     """The staged employees' logins under their new keys."""
-    return staging.stage_users(trial_migration(spark, source_folder).staged.employees())
+    return staging.stage_users(trial_migration(spark, source_folder).staged.parents())
 
 
 def stage_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -182,7 +190,8 @@ def load_user_accounts(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def load_aliases(spark: SparkSession, source_folder: str) -> DataFrame:
     """The loaded and rejected nicknames."""
-    return loaded_alone(ALIAS, stage_aliases(spark, source_folder)).read_offered(ALIAS)
+    nicknames = stage_aliases(spark, source_folder).drop("old_id")
+    return loaded_alone(ALIAS, nicknames).read_offered(ALIAS)
 
 
 def load_hire_entries(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from staffloom.operators.reshape import tabulate_counts, union_tagged
 from staffloom.parallel import run_together
+from staffloom.plans.edits.contacts import DECIDING_CHANGES, REFUSED_CONTACT_CHANGES
+from staffloom.plans.edits.history import CONTACT_HISTORY
+from staffloom.plans.edits.later_phones import PHONE_CONFLICTS
+from staffloom.plans.edits.phone_book import PHONE_BOOK
 from staffloom.plans.migration import staging
 from staffloom.plans.migration.incremental import EMPLOYEE_KEYS, TITLE_KEYS
 from staffloom.plans.migration.loads import WITHHELD, employee_rows, load_table
@@ -19,6 +23,7 @@ from staffloom.plans.migration.locations import (
 )
 from staffloom.plans.migration.rekeying import FORMER_KEYS, remember_keys
 from staffloom.plans.migration.selection import DEFAULT_RULES, Rules
+from staffloom.plans.migration.settings import Settings, continued_settings, start_with
 from staffloom.plans.migration.staging_area import StagingArea
 from staffloom.schemas import staff
 from staffloom.schemas.legacy import MIGRATION_SOURCES
@@ -33,7 +38,17 @@ LOAD_VIOLATIONS = Table(
 )
 
 # Tables that speak of one migration's keys and would be wrong for the next.
-_BYPRODUCTS = (LOCATION_EXCEPTIONS, LOAD_VIOLATIONS, EMPLOYEE_KEYS, TITLE_KEYS)
+_BYPRODUCTS = (
+    LOCATION_EXCEPTIONS,
+    LOAD_VIOLATIONS,
+    EMPLOYEE_KEYS,
+    TITLE_KEYS,
+    DECIDING_CHANGES,
+    REFUSED_CONTACT_CHANGES,
+    CONTACT_HISTORY,
+    PHONE_BOOK,
+    PHONE_CONFLICTS,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -42,45 +57,51 @@ def migrate(
     spark: SparkSession,
     source_folder: str,
     target_folder: str,
-    rules: Rules = DEFAULT_RULES,
+    rules: Rules | None = None,
     resume: bool = False,
-    all_or_nothing: bool = False,
+    all_or_nothing: bool | None = None,
 ) -> DataFrame:
     """Migrate the extracts in one folder into a database in another, and count what was stored."""
     database = Database(spark, target_folder)
     Migration(Extracts(spark, source_folder), database, rules, all_or_nothing).run(resume)
-    return commit_summary(database) if all_or_nothing else load_summary(database)
+    summary = commit_summary if continued_settings(database).all_or_nothing else load_summary
+    return summary(database)
 
 
 class Migration:
     """The steps of a migration. All progress lives in the database, none in this object.
 
     By default a row that breaks a constraint is quarantined and the rest are loaded. With
-    ``all_or_nothing`` it fails its table's whole load, and the other tables go on.
+    ``all_or_nothing`` it fails its table's whole load, and the other tables go on. No table may
+    then depend on another's fate, so ``merge_locations`` is left as a step of its own.
     """
 
     def __init__(
         self,
         sources: Extracts,
         database: Database,
-        rules: Rules = DEFAULT_RULES,
-        all_or_nothing: bool = False,
+        rules: Rules | None = None,
+        all_or_nothing: bool | None = None,
     ):
         self.database = database
-        self.staged = StagingArea(sources, database, rules)
+        self.staged = StagingArea(sources, database, rules or DEFAULT_RULES)
         self._spark = database.spark
         self._sources = sources
-        self._all_or_nothing = all_or_nothing
+        self._requested = rules, all_or_nothing
+        self._all_or_nothing = bool(all_or_nothing)
 
     def run(self, resume: bool = False) -> None:
         """Rebuild the migrated tables, or with ``resume`` finish those that aren't done.
 
-        Tables that the migration doesn't own are left alone.
+        A resumed migration takes its settings from storage. Hand-kept tables are left alone.
         """
-        if not (resume and self.staged.has_employees()):
+        if resume and self.staged.has_employees():
+            settings = continued_settings(self.database, *self._requested)
+            self.staged.rules, self._all_or_nothing = settings
+        else:
             self.start()
         self.load(*MIGRATED_TABLES)
-        if not locations_are_merged(self.database):
+        if not self._all_or_nothing and not locations_are_merged(self.database):
             self.merge_locations()
         if self._all_or_nothing and not self.database.exists(LOAD_VIOLATIONS):
             self._report_violations()
@@ -98,6 +119,7 @@ class Migration:
         self.staged.clear()
         for table in (*MIGRATED_TABLES, *_BYPRODUCTS):
             self.database.drop(table)
+        start_with(self.database, Settings(self.staged.rules, self._all_or_nothing))
         create = partial(self._for_each, self.database.create, MIGRATED_TABLES)
         run_together(self._spark, [self.staged.employees, self.staged.locations, create])
 
@@ -127,13 +149,13 @@ class Migration:
             case staff.TITLE:
                 return staged.titles()
             case staff.USER_ACCOUNT:
-                return staging.stage_users(staged.employees())
+                return staging.stage_users(staged.parents())
             case staff.ALIAS:
-                return staging.stage_aliases(staged.employees())
+                return staging.stage_aliases(staged.parents())
             case staff.ENTRY:
                 return staging.stage_entries(staged.employees())
             case staff.CONTACT:
-                return staging.stage_contacts(staged.employees())
+                return staging.stage_contacts(staged.parents())
             case staff.LOCATION:
                 return staged.locations()
             case staff.CONTACT_TYPE:

@@ -277,3 +277,71 @@ LEFT JOIN stored_location USING (location_id)
 LEFT JOIN stored_user_account USING (employee_id)
 LEFT JOIN stored_entry USING (employee_id)
 """
+
+
+def as_of_later(sql: str) -> str:
+    """The same SQL over the later employee extract and the directory with its additions."""
+    directory = "(FROM directory_export UNION ALL FROM directory_additions)"
+    sql = sql.replace("legacy_employee", "legacy_employee_later")
+    return sql.replace("directory_export", directory)
+
+
+_PROFILE_TEXT = (
+    *("first_name", "last_name", "mail", "title"),
+    *("department_name", "location_name", "username", "alias"),
+)
+
+# What each stored employee's keys lead to, with legacy ids in place of the keys.
+_PROFILES = f"""{WITH_MIGRATED}
+SELECT own.old_id, e.first_name, e.last_name, e.mail, boss.old_id AS boss_id, t.title,
+       d.department_name, location_name, u.username, a.alias, entry_date AS hire_date
+FROM stored_employee e
+LEFT JOIN stored_title t USING (title_id)
+LEFT JOIN stored_department d USING (department_id)
+LEFT JOIN stored_location USING (location_id)
+LEFT JOIN stored_user_account u USING (employee_id)
+LEFT JOIN stored_alias a USING (employee_id)
+LEFT JOIN stored_entry USING (employee_id)
+JOIN staged own USING (employee_id)
+LEFT JOIN staged boss ON boss.employee_id = e.manager_id
+"""
+
+
+def _keyed_profiles(profiles: str, contacts: str) -> str:
+    return f"""
+SELECT p.*, boss.employee_id AS manager_id, coalesce(listed, []) AS contacts,
+       ({", ".join(map(folded, _PROFILE_TEXT))}, manager_id, hire_date, contacts) AS comparable
+FROM ({profiles}) p
+JOIN employee_keys own ON own.id = p.old_id
+LEFT JOIN employee_keys boss ON boss.id = p.boss_id
+LEFT JOIN (SELECT employee_id,
+                  list(struct_pack(contact_id, contact_type_id, contact) ORDER BY contact_type_id)
+                      AS listed
+           FROM {contacts} GROUP BY employee_id) c ON c.employee_id = own.employee_id
+"""
+
+
+SYNC_HR_DATABASE = f"""
+WITH employee_keys AS (
+    SELECT id, row_number() OVER (ORDER BY min(run), id) AS employee_id
+    FROM (SELECT id, 1 AS run FROM ({STAFF}) UNION ALL SELECT id, 2 FROM ({as_of_later(STAFF)}))
+    GROUP BY id),
+earlier_contacts AS ({LOAD_CONTACTS}),
+later_contacts AS (
+    SELECT coalesce(e.contact_id, (SELECT count(*) FROM earlier_contacts) + row_number() OVER (
+               PARTITION BY e.contact_id ORDER BY employee_id, contact_type_id)) AS contact_id,
+           employee_id, contact_type_id, p.contact
+    FROM ({as_of_later(VALID_PHONES)}) p
+    SEMI JOIN ({as_of_later(STAFF)}) USING (id)
+    JOIN employee_keys USING (id)
+    LEFT JOIN earlier_contacts e USING (employee_id, contact_type_id)),
+earlier AS ({_keyed_profiles(_PROFILES, "earlier_contacts")}),
+later AS ({_keyed_profiles(as_of_later(_PROFILES), "later_contacts")})
+SELECT old_id, employee_id,
+       CASE WHEN e.old_id IS NULL THEN 'inserted' WHEN l.old_id IS NULL THEN 'deleted'
+            WHEN e.comparable IS DISTINCT FROM l.comparable THEN 'updated'
+            ELSE 'unchanged' END AS action,
+       l.first_name, l.last_name, l.mail, l.manager_id, l.title, l.department_name,
+       l.location_name, l.username, l.alias, l.hire_date, l.contacts
+FROM earlier e FULL JOIN later l USING (old_id) JOIN employee_keys ON id = old_id
+"""

@@ -13,7 +13,7 @@ from staffloom.functions.text import capitalize_first
 from staffloom.operators.dimensions import extract_dimension
 from staffloom.operators.joins import join_skewed, where_listed
 from staffloom.operators.ordering import (
-    last_child_number,
+    last_child_numbers,
     number_in_ranges,
     number_rows,
     tally_children,
@@ -59,7 +59,13 @@ def with_tallies(staff: DataFrame) -> DataFrame:
         children["alias_tally"] = F.expr("int(alias is not null)")
     if "username" in staff.columns:
         children["user_tally"] = F.expr("int(username is not null)")
-    return tally_children(staff, children)
+    return tally_children(staff, ["old_id"], children)
+
+
+def with_child_keys(staged: DataFrame) -> DataFrame:
+    """Turn the tallies of stored employees into the keys of their last child rows."""
+    tallies = [name for name in staged.columns if name.endswith("_tally")]
+    return last_child_numbers(staged, tallies) if tallies else staged
 
 
 def stage_employees(
@@ -87,7 +93,7 @@ def stage_employees(
     linkable = staff.withColumn("payroll_key", rules.comparable("payroll_id"))
     keyed = with_tallies(clean_staff(join_skewed(linkable, accounts, "payroll_key"), staff))
     # What only widens the rows comes after their shuffles.
-    rows = join_skewed(keyed, names, "dept_id").withColumn("object_guid", guid_text("object_guid"))
+    rows = keyed.join(names, "dept_id", "left").withColumn("object_guid", guid_text("object_guid"))
     return TALLIED_EMPLOYEE.conform(rows.fillna({"account_matches": 0}))
 
 
@@ -119,13 +125,13 @@ def stage_departments(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def stage_contacts(staged: DataFrame) -> DataFrame:
-    """One row per valid phone of the staged employees, keyed in order of employee and type."""
+    """One row per valid phone of employees ``with_child_keys``, keyed by employee and type."""
     phones = []
     for kind, name in STAGED_PHONE_COLUMNS.items():
         later = (column for other, column in STAGED_PHONE_COLUMNS.items() if other > kind)
         phones += [F.expr(f"{kind}L"), F.col(name), count_valid_numbers(later)]
     stacked = F.stack(F.lit(len(STAGED_PHONE_COLUMNS)), *phones)
-    last_key = last_child_number(staged, "contact_tally").alias("last_key")
+    last_key = F.col("contact_tally").alias("last_key")
     return (
         staged.select("employee_id", last_key, stacked.alias("contact_type_id", "contact", "later"))
         .withColumn("contact_id", F.expr("last_key - later"))
@@ -140,14 +146,14 @@ def stage_contact_types(spark: SparkSession) -> DataFrame:
 
 
 def stage_aliases(staged: DataFrame) -> DataFrame:
-    """The staged employees' nicknames, empty ones included."""
-    key = last_child_number(staged, "alias_tally").alias("alias_id")
+    """The nicknames of employees ``with_child_keys``, empty ones included."""
+    key = F.col("alias_tally").alias("alias_id")
     return staged.where("alias is not null").select(key, "employee_id", "alias", "old_id")
 
 
 def stage_users(staged: DataFrame) -> DataFrame:
-    """The logins of the staged employees who have one."""
-    key = last_child_number(staged, "user_tally").alias("user_id")
+    """The logins of those employees ``with_child_keys`` who have one."""
+    key = F.col("user_tally").alias("user_id")
     users = staged.where("username is not null")
     return users.select(key, "employee_id", "username", "object_guid")
 

@@ -37,9 +37,12 @@ class StagingArea:
         self._sources = sources
         self._database = database
         self._locks = {table.name: Lock() for table in STAGING_TABLES}
+        self._keying = Lock()
+        self._parents: DataFrame | None = None
 
     def clear(self) -> None:
         """Drop whatever an earlier migration staged."""
+        self._parents = None
         for table in STAGING_TABLES:
             self._database.drop(table)
 
@@ -52,6 +55,13 @@ class StagingArea:
         sources = map(self._sources.read, (LEGACY_EMPLOYEE, LEGACY_DEPARTMENT, DIRECTORY_EXPORT))
         return self._stored(TALLIED_EMPLOYEE, lambda: staging.stage_employees(*sources, self.rules))
 
+    def parents(self) -> DataFrame:
+        """The staged employees with the keys of their child rows, worked out once for all kinds."""
+        with self._keying:
+            if self._parents is None:
+                self._parents = staging.with_child_keys(self.employees())
+            return self._parents
+
     def locations(self) -> DataFrame:
         """The staged sites, with their legacy ids."""
         sources = map(self._sources.read, (LEGACY_EMPLOYEE, LEGACY_LOCATION))

@@ -1,5 +1,7 @@
 """The four sources of the migration: three legacy HR tables and the directory export."""
 
+from dataclasses import replace
+
 from staffloom.schemas.table import Table
 
 LEGACY_EMPLOYEE = Table(
@@ -75,3 +77,9 @@ DIRECTORY_EXPORT = Table(
 )
 
 MIGRATION_SOURCES = (LEGACY_EMPLOYEE, LEGACY_DEPARTMENT, LEGACY_LOCATION, DIRECTORY_EXPORT)
+
+# A second full extract of the employees, and the directory entries created by then.
+LEGACY_EMPLOYEE_LATER = replace(LEGACY_EMPLOYEE, name="legacy_employee_later")
+DIRECTORY_ADDITIONS = replace(DIRECTORY_EXPORT, name="directory_additions")
+
+LATER_SOURCES = (LEGACY_EMPLOYEE_LATER, DIRECTORY_ADDITIONS)

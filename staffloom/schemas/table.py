@@ -47,6 +47,12 @@ class Table:
             *(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items())
         )
 
+    def by_position(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as the declared columns and types, matched by order whatever their names."""
+        if len(rows.columns) != len(self.columns):
+            raise SchemaMismatch(f"{self.name} takes {len(self.columns)} values: {rows.columns}")
+        return self.conform(rows.toDF(*self.columns))
+
     def verify(self, found: Mapping[str, str]) -> None:
         """Raise unless the column types ``found`` include every declared one."""
         problems = [

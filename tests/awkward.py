@@ -53,9 +53,23 @@ def awkward_tables(seed=0, people=240):
         "answer_changes": _feed(rng, people, _answer_change),
         "contact_changes": _feed(rng, 2 * people, _contact_change),
         "lookup_requests": _feed(rng, 2 * people, _request),
+        **_a_quarter_later(rng, employees, ids),
     }
 
 
+def _a_quarter_later(rng, employees, ids):
+    """Some rows are gone, some are new, and many have new values or only a new spelling."""
+    new_ids = sorted(set(rng.sample(range(4 * len(ids)), len(ids) // 5)) - set(ids))
+    hires = [_employee(rng, id, ids + new_ids) for id in new_ids]
+    later = []
+    for person in rng.sample(employees, len(employees) * 9 // 10):
+        changes = rng.sample([*_employee(rng, person["id"], ids + new_ids).items()], 4)
+        respelled = {"title": person["title"] and f"{person['title'].upper()} "}
+        later.append(person | rng.choice([{}, {}, respelled, dict(changes), dict(changes)]))
+    additions = _directory(rng, hires + rng.sample(employees, 20))[1:]
+    return {"legacy_employee_later": later + hires, "directory_additions": additions}
+
+
 def _mostly(rng, usual, odd, share=0.33):
     return rng.choice(odd) if rng.random() < share else usual
 

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from staffloom.schemas.feeds import ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS
-from staffloom.schemas.legacy import MIGRATION_SOURCES
+from staffloom.schemas.legacy import LATER_SOURCES, MIGRATION_SOURCES
 from staffloom.schemas.staff import HAND_KEPT_TABLES
 
-EXTRACTS = (*MIGRATION_SOURCES, *HAND_KEPT_TABLES, ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS)
+FEEDS = (ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS)
+EXTRACTS = (*MIGRATION_SOURCES, *LATER_SOURCES, *HAND_KEPT_TABLES, *FEEDS)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

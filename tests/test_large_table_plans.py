@@ -17,6 +17,8 @@ NAMES = (
     "employee_typed_contacts",
     "pivot_contacts_by_type",
     "join_hr_to_directory",
+    "directory_attribute_drift",
+    "merge_later_phones",
     "number_employee_roster",
     "contact_history",
 )

@@ -1,22 +1,59 @@
-"""What follows a first migration: loading new hires, and rekeying answers after a reload."""
+"""What follows a first migration: new hires, later snapshots, and rekeying after a reload."""
 
 import pytest
 
+from staffloom.parallel import run_together
 from staffloom.plans.audits.integrity import migration_exclusions
 from staffloom.plans.audits.reconciliation import reconcile_migration
 from staffloom.plans.directory.profiles import employee_directory
+from staffloom.plans.edits.later_phones import PHONE_CONFLICTS, merge_later_phones
+from staffloom.plans.edits.statements import update_by_key
 from staffloom.plans.migration.new_hires import NewHireLoad
 from staffloom.plans.migration.rekeying import FORMER_KEYS, rekey_answers, unowned
 from staffloom.plans.migration.runner import Migration
+from staffloom.plans.migration.selection import Rules
+from staffloom.plans.migration.sync import Sync, later_sources
 from staffloom.schemas import staff
 from staffloom.schemas.legacy import LEGACY_EMPLOYEE
+from staffloom.schemas.staging import STAGED_EMPLOYEE, STAGED_LOCATION
 from staffloom.sources.database import Database, MissingTable
 from staffloom.sources.extracts import Extracts
 from tests.builders import account, bag, employee, files_under, frame, write_extracts
-from tests.company import company_tables
+from tests.company import HELP_DESK, company_tables
 from tests.crashes import CrashingDatabase
 
 
+def folded(value):
+    return value.lower().rstrip(" ") if isinstance(value, str) else value
+
+
+def meanings(database):
+    """For each key column, what each of its keys stands for."""
+    tables = (
+        (database.read(STAGED_EMPLOYEE), "old_id"),
+        (database.read(STAGED_LOCATION), "old_location_id"),
+        (database.read_offered(staff.TITLE), "title"),
+        (database.read(staff.DEPARTMENT), "department_number", "department_name"),
+        (database.read(staff.CONTACT), "employee_id", "contact_type_id"),
+        *((database.read_offered(t), "employee_id") for t in (staff.USER_ACCOUNT, staff.ALIAS)),
+        (database.read(staff.ENTRY), "employee_id"),
+    )
+    found = {}
+    for rows, *columns in tables:
+        found[rows.columns[0]] = {row[0]: resolved(row, columns, found) for row in rows.collect()}
+    return found | {"manager_id": found["employee_id"]}
+
+
+def resolved(row, columns, keys):
+    return tuple((keys[name].get if name in keys else folded)(row[name]) for name in columns)
+
+
+def without_keys(database):
+    """The stored and quarantined rows of each table, with each key replaced by its meaning."""
+    keys, offered = meanings(database), map(database.read_offered, staff.MIGRATED_TABLES)
+    return [bag([resolved(row, rows.columns, keys) for row in rows.collect()]) for rows in offered]
+
+
 @pytest.fixture
 def grown(spark, tmp_path):
     """The company with three hires, the first of whom the legacy system always named as a boss."""
@@ -70,9 +107,84 @@ def test_loading_in_parts_changes_no_value(spark, folders, database, small_range
     Migration(sources, at_once).run()
 
     assert reconcile_migration(employees, database).where("outcome = 'changed'").isEmpty()
-    for table in staff.MIGRATED_TABLES:
+    assert without_keys(database) == without_keys(at_once)
+    for table in staff.MIGRATED_TABLES[1:]:
         keys, expected = (bag(each.read_offered(table), *table.key) for each in (database, at_once))
-        assert keys == expected or (table == staff.EMPLOYEE and len(keys) == len(expected))
+        assert keys == expected
+
+
+def test_new_hires_follow_the_stored_rules_and_leave_a_hand_set_manager(spark, grown, database):
+    before = grown.read(LEGACY_EMPLOYEE).where("id between 101 and 110")
+    Migration(grown.substituting(LEGACY_EMPLOYEE, before), database, Rules(organization_id=5)).run()
+    update_by_key(database, staff.EMPLOYEE, spark.sql("select 1 as employee_id, 3 as manager_id"))
+    NewHireLoad(grown, database).run()
+    stored = database.read(staff.EMPLOYEE).where("employee_id in (1, 7)")
+    assert bag(stored, "manager_id", "organization_id") == bag([(3, 5), (None, 5)])
+
+
+def test_a_sync_equals_a_fresh_migration_and_keeps_all_keys(spark, folders, database, monkeypatch):
+    sources = Extracts(spark, folders["awkward"])
+    later, fresh = later_sources(sources), Database(spark, f"{database.root}-fresh")
+    run_together(spark, [Migration(sources, database).run, Migration(later, fresh).run])
+    before = meanings(database)
+
+    def crash_on_contacts(self, table, checked):
+        if table == staff.CONTACT:
+            raise OSError("lost the cluster")
+        load(self, table, checked)
+
+    load = Database.load
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Database, "load", crash_on_contacts)
+        Sync(later, database).run()
+    Sync(later, database).run()
+
+    assert without_keys(database) == without_keys(fresh)
+    for key, after in meanings(database).items():
+        both = {*before[key].items(), *after.items()}
+        assert len(both) == len(dict(both)) == len({meaning for _, meaning in both})
+    files = files_under(database.root)
+    assert Sync(later, database).run().where("action <> 'unchanged'").isEmpty()
+    assert files_under(database.root) == files
+
+
+def test_the_key_of_a_deleted_row_is_never_given_out_again(spark, company, grown, editable):
+    fewer = company.substituting(LEGACY_EMPLOYEE, company.read(LEGACY_EMPLOYEE).where("id < 104"))
+    assert bag(Sync(fewer, editable).run(), "old_id", "action") == bag(
+        [(101, "unchanged"), (102, "unchanged"), (103, "unchanged"), (105, "deleted")]
+    )
+    hired = grown.substituting(LEGACY_EMPLOYEE, grown.read(LEGACY_EMPLOYEE).where("id < 104"))
+    NewHireLoad(hired, editable).run()
+    assert bag(editable.read(staff.CONTACT).where("contact_id > 4")) == {(6, 7, "5125550107", 2): 1}
+    assert bag(editable.read(staff.TITLE)) == bag([(2, "Director"), (3, "Engineer"), (4, "Chair")])
+
+
+def test_later_phones_apply_only_where_nobody_edited_the_slot(spark, editable):
+    edits = [(2, 2, "5125550777", 2), (20, 3, "5125550133 ", 2), (21, 3, None, 2)]
+    editable.upsert(staff.CONTACT, frame(spark, staff.CONTACT, edits))
+    changed = company_tables(
+        p101={"business_phone": "5125550100", "esc_alt2": " 5125550115", "status": "T"},
+        p102={"mobile": "5125550888", "esc_primary": "0"},
+        p103={"mobile": "5125550133"},
+    )
+    later = frame(spark, LEGACY_EMPLOYEE, changed["legacy_employee"]).where("id <> 104")
+    merged = merge_later_phones(editable, editable.read(STAGED_EMPLOYEE), later)
+    assert bag(merged, "employee_id", "contact_type_id", "outcome") == bag(
+        [
+            (1, 1, "updated"),
+            (1, 5, "inserted"),
+            (2, 2, "conflict"),
+            (2, 3, "deleted"),
+            (3, 2, "agreed"),
+        ]
+    )
+
+    merge_later_phones(editable, editable.read(STAGED_EMPLOYEE), later)
+    untouched = [(4, 3, HELP_DESK, 4), (5, 4, "5125550114", 1), *edits]
+    assert bag(editable.read(staff.CONTACT)) == bag(
+        [(1, 1, "5125550100", 1), (22, 1, "5125550115", 5), *untouched]
+    )
+    assert bag(editable.read(PHONE_CONFLICTS)) == {(2, 2, "5125550122", "5125550888"): 1}
 
 
 def test_new_hires_need_a_finished_migration(company, database):

@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from staffloom import commands
 from staffloom.plans.audits.reconciliation import reconcile_migration
 from staffloom.plans.edits.statements import update_by_key
 from staffloom.plans.migration import runner
@@ -8,6 +9,7 @@ from staffloom.plans.migration.incremental import register_new_hires, registered
 from staffloom.plans.migration.locations import LOCATION_EXCEPTIONS
 from staffloom.plans.migration.runner import LOAD_VIOLATIONS, Migration, migrate
 from staffloom.plans.migration.selection import Rules, staff_accounts
+from staffloom.plans.migration.settings import SettingsMismatch
 from staffloom.plans.migration.staging import stage_employees, stage_titles
 from staffloom.schemas import staff
 from staffloom.schemas.legacy import (
@@ -123,10 +125,30 @@ def test_all_or_nothing_fails_whole_statements(spark, tmp_path, database):
 
     assert bag(summary.where("not committed")) == bag([("alias", 2, 1, False, 0)])
     assert bag(database.read(LOAD_VIOLATIONS)) == bag([("alias", 1, "too_wide")])
-    assert bag(database.read(LOCATION_EXCEPTIONS)) == bag([(2, "conflict"), (3, "conflict")])
+    assert not database.exists(LOCATION_EXCEPTIONS)
+    exceptions = commands.merge_locations(spark, database.root)
+    assert bag(exceptions) == bag([(2, "conflict"), (3, "conflict")])
     assert bag(database.read(staff.EMPLOYEE), "location_id") == {(None,): 4}
 
 
+def test_a_failed_load_of_logins_affects_no_other_table(spark, company, tmp_path):
+    too_wide = company.read(DIRECTORY_EXPORT).replace("User101", "u" * 1001)
+    sound, failed = (Database(spark, str(tmp_path / name)) for name in ("sound", "failed"))
+    Migration(company, sound, all_or_nothing=True).run()
+    Migration(company.substituting(DIRECTORY_EXPORT, too_wide), failed, all_or_nothing=True).run()
+    expected, found = contents(sound), contents(failed)
+    assert [name for name in found if found[name] != expected[name]] == ["user_account"]
+
+
+def test_a_resumed_migration_keeps_the_settings_it_began_with(company, database):
+    Migration(company, database, Rules(organization_id=5)).start()
+    for contrary in ({"rules": Rules()}, {"all_or_nothing": True}):
+        with pytest.raises(SettingsMismatch):
+            Migration(company, database, **contrary).run(resume=True)
+    Migration(company, database).run(resume=True)
+    assert bag(database.read(staff.EMPLOYEE), "organization_id") == {(5,): 4}
+
+
 def test_a_missing_source_column_stops_before_anything_is_dropped(spark, tmp_path, editable):
     sources = Extracts(spark, write_extracts(tmp_path / "sources", company_tables()))
     path = sources.path(LEGACY_EMPLOYEE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staffloom.operators.ordering import (
     GroupOrder,
-    last_child_number,
+    last_child_numbers,
     number_in_ranges,
     number_rows,
     number_within,
@@ -67,10 +67,11 @@ def test_children_are_numbered_from_stored_parents_in_any_layout(spark):
     rows = sorted_rows()
     parents = frame(spark, ROWS, rows).repartition(3)
     tallies = {"many": F.greatest("amount", F.lit(0)), "few": F.isnull("name").cast("int")}
-    numbered = tally_children(number_in_ranges(parents, "n", parents.select(*ORDER)), tallies)
+    numbered = number_in_ranges(parents, "n", parents.select(*ORDER))
+    numbered = tally_children(numbered, ORDER, tallies)
     stored = materialize(numbered.repartition(5, "id"))
 
-    found = stored.select("id", "n", *(last_child_number(stored, tally) for tally in tallies))
+    found = last_child_numbers(stored, list(tallies)).select("id", "n", *tallies)
     many = accumulate(max(row[3], 0) for row in rows)
     few = accumulate(int(row[0] is None) for row in rows)
     ids = [row[2] for row in rows]

@@ -14,6 +14,7 @@ from staffloom.plans.edits.contacts import (
     apply_contact_changes,
     edited_contacts,
 )
+from staffloom.plans.migration.runner import Migration
 from staffloom.schemas.feeds import ANSWER_CHANGES, CONTACT_CHANGES, LOOKUP_REQUESTS
 from staffloom.schemas.staff import ANSWER_LONG, CONTACT
 from staffloom.streaming import edits, lookups, sessions, takeover
@@ -87,6 +88,16 @@ def test_the_contact_stream_can_take_over_from_a_batch_run(spark, database, land
     assert bag(edited_contacts(database)) == bag(replay_contacts([], batch + late)[0])
 
 
+def test_no_streamed_contact_comes_back_after_a_reload(company, editable, landing):
+    for id, number in ((1, "5125550901"), (2, "5125550902")):
+        if id == 2:
+            Migration(company, editable).run()
+        landing.deliver(CONTACT_CHANGES, [(id, START, "insert", 900, id, number, 1)])
+        landing.run(edits.follow_contact_changes, editable, CONTACT_CHANGES)
+    assert bag(editable.read(CONTACT).where("contact_id = 900")) == {(900, 2, "5125550902", 1): 1}
+    assert editable.read(REFUSED_CONTACT_CHANGES).isEmpty()
+
+
 def test_a_late_answer_update_never_undoes_a_newer_one(spark, database, landing):
     database.replace(ANSWER_LONG, frame(spark, ANSWER_LONG, TABLES["answer_long"]))
     run_with_a_crash(landing, edits.follow_answer_updates, database, ANSWER_CHANGES, ANSWER_LONG)
@@ -174,6 +185,9 @@ def test_edits_pair_up_whichever_arrives_first(database, landing):
     for half in (0, 1):
         for feed in feeds:
             landing.deliver(feed, TABLES[feed.name][half::2])
+        crashing = CrashingDatabase(database, (takeover.PAIRED_EDITS, takeover.SEEN_EDITS)[half])
+        with pytest.raises(StreamingQueryException, match="crashed"):
+            landing.run(takeover.alert_on_paired_edits, crashing, *feeds)
         landing.run(takeover.alert_on_paired_edits, database, *feeds)
     expected = [
         (answer[4], answer[0], contact[0], answer[1], contact[1])
