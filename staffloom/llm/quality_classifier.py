@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from staffloom.llm.columns import text_bytes
 from staffloom.llm.hashing import lengthen, ngram_hashes, present_buckets, starts_run, word_hashes
-from staffloom.llm.runtime import row_udf
-from staffloom.llm.sampling import labelled_sample
+from staffloom.llm.runtime import row_udf, settle
+from staffloom.llm.sampling import first_that_fit, labelled_sample
 from staffloom.llm.svm import NaiveBayesSvm, fit_sigmoid, sigmoid
 
 FEATURE_BITS = 20
 MAX_TRAINING_ROWS = 6_000
+MAX_TRAINING_BYTES = 64 * 2**20
 CALIBRATION_FOLDS = 3
 
 # A text's outline has one mark per run of small letters, capitals or digits.
@@ -62,9 +63,12 @@ def ngram_features(text: bytes) -> np.ndarray:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
 ) -> QualityModel:
-    """Fit on the features of at most ``max_training_rows`` labelled documents.
+    """Fit on a sample of labelled documents, bounded in rows and in the bytes of their features.
 
     ``labels`` has two columns: a ``doc_id``, and 1 for good or 0 for bad. Probabilities are
     calibrated on margins from models that didn't see the example. With labels of one kind every
@@ -72,7 +76,9 @@ def fit_quality_model(
     """
     features = row_udf(lambda text: ngram_features(text).tobytes(), "binary")(text_bytes())
     sample = labelled_sample(docs, labels, max_training_rows)
-    rows = sorted(sample.select("draw", F.col("label").cast("int") != 0, features).collect())
+    is_good = (F.col("label").cast("int") != 0).alias("good")
+    sample = settle(sample.select("draw", is_good, features.alias("features")))
+    rows = sorted(first_that_fit(sample, F.length("features"), max_training_bytes).collect())
     examples = [np.frombuffer(packed, np.int32) for _, _, packed in rows]
     good = np.array([label for _, label, _ in rows], bool)
 

@@ -1,6 +1,6 @@
 """Bounded, repeatable samples of labelled documents, on which the classifiers are fitted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.llm.columns import whole_text
@@ -36,5 +36,14 @@ def labelled_sample(
     )
 
 
-def _least(name: str):
+def first_that_fit(sample: DataFrame, size: Column, budget: int) -> DataFrame:
+    """The first rows of a stored ``sample``, by ``draw``, whose sizes sum to at most ``budget``."""
+    for draw, own_size in sorted(sample.select("draw", size).collect()):
+        budget -= own_size
+        if budget < 0:
+            return sample.where(F.col("draw") < draw)
+    return sample
+
+
+def _least(name: str) -> Column:
     return F.min(name).alias(name)

@@ -8,7 +8,7 @@ import pytest
 from staffloom.llm.decision_list import learn_rules
 from staffloom.llm.quality_classifier import fit_quality_model, score_quality
 from staffloom.llm.quality_rules import apply_quality_rules, fit_quality_rules
-from staffloom.llm.sampling import labelled_sample
+from staffloom.llm.sampling import first_that_fit, labelled_sample
 from staffloom.llm.svm import dual_coordinate_descent, fit_sigmoid, log_count_ratios, sigmoid
 from staffloom.sources.literals import literal_rows
 from tests.builders import bag
@@ -47,7 +47,8 @@ def labels_of(spark, rows):
 def corpus(spark):
     """400 documents, of which only the first 300 are labelled, and odd rows."""
     rows = [(n, text_of(n)) for n in range(400)] + [*ODD_ROWS, (999, prose(0, 100_000))]
-    labels = [(n, int(is_good(n))) for n in range(300)] + [(5, 1), (None, 0), (301, None), (5000, 0)]
+    labels = [(n, int(is_good(n))) for n in range(300)]
+    labels += [(5, 1), (None, 0), (301, None), (5000, 0)]
     return with_clashing_columns(documents(spark, rows)), labels_of(spark, labels)
 
 
@@ -55,7 +56,8 @@ def test_the_classifier_is_right_on_held_out_texts(corpus):
     docs, labels = corpus
     scored = score_quality(docs, fit_quality_model(docs, labels)).collect()
     assert len(scored) == 401 + len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scored)
-    assert all((row.score > 0.5) == is_good(row.doc_id) for row in scored if row.doc_id in range(400))
+    ordinary = [row for row in scored if row.doc_id in range(400)]
+    assert all((row.score > 0.5) == is_good(row.doc_id) for row in ordinary)
     assert len({row.score for row in scored if not row.text}) == 1
     assert_clashing_columns_survive(scored, replaced=["score"])
 
@@ -119,6 +121,11 @@ def test_a_sample_is_bounded_repeatable_and_can_be_balanced(spark):
     assert 35 < sum(doc_id % 10 == 0 for (doc_id,) in first) < 65
 
 
+def test_a_sample_can_be_cut_to_a_size_budget(spark):
+    sample = spark.range(10).selectExpr("double(id) as draw", "id as size")
+    assert [first_that_fit(sample, sample["size"], n).count() for n in (0, 9, 45)] == [1, 4, 10]
+
+
 def test_covering_finds_conjunctions_and_prunes_away_noise():
     rng = np.random.default_rng(0)
     examples = {name: rng.random(4000) for name in "abcd"}
