@@ -84,7 +84,7 @@ class _Codec:
     def _pre_tokens(self, text: str) -> list[str]:
         if text.isascii() or "".join(text.split()).isprintable():
             return self._pattern.findall(text)
-        # The fast engine knows letters too new for the tokenizer libraries, which call them symbols.
+        # The fast engine knows letters so new that the tokenizer libraries take them for symbols.
         return [match for match, _ in self._exact_split.pre_tokenize_str(text)]
 
     def _merge(self, pre_tokens: list[str]) -> list[list[int]]:

@@ -43,7 +43,7 @@ def stripped(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing ``value`` once even if ``body`` reads it for each array element."""
+    """``body(value)``, computing ``value`` once even if ``body`` reads it for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -97,7 +97,7 @@ class FilterBits:
 
 @dataclass(frozen=True)
 class CountFilter:
-    """A filter of ``shard_count`` shards, as a table of ``shard`` and ``bits`` that can be stored."""
+    """A filter of ``shard_count`` shards, as a storable table of ``shard`` and ``bits``."""
 
     shards: DataFrame
     shard_count: int
@@ -167,7 +167,8 @@ class CountFilter:
             return pa.table({"key": asked["key"], "level": levels.astype(np.int32)})
 
         requests = keys.select("key").distinct().select("key", shard).groupBy("shard")
-        return requests.cogroup(self.shards.groupBy("shard")).applyInArrow(read, "key long, level int")
+        meetings = requests.cogroup(self.shards.groupBy("shard"))
+        return meetings.applyInArrow(read, "key long, level int")
 
 
 def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:

@@ -42,7 +42,7 @@ class LanguageIdentifier:
     weights: np.ndarray
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text, and its softmax share against all others and none."""
+        """Each text's likeliest language, and its softmax share against the others and none."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         logits = _SHARPNESS * self.ngrams.product(texts, self.weights)

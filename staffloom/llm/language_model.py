@@ -136,7 +136,7 @@ def ngram_keys(texts: pa.Array, order: int) -> np.ndarray:
 def _ending_ngrams(
     tokens: np.ndarray, bounds: np.ndarray, order: int
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each n, the n-gram that ends at each token, and whether its text is long enough for it."""
+    """For each n, the n-gram that ends at each token, and whether it fits into that text."""
     before = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
     grams = ngram_hashes(np.append(END.repeat(order), tokens), order)
     return [(keys[order - n :], before >= n - 1) for n, keys in enumerate(grams)]

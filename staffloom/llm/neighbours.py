@@ -38,7 +38,7 @@ def nearest_neighbours(
     trees: int = TREES,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
-    """Each query's ``k`` nearest other vectors that a prefix forest finds, or all if there are fewer.
+    """Each query's ``k`` nearest other vectors that a prefix forest finds; all, if there are fewer.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact cosine; ties go to the
     smaller id. Each true neighbour is found with a probability of at least ``recall`` on any data:
@@ -55,7 +55,7 @@ def exact_neighbours(
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int) -> float:
-    """The share of the true neighbours of ``queries`` that are in ``found``; 1 if there are none."""
+    """The share of the queries' true neighbours that are in ``found``; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     truth = exact_neighbours(vectors, queries, k).join(hits, ["query_id", "vec_id"], "left")
     right, wanted = truth.agg(F.count("hit"), F.count("*")).first()

@@ -71,8 +71,10 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """Each ``sequence_id`` with its ``length``, its ``ids`` padded to ``window``, and the ``offsets``
-    at which its pieces start, from which attention masks can be made."""
+    """Each ``sequence_id`` with its ``length`` and its ``ids``, padded to ``window``.
+
+    ``offsets`` lists where its pieces start, from which attention masks can be made.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     padding = F.lit(np.array([pad_id], TOKEN_ID).tobytes())
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda first, second: F.concat(first, second))
@@ -94,7 +96,8 @@ def _plan_mixture(
         raise ValueError(f"weights must be positive, at most {max_queues}, and sum to at most 1")
     sizes = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
     named_first = F.col("source").isin(list(weights)).desc()
-    own = dict(sorted(sizes.dropna().orderBy(named_first, F.desc("size"), "source").take(max_queues)))
+    largest = sizes.dropna().orderBy(named_first, F.desc("size"), "source").take(max_queues)
+    own = dict(sorted(largest))
     total = tokens.agg(F.sum("doc_tokens")).first()[0] or 0
     totals = {None: total - sum(own.values()), **own}
 
@@ -110,7 +113,8 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     """Look up what each document's queue sends in each window that the document spans."""
     for batch in batches:
-        queues, sizes, ends = (batch[name].to_numpy() for name in ("queue", "doc_tokens", "queue_end"))
+        queues, sizes = batch["queue"].to_numpy(), batch["doc_tokens"].to_numpy()
+        ends = batch["queue_end"].to_numpy()
         starts = ends - sizes
         first = schedule.position(queues, starts) // window
         spans = schedule.position(queues, ends - 1) // window - first + 1
@@ -126,7 +130,8 @@ def _cut(
         offsets = (np.cumsum(taken, axis=1) - taken)[own] + low - served[own]
 
         real = lengths > 0
-        fields = [column[real] for column in (low - starts[docs], lengths, sizes[docs], windows, offsets)]
+        fields = (low - starts[docs], lengths, sizes[docs], windows, offsets)
+        fields = [column[real] for column in fields]
         labels = [batch[name].take(docs[real]) for name in ("doc_id", "source")]
         ids = _split_bytes(batch["ids"], lengths[real] * TOKEN_ID.itemsize)
         yield pa.record_batch([*labels, *fields, ids], ["doc_id", "source", *_PIECE_FIELDS, "ids"])

@@ -16,7 +16,12 @@ _TO_BYTE = {character: byte for byte, character in _TO_CHARACTER.items()}
 _MODEL = {"pieces": 1, "trainer_spec": 2, "normalizer_spec": 3}
 _PIECE = {"piece": 1, "score": 2, "type": 3}
 _TRAINER = {"model_type": 3, "vocab_size": 4}
-_NORMALIZER = {"name": 1, "add_dummy_prefix": 3, "remove_extra_whitespaces": 4, "escape_whitespaces": 5}
+_NORMALIZER = {
+    "name": 1,
+    "add_dummy_prefix": 3,
+    "remove_extra_whitespaces": 4,
+    "escape_whitespaces": 5,
+}
 _UNKNOWN_PIECE = 2
 _BPE_MODEL = 2
 

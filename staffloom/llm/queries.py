@@ -40,7 +40,8 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(5) == 0
     model = fit_quality_model(docs, labels.where(~held_out).select("doc_id", "quality"))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +66,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log10 probability by unigrams and by the n-gram model; a tenth is held out."""
+    """Each document's log10 probability by unigrams and by n-grams, with a tenth held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(10) == 0
     unigrams = Unigrams.count(docs.where(~held_out))

@@ -152,7 +152,7 @@ def _finer_masks(mask: int, parts: int) -> list[int]:
 def _spanning_links(
     max_distance: int, nodes: list[int], parents: list[int], probes: list[int]
 ) -> list[tuple[int, int]]:
-    """Search one tree. Matches are merged as they are found, so there is at most a link per node."""
+    """Search one tree. Matches are merged as they are found, leaving at most a link per node."""
     tree = BkTree(nodes, parents)
     leaders: dict[int, int] = {}
 

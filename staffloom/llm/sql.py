@@ -31,13 +31,15 @@ WITH split AS (
 ), windows AS (
     SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
     SELECT doc_id, word, position,
            passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeated
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS cut
+    SELECT *,
+           bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS cut
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (cut) AS n_removed,

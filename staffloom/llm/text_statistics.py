@@ -33,7 +33,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    return with_fields(docs, let(F.struct(words(text).alias("words"), filled.alias("lines")), counts))
+    split = F.struct(words(text).alias("words"), filled.alias("lines"))
+    return with_fields(docs, let(split, counts))
 
 
 def _repeated_words(all_words: Column) -> Column:
@@ -53,7 +54,7 @@ def _repeated_words(all_words: Column) -> Column:
             | (window["words"] == F.get(ordered, at + 1)["words"]),
         )
         positions = F.transform(
-            repeated, lambda window: F.sequence(window["start"], window["start"] + REPEAT_WINDOW - 1)
+            repeated["start"], lambda start: F.sequence(start, start + REPEAT_WINDOW - 1)
         )
         return F.size(F.array_distinct(F.flatten(positions)))
 

@@ -37,7 +37,7 @@ def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The ``counts`` of each ``token`` in a corpus, their ``total`` and how many are ``distinct``."""
+    """The ``counts`` of each ``token`` of a corpus, their ``total`` and the ``distinct`` ones."""
 
     counts: DataFrame
     total: int
@@ -89,7 +89,8 @@ class Unigrams:
         return with_fields(summed.join(gains, row, "left"), scores).drop(row, head, tail)
 
     def _sum_common(self, limit: int):
-        common = self.counts.orderBy(F.desc("count"), "token").limit(limit).toArrow().sort_by("token")
+        common = self.counts.orderBy(F.desc("count"), "token").limit(limit)
+        common = common.toArrow().sort_by("token")
         # A last entry that counts nothing keeps every search within the arrays.
         tokens = np.append(common["token"].to_numpy(), np.iinfo(np.int64).max)
         counts = np.append(common["count"].to_numpy(), 0)

@@ -29,7 +29,8 @@ def awkward_texts():
     parts = [*" \n\t\r\x00\x1c\x85 　▁Ā�՘\U00011de0😀éß1.'", "  ", "'s", "'LL", "the"]
     jumbles = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(300)]
     anything = ["".join(chr(rng.randrange(0xD800)) for _ in range(50)) for _ in range(50)]
-    return [*jumbles, *anything, "<unk> <|endoftext|>", "a" * 30_001, "=" * 9_999, prose(0, 100_000)]
+    very_long = ["a" * 30_001, "=" * 9_999, prose(0, 100_000)]
+    return [*jumbles, *anything, "<unk> <|endoftext|>", *very_long]
 
 
 @pytest.mark.parametrize("name", [BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
@@ -37,7 +38,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     path = vocabulary_path(name)
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     rows = [*enumerate(awkward_texts()), *ODD_ROWS]
     tokenizer = ByteBpe(spark, path)

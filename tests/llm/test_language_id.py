@@ -21,7 +21,8 @@ def language_of(doc_id):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n % 150, 3 + n % 150, language_of(n)), language_of(n)) for n in range(300)]
-    return fit_language_identifier(with_clashing_columns(documents(spark, rows + ODD_ROWS)), 64, 200)
+    docs = with_clashing_columns(documents(spark, rows + ODD_ROWS))
+    return fit_language_identifier(docs, landmarks=64, max_training_rows=200)
 
 
 def test_held_out_texts_of_any_length_get_their_language(spark, model):

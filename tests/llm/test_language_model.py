@@ -44,6 +44,7 @@ def score_by_brute_force(training, texts, order):
         for end in range(2, len(tokens) + 1):
             counts.update(tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1))
     unigrams = [count for gram, count in counts.items() if len(gram) == 1]
+    smoothed_total = sum(unigrams) + 0.1 * (len(unigrams) + 1)
 
     def rounded(gram):
         low = 2 ** counts[tuple(gram)].bit_length() // 2
@@ -52,7 +53,7 @@ def score_by_brute_force(training, texts, order):
     for text in texts:
         tokens, total = [None, *tokens_of(text)], 0.0
         for end in range(2, len(tokens) + 1):
-            chance = (rounded(tokens[end - 1 : end]) + 0.1) / (sum(unigrams) + len(unigrams) / 10 + 0.1)
+            chance = (rounded(tokens[end - 1 : end]) + 0.1) / smoothed_total
             for n in range(2, min(order, end) + 1):
                 context = rounded(tokens[end - n : end - 1])
                 trust = MAX_TRUST * context / (context + HALF_TRUST_COUNT)
@@ -68,7 +69,8 @@ def test_smoothing_of_true_levels_matches_brute_force(order):
     tokens = [token for text in training for token in tokens_of(text)]
     smoothing = Smoothing(order, Scale(), len(tokens) + 0.1 * (len(set(tokens)) + 1))
     scores = smoothing.log_probabilities(
-        pa.array(texts, pa.binary()), lambda asked: Scale().levels([keys[k] for k in asked.tolist()])
+        pa.array(texts, pa.binary()),
+        lambda asked: Scale().levels([keys[key] for key in asked.tolist()]),
     )
     assert scores == pytest.approx(list(score_by_brute_force(training, texts, order)))
 

@@ -20,7 +20,8 @@ def test_recall_on_vectors_without_any_structure(spark, monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(3000, 32))
     cosines = unit_vectors(vectors) @ unit_vectors(vectors).T
     np.fill_diagonal(cosines, -2)
-    truth = {(query, near) for query in range(0, 3000, 20) for near in np.argsort(-cosines[query])[:5]}
+    nearest = np.argsort(-cosines, axis=1)[:, :5]
+    truth = {(query, near) for query in range(0, 3000, 20) for near in nearest[query]}
 
     table = embeddings(spark, enumerate(vectors))
     queries = table.where("vec_id % 20 = 0")
@@ -34,7 +35,8 @@ def test_recall_on_vectors_without_any_structure(spark, monkeypatch):
 
 def test_clear_neighbours_are_found_from_few_candidates():
     rng = np.random.default_rng(0)
-    units = unit_vectors(rng.normal(size=(400, 32)).repeat(10, axis=0) + rng.normal(0, 0.2, (4000, 32)))
+    centres = rng.normal(size=(400, 32)).repeat(10, axis=0)
+    units = unit_vectors(centres + rng.normal(0, 0.2, centres.shape))
     forest = PrefixForest(np.arange(4000), units)
     for own, labels in enumerate(forest.labels(units[:30])):
         cosines = forest.search(units[own], labels, 5, 0.97, own)

@@ -64,7 +64,8 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark, word_by
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
     tokenizer = Tokenizer.from_file(path)
-    ids = [(row[0], tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [1]) for row in rows]
+    encoded = tokenizer.encode_batch([row[1] or "" for row in rows], add_special_tokens=False)
+    ids = [(row[0], [*own.ids, 1]) for row, own in zip(rows, encoded)]
     expected = [(doc_id, len(own), *token) for doc_id, own in ids for token in enumerate(own)]
     found, sequences = [], defaultdict(bytes)
     for piece in pieces:

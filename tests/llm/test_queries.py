@@ -39,7 +39,8 @@ def test_query_matches_sql(spark, folders, query, statement):
     ],
 )
 def test_models_hold_up_on_the_sample(spark, folders, query, table, agrees):
-    rows = query(spark, folders["sample"]).join(read_table(spark, folders["sample"], table), "doc_id")
+    truth = read_table(spark, folders["sample"], table)
+    rows = query(spark, folders["sample"]).join(truth, "doc_id")
     assert rows.agg(F.expr(f"avg(int({agrees}))")).first()[0] > 0.8
 
 
@@ -55,7 +56,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     framed = {n: f"Accept our cookies\n{prose(n, 80)}" for n in range(20, 27)}
     spoiled = {30: clean[1].upper(), 31: f"{prose(31, 300)} {clean[2]}", 32: "Accept our cookies"}
     rows = [(n, text, "aa", f"s{n}") for n, text in (clean | framed | spoiled).items()] + ODD_ROWS
-    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) as n_chars", "7 as n_removed")
+    extras = ("bigint(length(text)) as n_chars", "7 as n_removed")
+    docs = documents(spark, rows).selectExpr("*", *extras)
     docs = first = with_clashing_columns(docs)
 
     texts = []

@@ -26,7 +26,7 @@ def by_brute_force(rows, window):
         for passage in windows(doc_id, words):
             first[passage] = min(doc_id, first.get(passage, doc_id))
     for doc_id, words in texts:
-        starts = [at for at, passage in enumerate(windows(doc_id, words)) if first[passage] < doc_id]
+        starts = [at for at, own in enumerate(windows(doc_id, words)) if first[own] < doc_id]
         cut = {at + n for at in starts for n in range(window)}
         yield doc_id, len(words), len(cut), *(w for at, w in enumerate(words) if at not in cut)
 
