@@ -4,6 +4,9 @@ Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 ``n_chars`` following the text, and drop a document only for the reason that they give.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A line's first document keeps it, or a text copied to many sites would be lost altogether.
     """
-    return _rewritten(docs, lambda rows: remove_boilerplate(rows, spare_first=True), "n_removed_lines")
+    return _rewritten(docs, partial(remove_boilerplate, spare_first=True), "n_removed_lines")
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +65,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _rewritten(docs: DataFrame, operator, removed: str) -> DataFrame:
-    """``docs`` with the texts that ``operator`` leaves, whose column ``removed`` counts its cuts."""
+def _rewritten(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], removed: str
+) -> DataFrame:
+    """``docs`` with the texts that ``operator`` leaves; its column ``removed`` counts the cuts."""
     original = spare_name(docs, "original")
     others = [name for name in docs.columns if name != "text"]
     revised = operator(docs.withColumn(original, F.struct(*(f"`{name}`" for name in others))))
