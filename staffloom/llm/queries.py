@@ -90,16 +90,15 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixture_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences that mirror the corpus's sources."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    return packed_pieces(read_table(spark, folder, "documents")).drop("ids")
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` under the word tokenizer, with a checksum in place of their ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` under the word tokenizer, with their ids and a checksum of those."""
     ids = token_ids(docs.sparkSession, vocabulary_path(WORD_TOKENIZER), word_by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_documents(docs, ids).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
-    )
+    place = ("doc_tokens", "sequence_id", "offset", "source")
+    return pack_documents(docs, ids).select("doc_id", "start", "length", checksum, *place, "ids")
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

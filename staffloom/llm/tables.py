@@ -1,8 +1,18 @@
 """Reading the tables of a corpus folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staffloom.sources.filesystem import size_of
+
+# A lone file of such a size is usually one row group, and yet long work for a single core.
+_SPREAD_BYTES = range(2**22, 2**27)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All rows of ``<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """All rows of ``<name>.parquet``, a file or a folder. One small file is dealt to all cores."""
+    path = f"{folder}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    if size_of(spark, path) in _SPREAD_BYTES and len(rows.inputFiles()) == 1:
+        return rows.repartition(spark.sparkContext.defaultParallelism, F.xxhash64(rows.columns[0]))
+    return rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from staffloom.llm import queries, sql
+from staffloom.llm.__main__ import main
 from staffloom.llm.runtime import settle
 from staffloom.llm.tables import read_table
 from tests.builders import bag
@@ -51,6 +52,14 @@ def test_the_sample_survives_the_tokenizer_round_trip(spark, folders):
     assert bag(found, "doc_id", "decoded_sha256") == bag(digests)
 
 
+def test_a_query_runs_from_the_command_line(spark, folders, tmp_path):
+    main(["approximate_neighbours", folders["sample"], "--output", str(tmp_path / "found")])
+    vectors = read_table(spark, folders["sample"], "embeddings")
+    asked = bag(vectors.where("vec_id % 50 = 0"), "vec_id")
+    found = spark.read.parquet(str(tmp_path / "found"))
+    assert bag(found, "query_id") == dict.fromkeys(asked, 5)
+
+
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     clean = {n: prose(n, 200) for n in range(20)}
     framed = {n: f"Accept our cookies\n{prose(n, 80)}" for n in range(20, 27)}
