@@ -1,9 +1,10 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to the pieces of packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``, with
 ``n_chars`` following the text, and drop a document only for the reason that they give.
 """
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from staffloom.llm.columns import WORD, spare_name
 from staffloom.llm.language_id import fit_language_identifier, keep_identified
 from staffloom.llm.line_dedup import remove_boilerplate
-from staffloom.llm.queries import packing_layout
+from staffloom.llm.packing import assemble_sequences
+from staffloom.llm.queries import packed_pieces
 from staffloom.llm.runtime import settle
 from staffloom.llm.simhash import drop_near_duplicates
 from staffloom.llm.substring_dedup import remove_repeated_passages
 from staffloom.llm.tables import read_table
+from staffloom.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +47,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out all remaining tokens in sequences with a steady mixture of sources."""
-    return packing_layout(docs)
+    """Cut all remaining tokens into pieces of sequences with a steady mixture of sources."""
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -65,6 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the padded sequences, as Parquet")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.corpus)).write.parquet(options.output)
+
+
 def _rewritten(
     docs: DataFrame, operator: Callable[[DataFrame], DataFrame], removed: str
 ) -> DataFrame:
@@ -78,3 +90,7 @@ def _rewritten(
         columns["n_chars"] = F.when(F.col(removed) > 0, length).otherwise(columns["n_chars"])
     kept = revised.where((F.col(removed) == 0) | F.col("text").rlike(WORD))
     return kept.select(*(value.alias(name) for name, value in columns.items()))
+
+
+if __name__ == "__main__":
+    main()
