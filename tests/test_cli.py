@@ -11,6 +11,7 @@ from staffloom.sources.delimited import write_csv
 from staffloom.sources.ldif import write_ldif
 from tests.awkward import START
 from tests.builders import arrow_table, bag, files_under, write_extracts
+from tests.company import company_tables
 
 
 def run(*arguments):
@@ -51,6 +52,16 @@ def test_an_edit_shows_in_the_contact_list(editable, tmp_path, capsys, command):
     assert "Mobile Phone|5125550199" in capsys.readouterr().out
 
 
+def test_a_newer_extract_can_be_compared_and_taken_over(company, editable, tmp_path, capsys):
+    newer = write_extracts(tmp_path / "newer", company_tables(p105={"mobile": "5125550155"}))
+    run("diff", company.folder, newer)
+    assert "[mobile]" in capsys.readouterr().out
+    run("merge-phones", newer, editable.root)
+    assert "5125550155|inserted" in capsys.readouterr().out
+    run("sync", newer, editable.root)
+    assert capsys.readouterr().out.count("unchanged") == 4
+
+
 def test_tables_and_queries_can_be_shown(company, migrated, capsys):
     run("show", migrated.root, "department")
     run("query", company.folder, "stale_directory_accounts")
