@@ -47,10 +47,11 @@ def remove_repeated_passages(
     spans = repeated_spans(docs, window, shortest).groupBy("row").agg(_span_set())
 
     def revision(found: Column) -> Column:
-        left = row_udf(_remainder, _REMAINDER)(text_bytes(), found["start"], found["stop"])
-        return left.withField("text", F.coalesce(left["text"].cast("string"), "text"))
+        # Otherwise Spark would copy the call into any later filter, and cut each text twice.
+        remainder = row_udf(_remainder, _REMAINDER).asNondeterministic()
+        return remainder(F.col("text").cast("binary"), found["start"], found["stop"])
 
-    return revise(docs, spans, revision)
+    return revise(docs, spans, revision).withColumn("text", F.col("text").cast("string"))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, shortest: int = SHORTEST) -> DataFrame:
@@ -119,9 +120,12 @@ def _runs(length: int, window: int, text: bytes) -> tuple[Sequence[int], ...]:
     if len(windows) < window:
         return [], [], [], []
     for shorter, longer in pairwise(_doublings(window)):
-        step = longer - shorter
-        windows = lengthen(windows, step)
-        anchors = windows if longer <= length else np.minimum(anchors[:-step], anchors[step:])
+        windows = lengthen(windows, longer - shorter)
+        if longer == length:
+            anchors = windows
+    # The least of all short windows in a full one is a sliding minimum, which also doubles.
+    for fewer, more in pairwise(_doublings(window - length + 1)):
+        anchors = np.minimum(anchors[: fewer - more], anchors[more - fewer :])
     starts = np.flatnonzero(starts_run(anchors)).astype(np.int32)
     stops = np.append(starts[1:], np.int32(len(windows))) + (window - 1)
     contents = np.add.reduceat(windows ^ anchors, starts)
@@ -140,11 +144,11 @@ def _covered_parts(text: bytes, starts: list[int], stops: list[int]) -> list[tup
 
 
 def _remainder(
-    text: bytes, starts: list[int] | None, stops: list[int] | None
+    text: bytes | None, starts: list[int] | None, stops: list[int] | None
 ) -> tuple[bytes | None, int, int]:
-    """The text without these spans, or None if there are none, and the words before and removed."""
+    """The text without these spans, its words before that, and the words removed."""
     if not starts:
-        return None, len(text.split()), 0
+        return text, len((text or b"").split()), 0
     words = _WORD_AND_GAP.findall(text)
     removed = _coverage(len(words), starts, stops)
     return b"".join(compress(words, (~removed).tolist())).rstrip(), len(words), int(removed.sum())
