@@ -44,7 +44,10 @@ def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[...,
     prepare_workers(SparkSession.active())
 
     def each_batch(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        result = function(*columns)
+        # Arrow's allocator would otherwise keep a batch's peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(each_batch, returns)
 
