@@ -48,8 +48,8 @@ def all_edits(answer_feed: DataFrame, contact_feed: DataFrame) -> DataFrame:
     """The changes that name an employee, in the columns of ``SEEN_EDITS``; streams or tables."""
     feeds = {"answer": answer_feed, "contact": contact_feed}
     edits = {name: feed.select(*_EDIT) for name, feed in feeds.items()}
-    minutes = "timestampdiff(minute, timestamp_ntz '1970-01-01', changed_at)"
-    slot = F.expr(f"{minutes} div {WINDOW_MINUTES}")
+    elapsed = "changed_at - timestamp_ntz '1970-01-01'"
+    slot = F.expr(f"({elapsed}) div interval {WINDOW_MINUTES} minutes")
     return union_tagged(edits, "feed").where("employee_id is not null").withColumn("slot", slot)
 
 
