@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffloom.functions.text import fold
 from staffloom.operators.constraints import check_rows
-from staffloom.operators.mutations import UPDATED
+from staffloom.operators.mutations import UPDATED, next_key
 from staffloom.operators.ordering import number_rows
 from staffloom.operators.snapshots import have_same_rows
 from staffloom.parallel import run_together
@@ -145,8 +145,9 @@ class Sync:
         kept = known.groupBy(same).agg(F.min(key).alias(key))
         matched = materialize(rows.drop(key).select("*", same).join(kept, "_same", "left"))
         start = first_free_key(self._database, known, key)
+        if next_key(matched, key) < start:
+            retire_keys(self._database, key, start)
         new = matched.where(F.isnull(key)).select("*", "_same.*")
-        retire_keys(self._database, key, start)
         new = number_rows(new, key, matched.select("_same.*").columns, start)
         return matched.where(F.isnotnull(key)).select(rows.columns).union(new.select(rows.columns))
 
