@@ -83,7 +83,7 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_CLEANUP_SETTING)
     settings.set(_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression="zstd")
     finally:
         settings.set(_CLEANUP_SETTING, before)
 
