@@ -25,7 +25,7 @@ MAX_DISTANCE = 2
 SEED = 42
 
 MAX_SHARD_SIZE = 2_048
-# At 12 bytes a node and two or more nodes a tree, such a forest takes under 64 MB.
+# Such a forest takes about 100 MB at worst, when every tree has just two nodes.
 MAX_BROADCAST_NODES = 1_000_000
 
 _PROBES_PER_SEARCH = 256
