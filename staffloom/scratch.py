@@ -1,5 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="staffloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if current is None:
         context.setCheckpointDir(folder)
     return folder

@@ -43,7 +43,26 @@ def physical_plan(rows):
 def check_query(spark, query, folder, sql):
     result = query(spark, folder)
     assert_matches_sql(result, folder, sql)
-    assert not [step for step in _UNSCALABLE_STEPS if step in physical_plan(result)]
+    assert_scalable(result)
+
+
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [step for step in _UNSCALABLE_STEPS if step in plan]
+
+
+def inspect_stored_plans(patch, frame_class):
+    """Also hold whatever a job writes or checkpoints on its way to ``assert_scalable``."""
+
+    def inspecting(store):
+        def inspect_first(rows):
+            assert_scalable(rows)
+            return store(rows)
+
+        return inspect_first
+
+    patch.setattr(frame_class, "write", property(inspecting(frame_class.write.fget)))
+    patch.setattr(frame_class, "checkpoint", inspecting(frame_class.checkpoint))
 
 
 @contextmanager

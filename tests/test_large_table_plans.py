@@ -3,7 +3,7 @@
 import pytest
 
 from staffloom.operators import joins, ranges
-from tests.comparison import check_query, started_ahead
+from tests.comparison import check_query, inspect_stored_plans, started_ahead
 from tests.test_queries_match_sql import CASES
 
 NAMES = (
@@ -37,6 +37,7 @@ def checks(request, spark, folders):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ranges, "MIN_ROWS_PER_RANGE", 3)
         patch.setattr(joins, "HOT_ROWS", 3)
+        inspect_stored_plans(patch, type(session.range(0)))
         with started_ahead(request, check) as futures:
             yield futures
 
