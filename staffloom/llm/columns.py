@@ -54,7 +54,8 @@ def fold(folds: int) -> Column:
 
 def row_key() -> Column:
     """What tells documents apart even where ids are null or repeated; never null itself."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("digest"))
+    # The digest is nullable, as it is once stored, or a join would cast it and shuffle anew.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("digest"))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

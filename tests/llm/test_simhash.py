@@ -8,6 +8,7 @@ from staffloom.llm.bk_tree import BkTree, hamming
 from staffloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from staffloom.sources.literals import literal_rows
 from tests.builders import bag
+from tests.comparison import physical_plan
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashing_columns_survive,
@@ -73,8 +74,11 @@ def test_groups_match_brute_force(spark, rows):
     assert max(len(group) for *_, group in expected) > 2
 
 
-def test_one_row_of_each_group_stays(spark, rows):
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows))).collect()
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, rows, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    distinct = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
+    assert physical_plan(distinct).partition("1, Partial")[0].count("Exchange") == 1
+    kept = distinct.collect()
     firsts = {group: (first,) for _, _, first, group in components_by_brute_force(rows)}
     assert bag([(row.doc_id,) for row in kept]) == bag(list(firsts.values()))
     assert_clashing_columns_survive(kept)
