@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from staffloom.parallel import task_count
 
 Keys = str | Sequence[str]
+KeySizes = Mapping[object, Sequence[int]]
 
 # A key is hot from about this many rows on.
 HOT_ROWS = 250
@@ -70,7 +71,7 @@ def flag_listed(rows: DataFrame, listing: DataFrame, on: Keys, flag: str) -> Dat
     return join_skewed(rows, keys, on).fillna({flag: False})
 
 
-def hot_keys(key: str, *tables: DataFrame) -> dict[object, list[int]]:
+def hot_keys(key: str, *tables: DataFrame) -> KeySizes:
     """The values of ``key`` that hold many rows of any table, with about how many in each.
 
     They come from a sample, and only choose which way a row takes through a job, never what comes
@@ -90,17 +91,26 @@ def hot_keys(key: str, *tables: DataFrame) -> dict[object, list[int]]:
     )
 
 
-def join_many(left: DataFrame, right: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """A left or inner join in which a key may repeat heavily on both sides."""
-    return _join_in_cells(left, right, on, how, hot_keys(on, left, right))
+def join_many(
+    left: DataFrame, right: DataFrame, on: str, how: str = "left", sizes: KeySizes | None = None
+) -> DataFrame:
+    """A left or inner join in which a key may repeat heavily on both sides.
+
+    ``sizes`` are the ``hot_keys`` of the two sides, if they have been found beforehand.
+    """
+    sizes = hot_keys(on, left, right) if sizes is None else sizes
+    return _join_in_cells(left, right, on, how, sizes)
 
 
-def join_children(parents: DataFrame, children: Sequence[DataFrame], on: str) -> DataFrame:
+def join_children(
+    parents: DataFrame, children: Sequence[DataFrame], on: str, sizes: KeySizes | None = None
+) -> DataFrame:
     """Left-join each of ``children``, of which a parent may have very many.
 
-    If none has, these are plain joins that share one shuffle of ``parents``.
+    If none has, these are plain joins that share one shuffle of ``parents``. ``sizes`` are the
+    ``hot_keys`` of the children, if they have been found beforehand.
     """
-    sizes = hot_keys(on, *children)
+    sizes = hot_keys(on, *children) if sizes is None else sizes
     so_far = dict.fromkeys(sizes, 1)
     for n, child in enumerate(children):
         pairs = {key: (so_far[key], sizes[key][n]) for key in sizes}
@@ -110,7 +120,7 @@ def join_children(parents: DataFrame, children: Sequence[DataFrame], on: str) ->
 
 
 def _join_in_cells(
-    left: DataFrame, right: DataFrame, on: str, how: str, sizes: Mapping[object, Sequence[int]]
+    left: DataFrame, right: DataFrame, on: str, how: str, sizes: KeySizes
 ) -> DataFrame:
     """Cut both sides of each hot key into pieces, and join each pair of pieces by itself."""
     if not sizes:

@@ -19,7 +19,7 @@ from staffloom.parallel import task_count
 
 RANGE = "key_range"
 
-MIN_ROWS_PER_RANGE = 2_000
+MIN_ROWS_PER_RANGE = 8_000
 SAMPLES_PER_TASK = 128
 MAX_SAMPLES = 500_000
 
@@ -41,9 +41,12 @@ class Ranges:
         draw = F.xxhash64(*names)
         drawn = F.struct(*(F.min_by(name, draw).alias(name) for name in names))
         size = min(tasks * SAMPLES_PER_TASK, MAX_SAMPLES)
-        # Spark sorts rows to pick text from each group, so most of them are thinned out first.
-        has_text = "string" in dict(keys.dtypes).values()
-        thinning = max(keys.count() // (size * _ROWS_PER_SAMPLE), 1) if has_text else 1
+        thinning = 1
+        if "string" in dict(keys.dtypes).values():
+            # Spark sorts rows to pick text from each group, so most of them are thinned out first.
+            if (rows := keys.count()) < 2 * MIN_ROWS_PER_RANGE:
+                return cls(keys.schema, [])
+            thinning = max(rows // (size * _ROWS_PER_SAMPLE), 1)
         slots = (
             keys.where(F.pmod(F.hash(draw), thinning) == 0)
             .groupBy(F.pmod(draw, size))

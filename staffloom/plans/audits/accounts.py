@@ -7,7 +7,8 @@ from staffloom.functions.ldap import is_enabled_user, parent_unit, unit_and_ance
 from staffloom.functions.phones import last_digits
 from staffloom.functions.text import fold
 from staffloom.operators import bloom
-from staffloom.operators.joins import join_many, join_skewed
+from staffloom.operators.joins import hot_keys, join_many, join_skewed
+from staffloom.parallel import run_together
 from staffloom.plans.migration.selection import is_active, is_staff, with_payroll_key
 from staffloom.schemas.table import Table
 from staffloom.scratch import materialize
@@ -29,8 +30,12 @@ def join_hr_to_directory(employees: DataFrame, accounts: DataFrame) -> DataFrame
     staff = with_payroll_key(employees.where(is_staff()).select("id", "payroll_id"))
     # Few payroll ids have several accounts, so joining only their counts seldom needs a shuffle.
     repeated = accounts.groupBy("payroll_key").count().where("count > 1")
-    counted = join_skewed(accounts, materialize(repeated), "payroll_key").fillna({"count": 1})
-    return join_many(staff, counted, "payroll_key").selectExpr(
+    counts, sizes = run_together(
+        staff.sparkSession,
+        [lambda: materialize(repeated), lambda: hot_keys("payroll_key", staff, accounts)],
+    )
+    counted = join_skewed(accounts, counts, "payroll_key").fillna({"count": 1})
+    return join_many(staff, counted, "payroll_key", sizes=sizes).selectExpr(
         "id as old_id", "payroll_id", *shown, "coalesce(count, 0) as account_matches"
     )
 

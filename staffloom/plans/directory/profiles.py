@@ -1,12 +1,16 @@
 """The employee directory, and finding people in it by phone number."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.functions.text import display_name
-from staffloom.operators.joins import join_children, where_listed
+from staffloom.operators.joins import hot_keys, join_children, where_listed
 from staffloom.operators.pruning import near_keys
 from staffloom.operators.reshape import pivot_typed
+from staffloom.parallel import run_together
 from staffloom.schemas.staff import (
     ALIAS,
     CONTACT,
@@ -62,8 +66,11 @@ def employee_directory(
     profile appears once per such row and once per combination of repeated contact types. The
     manager shows only if they are a stored employee themselves.
     """
-    people = phone_columns(_with_managers(database), database.read(CONTACT))
-    return _profiles(database, people, organizations, answer_forms, F.lit(True))
+
+    def everyone() -> DataFrame:
+        return phone_columns(_with_managers(database), database.read(CONTACT))
+
+    return _profiles(database, everyone, organizations, answer_forms, F.lit(True))
 
 
 def find_by_phone(
@@ -86,10 +93,12 @@ def find_by_phone(
     matches = searched(contacts.withColumn("searched_phone", F.rtrim("contact")))
     holders = materialize(matches.select("employee_id"))
     nearby = near_keys(holders, "employee_id")
-    theirs = materialize(contacts.where(nearby).join(holders, "employee_id", "left_semi"))
 
-    people = _with_managers(database).where(nearby).join(_by_type(theirs), "employee_id")
-    profiles = _profiles(database, people, organizations, answer_forms, nearby)
+    def only_holders() -> DataFrame:
+        theirs = materialize(contacts.where(nearby).join(holders, "employee_id", "left_semi"))
+        return _with_managers(database).where(nearby).join(_by_type(theirs), "employee_id")
+
+    profiles = _profiles(database, only_holders, organizations, answer_forms, nearby)
     carried = F.array_distinct(F.array(*map(F.rtrim, PROFILE_PHONE_COLUMNS.values())))
     number = F.explode(F.array_compact(carried))
     return searched(profiles.select(number.alias("searched_phone"), "*"))
@@ -108,25 +117,32 @@ def _with_managers(database: Database) -> DataFrame:
 
 def _profiles(
     database: Database,
-    people: DataFrame,
+    find_people: Callable[[], DataFrame],
     organizations: DataFrame,
     answer_forms: DataFrame,
     nearby: Column,
 ) -> DataFrame:
-    """Complete the profiles of ``people``, whose ``employee_id`` all pass the test ``nearby``."""
+    """Complete the profiles of the people found, whose ``employee_id`` all pass ``nearby``."""
+    forms = answer_forms.where(nearby).select("employee_id", "employee_answer_id")
+    forms = forms.withColumn("has_qa", F.lit(1))
+    stored = (ALIAS, USER_ACCOUNT, ENTRY, TITLE, DEPARTMENT, LOCATION)
+    reads = (partial(database.read, table) for table in stored)
+    people, crowded, aliases, users, entries, titles, departments, sites = run_together(
+        database.spark, [find_people, partial(hot_keys, "employee_id", forms), *reads]
+    )
+
     # All joins on the employee's own key share one shuffle. These have a row per employee at most.
     reports = database.read(EMPLOYEE).groupBy(F.col("manager_id").alias("employee_id"))
     reports = reports.agg(F.count("*").alias("direct_report_count"))
-    hires = database.read(ENTRY).where(F.col("entry_type") == HIRE_ENTRY_TYPE)
-    for details in (reports, database.read(ALIAS), database.read(USER_ACCOUNT), hires):
+    hires = entries.where(F.col("entry_type") == HIRE_ENTRY_TYPE)
+    for details in (reports, aliases, users, hires):
         people = people.join(details.where(nearby), "employee_id", "left")
 
-    forms = answer_forms.selectExpr("employee_id", "employee_answer_id", "1 as has_qa")
     return (
-        join_children(people, [forms.where(nearby)], "employee_id")
-        .join(database.read(TITLE), "title_id")
-        .join(database.read(DEPARTMENT), "department_id")
-        .join(database.read(LOCATION), "location_id", "left")
+        join_children(people, [forms], "employee_id", crowded)
+        .join(titles, "title_id")
+        .join(departments, "department_id")
+        .join(sites, "location_id", "left")
         .join(organizations, "organization_id", "left")
         .withColumnRenamed("entry_date", "hire_date")
         .select(*PROFILE_COLUMNS)

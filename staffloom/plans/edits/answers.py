@@ -60,15 +60,13 @@ def insert_answers(database: Database, feed: DataFrame) -> None:
 def update_answers(database: Database, feed: DataFrame) -> None:
     """Apply the feed's updates of slot, question and text. An answer never changes its owner."""
     updates, refused = screen(feed, [UPDATE], ANSWER_LONG, ANSWER_VALUES)
-    stored = database.read(STAMPED_ANSWER).where(near_keys(updates, "employee_answer_id"))
-    changed = updated_rows(stored, updates, ANSWER_LONG.key, ANSWER_VALUES)
-    run_together(
-        database.spark,
-        [
-            lambda: database.upsert(STAMPED_ANSWER, changed),
-            lambda: database.upsert(REFUSED_ANSWER_CHANGES, refused),
-        ],
-    )
+
+    def update() -> None:
+        stored = database.read(STAMPED_ANSWER).where(near_keys(updates, "employee_answer_id"))
+        changed = updated_rows(stored, updates, ANSWER_LONG.key, ANSWER_VALUES)
+        database.upsert(STAMPED_ANSWER, changed)
+
+    run_together(database.spark, [update, lambda: database.upsert(REFUSED_ANSWER_CHANGES, refused)])
 
 
 def wide_slots(wide: DataFrame) -> DataFrame:

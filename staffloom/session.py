@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets a load write its table and its quarantine side by side, without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Each adaptive replan is described for the web page, although that is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
