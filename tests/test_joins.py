@@ -88,9 +88,9 @@ def test_children_of_ordinary_parents_share_one_shuffle_of_them(spark, hot_rows)
 
 
 def test_only_the_hottest_keys_are_named(hot_rows, monkeypatch):
-    second = hot_rows.selectExpr("if(key % 10 = 1, 7, null) as key")
+    second = hot_rows.selectExpr("if(key % 10 = 1, 3, null) as key")
     sizes = hot_keys("key", hot_rows, second)
-    assert sizes == {0: [pytest.approx(20_000, rel=0.2), 0], 7: [0, pytest.approx(4_000, rel=0.3)]}
+    assert sizes == {0: [pytest.approx(20_000, rel=0.2), 0], 3: [0, pytest.approx(4_000, rel=0.3)]}
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
     assert list(hot_keys("key", hot_rows, second)) == [0]
 

@@ -109,8 +109,11 @@ def test_loading_in_parts_changes_no_value(spark, folders, database, small_range
     assert reconcile_migration(employees, database).where("outcome = 'changed'").isEmpty()
     (people, *others), (all_people, *all_others) = without_keys(database), without_keys(at_once)
     assert others == all_others
-    # A stored employee keeps a department or site that a later hire makes ambiguous.
-    assert {(*row[:6], row[7]) for row in people} == {(*row[:6], row[7]) for row in all_people}
+    # A stored employee keeps a department or site that a later hire makes ambiguous, and a
+    # quarantined one isn't given a manager who is hired later.
+    assert {row[:6] for row in people} == {row[:6] for row in all_people}
+    managers = {row[0]: row[7] for row in people}
+    assert all(managers[row[0]] == row[7] for row in all_people if row[-1] is None)
     for table in staff.MIGRATED_TABLES[1:]:
         keys, expected = (bag(each.read_offered(table), *table.key) for each in (database, at_once))
         assert keys == expected
