@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -121,13 +122,7 @@ class CountFilter:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keys, counts = np.unique(keys_of(batch), return_counts=True)
-                shards = shard_of(keys, shard_count)
-                firsts = np.flatnonzero(starts_run(shards))
-                lists = [
-                    pa.ListArray.from_arrays(np.append(firsts, len(keys)), values)
-                    for values in (keys.view(np.int64), counts.astype(np.int32))
-                ]
-                yield pa.record_batch([shards[firsts], *lists], ["shard", "keys", "counts"])
+                yield pa.record_batch(by_shard(keys, shard_count, counts=counts.astype(np.int32)))
 
         def fill(tallies):
             flat = pa.table({name: _flat(tallies[name]) for name in ("keys", "counts")})
@@ -155,20 +150,39 @@ class CountFilter:
             bits.data[bits.bounds[shard] : bits.bounds[shard + 1]] = np.frombuffer(data, np.uint8)
         return bits
 
-    def probe(self, keys: DataFrame) -> DataFrame:
-        """The ``level`` of each distinct ``key``, read by sending the keys to their shards."""
-        upper_bits = F.shiftrightunsigned("key", 33)
-        shard = F.shiftright(upper_bits * self.shard_count, 31).alias("shard")
+    def probe(self, requests: DataFrame, total_keys: int) -> DataFrame:
+        """Answer each row of ``chunk``, ``shard`` and ``keys`` with ``levels``, a byte per key.
+
+        The keys travel to their shards. If the ``total_keys`` are more than the filter was built
+        from, each shard is copied to several tasks.
+        """
+        copies = total_keys // (KEYS_PER_SHARD * self.shard_count) + 1
 
         def read(asked, stored):
             data = stored["bits"][0].as_py() if len(stored) else bytes(_shard_bytes(0))
             bits = FilterBits(np.frombuffer(data, np.uint8), bounds_of([len(data)]))
-            levels = bits.levels(asked["key"].to_numpy().view(np.uint64))
-            return pa.table({"key": asked["key"], "level": levels.astype(np.int32)})
-
-        requests = keys.select("key").distinct().select("key", shard).groupBy("shard")
-        meetings = requests.cogroup(self.shards.groupBy("shard"))
-        return meetings.applyInArrow(read, "key long, level int")
+            levels = bits.levels(_flat(asked["keys"]).to_numpy().view(np.uint64)).tobytes()
+            bounds = bounds_of(asked["keys"].combine_chunks().value_lengths().to_numpy())
+            parts = pa.array((levels[start:stop] for start, stop in pairwise(bounds)), pa.binary())
+            return asked.select(["chunk", "shard"]).append_column("levels", parts)
+
+        each_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        return (
+            requests.withColumn("copy", F.pmod("chunk", copies).cast("int"))
+            .groupBy("shard", "copy")
+            .cogroup(self.shards.withColumn("copy", each_copy).groupBy("shard", "copy"))
+            .applyInArrow(read, "chunk long, shard long, levels binary")
+        )
+
+
+def by_shard(keys: np.ndarray, shard_count: int, **values: np.ndarray) -> dict[str, pa.Array]:
+    """Columns with a row per ``shard``, listing its part of the sorted ``keys`` and ``values``."""
+    shards = shard_of(keys, shard_count)
+    firsts = np.flatnonzero(starts_run(shards))
+    columns = {"shard": pa.array(shards[firsts])}
+    for name, items in {"keys": keys.view(np.int64), **values}.items():
+        columns[name] = pa.ListArray.from_arrays(np.append(firsts, len(keys)), items)
+    return columns
 
 
 def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:

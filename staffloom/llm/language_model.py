@@ -10,12 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.llm.columns import revise, row_key, text_bytes
-from staffloom.llm.count_filter import CountFilter, Scale
-from staffloom.llm.hashing import ngram_hashes
-from staffloom.llm.runtime import batch_udf, row_udf, settle
+from staffloom.llm.columns import text_bytes
+from staffloom.llm.count_filter import CountFilter, Scale, by_shard
+from staffloom.llm.hashing import ngram_hashes, starts_run
+from staffloom.llm.runtime import batch_udf, settle
 from staffloom.llm.unigrams import END, PSEUDO_COUNT, Unigrams, tokenise
-from staffloom.operators.joins import join_skewed
 
 ORDER = 2
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -24,7 +23,14 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 MAX_TRUST = 0.5
 HALF_TRUST_COUNT = 100.0
 
+CHUNK_BYTES = 4 * 2**20
+
 _TEXTS_PER_STEP = 512
+_REQUESTS = "chunk long, shard long, keys array<long>"
+
+# Rough sizes, which only decide into how many tasks the work is cut.
+_BYTES_PER_ROW = 64
+_BYTES_PER_TOKEN = 8
 
 
 @dataclass(frozen=True)
@@ -100,31 +106,34 @@ class LanguageModel:
         return docs.withColumn("score", batch_udf(score, "double")(text_bytes()))
 
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
-        smoothing = self.smoothing
-
-        def distinct_keys(text: bytes) -> np.ndarray:
-            return np.unique(ngram_keys(pa.array([text]), smoothing.order)).view(np.int64)
-
-        def score(text: bytes, keys: list[int], levels: list[int]) -> float:
-            def levels_of(asked: np.ndarray) -> np.ndarray:
-                return np.take(levels, np.searchsorted(keys, asked.view(np.int64)))
-
-            return smoothing.log_probabilities(pa.array([text]), levels_of)[0]
-
-        keys = F.explode(row_udf(distinct_keys, "array<long>")(text_bytes()))
-        texts = docs.select(row_key().alias("row"), "text")
-        requests = settle(texts.select("row", keys.alias("key")))
-        answers = (
-            join_skewed(requests, self.counts.probe(requests), "key", "inner")
-            .groupBy("row")
-            .agg(F.sort_array(F.collect_set(F.struct("key", "level"))))
-        )
-
-        def revision(found):
-            scored = row_udf(score, "double")(text_bytes(), found["key"], found["level"])
-            return F.struct(scored.alias("score"))
-
-        return revise(docs, answers, revision)
+        """Deal the texts into chunks, each of which asks once for each of its distinct n-grams."""
+        smoothing, shard_count = self.smoothing, self.counts.shard_count
+        size = docs.agg(F.sum(F.length(text_bytes()) + _BYTES_PER_ROW)).first()[0] or 0
+        chunk = F.pmod(F.xxhash64(F.monotonically_increasing_id()), size // CHUNK_BYTES + 1)
+        rows = settle(docs.select(chunk.alias("chunk"), F.struct("*").alias("doc")))
+
+        def texts_and_keys(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
+            texts = table["doc"].combine_chunks().field("text").cast(pa.binary()).fill_null(b"")
+            keys = np.sort(ngram_keys(texts, smoothing.order))
+            return texts, keys[starts_run(keys)]
+
+        def ask(table):
+            lists = by_shard(texts_and_keys(table)[1], shard_count)
+            return pa.table({"chunk": pa.repeat(table["chunk"][0], len(lists["shard"])), **lists})
+
+        def score(table, answers):
+            texts, keys = texts_and_keys(table)
+            in_order = b"".join(answers.sort_by("shard")["levels"].to_pylist())
+            levels = np.frombuffer(in_order, np.uint8)
+            scores = smoothing.log_probabilities(texts, lambda own: levels[keys.searchsorted(own)])
+            return pa.table({"doc": table["doc"], "score": scores})
+
+        requests = rows.groupBy("chunk").applyInArrow(ask, _REQUESTS)
+        answers = self.counts.probe(requests, smoothing.order * size // _BYTES_PER_TOKEN)
+        schema = rows.select("doc", F.lit(None).cast("double").alias("score")).schema
+        scored = rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
+        whole = F.col("doc").withField("score", F.col("score"))
+        return scored.select(whole.alias("doc")).select("doc.*")
 
 
 def ngram_keys(texts: pa.Array, order: int) -> np.ndarray:

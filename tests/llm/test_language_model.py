@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from staffloom.llm import count_filter
+from staffloom.llm import count_filter, language_model
 from staffloom.llm.count_filter import FilterBits, Scale
 from staffloom.llm.language_model import (
     HALF_TRUST_COUNT,
@@ -88,6 +88,7 @@ def test_a_level_is_never_too_low_and_seldom_too_high():
 
 def test_broadcast_and_shuffled_filters_agree_and_beat_the_baseline(spark, monkeypatch):
     monkeypatch.setattr(count_filter, "KEYS_PER_SHARD", 2_000)
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 100_000)
     texts = [chant(n) for n in range(200)]
     training = documents(spark, enumerate(texts))
     rows = [(500, chant(500)), (501, " ".join(sorted(chant(500).split()))), *ODD_ROWS]
