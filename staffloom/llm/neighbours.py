@@ -1,7 +1,12 @@
 """Nearest neighbours by cosine, for a set of queries against a table of any size.
 
-Vectors are dealt by id into shards and queries into blocks, so no cluster of equal vectors can
-crowd a task. A task indexes one shard and answers one block, and the best matches are merged.
+A task matches one *shard* of vectors with one *block* of queries. Both are dealt by id, so no
+cluster of equal vectors can crowd a task. The trees are ascended in one of two places:
+
+- While there are more blocks than trees, in the cluster. Vectors and queries go to their node in
+  each tree and meet only there, so a vector is copied per tree and not per block.
+- For the queries that remain, in the tasks. Each indexes its shard in all trees, and every block
+  visits every shard.
 
 Both tables have ``vec_id`` and ``embedding``. A row takes no part if its id is null or its vector
 is null, zero, or has a null or non-finite component. A repeated id counts once, with its smallest
@@ -9,21 +14,35 @@ vector, and only vectors of equal length are compared.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffloom.llm.prefix_forest import TREES, PrefixForest, best_matches, unit_vectors
-from staffloom.llm.runtime import prepare_workers, settle
+from staffloom.llm.prefix_forest import (
+    TREES,
+    PrefixForest,
+    best_matches,
+    nodes_at,
+    sure_cosine,
+    unit_vectors,
+)
+from staffloom.llm.runtime import batch_udf, prepare_workers, settle
+from staffloom.operators.joins import join_skewed
+from staffloom.operators.reshape import union_all
 
 RECALL = 0.97
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 2_048
 
-_CELL = ["dimensions", "shard", "block"]
+# A search runs in passes over this many trees or blocks, which bounds the disk for its shuffles.
+_COPIES_PER_PASS = 2
+_BITS_PER_ASCENT = 2
+
+_NODE = ["dimensions", "node"]
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 Vectors = tuple[np.ndarray, np.ndarray]
@@ -37,6 +56,7 @@ def nearest_neighbours(
     recall: float = RECALL,
     trees: int = TREES,
     shard_rows: int = SHARD_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest other vectors that a prefix forest finds; all, if there are fewer.
 
@@ -44,14 +64,18 @@ def nearest_neighbours(
     smaller id. Each true neighbour is found with a probability of at least ``recall`` on any data:
     where neighbours are hardly nearer than the rest, the search looks at more candidates.
     """
-    return _search(vectors, queries, k, partial(_forest_scores, k, recall, trees), shard_rows)
+    search = _Search(_usable(vectors), k, shard_rows, block_rows)
+    answers, remaining = search.ascend(_usable(queries), recall, trees)
+    answers += search.in_all_shards(remaining, partial(_forest_scores, k, recall, trees))
+    return union_all(answers)
 
 
 def exact_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
     """The true nearest neighbours in the same form, by scoring every vector for every query."""
-    return _search(vectors, queries, k, _all_scores, shard_rows)
+    search = _Search(_usable(vectors), k, shard_rows, BLOCK_ROWS)
+    return union_all(search.in_all_shards(_usable(queries), _all_scores))
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int) -> float:
@@ -62,6 +86,91 @@ def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k:
     return right / wanted if wanted else 1.0
 
 
+@dataclass(frozen=True)
+class _Search:
+    """A search for the ``k`` nearest of the usable ``vectors``."""
+
+    vectors: DataFrame
+    k: int
+    shard_rows: int
+    block_rows: int
+
+    def ascend(
+        self, queries: DataFrame, recall: float, trees: int
+    ) -> tuple[list[DataFrame], DataFrame]:
+        """Ascend in the cluster while that saves copies: the answers, and the queries without one.
+
+        A query is answered once a row as near as its ``k``-th best would have been met with a
+        probability of ``recall``. No tree is ascended further until all have reached a depth.
+        """
+        answers, carried = [], []
+        for depth, chosen in self._passes(trees):
+            if queries.count() <= trees * self.block_rows:
+                break
+            nodes = batch_udf(partial(_nodes, trees, chosen, depth), "array<long>")("embedding")
+            met = union_all([self._matches(queries, F.explode(nodes), _all_scores), *carried])
+            best = self._nearest(met.dropDuplicates(["query_id", "vec_id"]))
+            sure = F.col("score") > sure_cosine(depth, chosen.stop, recall)
+            answered = best.where((F.col("rank") == self.k) & sure).select("query_id")
+            answers.append(settle(best.join(answered, "query_id", "left_semi")))
+            carried = [best.join(answered, "query_id", "left_anti").drop("rank")]
+            queries = settle(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
+        return answers, queries
+
+    def in_all_shards(self, queries: DataFrame, scorer: Scorer) -> list[DataFrame]:
+        """The answers of each pass, when every query visits every shard."""
+        passes = queries.count() // (_COPIES_PER_PASS * self.block_rows) + 1
+        turns = (queries.where(F.pmod(F.hash("vec_id"), passes) == n) for n in range(passes))
+        return [self._nearest(self._matches(turn, F.lit(0), scorer)) for turn in turns]
+
+    def _passes(self, trees: int) -> Iterator[tuple[int, range]]:
+        """Depths and their trees, from nodes smaller than a shard to those that exclude little."""
+        deepest = (self.vectors.count() // self.shard_rows).bit_length() + 1
+        for depth in range(deepest, trees.bit_length() - 1, -_BITS_PER_ASCENT):
+            for first in range(0, trees, _COPIES_PER_PASS):
+                yield depth, range(first, min(first + _COPIES_PER_PASS, trees))
+
+    def _matches(self, queries: DataFrame, node: Column, scorer: Scorer) -> DataFrame:
+        """Each query's ``k`` best in each shard of the vectors that share a ``node`` with it."""
+        prepare_workers(queries.sparkSession)
+        vectors, queries = (rows.withColumn("node", node) for rows in (self.vectors, queries))
+        k = self.k
+
+        def parts(rows: DataFrame, name: str, size: int) -> DataFrame:
+            return rows.groupBy(*_NODE).agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
+
+        shards = parts(vectors, "shard", self.shard_rows)
+        grids = settle(shards.join(parts(queries, "block", self.block_rows), _NODE))
+
+        def dealt(rows: DataFrame, own: str, other: str):
+            return (
+                join_skewed(rows, grids, _NODE, "inner")
+                .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+                .drop("shards", "blocks")
+                .groupBy(*_NODE, "shard", "block")
+            )
+
+        def answer(stored, asked):
+            matches = []
+            if len(stored) and len(asked):
+                shard, block = _as_vectors(stored), _as_vectors(asked)
+                for own_id, query, rough in zip(*block, scorer(shard, block)):
+                    ids, cosines = best_matches(*shard, query, rough, k)
+                    columns = [np.full(len(ids), own_id), ids, cosines]
+                    matches.append(pa.record_batch(columns, _MATCHES))
+            return pa.Table.from_batches(matches, _MATCHES).combine_chunks()
+
+        cells = dealt(vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
+        return cells.applyInArrow(answer, "query_id long, vec_id long, score double")
+
+    def _nearest(self, matches: DataFrame) -> DataFrame:
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        ranked = matches.select("query_id", rank, "vec_id", "score")
+        return settle(ranked.where(F.col("rank") <= self.k))
+
+
 def _forest_scores(
     k: int, recall: float, trees: int, shard: Vectors, block: Vectors
 ) -> Iterator[np.ndarray]:
@@ -76,37 +185,14 @@ def _all_scores(shard: Vectors, block: Vectors) -> Iterator[np.ndarray]:
         yield np.where(ids == own_id, -np.inf, units @ query)
 
 
-def _search(
-    vectors: DataFrame, queries: DataFrame, k: int, scorer: Scorer, shard_rows: int
-) -> DataFrame:
-    prepare_workers(vectors.sparkSession)
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = vectors.count() // shard_rows + 1, queries.count() // BLOCK_ROWS + 1
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        return (
-            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-            .groupBy(*_CELL)
-        )
-
-    def answer(stored, asked):
-        matches = []
-        if len(stored) and len(asked):
-            shard, block = _as_vectors(stored), _as_vectors(asked)
-            for own_id, query, rough in zip(*block, scorer(shard, block)):
-                ids, cosines = best_matches(*shard, query, rough, k)
-                matches.append(pa.record_batch([np.full(len(ids), own_id), ids, cosines], _MATCHES))
-        return pa.Table.from_batches(matches, _MATCHES).combine_chunks()
-
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
-        .applyInArrow(answer, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+def _nodes(trees: int, chosen: range, depth: int, embeddings: pa.ListArray) -> pa.ListArray:
+    """Each vector's node in each of the ``chosen`` trees; the vectors may differ in length."""
+    lengths = embeddings.value_lengths().to_numpy()
+    nodes = np.empty((len(lengths), len(chosen)), np.int64)
+    for length in np.unique(lengths):
+        rows = lengths == length
+        nodes[rows] = nodes_at(_as_units(embeddings.filter(rows)), trees, chosen, depth)
+    return pa.ListArray.from_arrays(np.arange(len(nodes) + 1) * len(chosen), nodes.ravel())
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -122,5 +208,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _as_vectors(rows: pa.Table) -> Vectors:
-    values = rows["embedding"].combine_chunks().flatten().cast(pa.float64()).to_numpy()
-    return rows["vec_id"].to_numpy(), unit_vectors(values.reshape(len(rows), -1))
+    return rows["vec_id"].to_numpy(), _as_units(rows["embedding"].combine_chunks())
+
+
+def _as_units(embeddings: pa.ListArray) -> np.ndarray:
+    values = embeddings.flatten().cast(pa.float64()).to_numpy()
+    return unit_vectors(values.reshape(len(embeddings), -1))

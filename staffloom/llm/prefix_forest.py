@@ -4,6 +4,7 @@ In each tree, a vector's label is the string of its sides of random hyperplanes.
 sorted array of labels, in which those that share a prefix lie together.
 """
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -38,6 +39,19 @@ def best_matches(
     return ids[rows][order], cosines[order]
 
 
+def nodes_at(units: np.ndarray, trees: int, chosen: range, depth: int) -> np.ndarray:
+    """In the ``chosen`` trees, each label's first ``depth`` bits, below the number of the tree."""
+    planes = _hyperplanes(units.shape[1], trees).reshape(-1, trees, LABEL_BITS)[:, chosen, :depth]
+    sides = np.tensordot(units, planes, 1) > 0
+    return np.array(chosen) << depth | sides @ (1 << np.arange(depth)[::-1])
+
+
+def sure_cosine(depth: int, trees: int, recall: float) -> float:
+    """Above this cosine, two vectors share a node at ``depth`` with a probability of ``recall``."""
+    same_side = (1 - (1 - recall) ** (1 / trees)) ** (1 / depth)
+    return math.cos(math.pi * (1 - same_side))
+
+
 class PrefixForest:
     """An index of unit vectors with these ``ids``. Its trees lie end to end in one sorted array."""
 
@@ -86,8 +100,7 @@ class PrefixForest:
             best = np.append(best, cosines[rows])
             if len(best) >= k:
                 best = np.partition(best, -k)[-k:]
-                same_side = 1 - np.arccos(np.clip(best[0], -1, 1)) / np.pi
-                if (1 - same_side**depth) ** self._trees < 1 - recall:
+                if depth and min(best[0], 1) > sure_cosine(depth, self._trees, recall):
                     break
         return cosines
 

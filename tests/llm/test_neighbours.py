@@ -4,7 +4,13 @@ import pytest
 
 from staffloom.llm import neighbours
 from staffloom.llm.neighbours import exact_neighbours, measure_recall, nearest_neighbours
-from staffloom.llm.prefix_forest import PrefixForest, unit_vectors
+from staffloom.llm.prefix_forest import (
+    LABEL_BITS,
+    PrefixForest,
+    nodes_at,
+    sure_cosine,
+    unit_vectors,
+)
 from tests.builders import bag
 from tests.llm.corpus import with_clashing_columns
 
@@ -15,8 +21,7 @@ def embeddings(spark, rows):
     return with_clashing_columns(spark.createDataFrame(pa.Table.from_pylist(records, schema)))
 
 
-def test_recall_on_vectors_without_any_structure(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 60)
+def test_recall_on_vectors_without_any_structure(spark):
     vectors = np.random.default_rng(0).normal(size=(3000, 32))
     cosines = unit_vectors(vectors) @ unit_vectors(vectors).T
     np.fill_diagonal(cosines, -2)
@@ -25,7 +30,7 @@ def test_recall_on_vectors_without_any_structure(spark, monkeypatch):
 
     table = embeddings(spark, enumerate(vectors))
     queries = table.where("vec_id % 20 = 0")
-    found = nearest_neighbours(table, queries, 5, shard_rows=2000)
+    found = nearest_neighbours(table, queries, 5, shard_rows=2000, block_rows=60)
     rows = found.collect()
     recall = len(truth & {(row.query_id, row.vec_id) for row in rows}) / len(truth)
     assert len(rows) == len(truth) and recall >= 0.95
@@ -44,6 +49,47 @@ def test_clear_neighbours_are_found_from_few_candidates():
         assert set(np.argsort(-cosines)[:5] // 10) == {own // 10}
 
 
+def test_of_many_queries_only_the_unclear_ones_visit_every_shard(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    centres = rng.normal(size=(100, 16)).repeat(10, axis=0)
+    loners, copies = rng.normal(size=(20, 16)), np.ones((510, 16))
+    vectors = np.vstack([loners, centres + rng.normal(0, 0.02, centres.shape), copies])
+    table = embeddings(spark, [*enumerate(vectors), (2000, [1, 2]), (2001, [2, 1])])
+    queries = table.where("vec_id % 5 = 0")
+
+    visitors, in_all_shards = set(), neighbours._Search.in_all_shards
+
+    def recording(search, remaining, scorer):
+        visitors.update(row.vec_id for row in remaining.collect())
+        return in_all_shards(search, remaining, scorer)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(neighbours._Search, "in_all_shards", recording)
+        found = nearest_neighbours(table, queries, 3, trees=6, shard_rows=200, block_rows=3)
+    assert {0, 5, 10, 15, 2000} <= visitors and len(visitors) <= 18
+
+    rows, truth = found.collect(), exact_neighbours(table, queries, 3).collect()
+    assert sorted(row[:2] for row in rows) == sorted(row[:2] for row in truth)
+    assert len(set(rows) & set(truth)) >= 0.97 * len(truth)
+    assert {row for row in truth if row.query_id >= 1020} <= set(rows)
+
+
+def test_the_nodes_in_the_cluster_are_those_of_the_trees_in_a_task():
+    units = unit_vectors(np.random.default_rng(0).normal(size=(50, 8)))
+    labels = PrefixForest(np.arange(50), units, trees=6).labels(units)
+    assert (nodes_at(units, 6, range(2, 5), 11) == labels[:, 2:5] >> LABEL_BITS - 11).all()
+
+
+def test_vectors_at_the_sure_cosine_meet_as_often_as_promised():
+    rng = np.random.default_rng(0)
+    first, aside = unit_vectors(rng.normal(size=(4000, 256))), rng.normal(size=(4000, 256))
+    aside = unit_vectors(aside - first * (first * aside).sum(axis=1, keepdims=True))
+    cosine = sure_cosine(depth=8, trees=10, recall=0.9)
+    second = cosine * first + np.sqrt(1 - cosine**2) * aside
+    shared = nodes_at(first, 10, range(10), 8) == nodes_at(second, 10, range(10), 8)
+    assert shared.any(axis=1).mean() == pytest.approx(0.9, abs=0.02)
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, exact_neighbours])
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, search):
     unusable = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1]]
