@@ -15,6 +15,7 @@ from staffloom.llm.count_filter import CountFilter, Scale, by_shard
 from staffloom.llm.hashing import ngram_hashes, starts_run
 from staffloom.llm.runtime import batch_udf, settle
 from staffloom.llm.unigrams import END, PSEUDO_COUNT, Unigrams, tokenise
+from staffloom.operators.reshape import union_all
 
 ORDER = 2
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -25,6 +26,8 @@ HALF_TRUST_COUNT = 100.0
 
 CHUNK_BYTES = 4 * 2**20
 
+# Chunks and their n-grams take several times the stored corpus, so they are shuffled in passes.
+_PASSES = 4
 _TEXTS_PER_STEP = 512
 _REQUESTS = "chunk long, shard long, keys array<long>"
 
@@ -109,7 +112,10 @@ class LanguageModel:
         """Deal the texts into chunks, each of which asks once for each of its distinct n-grams."""
         smoothing, shard_count = self.smoothing, self.counts.shard_count
         size = docs.agg(F.sum(F.length(text_bytes()) + _BYTES_PER_ROW)).first()[0] or 0
-        chunk = F.pmod(F.xxhash64(F.monotonically_increasing_id()), size // CHUNK_BYTES + 1)
+        chunks = size // CHUNK_BYTES + 1
+        passes = min(chunks, _PASSES)
+        keys_per_pass = smoothing.order * size // (_BYTES_PER_TOKEN * passes)
+        chunk = F.pmod(F.xxhash64(F.monotonically_increasing_id()), chunks)
         rows = settle(docs.select(chunk.alias("chunk"), F.struct("*").alias("doc")))
 
         def texts_and_keys(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
@@ -128,12 +134,15 @@ class LanguageModel:
             scores = smoothing.log_probabilities(texts, lambda own: levels[keys.searchsorted(own)])
             return pa.table({"doc": table["doc"], "score": scores})
 
-        requests = rows.groupBy("chunk").applyInArrow(ask, _REQUESTS)
-        answers = self.counts.probe(requests, smoothing.order * size // _BYTES_PER_TOKEN)
-        schema = rows.select("doc", F.lit(None).cast("double").alias("score")).schema
-        scored = rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
-        whole = F.col("doc").withField("score", F.col("score"))
-        return scored.select(whole.alias("doc")).select("doc.*")
+        def one_pass(number: int) -> DataFrame:
+            chosen = rows.where(F.col("chunk") % passes == number).groupBy("chunk")
+            answers = self.counts.probe(chosen.applyInArrow(ask, _REQUESTS), keys_per_pass)
+            schema = rows.select("doc", F.lit(None).cast("double").alias("score")).schema
+            scored = chosen.cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
+            whole = F.col("doc").withField("score", F.col("score"))
+            return settle(scored.select(whole.alias("doc")).select("doc.*"))
+
+        return union_all(map(one_pass, range(passes)))
 
 
 def ngram_keys(texts: pa.Array, order: int) -> np.ndarray:
