@@ -1,10 +1,14 @@
 """Filling in each loaded employee's site, which is found through their directory GUID."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffloom.operators.constraints import check_rows
 from staffloom.operators.joins import join_many, join_skewed
 from staffloom.operators.mutations import CONFLICT, UPDATED, merge_update
+from staffloom.parallel import run_together
 from staffloom.schemas.staff import EMPLOYEE, USER_ACCOUNT
 from staffloom.schemas.table import Table
 from staffloom.scratch import checkpoint
@@ -70,8 +74,24 @@ def merge_locations(
     database.replace(LOCATION_EXCEPTIONS, merged.where(outcome != UPDATED))
 
 
+def load_with_locations(
+    database: Database, employees: DataFrame, staged: DataFrame, locations: DataFrame
+) -> None:
+    """What loading ``employees`` and then ``merge_locations`` leave, writing the table only once."""
+    merged = with_locations(employees, staged, database.read(USER_ACCOUNT), locations)
+    checked = check_rows(checkpoint(merged), EMPLOYEE)
+    accepted = F.isnull("reject_reason")
+    located = checked.withColumn("location_id", F.when(accepted, F.col("location_id")))
+    exceptions = checked.where(accepted & (F.col("outcome") != UPDATED))
+    writes = [
+        partial(database.load, EMPLOYEE, located, tag=_LOCATED),
+        partial(database.replace, LOCATION_EXCEPTIONS, exceptions),
+    ]
+    run_together(database.spark, writes)
+
+
 def locations_are_merged(database: Database) -> bool:
-    """Whether ``merge_locations`` has finished for the stored employee table."""
+    """Whether the stored employees have been given their sites."""
     return database.has_tag(EMPLOYEE, _LOCATED) and database.exists(LOCATION_EXCEPTIONS)
 
 

@@ -18,6 +18,7 @@ from staffloom.plans.migration.incremental import EMPLOYEE_KEYS, TITLE_KEYS
 from staffloom.plans.migration.loads import WITHHELD, employee_rows, load_table
 from staffloom.plans.migration.locations import (
     LOCATION_EXCEPTIONS,
+    load_with_locations,
     locations_are_merged,
     merge_locations,
 )
@@ -50,6 +51,9 @@ _BYPRODUCTS = (
     PHONE_CONFLICTS,
 )
 
+# The tables that the location merge reads.
+_PEOPLE = (staff.EMPLOYEE, staff.USER_ACCOUNT)
+
 logger = logging.getLogger(__name__)
 
 
@@ -100,11 +104,13 @@ class Migration:
             self.staged.rules, self._all_or_nothing = settings
         else:
             self.start()
-        self.load(*MIGRATED_TABLES)
-        if not self._all_or_nothing and not locations_are_merged(self.database):
-            self.merge_locations()
-        if self._all_or_nothing and not self.database.exists(LOAD_VIOLATIONS):
-            self._report_violations()
+        if self._all_or_nothing:
+            self.load(*MIGRATED_TABLES)
+            if not self.database.exists(LOAD_VIOLATIONS):
+                self._report_violations()
+        else:
+            others = [table for table in MIGRATED_TABLES if table not in _PEOPLE]
+            run_together(self._spark, [self._load_people, partial(self.load, *others)])
         if self.database.exists(FORMER_KEYS):
             logger.warning("the answers in %s need rekeying after this reload", self.database.root)
 
@@ -133,6 +139,22 @@ class Migration:
             self.database, self.staged.employees(), self.staged.locations(), self._all_or_nothing
         )
 
+    def _load_people(self) -> None:
+        """Load the logins, and the employees with their sites, as far as that isn't done."""
+        staged = self.staged
+        logins = partial(self.load, staff.USER_ACCOUNT)
+        run_together(self._spark, [staged.titles, staged.departments, logins])
+        if not self.database.is_loaded(staff.EMPLOYEE):
+            rows = self._employee_rows()
+            load_with_locations(self.database, rows, staged.employees(), staged.locations())
+            logger.info("loaded %s", staff.EMPLOYEE.name)
+        elif not locations_are_merged(self.database):
+            self.merge_locations()
+
+    def _employee_rows(self) -> DataFrame:
+        dimensions = run_together(self._spark, [self.staged.titles, self.staged.departments])
+        return employee_rows(self.staged.employees(), *dimensions, self.staged.rules)
+
     def _load_once(self, table: Table) -> None:
         if not self.database.is_loaded(table):
             load_table(self.database, table, self._offered_rows(table), self._all_or_nothing)
@@ -142,8 +164,7 @@ class Migration:
         staged = self.staged
         match table:
             case staff.EMPLOYEE:
-                dimensions = run_together(self._spark, [staged.titles, staged.departments])
-                return checkpoint(employee_rows(staged.employees(), *dimensions, staged.rules))
+                return checkpoint(self._employee_rows())
             case staff.DEPARTMENT:
                 return staged.departments()
             case staff.TITLE:

@@ -131,12 +131,12 @@ class Database:
         self._publish(table, rows, _SNAPSHOT, tag)
         return self.read(table)
 
-    def load(self, table: Table, checked: DataFrame) -> None:
+    def load(self, table: Table, checked: DataFrame, tag: str | None = None) -> None:
         """Replace the table and its quarantine in one write, sorting rows by ``reject_reason``."""
         verdict = F.coalesce("reject_reason", F.lit(_ACCEPTED))
         rows = table.plus(verdict="string").conform(checked.withColumn("verdict", verdict))
         writer = rows.write.format("parquet").partitionBy("verdict")
-        self._folder(table).publish(writer, _LOAD)
+        self._folder(table).publish(writer, _LOAD, tag)
         if self.exists(later := _later_rejects(table)):
             self._folder(later).mark(_DROPPED)
 

@@ -84,6 +84,20 @@ def test_order_and_partitioning_change_no_key(spark, folders, tmp_path, request)
     assert contents(shuffled) == contents(plain)
 
 
+def test_one_write_of_the_employees_leaves_what_a_load_and_a_merge_do(spark, folders, tmp_path):
+    sources = Extracts(spark, folders["awkward"])
+    at_once, in_steps = (Database(spark, str(tmp_path / name)) for name in ("at_once", "in_steps"))
+    Migration(sources, at_once).run()
+    steps = Migration(sources, in_steps)
+    steps.start()
+    steps.load(staff.EMPLOYEE, staff.USER_ACCOUNT)
+    steps.merge_locations()
+
+    assert bag(at_once.read_offered(staff.EMPLOYEE)) == bag(in_steps.read_offered(staff.EMPLOYEE))
+    assert bag(at_once.read(LOCATION_EXCEPTIONS)) == bag(in_steps.read(LOCATION_EXCEPTIONS))
+    assert at_once.revision(staff.EMPLOYEE) == in_steps.revision(staff.EMPLOYEE) - 1
+
+
 def test_a_crashed_migration_resumes_from_storage(spark, company, migrated, database, monkeypatch):
     def crash_on_contacts(database, table, *arguments):
         if table == staff.CONTACT:
