@@ -31,22 +31,29 @@ _ROW_INDEX = f"(monotonically_increasing_id() % {2**33}L)"
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
     """Add column ``name``, counting up from ``start`` without gaps. The result is in that order."""
-    return number_in_ranges(rows, name, rows.select(*order_by), start).drop(RANGE)
+    return Numbering(rows.select(*order_by)).apply(rows, name, start).drop(RANGE)
 
 
-def number_in_ranges(rows: DataFrame, name: str, keys: DataFrame, start: int = 1) -> DataFrame:
-    """Like ``number_rows``, but it reads ``rows`` only once and leaves each its ``RANGE``.
+class Numbering:
+    """The two steps of ``number_rows``, for rows that should be computed only once.
 
-    ``keys`` holds the sort columns of exactly these rows, from wherever they are cheapest to read.
+    ``keys`` holds the sort columns of exactly those rows, from wherever they are cheapest to read.
     """
-    ranges = Ranges.of(keys)
-    (earlier,) = _in_earlier_ranges(ranges.assign(keys), F.count("*")) if ranges.cuts else [0]
-    return (
-        ranges.assign(rows)
-        .repartitionById(len(ranges.cuts) + 1, RANGE)
-        .sortWithinPartitions(RANGE, *keys.columns)
-        .withColumn(name, F.expr(f"{_ROW_INDEX} + {start}L") + earlier)
-    )
+
+    def __init__(self, keys: DataFrame):
+        self._ranges = Ranges.of(keys)
+        self._earlier = F.lit(0)
+        if self._ranges.cuts:
+            (self._earlier,) = _in_earlier_ranges(self._ranges.assign(keys), F.count("*"))
+
+    def apply(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+        """Add the numbers as column ``name``, and leave each row its ``RANGE``."""
+        return (
+            self._ranges.assign(rows)
+            .repartitionById(len(self._ranges.cuts) + 1, RANGE)
+            .sortWithinPartitions(RANGE, *self._ranges.columns.names)
+            .withColumn(name, F.expr(f"{_ROW_INDEX} + {start}L") + self._earlier)
+        )
 
 
 def tally_children(
@@ -55,7 +62,7 @@ def tally_children(
     """Prepare for the parents' children to be numbered without a shuffle of their own.
 
     Each of ``children`` counts a parent's few children of one kind, and becomes a running sum for
-    ``last_child_numbers``. Straight after ``number_in_ranges``, this reuses its shuffle and sort.
+    ``last_child_numbers``. Straight after ``Numbering.apply``, this reuses its shuffle and sort.
     """
     so_far = Window.partitionBy(RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.sum(count).over(so_far) for name, count in children.items()}

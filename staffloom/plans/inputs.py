@@ -12,6 +12,7 @@ from staffloom.plans.migration.runner import Migration
 from staffloom.plans.migration.selection import is_staff, staff_accounts
 from staffloom.plans.migration.staging import (
     clean_staff,
+    employee_numbering,
     stage_contacts,
     with_child_keys,
     with_tallies,
@@ -45,7 +46,8 @@ def staff_keys(spark: SparkSession, source_folder: str) -> DataFrame:
 def staged_columns(spark: SparkSession, source_folder: str, *columns: str) -> DataFrame:
     """The staged employees' keys with some of their own ``columns``, which needs no join."""
     staff = legacy_employees(spark, source_folder).where(is_staff())
-    chosen = clean_staff(staff, staff).select("employee_id", "old_id", RANGE, *columns)
+    cleaned = clean_staff(staff, employee_numbering(staff))
+    chosen = cleaned.select("employee_id", "old_id", RANGE, *columns)
     return with_child_keys(checkpoint(with_tallies(chosen)))
 
 

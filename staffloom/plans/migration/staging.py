@@ -4,6 +4,8 @@ Every key follows a stated order, so the same sources give the same keys however
 or partitioned.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,9 @@ from staffloom.functions.ldap import guid_text
 from staffloom.functions.phones import count_valid_numbers, is_valid_number, parse_phone
 from staffloom.functions.text import capitalize_first
 from staffloom.operators.dimensions import extract_dimension
-from staffloom.operators.joins import join_skewed, where_listed
-from staffloom.operators.ordering import (
-    last_child_numbers,
-    number_in_ranges,
-    number_rows,
-    tally_children,
-)
+from staffloom.operators.joins import where_listed
+from staffloom.operators.ordering import Numbering, last_child_numbers, number_rows, tally_children
+from staffloom.parallel import run_together
 from staffloom.plans.migration.selection import (
     DEFAULT_RULES,
     Rules,
@@ -28,20 +26,22 @@ from staffloom.plans.migration.selection import (
 from staffloom.schemas.legacy import LEGACY_PHONE_COLUMNS
 from staffloom.schemas.staff import CONTACT, CONTACT_TYPE, CONTACT_TYPE_NAMES, HIRE_ENTRY_TYPE
 from staffloom.schemas.staging import STAGED_LOCATION, STAGED_PHONE_COLUMNS, TALLIED_EMPLOYEE
-from staffloom.scratch import checkpoint
+from staffloom.scratch import checkpoint, materialize
 from staffloom.sources.literals import literal_rows
 
 
-def clean_staff(staff: DataFrame, legacy_ids: DataFrame) -> DataFrame:
-    """Legacy rows in order of their new ``employee_id``, with clean names and phones.
+def employee_numbering(staff: DataFrame) -> Numbering:
+    """The order of the new keys, which is that of the legacy ids. Only these are read."""
+    return Numbering(staff.select("id"))
 
-    ``legacy_ids`` is ``staff`` as it was before any join.
-    """
+
+def clean_staff(staff: DataFrame, numbering: Numbering) -> DataFrame:
+    """Legacy rows in order of their new ``employee_id``, with clean names and phones."""
     phones = {LEGACY_PHONE_COLUMNS[kind]: name for kind, name in STAGED_PHONE_COLUMNS.items()}
     old_keys = {"id": "old_id", "loc_id": "old_location_id", "manager_id": "old_manager_id"}
     names = {name: capitalize_first(name) for name in ("first_name", "last_name", "alias")}
     return (
-        number_in_ranges(staff, "employee_id", legacy_ids.select("id"))
+        numbering.apply(staff, "employee_id")
         .withColumns(names | {name: parse_phone(name) for name in phones})
         .withColumnsRenamed(old_keys | phones)
     )
@@ -79,19 +79,11 @@ def stage_employees(
     names = departments.selectExpr(
         "id as dept_id", "dept_number as department_number", "name as department_name"
     )
-    accounts = (
-        export.where(is_staff_account(rules.search_base))
-        .groupBy(rules.comparable("payroll_id").alias("payroll_key"))
-        .agg(
-            F.count("*").alias("account_matches"),
-            F.expr("if(count(*) = 1, lower(first(account_name)), null) as username"),
-            F.expr("if(count(*) = 1, lower(first(mail)), null) as mail"),
-            F.expr("if(count(*) = 1, first(object_guid), null) as object_guid"),
-        )
-    )
     staff = employees.where(is_staff(rules))
+    preparations = [partial(_accounts, export, rules), partial(employee_numbering, staff)]
+    accounts, numbering = run_together(staff.sparkSession, preparations)
     linkable = staff.withColumn("payroll_key", rules.comparable("payroll_id"))
-    keyed = with_tallies(clean_staff(join_skewed(linkable, accounts, "payroll_key"), staff))
+    keyed = with_tallies(clean_staff(linkable.join(accounts, "payroll_key", "left"), numbering))
     # What only widens the rows comes after their shuffles.
     rows = keyed.join(names, "dept_id", "left").withColumn("object_guid", guid_text("object_guid"))
     return TALLIED_EMPLOYEE.conform(rows.fillna({"account_matches": 0}))
@@ -172,3 +164,17 @@ def stage_managers(staff: DataFrame) -> DataFrame:
     """The staged employees who manage a staged employee, with their new and legacy keys."""
     managers = staff.selectExpr("old_manager_id as old_id")
     return where_listed(staff.select("employee_id", "old_id"), managers, "old_id")
+
+
+def _accounts(export: DataFrame, rules: Rules) -> DataFrame:
+    """Per ``payroll_key``, the number of its staff accounts, and their details if there is one."""
+    return materialize(
+        export.where(is_staff_account(rules.search_base) & F.isnotnull("payroll_id"))
+        .groupBy(rules.comparable("payroll_id").alias("payroll_key"))
+        .agg(
+            F.count("*").alias("account_matches"),
+            F.expr("if(count(*) = 1, lower(first(account_name)), null) as username"),
+            F.expr("if(count(*) = 1, lower(first(mail)), null) as mail"),
+            F.expr("if(count(*) = 1, first(object_guid), null) as object_guid"),
+        )
+    )

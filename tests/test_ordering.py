@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from staffloom.operators.ordering import (
     GroupOrder,
+    Numbering,
     last_child_numbers,
-    number_in_ranges,
     number_rows,
     number_within,
     tally_children,
@@ -67,7 +67,7 @@ def test_children_are_numbered_from_stored_parents_in_any_layout(spark):
     rows = sorted_rows()
     parents = frame(spark, ROWS, rows).repartition(3)
     tallies = {"many": F.greatest("amount", F.lit(0)), "few": F.isnull("name").cast("int")}
-    numbered = number_in_ranges(parents, "n", parents.select(*ORDER))
+    numbered = Numbering(parents.select(*ORDER)).apply(parents, "n")
     numbered = tally_children(numbered, ORDER, tallies)
     stored = materialize(numbered.repartition(5, "id"))
 
