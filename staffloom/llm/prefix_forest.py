@@ -13,8 +13,8 @@ TREES = 128
 LABEL_BITS = 48
 
 _VECTORS_PER_STEP = 512
-# Cosines this close may be in either order, depending on how a product was summed.
-_ROUNDING = 1e-9
+# Rough cosines have single precision, so two this close per dimension may be in either order.
+_ROUNDING = 4 * float(np.finfo(np.float32).eps)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -33,7 +33,7 @@ def best_matches(
     """
     rows = np.flatnonzero(rough > -np.inf)
     if len(rows) > k:
-        rows = rows[rough[rows] >= np.partition(rough[rows], -k)[-k] - _ROUNDING]
+        rows = rows[rough[rows] >= np.partition(rough[rows], -k)[-k] - _ROUNDING * len(query)]
     cosines = np.clip((units[rows] * query).sum(axis=1), -1, 1)
     order = np.lexsort((ids[rows], -cosines))[:k]
     return ids[rows][order], cosines[order]
@@ -56,7 +56,7 @@ class PrefixForest:
     """An index of unit vectors with these ``ids``. Its trees lie end to end in one sorted array."""
 
     def __init__(self, ids: np.ndarray, units: np.ndarray, trees: int = TREES):
-        self._ids, self._units, self._trees = ids, units, trees
+        self._ids, self._units, self._trees = ids, units.astype(np.float32), trees
         labels = self.labels(units).T
         rows = np.argsort(labels, axis=1)
         self._labels = np.take_along_axis(labels, rows, axis=1).ravel()
@@ -75,38 +75,40 @@ class PrefixForest:
     def search(
         self, query: np.ndarray, labels: np.ndarray, k: int, recall: float, own_id: int
     ) -> np.ndarray:
-        """The cosine of ``query`` with each candidate, and minus infinity for all other rows.
+        """The rough cosine of ``query`` with each candidate, and minus infinity for all other rows.
 
-        From the longest prefix that any tree matches, all trees ascend together, a bit at a time,
-        and every row below them is a candidate. They stop once a row as near as the ``k``-th best
-        so far would have been met with a probability of ``recall``, or else at the root.
+        From the longest prefix that any tree matches, all trees ascend together, to the next
+        longest, and every row below them is a candidate. They stop once a row as near as the
+        ``k``-th best so far would have been met with a probability of ``recall``, or at the root.
         """
         cosines = np.full(len(self._ids), -np.inf)
         unseen = self._ids != own_id
-        best = np.empty(0)
+        best, query = np.empty(0), query.astype(np.float32)
         lows = highs = np.searchsorted(self._labels, labels)
-        for depth in range(self._longest_match(labels, lows), -1, -1):
+        depth = self._longest_match(labels, lows, highs)
+        while depth >= 0:
             suffix = np.uint64(2 ** (LABEL_BITS - depth) - 1)
             wider_lows = np.searchsorted(self._labels, labels & ~suffix)
             wider_highs = np.searchsorted(self._labels, labels | suffix, side="right")
             met = np.zeros(len(unseen), bool)
             gained = _ranges(np.append(wider_lows, highs), np.append(lows, wider_highs))
-            met[self._rows[gained]] = True
+            met[self._rows.take(gained)] = True
             lows, highs = wider_lows, wider_highs
 
             rows = np.flatnonzero(met & unseen)
             unseen[rows] = False
-            cosines[rows] = self._units[rows] @ query
-            best = np.append(best, cosines[rows])
+            cosines[rows] = found = self._units.take(rows, axis=0) @ query
+            best = np.append(best, found)
+            depth = min(depth - 1, self._longest_match(labels, lows, highs))
             if len(best) >= k:
                 best = np.partition(best, -k)[-k:]
-                if depth and min(best[0], 1) > sure_cosine(depth, self._trees, recall):
+                if depth >= 0 and min(best[0], 1) > sure_cosine(depth + 1, self._trees, recall):
                     break
         return cosines
 
-    def _longest_match(self, labels: np.ndarray, places: np.ndarray) -> int:
-        """The descent: in a sorted array, the longest match lies next to where a label belongs."""
-        beside = self._labels[np.clip([places - 1, places], 0, len(self._labels) - 1)]
+    def _longest_match(self, labels: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> int:
+        """The longest match outside these ranges, which in a sorted array lies right beside one."""
+        beside = self._labels.take([lows - 1, highs], mode="clip")
         return LABEL_BITS - int((beside ^ labels).min()).bit_length()
 
 
