@@ -77,7 +77,7 @@ def merge_locations(
 def load_with_locations(
     database: Database, employees: DataFrame, staged: DataFrame, locations: DataFrame
 ) -> None:
-    """What loading ``employees`` and then ``merge_locations`` leave, writing the table only once."""
+    """What loading ``employees`` and then ``merge_locations`` leave, in one write of the table."""
     merged = with_locations(employees, staged, database.read(USER_ACCOUNT), locations)
     checked = check_rows(checkpoint(merged), EMPLOYEE)
     accepted = F.isnull("reject_reason")
