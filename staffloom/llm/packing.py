@@ -4,28 +4,33 @@ Each source is a queue of its documents' tokens, in an order shuffled by id. Def
 merges the queues into one stream, which is cut into windows; within a window the queues follow each
 other, so a document has at most one piece in it. Only the very last sequence can need padding, and
 the result doesn't depend on how the input is partitioned.
+
+What a queue sends in a round follows from its own quantum alone, and a running sum over rounds and
+queues places that in the stream. So the sources stay in a table, and may be any number.
 """
 
 import math
 from collections.abc import Iterator, Mapping
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffloom.llm.memo import TOKEN_ID
 from staffloom.llm.runtime import bounds_of, prepare_workers, settle
-from staffloom.llm.round_robin import RoundRobin
-from staffloom.operators.ordering import GroupOrder
+from staffloom.llm.round_robin import UNIT
+from staffloom.operators.ordering import GroupOrder, number_rows
 
 WINDOW = 2_048
 END_ID = 1
-# A window can't be shared among many more queues and still hold readable pieces.
-MAX_QUEUES = 64
+# Without a least turn, thousands of sources would fill a window with single tokens.
+MIN_TURN = 8
 
 _PIECE_FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset")
+_ROUNDS_PER_RANGE = 8
+# The fractional parts of its multiples lie evenly between 0 and 1, however many there are.
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 
 def pack_documents(
@@ -34,7 +39,7 @@ def pack_documents(
     weights: Mapping[str, float] | None = None,
     window: int = WINDOW,
     end_id: int = END_ID,
-    max_queues: int = MAX_QUEUES,
+    min_turn: int = MIN_TURN,
 ) -> DataFrame:
     """Cut each document's packed ``ids``, followed by ``end_id``, into pieces of sequences.
 
@@ -44,8 +49,11 @@ def pack_documents(
 
     ``weights`` are target shares of each window for some sources. The others divide what is left
     by their sizes, so without weights each window mirrors the corpus. When a queue runs dry, the
-    rest go on in their proportions. The named and the largest sources, ``max_queues`` in all, have
-    their own queues; all others, and a null source, share one more.
+    rest go on in their proportions.
+
+    Every source, also the null one, has its own queue, quantum and deficit. One whose share of a
+    window is under ``min_turn`` tokens saves its deficit until it can send that many, and so holds
+    its share over several windows. The end of a document or window can still cut a turn in two.
     """
     prepare_workers(docs.sparkSession)
     closed = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(np.array([end_id], TOKEN_ID).tobytes()))
@@ -54,20 +62,13 @@ def pack_documents(
         .withColumn("doc_tokens", (F.length("ids") / TOKEN_ID.itemsize).cast("long"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    sources, schedule = _plan_mixture(tokens, weights or {}, window, max_queues)
-    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    queued = tokens.select(
-        "row",
-        "doc_tokens",
-        F.coalesce(place, F.lit(0)).alias("queue"),
-        F.xxhash64("doc_id").alias("draw"),
-    )
-    order = GroupOrder(queued, ["queue"], ["draw", "row"])
-    ends = order.running(queued, {"queue_end": F.col("doc_tokens")})
-    placed = tokens.join(ends.select("row", "queue", "queue_end"), "row")
+    queued = _enqueue(tokens, _plan_mixture(tokens, weights or {}, window))
+    layout = settle(_lay_out(_place(_turns(queued, min_turn)), window))
+    # The layout compresses so well that Spark would broadcast it when it is far too large for that.
+    placed = tokens.join(layout.hint("merge"), "row")
     numbers = (F.lit(None).cast("long").alias(name) for name in _PIECE_FIELDS)
     schema = placed.select("doc_id", "source", *numbers, "ids").schema
-    return placed.mapInArrow(partial(_cut, schedule, window), schema)
+    return placed.mapInArrow(_cut, schema)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -87,53 +88,111 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
-def _plan_mixture(
-    tokens: DataFrame, weights: Mapping[str, float], window: int, max_queues: int
-) -> tuple[list[str], RoundRobin]:
-    """The sources of the queues from 1 on, and the schedule, in which queue 0 has all others."""
+def _plan_mixture(tokens: DataFrame, weights: Mapping[str, float], window: int) -> DataFrame:
+    """Each ``source`` with its ``queue``, its ``size`` and its ``quantum`` of tokens per round."""
     assigned = math.fsum(weights.values())
-    if min(weights.values(), default=1) <= 0 or assigned > 1 + 1e-9 or len(weights) > max_queues:
-        raise ValueError(f"weights must be positive, at most {max_queues}, and sum to at most 1")
+    if min(weights.values(), default=1) <= 0 or assigned > 1 + 1e-9:
+        raise ValueError("weights must be positive and sum to at most 1")
+    columns = [pa.array(weights.keys(), pa.string()), pa.array(weights.values(), pa.float64())]
+    named = tokens.sparkSession.createDataFrame(pa.table(columns, ["source", "weight"]))
     sizes = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
-    named_first = F.col("source").isin(list(weights)).desc()
-    largest = sizes.dropna().orderBy(named_first, F.desc("size"), "source").take(max_queues)
-    own = dict(sorted(largest))
-    total = tokens.agg(F.sum("doc_tokens")).first()[0] or 0
-    totals = {None: total - sum(own.values()), **own}
-
-    unweighted = sum(size for source, size in totals.items() if source not in weights)
-    per_token = max(1 - assigned, 0) / max(unweighted, 1)
-    shares = [weights.get(source, size * per_token) for source, size in totals.items()]
-    shares = shares if any(shares) else [size + 1 for size in totals.values()]
-    return list(own), RoundRobin.mixing(list(totals.values()), shares, window)
-
-
-def _cut(
-    schedule: RoundRobin, window: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Look up what each document's queue sends in each window that the document spans."""
+    sizes = settle(_join_by_source(sizes, named))
+    sums = sizes.agg(F.sum("weight"), F.sum(F.when(F.isnull("weight"), F.col("size"))))
+    weighted, unweighted = (value or 0 for value in sums.first())
+
+    # Where the weights leave nothing, the other sources still need a trickle to be sent at all.
+    left = max(1 - assigned, 1 / (window * UNIT))
+    share = F.coalesce("weight", F.col("size") * (left / max(unweighted, 1)))
+    whole = weighted + left if unweighted else weighted
+    quanta = sizes.select("source", "size", (share / (whole or 1) * window).alias("quantum"))
+    return settle(number_rows(quanta, "queue", ["source"]))
+
+
+def _enqueue(tokens: DataFrame, queues: DataFrame) -> DataFrame:
+    """Each document's ``row`` with its queue, and its ``queue_start`` and ``queue_end`` there."""
+    drawn = tokens.select("row", "source", "doc_tokens", F.xxhash64("doc_id").alias("draw"))
+    order = GroupOrder(drawn, ["source"], ["draw", "row"])
+    ends = order.running(drawn, {"queue_end": F.col("doc_tokens")})
+    spans = ends.withColumn("queue_start", F.col("queue_end") - F.col("doc_tokens"))
+    return settle(_join_by_source(spans, queues).drop("source", "draw", "doc_tokens"))
+
+
+def _join_by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    same = F.col("source").eqNullSafe(F.col("listed"))
+    return rows.join(sources.withColumnRenamed("source", "listed"), same, "left").drop("listed")
+
+
+def _turns(queued: DataFrame, min_turn: int) -> DataFrame:
+    """The part of each document that each turn of its queue sends, and that turn's ``round``.
+
+    Queues that save up start with different deficits. Otherwise those of equal size would all be
+    due in the same round, and crowd every other source out of the windows that they then fill.
+    """
+    quantum, min_turn = F.col("quantum"), max(min_turn, 1)
+    stride = F.rint(F.greatest(quantum, F.lit(min_turn)) * UNIT).cast("long").alias("stride")
+    first = F.expr(f"((queue_start + 1) * {UNIT} - 1) div stride")
+    last = F.expr(f"(queue_end * {UNIT} - 1) div stride")
+    turns = queued.select("*", stride).withColumn("turn", F.explode(F.sequence(first, last)))
+
+    before = F.expr(f"turn * stride div {UNIT}")
+    after = F.least(F.expr(f"(turn + 1) * stride div {UNIT}"), "size")
+    due = before + (after - before) * (F.col("queue") * _GOLDEN_RATIO % 1)
+    start = F.greatest(before, "queue_start")
+    return turns.select(
+        "row",
+        "queue",
+        F.when(quantum < min_turn, F.floor(due / quantum)).otherwise(F.col("turn")).alias("round"),
+        start.alias("queue_start"),
+        (F.least(after, "queue_end") - start).alias("length"),
+    )
+
+
+def _place(turns: DataFrame) -> DataFrame:
+    """Add each part's ``stream_start``: the tokens of earlier ranges of rounds, then of its own."""
+    ranged = turns.withColumn("range", F.expr(f"round div {_ROUNDS_PER_RANGE}"))
+    sizes = ranged.groupBy("range").agg(F.sum("length").alias("size"))
+    sizes = settle(sizes.withColumn("stream", F.lit(0)))
+    ends = GroupOrder(sizes, ["stream"], ["range"]).running(sizes, {"range_end": F.col("size")})
+    starts = ends.select("range", (F.col("range_end") - F.col("size")).alias("range_start"))
+    in_range = _tokens_before("range", "round", "queue", "queue_start")
+    return ranged.join(starts, "range").withColumn("stream_start", F.col("range_start") + in_range)
+
+
+def _lay_out(placed: DataFrame, window: int) -> DataFrame:
+    """Each document's ``row`` with its ``pieces`` in order; its parts in one window make one."""
+    start, end = F.col("stream_start"), F.col("stream_start") + F.col("length")
+    spanned = f"sequence(stream_start div {window}, (stream_start + length - 1) div {window})"
+    edge = F.col("sequence_id") * window
+    inside = F.least(end, edge + window) - F.greatest(start, edge)
+    piece = F.struct("sequence_id", "offset", "length")
+    return (
+        placed.withColumn("sequence_id", F.explode(F.expr(spanned)))
+        .select("sequence_id", "queue", "row", "queue_start", inside.alias("length"))
+        .repartition("sequence_id")
+        .groupBy("sequence_id", "queue", "row")
+        .agg(F.min("queue_start").alias("queue_start"), F.sum("length").alias("length"))
+        .withColumn("offset", _tokens_before("sequence_id", "queue", "queue_start"))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    )
+
+
+def _tokens_before(within: str, *order_by: str) -> Column:
+    so_far = Window.partitionBy(within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("length").over(so_far) - F.col("length")
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each document's ids into its ``pieces``."""
     for batch in batches:
-        queues, sizes = batch["queue"].to_numpy(), batch["doc_tokens"].to_numpy()
-        ends = batch["queue_end"].to_numpy()
-        starts = ends - sizes
-        first = schedule.position(queues, starts) // window
-        spans = schedule.position(queues, ends - 1) // window - first + 1
-
-        # One entry per window of a document, and one for the window after, where the last ends.
-        docs = np.repeat(np.arange(len(batch)), spans + 1)
-        windows = np.arange(len(docs)) + (first - bounds_of(spans + 1)[:-1])[docs]
-        served = schedule.served(windows * window)
-        taken = np.diff(served, axis=0, append=served[-1:])
-        own = np.arange(len(docs)), queues[docs]
-        low = np.maximum(served[own], starts[docs])
-        lengths = np.minimum(served[own] + taken[own], ends[docs]) - low
-        offsets = (np.cumsum(taken, axis=1) - taken)[own] + low - served[own]
-
-        real = lengths > 0
-        fields = (low - starts[docs], lengths, sizes[docs], windows, offsets)
-        fields = [column[real] for column in fields]
-        labels = [batch[name].take(docs[real]) for name in ("doc_id", "source")]
-        ids = _split_bytes(batch["ids"], lengths[real] * TOKEN_ID.itemsize)
+        docs = np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths().to_numpy())
+        windows, offsets, lengths = map(np.asarray, batch["pieces"].flatten().flatten())
+        sizes = batch["doc_tokens"].to_numpy()
+        starts = bounds_of(lengths)[:-1] - bounds_of(sizes)[docs]
+
+        fields = (starts, lengths, sizes[docs], windows, offsets)
+        labels = [batch[name].take(docs) for name in ("doc_id", "source")]
+        ids = _split_bytes(batch["ids"], lengths * TOKEN_ID.itemsize)
         yield pa.record_batch([*labels, *fields, ids], ["doc_id", "source", *_PIECE_FIELDS, "ids"])
 
 

@@ -18,6 +18,15 @@ def one_id_per_letter():
     return F.repeat(F.lit("abcd"), F.length("text")).cast("binary")
 
 
+def tokens_by_window(pieces, sources):
+    """How many tokens each window holds of each of ``sources``."""
+    columns = {source: n for n, source in enumerate(sources)}
+    counts = np.zeros((max(piece.sequence_id for piece in pieces) + 1, len(sources)), int)
+    for piece in pieces:
+        counts[piece.sequence_id, columns[piece.source]] += piece.length
+    return counts
+
+
 def stream_by_one_pass(schedule):
     """The queue of each token, by the textbook loop with explicit deficit counters."""
     left, deficits, stream = schedule.totals.tolist(), [0] * len(schedule.totals), []
@@ -60,7 +69,7 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark, word_by
     rows = [(n, prose(n, n * 3), None, f"s{n % 7}") for n in range(30)] + ODD_ROWS
     rows += [(98, "It's <|endoftext|>x ΟΔΟΣ e ́ 'll"), (99, prose(0, 20_000), None, "s0")]
     docs = with_clashing_columns(documents(spark, rows))
-    packed = pack_documents(docs, token_ids(spark, path, word_by_word), window=64, max_queues=4)
+    packed = pack_documents(docs, token_ids(spark, path, word_by_word), window=64)
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
     tokenizer = Tokenizer.from_file(path)
@@ -99,6 +108,44 @@ def test_each_window_holds_the_target_mixture_until_a_source_runs_dry(spark):
     assert sum(mixtures[number]["small"] for number in range(40)) == 500
 
 
+def test_each_of_hundreds_of_sources_has_its_own_quantum_and_deficit(spark, small_ranges):
+    sources = [None, "", *(f"s{n:03}" for n in range(198))]
+    docs = documents(spark, [(n, "x" * 127, None, sources[n % 200]) for n in range(400)])
+    counts = tokens_by_window(pack_documents(docs, one_id_per_letter()).collect(), sources)
+    assert np.abs(counts.cumsum(axis=0) - 10.24 * np.arange(1, 26)[:, None]).max() < 12
+
+    stream = stream_by_one_pass(RoundRobin.mixing([256] * 200, [1] * 200, 2048))
+    expected = [np.bincount(window, minlength=200) for window in stream.reshape(-1, 2048)]
+    assert np.array_equal(counts, expected)
+
+
+def test_hundreds_of_sources_can_have_weights(spark):
+    weights = {f"s{n:03}": (1 + n % 3) / 600 for n in range(300)}
+    docs = documents(spark, [(n, "x" * 39, None, source) for n, source in enumerate(weights)])
+    pieces = pack_documents(docs, one_id_per_letter(), weights, window=6000).collect()
+    assert tokens_by_window(pieces, weights)[0].tolist() == [10, 20, 30] * 100
+
+
+def test_small_sources_save_up_for_whole_turns_without_crowding_out_a_large_one(spark):
+    small = [f"s{n:03}" for n in range(512)]
+    rows = [(n, "x" * 31, None, source) for n, source in enumerate(small + ["big"] * 512)]
+    pieces = pack_documents(documents(spark, rows), one_id_per_letter(), window=1024).collect()
+    counts = tokens_by_window(pieces, ["big", *small])
+    assert np.abs(counts[:, 0] - 512).max() <= 32
+    assert np.abs(counts[:, 1:].cumsum(axis=0) - np.arange(1, 33)[:, None]).max() <= 8
+    uncut = [piece for piece in pieces if piece.source != "big" and piece.length == 8]
+    assert len(uncut) >= 512 * 4 - len(counts)
+
+
+def test_sources_that_the_weights_leave_no_share_follow_in_their_proportions(spark):
+    sizes = {"all": 400, "more": 1200, None: 400}
+    rows = [(n, "x" * (size - 1), None, source) for n, (source, size) in enumerate(sizes.items())]
+    packed = pack_documents(documents(spark, rows), one_id_per_letter(), {"all": 1}, window=400)
+    counts = tokens_by_window(packed.collect(), sizes)
+    assert np.abs(counts - [(400, 0, 0), *[(0, 300, 100)] * 4]).max() <= 8
+    assert counts.sum(axis=0).tolist() == list(sizes.values())
+
+
 def test_a_hot_source_is_queued_by_several_tasks_in_the_same_order(spark, request):
     docs = documents(spark, [(n, "x" * (n % 9), None, f"s{n % 5 // 4}") for n in range(200)])
     whole = bag(pack_documents(docs, one_id_per_letter(), window=16))
