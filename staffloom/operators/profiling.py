@@ -6,21 +6,34 @@ from pyspark.sql import functions as F
 from staffloom.functions.text import fold
 from staffloom.sources.literals import literal_rows
 
+CELLS_PER_TASK = 2_000_000
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, distinct folded values and the top value's count.
 
-    One scan feeds three ever smaller aggregations: by value, by folded value and by column.
+    Values are counted within chunks of rows, and then by value, by folded value and by column. A
+    larger table gets more tasks, so none has to hold more than about ``CELLS_PER_TASK`` values.
     """
     names = literal_rows(
         rows.sparkSession, {"position": "int", "column_name": "string"}, enumerate(rows.columns)
     )
-    cells = ", ".join(f"{index}, string(`{name}`)" for index, name in enumerate(rows.columns))
+    needed = rows.count() * len(rows.columns) // CELLS_PER_TASK + 1
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    texts = [F.expr(f"string(row.`{name}`)") for name in rows.columns]
     by_folded_value = (
-        rows.selectExpr(f"stack({len(rows.columns)}, {cells}) as (position, value)")
-        .groupBy("position", "value")
+        rows.select(F.struct("*").alias("row"))
+        .withColumn("chunk", F.pmod(F.hash(*texts), tasks))
+        .repartitionById(tasks, "chunk")
+        .select("chunk", F.posexplode(F.array(*texts)).alias("position", "value"))
+        .groupBy("chunk", "position", "value")
         .count()
-        .groupBy("position", fold("value").alias("folded"))
+        .select("position", "value", "count", F.hash("position", fold("value")).alias("part"))
+        .withColumn("part", F.pmod("part", tasks))
+        .repartitionById(tasks, "part")
+        .groupBy("part", "position", "value")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("part", "position", fold("value").alias("folded"))
         .agg(
             F.sum("count").alias("rows"),
             F.count("value").alias("spellings"),
