@@ -46,14 +46,28 @@ class Numbering:
         if self._ranges.cuts:
             (self._earlier,) = _in_earlier_ranges(self._ranges.assign(keys), F.count("*"))
 
-    def apply(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:
-        """Add the numbers as column ``name``, and leave each row its ``RANGE``."""
-        return (
-            self._ranges.assign(rows)
-            .repartitionById(len(self._ranges.cuts) + 1, RANGE)
-            .sortWithinPartitions(RANGE, *self._ranges.columns.names)
-            .withColumn(name, F.expr(f"{_ROW_INDEX} + {start}L") + self._earlier)
-        )
+    def apply(
+        self, rows: DataFrame, name: str, start: int = 1, details: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the numbers as column ``name``, and leave each row its ``RANGE``.
+
+        ``details`` are looked up in the same shuffle, which spares wide rows a join of their own.
+        They match on the columns that both have, which include the sort columns; nulls are equal
+        there. Details that match the same row must agree.
+        """
+        dealt = self._dealt(rows) if details is None else self._dealt_with(rows, details)
+        ordered = dealt.sortWithinPartitions(RANGE, *self._ranges.columns.names)
+        return ordered.withColumn(name, F.expr(f"{_ROW_INDEX} + {start}L") + self._earlier)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return self._ranges.assign(rows).repartitionById(len(self._ranges.cuts) + 1, RANGE)
+
+    def _dealt_with(self, rows: DataFrame, details: DataFrame) -> DataFrame:
+        shared = [name for name in details.columns if name in rows.columns]
+        same = Window.partitionBy(RANGE, *dict.fromkeys([*self._ranges.columns.names, *shared]))
+        found = {name: F.first(name, True).over(same) for name in details.drop(*shared).columns}
+        both = rows.withColumn("_own", F.lit(True)).unionByName(details, allowMissingColumns=True)
+        return self._dealt(both).withColumns(found).where("_own").drop("_own")
 
 
 def tally_children(

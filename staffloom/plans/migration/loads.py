@@ -112,6 +112,7 @@ def _link(
         )
         .drop("title", "department_number", "department_name")
     )
-    rows = rows.join(managers, "old_manager_id", "left")
     rows = rows.join(titles.withColumn("title_key", title_key), "title_key", "left")
-    return join_skewed(rows, departments, "department_key")
+    rows = join_skewed(rows, departments, "department_key")
+    # Managers come last, when keys have taken the place of the rows' longest texts.
+    return rows.join(managers, "old_manager_id", "left")

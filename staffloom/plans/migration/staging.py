@@ -26,7 +26,7 @@ from staffloom.plans.migration.selection import (
 from staffloom.schemas.legacy import LEGACY_PHONE_COLUMNS
 from staffloom.schemas.staff import CONTACT, CONTACT_TYPE, CONTACT_TYPE_NAMES, HIRE_ENTRY_TYPE
 from staffloom.schemas.staging import STAGED_LOCATION, STAGED_PHONE_COLUMNS, TALLIED_EMPLOYEE
-from staffloom.scratch import checkpoint, materialize
+from staffloom.scratch import COMPACT, checkpoint, materialize
 from staffloom.sources.literals import literal_rows
 
 
@@ -35,13 +35,15 @@ def employee_numbering(staff: DataFrame) -> Numbering:
     return Numbering(staff.select("id"))
 
 
-def clean_staff(staff: DataFrame, numbering: Numbering) -> DataFrame:
-    """Legacy rows in order of their new ``employee_id``, with clean names and phones."""
+def clean_staff(
+    staff: DataFrame, numbering: Numbering, details: DataFrame | None = None
+) -> DataFrame:
+    """Legacy rows in order of their new ``employee_id``, cleaned and with any ``details``."""
     phones = {LEGACY_PHONE_COLUMNS[kind]: name for kind, name in STAGED_PHONE_COLUMNS.items()}
     old_keys = {"id": "old_id", "loc_id": "old_location_id", "manager_id": "old_manager_id"}
     names = {name: capitalize_first(name) for name in ("first_name", "last_name", "alias")}
     return (
-        numbering.apply(staff, "employee_id")
+        numbering.apply(staff, "employee_id", details=details)
         .withColumns(names | {name: parse_phone(name) for name in phones})
         .withColumnsRenamed(old_keys | phones)
     )
@@ -82,8 +84,9 @@ def stage_employees(
     staff = employees.where(is_staff(rules))
     preparations = [partial(_accounts, export, rules), partial(employee_numbering, staff)]
     accounts, numbering = run_together(staff.sparkSession, preparations)
-    linkable = staff.withColumn("payroll_key", rules.comparable("payroll_id"))
-    keyed = with_tallies(clean_staff(linkable.join(accounts, "payroll_key", "left"), numbering))
+    links = staff.select("id", "payroll_id")
+    links = links.join(accounts, rules.comparable("payroll_id") == F.col("payroll_key"), "left")
+    keyed = with_tallies(clean_staff(staff, numbering, links.drop("payroll_key")))
     # What only widens the rows comes after their shuffles.
     rows = keyed.join(names, "dept_id", "left").withColumn("object_guid", guid_text("object_guid"))
     return TALLIED_EMPLOYEE.conform(rows.fillna({"account_matches": 0}))
@@ -176,5 +179,6 @@ def _accounts(export: DataFrame, rules: Rules) -> DataFrame:
             F.expr("if(count(*) = 1, lower(first(account_name)), null) as username"),
             F.expr("if(count(*) = 1, lower(first(mail)), null) as mail"),
             F.expr("if(count(*) = 1, first(object_guid), null) as object_guid"),
-        )
+        ),
+        COMPACT,
     )

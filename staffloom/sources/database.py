@@ -7,7 +7,7 @@ import json
 from collections.abc import Iterator, Mapping
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom import scratch
@@ -135,8 +135,7 @@ class Database:
         """Replace the table and its quarantine in one write, sorting rows by ``reject_reason``."""
         verdict = F.coalesce("reject_reason", F.lit(_ACCEPTED))
         rows = table.plus(verdict="string").conform(checked.withColumn("verdict", verdict))
-        writer = rows.write.format("parquet").partitionBy("verdict")
-        self._folder(table).publish(writer, _LOAD, tag)
+        self._folder(table).publish(_writer(rows).partitionBy("verdict"), _LOAD, tag)
         if self.exists(later := _later_rejects(table)):
             self._folder(later).mark(_DROPPED)
 
@@ -218,7 +217,7 @@ class Database:
         return patches.groupBy(*table.key).agg(newest.alias("row")).select(*columns)
 
     def _publish(self, table: Table, rows: DataFrame, kind: str, tag: str | None = None) -> None:
-        self._folder(table).publish(table.conform(rows).write.format("parquet"), kind, tag)
+        self._folder(table).publish(_writer(table.conform(rows)), kind, tag)
 
     def _compact_if_due(self, table: Table) -> None:
         older = self._current(table)
@@ -246,6 +245,10 @@ class Database:
         self._publish(whole, rows.orderBy(*table.key) if table.key else rows, kind)
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").option("compression", scratch.COMPACT)
+
+
 def _later_rejects(table: Table) -> Table:
     """The part of ``table``'s quarantine that ``Database.extend`` fills."""
     nested = dataclasses.replace(table, name=f"{table.name}/later_rejects", key=())
