@@ -52,7 +52,13 @@ def differences(table: Table, earlier: DataFrame, later: DataFrame) -> DataFrame
 
 
 def have_same_rows(first: DataFrame, second: DataFrame) -> bool:
-    """Whether two tables with the same columns hold each row equally often."""
+    """Whether two tables with the same columns hold each row equally often.
+
+    Unequal checksums prove a difference, so rows are shuffled only to confirm that there is none.
+    """
     signed = first.withColumn("_sign", F.lit(1)).unionByName(second.withColumn("_sign", F.lit(-1)))
+    checksum = F.hash(*first.columns).cast("bigint") * F.col("_sign")
+    if signed.agg(F.try_sum(checksum)).first()[0]:
+        return False
     surplus = signed.groupBy(*first.columns).agg(F.sum("_sign").alias("_surplus"))
     return surplus.where("_surplus <> 0").isEmpty()

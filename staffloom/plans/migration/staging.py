@@ -71,12 +71,18 @@ def with_child_keys(staged: DataFrame) -> DataFrame:
 
 
 def stage_employees(
-    employees: DataFrame, departments: DataFrame, export: DataFrame, rules: Rules = DEFAULT_RULES
+    employees: DataFrame,
+    departments: DataFrame,
+    export: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """The staff, cleaned and keyed, with each employee's department and directory account.
 
     An employee whose payroll id matches several accounts gets none of them, since they would
     otherwise be staged twice; ``account_matches`` tells the two cases apart.
+
+    With ``keys``, which map ``old_id`` to ``employee_id``, those listed are staged under these.
     """
     names = departments.selectExpr(
         "id as dept_id", "dept_number as department_number", "name as department_name"
@@ -85,8 +91,13 @@ def stage_employees(
     preparations = [partial(_accounts, export, rules), partial(employee_numbering, staff)]
     accounts, numbering = run_together(staff.sparkSession, preparations)
     links = staff.select("id", "payroll_id")
+    if keys is not None:
+        known = keys.groupBy("old_id").agg(F.collect_list("employee_id")).toDF("id", "known")
+        links = links.join(known, "id")
     links = links.join(accounts, rules.comparable("payroll_id") == F.col("payroll_key"), "left")
     keyed = with_tallies(clean_staff(staff, numbering, links.drop("payroll_key")))
+    if keys is not None:
+        keyed = keyed.withColumn("employee_id", F.explode("known"))
     # What only widens the rows comes after their shuffles.
     rows = keyed.join(names, "dept_id", "left").withColumn("object_guid", guid_text("object_guid"))
     return TALLIED_EMPLOYEE.conform(rows.fillna({"account_matches": 0}))

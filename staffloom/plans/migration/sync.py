@@ -30,7 +30,7 @@ from staffloom.schemas.staging import (
     STAGED_TITLE,
 )
 from staffloom.schemas.table import Table
-from staffloom.scratch import materialize
+from staffloom.scratch import COMPACT, materialize
 from staffloom.sources.database import Database, MissingTable
 from staffloom.sources.extracts import Extracts
 
@@ -97,8 +97,7 @@ class Sync:
         employees, *others = map(self._sources.read, tables)
         register_new_hires(self._database, employees, self._rules)
         keys = self._database.read(EMPLOYEE_KEYS).select("old_id", "employee_id")
-        fresh = staging.stage_employees(employees, *others, self._rules)
-        return materialize(fresh.drop("employee_id").join(keys, "old_id"))
+        return materialize(staging.stage_employees(employees, *others, self._rules, keys), COMPACT)
 
     def _sync_titles(self, staged: DataFrame) -> None:
         titles = staging.stage_titles(staged, self._rules)
@@ -129,7 +128,7 @@ class Sync:
         read = self._database.read
         rows = employee_rows(staged, read(STAGED_TITLE), read(STAGED_DEPARTMENT), self._rules)
         located = with_locations(rows, staged, read(staff.USER_ACCOUNT), read(STAGED_LOCATION))
-        checked = check_rows(materialize(located), staff.EMPLOYEE)
+        checked = check_rows(materialize(located, COMPACT), staff.EMPLOYEE)
         accepted = F.isnull("reject_reason")
         checked = checked.withColumn("location_id", F.when(accepted, F.col("location_id")))
         self._load_checked(staff.EMPLOYEE, checked.drop("outcome"))
@@ -143,7 +142,7 @@ class Sync:
         parts = (part.alias(f"_part{n}") for n, part in enumerate(identity))
         same = F.struct(*parts).alias("_same")
         kept = known.groupBy(same).agg(F.min(key).alias(key))
-        matched = materialize(rows.drop(key).select("*", same).join(kept, "_same", "left"))
+        matched = materialize(rows.drop(key).select("*", same).join(kept, "_same", "left"), COMPACT)
         start = first_free_key(self._database, known, key)
         if next_key(matched, key) < start:
             retire_keys(self._database, key, start)
@@ -176,10 +175,11 @@ def stored_profiles(database: Database) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("contact_type_id", contact)))["contact"]
     contacts = database.read(staff.CONTACT).groupBy("employee_id").agg(listed.alias("contacts"))
 
-    rows = database.read(staff.EMPLOYEE)
+    # Titles grow with the staff, so they are joined while the rows are still narrow.
+    rows = database.read(staff.EMPLOYEE).join(database.read(staff.TITLE), "title_id", "left")
     for children in (*map(database.read, (staff.USER_ACCOUNT, staff.ALIAS)), hires, contacts):
         rows = rows.join(children, "employee_id", "left")
-    for dimension in (staff.TITLE, staff.DEPARTMENT, staff.LOCATION):
+    for dimension in (staff.DEPARTMENT, staff.LOCATION):
         rows = rows.join(database.read(dimension), list(dimension.key), "left")
     shown = {"hire_date": F.col("entry_date"), "contacts": F.coalesce("contacts", F.array())}
     return rows.withColumns(shown).select("employee_id", F.struct(*_PROFILE).alias("profile"))
@@ -204,8 +204,9 @@ def profile_changes(before: DataFrame, after: DataFrame, keys: DataFrame) -> Dat
         .otherwise("unchanged")
     )
     return (
-        before.toDF("employee_id", "before")
-        .join(after.toDF("employee_id", "after"), "employee_id", "full")
-        .join(keys.select("old_id", "employee_id"), "employee_id")
+        keys.select("old_id", "employee_id")
+        .join(before.toDF("employee_id", "before"), "employee_id", "left")
+        .join(after.toDF("employee_id", "after"), "employee_id", "left")
+        .where(F.isnotnull("before") | F.isnotnull("after"))
         .select("old_id", "employee_id", action.alias("action"), "after.*")
     )
