@@ -126,7 +126,8 @@ def _join_in_cells(
     if not sizes:
         return left.join(right, on, how).select(*dict.fromkeys(left.columns + right.columns))
     tasks = task_count(left.sparkSession)
-    cell = [on, "_piece0", "_piece1"]
+    in_turn = _hash_alike(left, right, on)
+    cell = [on, "_piece0", "_piece1", *(["_task"] if in_turn else [])]
 
     def pieces(side: int) -> Column:
         most = tasks * _PIECES_PER_TASK
@@ -139,8 +140,13 @@ def _join_in_cells(
         own = F.pmod(F.hash(*rows.columns), pieces(side))
         others = F.explode(F.sequence(F.lit(0), pieces(1 - side) - 1))
         rows = rows.withColumn(f"_piece{side}", own).withColumn(f"_piece{1 - side}", others)
-        # Without a stated number, Spark would put cells with so little input back into one task.
-        return rows.repartition(tasks, *cell)
+        if not in_turn:
+            # Without a stated number, Spark would put cells with so little input into one task.
+            return rows.repartition(tasks, *cell)
+        # A key's cells go to the tasks in turn: they are too few for a hash to spread them evenly.
+        turn = F.col("_piece0").cast("bigint") * pieces(1) + F.col("_piece1")
+        task = F.pmod(F.hash(on) + turn, tasks).cast("int")
+        return rows.withColumn("_task", task).repartitionById(tasks, "_task")
 
     joined = dealt(left, 0).join(dealt(right, 1).withColumn("_matched", F.lit(True)), cell, how)
     # A key is cut only if it has rows, so a row that meets an empty piece has a match in another.
@@ -148,6 +154,12 @@ def _join_in_cells(
     return complete.select(*dict.fromkeys(left.columns + right.columns))
 
 
+def _hash_alike(left: DataFrame, right: DataFrame, on: str) -> bool:
+    """Whether equal keys have the same ``F.hash``, which takes one type and no collation."""
+    first, second = (rows.select(on).dtypes[0][1] for rows in (left, right))
+    return first == second and "collate" not in first
+
+
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 

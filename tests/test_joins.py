@@ -81,6 +81,30 @@ def test_a_key_with_little_input_and_much_output_is_split(spark, configure):
     assert share < 0.25 and rows == 1_500**2
 
 
+@pytest.mark.parametrize("estimate", [(1_000, 1_500), (1_250, 1_500), (1_750, 1_750)])
+def test_a_hot_key_is_split_evenly_whatever_its_estimated_size(spark, configure, estimate):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    left = spark.range(1_500).selectExpr("id div 1500 as key", "id * 2 as a")
+    right = spark.range(1_500).selectExpr("id div 1500 as key", "id * 2 + 1 as b")
+    share, rows = largest_share(join_many(left, right, "key", sizes={0: estimate}))
+    assert share < 0.17 and rows == 1_500**2
+
+
+@pytest.mark.parametrize(
+    ("left_key", "right_key", "hot"),
+    [
+        ("int(id % 20)", "id % 15", 0),
+        ("chr(97 + id % 20) collate utf8_lcase", "chr(65 + id % 15) collate utf8_lcase", "a"),
+    ],
+)
+def test_equal_keys_that_are_stored_differently_meet(spark, configure, left_key, right_key, hot):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    left = spark.range(60).selectExpr(f"{left_key} as key", "id as a")
+    right = spark.range(60).selectExpr(f"{right_key} as key", "id as b")
+    joined = join_many(left, right, "key", sizes={hot: (500, 500)})
+    assert bag(joined) == bag(left.join(right, "key", "left"))
+
+
 def test_children_of_ordinary_parents_share_one_shuffle_of_them(spark, hot_rows):
     children = [spark.range(100 + n).selectExpr("id + 1 as key", f"id as c{n}") for n in range(3)]
     joined = join_children(hot_rows, children, "key")
