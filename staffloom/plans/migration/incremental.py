@@ -1,6 +1,6 @@
 """Extending an earlier migration with new hires, without disturbing any key handed out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.dimensions import extract_dimension
@@ -25,11 +25,13 @@ TITLE_KEYS = Table(
 
 def register_new_hires(
     database: Database, employees: DataFrame, rules: Rules = DEFAULT_RULES
-) -> None:
+) -> Column:
     """Append the staged employees and titles that the key tables lack, under new keys.
 
     If the database holds a full migration, the first call takes over its keys as run 1. Titles
     are stored before the employees who refer to them, so an interrupted run can be repeated.
+
+    Returns a test of ``employee_id`` that no employee passes who was registered before.
     """
     if not database.exists(EMPLOYEE_KEYS) and database.exists(STAGED_TITLE):
         _adopt_staged_keys(database, rules)
@@ -40,16 +42,20 @@ def register_new_hires(
     spellings = _with_title_key(staff.select("title").distinct(), rules)
     unseen = where_unlisted(spellings, _with_title_key(titles, rules), "title_key")
     if hires.isEmpty() and unseen.isEmpty():
-        return
-    run = F.lit(next_key(known, "employee_run"))
+        return F.lit(False)
+    # Keys grow from run to run, so the highest is of the last run. Parquet skips those below it.
+    highest = next_key(known, "employee_id") - 1
+    latest = known.where(F.col("employee_id") >= highest)
+    run = F.lit(next_key(latest, "employee_run"))
 
     new_titles = extract_dimension(
         unseen, ["title"], "title_id", rules.comparable, start=next_key(titles, "title_id")
     )
     database.append(TITLE_KEYS, new_titles.withColumn("title_run", run))
 
-    keyed = with_generated_keys(known, hires, "employee_id", ["old_id"])
+    keyed = with_generated_keys(latest, hires, "employee_id", ["old_id"])
     _append_employees(database, keyed.withColumn("employee_run", run), rules)
+    return F.col("employee_id") > highest
 
 
 def registered_keys(database: Database) -> DataFrame:

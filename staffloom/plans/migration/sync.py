@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffloom.functions.text import fold
 from staffloom.operators.constraints import check_rows
-from staffloom.operators.mutations import UPDATED, next_key
+from staffloom.operators.mutations import UPDATED
 from staffloom.operators.ordering import number_rows
 from staffloom.operators.snapshots import have_same_rows
 from staffloom.parallel import run_together
@@ -30,7 +30,7 @@ from staffloom.schemas.staging import (
     STAGED_TITLE,
 )
 from staffloom.schemas.table import Table
-from staffloom.scratch import COMPACT, materialize
+from staffloom.scratch import COMPACT, checkpoint, materialize
 from staffloom.sources.database import Database, MissingTable
 from staffloom.sources.extracts import Extracts
 
@@ -74,7 +74,9 @@ class Sync:
             self._sources.verify(table)
         before = stored_profiles(database)
 
-        staged = self._stage_employees()
+        staged, is_hire = self._stage_employees()
+        has_hires = not staged.where(is_hire).isEmpty()
+        has_new_entries = has_hires and self._lacks(staff.ENTRY, is_hire)
         contacts = staging.stage_contacts(staged)
         steps = [
             partial(self._sync_titles, staged),
@@ -83,78 +85,100 @@ class Sync:
             lambda: self._sync_children(staff.USER_ACCOUNT, staging.stage_users(staged)),
             lambda: self._sync_children(staff.ALIAS, staging.stage_aliases(staged).drop("old_id")),
             lambda: self._sync_children(staff.CONTACT, contacts, "contact_type_id"),
-            lambda: self._load(staff.ENTRY, staging.stage_entries(staged)),
+            lambda: self._load(staff.ENTRY, staging.stage_entries(staged), has_new_entries),
             lambda: self._load(staff.CONTACT_TYPE, staging.stage_contact_types(database.spark)),
-            partial(self._store, STAGED_EMPLOYEE, staged),
+            partial(self._store, STAGED_EMPLOYEE, staged, has_hires),
         ]
         run_together(database.spark, steps)
-        self._sync_employees(staged)
+        self._sync_employees(staged, is_hire)
         keys = database.read_or_empty(EMPLOYEE_KEYS)
         return profile_changes(before, stored_profiles(database), keys)
 
-    def _stage_employees(self) -> DataFrame:
+    def _stage_employees(self) -> tuple[DataFrame, Column]:
+        """The staff under their lasting keys, and a test for those who got theirs just now."""
         tables = (legacy.LEGACY_EMPLOYEE, legacy.LEGACY_DEPARTMENT, legacy.DIRECTORY_EXPORT)
         employees, *others = map(self._sources.read, tables)
-        register_new_hires(self._database, employees, self._rules)
+        is_hire = register_new_hires(self._database, employees, self._rules)
         keys = self._database.read(EMPLOYEE_KEYS).select("old_id", "employee_id")
-        return materialize(staging.stage_employees(employees, *others, self._rules, keys), COMPACT)
+        staged = staging.stage_employees(employees, *others, self._rules, keys)
+        return materialize(staged, COMPACT), is_hire
 
     def _sync_titles(self, staged: DataFrame) -> None:
         titles = staging.stage_titles(staged, self._rules)
         known = self._database.read_or_empty(TITLE_KEYS)
-        rows = self._keyed(titles, known, "title_id", [self._rules.comparable("title")])
+        rows, _ = self._keyed(titles, known, "title_id", [self._rules.comparable("title")])
         self._load(staff.TITLE, self._store(STAGED_TITLE, rows))
 
     def _sync_departments(self, staged: DataFrame) -> None:
         departments = staging.stage_departments(staged, self._rules)
         forms = list(map(self._rules.comparable, ("department_number", "department_name")))
         known = self._database.read(STAGED_DEPARTMENT)
-        rows = self._keyed(departments, known, "department_id", forms)
+        rows, _ = self._keyed(departments, known, "department_id", forms)
         self._load(staff.DEPARTMENT, self._store(STAGED_DEPARTMENT, rows))
 
     def _sync_locations(self) -> None:
         sources = map(self._sources.read, (legacy.LEGACY_EMPLOYEE, legacy.LEGACY_LOCATION))
         sites = staging.stage_locations(*sources, self._rules)
         known = self._database.read(STAGED_LOCATION)
-        rows = self._keyed(sites, known, "location_id", [F.col("old_location_id")])
+        rows, _ = self._keyed(sites, known, "location_id", [F.col("old_location_id")])
         self._load(staff.LOCATION, self._store(STAGED_LOCATION, rows).drop("old_location_id"))
 
     def _sync_children(self, table: Table, rows: DataFrame, *told_apart_by: str) -> None:
         identity = list(map(F.col, ("employee_id", *told_apart_by)))
         known = self._database.read_offered(table)
-        self._load(table, self._keyed(rows, known, *table.key, identity))
+        keyed, has_new = self._keyed(rows, known, *table.key, identity)
+        self._load(table, keyed, has_new)
 
-    def _sync_employees(self, staged: DataFrame) -> None:
+    def _sync_employees(self, staged: DataFrame, is_hire: Column) -> None:
         read = self._database.read
         rows = employee_rows(staged, read(STAGED_TITLE), read(STAGED_DEPARTMENT), self._rules)
         located = with_locations(rows, staged, read(staff.USER_ACCOUNT), read(STAGED_LOCATION))
-        checked = check_rows(materialize(located, COMPACT), staff.EMPLOYEE)
+        located = materialize(located, COMPACT)
+        has_new = not located.where(is_hire).isEmpty() and self._lacks(staff.EMPLOYEE, is_hire)
+        checked = check_rows(located, staff.EMPLOYEE)
         accepted = F.isnull("reject_reason")
         checked = checked.withColumn("location_id", F.when(accepted, F.col("location_id")))
-        self._load_checked(staff.EMPLOYEE, checked.drop("outcome"))
-        self._store(LOCATION_EXCEPTIONS, checked.where(accepted & (F.col("outcome") != UPDATED)))
+        self._load_checked(staff.EMPLOYEE, checked.drop("outcome"), has_new)
+        exceptions = checked.where(accepted & (F.col("outcome") != UPDATED))
+        self._store(LOCATION_EXCEPTIONS, checkpoint(LOCATION_EXCEPTIONS.conform(exceptions)))
 
     def _keyed(
         self, rows: DataFrame, known: DataFrame, key: str, identity: Sequence[Column]
-    ) -> DataFrame:
-        """``rows`` under the ``known`` key of their ``identity``, or else new ones in its order."""
+    ) -> tuple[DataFrame, bool]:
+        """``rows`` under the ``known`` key of their ``identity``, or else new ones in its order.
+
+        The second result says whether any row got a new key.
+        """
         # Inside a struct, a null equals another.
         parts = (part.alias(f"_part{n}") for n, part in enumerate(identity))
         same = F.struct(*parts).alias("_same")
         kept = known.groupBy(same).agg(F.min(key).alias(key))
         matched = materialize(rows.drop(key).select("*", same).join(kept, "_same", "left"), COMPACT)
         start = first_free_key(self._database, known, key)
-        if next_key(matched, key) < start:
+
+        # One scan sets aside the new rows and, if it survives, the row with the highest key.
+        is_new = F.isnull(key)
+        newest = checkpoint(matched.where(is_new | (F.col(key) == start - 1)))
+        highest, new_rows = newest.agg(F.max(key), F.count_if(is_new)).first()
+        if highest is None:
             retire_keys(self._database, key, start)
-        new = matched.where(F.isnull(key)).select("*", "_same.*")
+        surviving = matched.where(~is_new).select(rows.columns)
+        if not new_rows:
+            return surviving, False
+        new = newest.where(is_new).select("*", "_same.*")
         new = number_rows(new, key, matched.select("_same.*").columns, start)
-        return matched.where(F.isnotnull(key)).select(rows.columns).union(new.select(rows.columns))
+        return surviving.union(checkpoint(new.select(rows.columns))), True
+
+    def _lacks(self, table: Table, is_hire: Column) -> bool:
+        """Whether ``table`` has no row of a hire yet, which Parquet's statistics can tell."""
+        return self._database.read_offered(table).where(is_hire).count() == 0
 
-    def _load(self, table: Table, rows: DataFrame) -> None:
-        self._load_checked(table, check_rows(table.by_position(rows), table))
+    def _load(self, table: Table, rows: DataFrame, has_new: bool = False) -> None:
+        self._load_checked(table, check_rows(table.by_position(rows), table), has_new)
 
-    def _load_checked(self, table: Table, checked: DataFrame) -> None:
-        if have_same_rows(checked, self._database.read_offered(table)):
+    def _load_checked(self, table: Table, checked: DataFrame, has_new: bool) -> None:
+        """Write the rows if they differ from storage, as they must if ``has_new`` keys."""
+        if not has_new and have_same_rows(checked, self._database.read_offered(table)):
             return
         if table == staff.CONTACT:
             for derived in (DECIDING_CHANGES, PHONE_BOOK):
@@ -162,9 +186,9 @@ class Sync:
         self._database.load(table, checked.orderBy(*table.key))
         logger.info("rewrote %s", table.name)
 
-    def _store(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _store(self, table: Table, rows: DataFrame, has_new: bool = False) -> DataFrame:
         stored = self._database.read(table)
-        unchanged = have_same_rows(table.conform(rows), stored)
+        unchanged = not has_new and have_same_rows(table.conform(rows), stored)
         return stored if unchanged else self._database.replace(table, rows)
 
 

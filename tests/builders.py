@@ -72,3 +72,14 @@ def account(number, **columns):
         "dn": f"CN=User {number},OU=Staff,DC=example,DC=org",
         **columns,
     }
+
+
+def workforce(size):
+    """Made-up extracts of employees who are all loaded, each with a login, nickname and phone."""
+    ids, shared = range(1, size + 1), {"dept_id": 1, "loc_id": 1, "manager_id": 1, "alias": "al"}
+    return {
+        "legacy_employee": [employee(id, mobile=f"512555{id:04}", **shared) for id in ids],
+        "legacy_department": [(1, "100", "Ops")],
+        "legacy_location": [(1, "HQ", "1 Main St", "", "Town", "TX", "78701", "5125550000")],
+        "directory_export": [account(id) for id in ids],
+    }

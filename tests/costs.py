@@ -18,6 +18,7 @@ def measured(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {id for job in tracker.getJobIdsForGroup(tag) for id in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(id) for id in ids if tracker.getStageInfo(id)]
+    cost.rows_read = sum(stage.inputRecords() for stage in stages)
     cost.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     cost.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     holding = [stage for stage in stages if stage.peakExecutionMemory()]

@@ -1,8 +1,13 @@
 """What the steps of a sync shuffle. The overlong texts are made up for the tests."""
 
 from staffloom.operators.snapshots import have_same_rows
-from staffloom.plans.migration.sync import profile_changes
-from tests.builders import bag
+from staffloom.plans.migration.runner import Migration
+from staffloom.plans.migration.sync import Sync, profile_changes
+from staffloom.schemas.legacy import LEGACY_EMPLOYEE
+from staffloom.schemas.staff import ALIAS, CONTACT, EMPLOYEE, ENTRY, USER_ACCOUNT
+from staffloom.sources.extracts import Extracts
+from tests.builders import bag, employee, frame, workforce, write_extracts
+from tests.company import company_tables
 from tests.costs import measured
 
 TEXT = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '/', n), 256)), '')"
@@ -35,3 +40,34 @@ def test_profiles_are_shuffled_once_to_be_compared_and_named(spark, configure):
     expected = [(0, "deleted"), (-500, "inserted"), *((-id, "unchanged") for id in range(1, 500))]
     assert bag([(row.old_id, row.action) for row in rows]) == bag(expected)
     assert cost.shuffled_bytes < 2.5 * 500 * TEXT_BYTES
+
+
+def test_a_few_hires_cost_few_passes_over_the_staff(spark, tmp_path, database):
+    later = Extracts(spark, write_extracts(tmp_path / "later", workforce(1_000)))
+    earlier = later.read(LEGACY_EMPLOYEE).where("id % 100 <> 0")
+    Migration(later.substituting(LEGACY_EMPLOYEE, earlier), database).run()
+    with measured(spark) as cost:
+        changes = Sync(later, database).run()
+    assert bag(changes, "action") == {("inserted",): 10, ("unchanged",): 990}
+    assert cost.rows_read < 60 * 1_000
+
+
+def test_hires_rewrite_only_the_tables_that_they_change(spark, company, editable):
+    editable.append(ENTRY, frame(spark, ENTRY, [(7, 7, None, 1)]))
+    people = company_tables(p101={"alias": "MAY"})["legacy_employee"]
+    people += [employee(200, mobile="5125550120")]
+    later = company.substituting(LEGACY_EMPLOYEE, frame(spark, LEGACY_EMPLOYEE, people))
+    tables = (EMPLOYEE, USER_ACCOUNT, ALIAS, ENTRY, CONTACT)
+    before = {table.name: editable.revision(table) for table in tables}
+    Sync(later, editable).run()
+    written = [table.name for table in tables if editable.revision(table) > before[table.name]]
+    assert written == ["alias", "contact"]
+
+
+def test_a_hire_without_an_id_is_left_out_and_a_repeated_one_is_quarantined(spark, company, editable):
+    hires = frame(spark, LEGACY_EMPLOYEE, [employee(id, alias="al") for id in (None, 200, 200)])
+    later = company.substituting(LEGACY_EMPLOYEE, company.read(LEGACY_EMPLOYEE).union(hires))
+    Sync(later, editable).run()
+    nicknames = editable.read(ALIAS).where("employee_id > 6")
+    assert bag(nicknames, "alias_id", "employee_id") == bag([(3, 8), (4, 8), (5, 9), (6, 9)])
+    assert bag(editable.read_quarantine(ENTRY), "entry_id") == {(8,): 2, (9,): 2}
