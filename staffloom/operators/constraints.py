reload_hr_database: let the loads and the row counts share their scans

Symptom: Every migration scanned its staged employees 14 times, and a reload counted each unchanged hand-kept table twice.
Evidence: With 100,000 employees a reload read 4,082,686 rows in 115 scans. Titles, departments, child key offsets and four key checks each made a pass of their own over the staged employees.
Fix: One grouping-sets pass gathers titles, departments and offsets, and one pass checks the keys of all four child tables; if it finds a flaw, each table is checked by itself as before. Counts of the same table share a scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3269 -> 2068 s, shuffle 6.75 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.81 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 10265 -> 6229 s, shuffle 40.49 -> 40.54 GB, spill 0.00 -> 0.00 GB, read 32.62 -> 32.47 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 2978 -> 2697 s, shuffle 6.73 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.80 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -31,14 +31,15 @@ def violation(required: Iterable[str], widths: Mapping[str, int]) -> Column:
     return F.when(missing, NULL_VALUE).when(too_wide, TOO_WIDE)
 
 
-def check_rows(rows: DataFrame, table: Table) -> DataFrame:
+def check_rows(rows: DataFrame, table: Table, key_is_sound: bool = False) -> DataFrame:
     """Add ``reject_reason``: the first of ``table``'s constraints that a row breaks, or null.
 
     All rows that share a key are rejected. A reason that a row already carries is kept. The keys
     are checked at once and by themselves, so whole rows are shuffled only if some key repeats.
+    ``key_is_sound`` says that they have already passed this check.
     """
     reasons = ["reject_reason"] if "reject_reason" in rows.columns else []
-    if not _key_is_sound(rows, table):
+    if not (key_is_sound or _key_is_sound(rows, table)):
         rows = flag_listed(rows, key_problems(rows, table.key), table.key, "_repeated")
         reasons.append(F.when(F.col("_repeated"), REPEATED_KEY))
     reasons.append(violation([*table.key, *table.required], table.widths))
@@ -54,6 +55,16 @@ def key_problems(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def integer_key_is_sound(rows: DataFrame, key: str, *within: str) -> bool:
+    """Whether ``key`` is never null, and never repeats in a group of the columns ``within``.
+
+    The keys are ticked off in bitmaps of 64, so consecutive ones shuffle a row per 64 keys.
+    """
+    ticked = f"bit_count(coalesce(bit_or(shiftleft(1L, int(`{key}` & 63))), 0L))"
+    bitmaps = rows.groupBy(*within, F.shiftright(key, 6))
+    return bitmaps.agg(F.expr(f"count(*) > {ticked} as is_flawed")).where("is_flawed").isEmpty()
+
+
 def require_unique_key(rows: DataFrame, table: Table) -> None:
     """Raise unless ``table``'s key is filled and unique in ``rows``."""
     if not _key_is_sound(rows, table):
@@ -102,13 +113,7 @@ def _one_row_each(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
 
 
 def _key_is_sound(rows: DataFrame, table: Table) -> bool:
-    """Whether no key is null or repeated.
-
-    Integer keys are ticked off in bitmaps of 64, so consecutive ones shuffle a row per 64 keys.
-    """
+    """Whether no key is null or repeated."""
     if [table.columns[name] for name in table.key] != ["bigint"]:
         return key_problems(rows, table.key).isEmpty()
-    (key,) = table.key
-    ticked = f"bit_count(coalesce(bit_or(shiftleft(1L, int(`{key}` & 63))), 0L))"
-    bitmaps = rows.groupBy(F.shiftright(key, 6)).agg(F.expr(f"count(*) > {ticked} as is_flawed"))
-    return bitmaps.where("is_flawed").isEmpty()
+    return integer_key_is_sound(rows, *table.key)

@@ -83,9 +83,14 @@ def tally_children(
     return parents.withColumns(sums)
 
 
-def last_child_numbers(parents: DataFrame, tallies: Sequence[str]) -> DataFrame:
-    """Turn each tally into the children of all parents up to this one, however they are stored."""
-    earlier = _in_earlier_ranges(parents, *map(F.max, tallies))
+def last_child_numbers(
+    parents: DataFrame, tallies: Sequence[str], totals: DataFrame | None = None
+) -> DataFrame:
+    """Turn each tally into the children of all parents up to this one, however they are stored.
+
+    ``totals`` hold the highest tallies of each ``RANGE``, if these have been found beforehand.
+    """
+    earlier = _in_earlier_ranges(parents if totals is None else totals, *map(F.max, tallies))
     return parents.withColumns({name: F.col(name) + more for name, more in zip(tallies, earlier)})
 
 

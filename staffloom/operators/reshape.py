@@ -29,19 +29,23 @@ def union_tagged(parts: Mapping[object, DataFrame], tag: str) -> DataFrame:
 def tabulate_counts(cells: Mapping[str, Mapping[str, DataFrame]], label: str) -> DataFrame:
     """Count many tables in one job: ``cells[row][column]`` becomes its number of rows.
 
-    The result names its rows in column ``label``. A cell that isn't given is null.
+    The result names its rows in column ``label``. A cell that isn't given is null. Cells of one
+    row that hold the same table share a scan.
     """
     parts = {(row, column): part for row in cells for column, part in cells[row].items()}
+    columns = dict.fromkeys((column for _, column in parts), "int")
     zeros = literal_rows(
         next(iter(parts.values())).sparkSession,
-        {label: "string", "column": "string", "rows": "int"},
-        [(*cell, 0) for cell in parts],
-    )
-    ones = (part.select(*map(F.lit, (*cell, 1))) for cell, part in parts.items())
-    totals = (
-        F.sum(F.when(F.col("column") == column, F.col("rows"))).alias(column)
-        for column in dict.fromkeys(column for _, column in parts)
+        {label: "string", **columns},
+        [(row, *(0 if column in cells[row] else None for column in columns)) for row in cells],
     )
+    ones = []
+    for (row, column), part in parts.items():
+        same = [name for name, other in cells[row].items() if other.sameSemantics(part)]
+        if column == same[0]:
+            marks = (1 if name in same else None for name in columns)
+            ones.append(part.select(*map(F.lit, (row, *marks))))
+    totals = (F.sum(column).alias(column) for column in columns)
     return reduce(DataFrame.union, ones, zeros).groupBy(label).agg(*totals)
 
 

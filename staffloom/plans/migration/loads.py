@@ -18,7 +18,11 @@ WITHHELD = "withheld"
 
 
 def load_table(
-    database: Database, table: Table, rows: DataFrame, all_or_nothing: bool = False
+    database: Database,
+    table: Table,
+    rows: DataFrame,
+    all_or_nothing: bool = False,
+    key_is_sound: bool = False,
 ) -> None:
     """Replace ``table`` with ``rows``, keys and all, quarantining those that break a constraint.
 
@@ -26,9 +30,10 @@ def load_table(
     whole statement in a database. Nothing is ever truncated or given a default.
 
     ``rows`` are read for the check and again for the write; checkpoint them if they are costly.
+    ``key_is_sound`` says that their keys have been checked already, which saves the first read.
     """
     offered = table.plus(reject_reason="string") if "reject_reason" in rows.columns else table
-    checked = check_rows(offered.conform(rows), table)
+    checked = check_rows(offered.conform(rows), table, key_is_sound)
     if all_or_nothing and not checked.where("reject_reason is not null").isEmpty():
         checked = checked.fillna({"reject_reason": WITHHELD})
     database.load(table, checked)

@@ -104,6 +104,7 @@ class Migration:
             self.staged.rules, self._all_or_nothing = settings
         else:
             self.start()
+            self.staged.prepare_all_loads()
         if self._all_or_nothing:
             self.load(*MIGRATED_TABLES)
             if not self.database.exists(LOAD_VIOLATIONS):
@@ -157,7 +158,8 @@ class Migration:
 
     def _load_once(self, table: Table) -> None:
         if not self.database.is_loaded(table):
-            load_table(self.database, table, self._offered_rows(table), self._all_or_nothing)
+            rows, key_is_sound = self._offered_rows(table), self.staged.has_sound_key(table)
+            load_table(self.database, table, rows, self._all_or_nothing, key_is_sound)
             logger.info("loaded %s", table.name)
 
     def _offered_rows(self, table: Table) -> DataFrame:

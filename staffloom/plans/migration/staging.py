@@ -5,8 +5,9 @@ or partitioned.
 """
 
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.ldap import guid_text
@@ -15,6 +16,7 @@ from staffloom.functions.text import capitalize_first
 from staffloom.operators.dimensions import extract_dimension
 from staffloom.operators.joins import where_listed
 from staffloom.operators.ordering import Numbering, last_child_numbers, number_rows, tally_children
+from staffloom.operators.ranges import RANGE
 from staffloom.parallel import run_together
 from staffloom.plans.migration.selection import (
     DEFAULT_RULES,
@@ -24,11 +26,37 @@ from staffloom.plans.migration.selection import (
     is_staff_account,
 )
 from staffloom.schemas.legacy import LEGACY_PHONE_COLUMNS
-from staffloom.schemas.staff import CONTACT, CONTACT_TYPE, CONTACT_TYPE_NAMES, HIRE_ENTRY_TYPE
+from staffloom.schemas.staff import (
+    ALIAS,
+    CONTACT,
+    CONTACT_TYPE,
+    CONTACT_TYPE_NAMES,
+    ENTRY,
+    HIRE_ENTRY_TYPE,
+    USER_ACCOUNT,
+)
 from staffloom.schemas.staging import STAGED_LOCATION, STAGED_PHONE_COLUMNS, TALLIED_EMPLOYEE
 from staffloom.scratch import COMPACT, checkpoint, materialize
 from staffloom.sources.literals import literal_rows
 
+# The tables whose rows and keys each come from a single staged employee.
+CHILD_TABLES = (USER_ACCOUNT, ALIAS, ENTRY, CONTACT)
+
+
+class StaffSummary(NamedTuple):
+    """All that ``stage_titles``, ``stage_departments`` and ``with_child_keys`` have to gather."""
+
+    titles: DataFrame
+    departments: DataFrame
+    totals: DataFrame
+
+
+class _Slot(NamedTuple):
+    """A child row that an employee ``with_child_keys`` may have: whether they do, and its key."""
+
+    is_filled: Column
+    key: Column
+
 
 def employee_numbering(staff: DataFrame) -> Numbering:
     """The order of the new keys, which is that of the legacy ids. Only these are read."""
@@ -64,10 +92,36 @@ def with_tallies(staff: DataFrame) -> DataFrame:
     return tally_children(staff, ["old_id"], children)
 
 
-def with_child_keys(staged: DataFrame) -> DataFrame:
+def with_child_keys(staged: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Turn the tallies of stored employees into the keys of their last child rows."""
-    tallies = [name for name in staged.columns if name.endswith("_tally")]
-    return last_child_numbers(staged, tallies) if tallies else staged
+    tallies = _tallies(staged)
+    return last_child_numbers(staged, tallies, totals) if tallies else staged
+
+
+def summarize_staff(staged: DataFrame) -> StaffSummary:
+    """The distinct titles, the distinct departments and each range's tallies, in one scan."""
+    groups = (["title"], ["department_number", "department_name", "object_guid"], [RANGE])
+    # Departments depend only on whether there is a GUID; its value would keep all rows apart.
+    rows = staged.withColumn("object_guid", F.when(F.isnotnull("object_guid"), True))
+    summary = checkpoint(
+        rows.groupingSets(groups, *(name for group in groups for name in group)).agg(
+            *(F.max(name).alias(name) for name in _tallies(staged)),
+            *((F.grouping(group[0]) == 0).alias(f"by_{group[0]}") for group in groups),
+        )
+    )
+    return StaffSummary(*(summary.where(f"by_{group[0]}") for group in groups))
+
+
+def child_keys(staged: DataFrame) -> DataFrame:
+    """In one scan, the ``key`` of every child row; ``child`` indexes ``CHILD_TABLES``."""
+    slots = _child_slots()
+    children = [
+        F.struct(F.lit(n).alias("child"), slot.is_filled.alias("is_filled"), slot.key.alias("key"))
+        for n, table in enumerate(CHILD_TABLES)
+        for slot in slots[table.name]
+    ]
+    wide = staged.select(*(child.alias(f"slot{n}") for n, child in enumerate(children)))
+    return wide.select(F.inline(F.array(*wide.columns))).where("is_filled").drop("is_filled")
 
 
 def stage_employees(
@@ -132,15 +186,14 @@ def stage_departments(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def stage_contacts(staged: DataFrame) -> DataFrame:
     """One row per valid phone of employees ``with_child_keys``, keyed by employee and type."""
-    phones = []
-    for kind, name in STAGED_PHONE_COLUMNS.items():
-        later = (column for other, column in STAGED_PHONE_COLUMNS.items() if other > kind)
-        phones += [F.expr(f"{kind}L"), F.col(name), count_valid_numbers(later)]
+    phones, keys = [], {}
+    for (kind, name), slot in zip(STAGED_PHONE_COLUMNS.items(), _child_slots()[CONTACT.name]):
+        keys[f"{name}_key"] = slot.key
+        phones += [F.expr(f"{kind}L"), F.col(name), F.col(f"{name}_key")]
     stacked = F.stack(F.lit(len(STAGED_PHONE_COLUMNS)), *phones)
-    last_key = F.col("contact_tally").alias("last_key")
     return (
-        staged.select("employee_id", last_key, stacked.alias("contact_type_id", "contact", "later"))
-        .withColumn("contact_id", F.expr("last_key - later"))
+        staged.withColumns(keys)
+        .select("employee_id", stacked.alias("contact_type_id", "contact", "contact_id"))
         .where(is_valid_number("contact"))
         .select(*CONTACT.columns)
     )
@@ -153,15 +206,16 @@ def stage_contact_types(spark: SparkSession) -> DataFrame:
 
 def stage_aliases(staged: DataFrame) -> DataFrame:
     """The nicknames of employees ``with_child_keys``, empty ones included."""
-    key = F.col("alias_tally").alias("alias_id")
-    return staged.where("alias is not null").select(key, "employee_id", "alias", "old_id")
+    (slot,) = _child_slots()[ALIAS.name]
+    named = staged.where(slot.is_filled)
+    return named.select(slot.key.alias("alias_id"), "employee_id", "alias", "old_id")
 
 
 def stage_users(staged: DataFrame) -> DataFrame:
     """The logins of those employees ``with_child_keys`` who have one."""
-    key = F.col("user_tally").alias("user_id")
-    users = staged.where("username is not null")
-    return users.select(key, "employee_id", "username", "object_guid")
+    (slot,) = _child_slots()[USER_ACCOUNT.name]
+    users = staged.where(slot.is_filled)
+    return users.select(slot.key.alias("user_id"), "employee_id", "username", "object_guid")
 
 
 def stage_entries(staff: DataFrame) -> DataFrame:
@@ -180,6 +234,24 @@ def stage_managers(staff: DataFrame) -> DataFrame:
     return where_listed(staff.select("employee_id", "old_id"), managers, "old_id")
 
 
+def _tallies(staged: DataFrame) -> list[str]:
+    return [name for name in staged.columns if name.endswith("_tally")]
+
+
+def _child_slots() -> dict[str, list[_Slot]]:
+    """An employee's slots in each of the ``CHILD_TABLES``; those for contacts in order of type."""
+    phones = list(STAGED_PHONE_COLUMNS.values())
+    return {
+        USER_ACCOUNT.name: [_Slot(F.isnotnull("username"), F.col("user_tally"))],
+        ALIAS.name: [_Slot(F.isnotnull("alias"), F.col("alias_tally"))],
+        ENTRY.name: [_Slot(F.lit(True), F.col("employee_id"))],
+        CONTACT.name: [
+            _Slot(is_valid_number(name), F.col("contact_tally") - count_valid_numbers(phones[n:]))
+            for n, name in enumerate(phones, 1)
+        ],
+    }
+
+
 def _accounts(export: DataFrame, rules: Rules) -> DataFrame:
     """Per ``payroll_key``, the number of its staff accounts, and their details if there is one."""
     return materialize(

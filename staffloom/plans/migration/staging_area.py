@@ -5,6 +5,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from staffloom.operators.constraints import integer_key_is_sound
 from staffloom.plans.migration import staging
 from staffloom.plans.migration.selection import DEFAULT_RULES, Rules
 from staffloom.schemas.legacy import (
@@ -39,10 +40,13 @@ class StagingArea:
         self._locks = {table.name: Lock() for table in STAGING_TABLES}
         self._keying = Lock()
         self._parents: DataFrame | None = None
+        self._summary: staging.StaffSummary | None = None
+        self._child_keys_are_sound = False
 
     def clear(self) -> None:
         """Drop whatever an earlier migration staged."""
-        self._parents = None
+        self._parents = self._summary = None
+        self._child_keys_are_sound = False
         for table in STAGING_TABLES:
             self._database.drop(table)
 
@@ -55,11 +59,21 @@ class StagingArea:
         sources = map(self._sources.read, (LEGACY_EMPLOYEE, LEGACY_DEPARTMENT, DIRECTORY_EXPORT))
         return self._stored(TALLIED_EMPLOYEE, lambda: staging.stage_employees(*sources, self.rules))
 
+    def prepare_all_loads(self) -> None:
+        """Gather in two scans of the employees what each load would otherwise scan them for."""
+        self._summary = staging.summarize_staff(self.employees())
+        keys = staging.child_keys(self.parents())
+        self._child_keys_are_sound = integer_key_is_sound(keys, "key", "child")
+
+    def has_sound_key(self, table: Table) -> bool:
+        """Whether ``prepare_all_loads`` has found no null or repeated key for ``table``."""
+        return self._child_keys_are_sound and table in staging.CHILD_TABLES
+
     def parents(self) -> DataFrame:
         """The staged employees with the keys of their child rows, worked out once for all kinds."""
         with self._keying:
             if self._parents is None:
-                self._parents = staging.with_child_keys(self.employees())
+                self._parents = staging.with_child_keys(self.employees(), self._staff().totals)
             return self._parents
 
     def locations(self) -> DataFrame:
@@ -70,15 +84,23 @@ class StagingArea:
     def titles(self) -> DataFrame:
         """The staged titles."""
         return self._stored(
-            STAGED_TITLE, lambda: staging.stage_titles(self.employees(), self.rules)
+            STAGED_TITLE, lambda: staging.stage_titles(self._staff().titles, self.rules)
         )
 
     def departments(self) -> DataFrame:
         """The staged departments."""
         return self._stored(
-            STAGED_DEPARTMENT, lambda: staging.stage_departments(self.employees(), self.rules)
+            STAGED_DEPARTMENT,
+            lambda: staging.stage_departments(self._staff().departments, self.rules),
         )
 
+    def _staff(self) -> staging.StaffSummary:
+        """The summary if there is one. Otherwise the employees themselves serve for each part."""
+        if self._summary is not None:
+            return self._summary
+        employees = self.employees()
+        return staging.StaffSummary(employees, employees, employees)
+
     def _stored(self, table: Table, stage: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[table.name]:
             if not self._database.exists(table):

@@ -5,9 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from staffloom.plans.migration.staging import stage_employees
+from staffloom.operators.reshape import tabulate_counts
+from staffloom.plans.migration.runner import Migration
+from staffloom.plans.migration.staging import CHILD_TABLES, child_keys, stage_employees
 from staffloom.schemas.legacy import DIRECTORY_EXPORT, LEGACY_DEPARTMENT, LEGACY_EMPLOYEE
-from tests.builders import account, bag, employee, frame
+from staffloom.schemas.staff import ALIAS, CONTACT, DEPARTMENT, EMPLOYEE, TITLE
+from staffloom.schemas.staging import TALLIED_EMPLOYEE
+from staffloom.sources.database import Database
+from staffloom.sources.extracts import Extracts
+from tests.builders import account, bag, employee, frame, workforce, write_extracts
 from tests.costs import measured
 
 
@@ -40,3 +46,50 @@ def test_migrated_tables_are_stored_compactly(migrated):
     files = [pq.read_metadata(path) for path in Path(migrated.root).rglob("part-*.parquet")]
     groups = [file.row_group(0) for file in files if file.num_rows]
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
+def test_the_loads_share_their_passes_over_the_staff(spark, tmp_path, database):
+    sources = Extracts(spark, write_extracts(tmp_path / "sources", workforce(1_000)))
+    with measured(spark) as cost:
+        Migration(sources, database).run()
+    assert database.read(EMPLOYEE).count() == 1_000
+    assert cost.rows_read < 18 * 1_000
+
+
+def test_shared_passes_change_nothing_for_null_or_repeated_rows(spark, company, small_ranges):
+    people = company.read(LEGACY_EMPLOYEE)
+    people = people.union(people).union(frame(spark, LEGACY_EMPLOYEE, [employee(None, alias="")]))
+    sources = company.substituting(LEGACY_EMPLOYEE, people)
+    tables = (*CHILD_TABLES, TITLE, DEPARTMENT)
+    shared, separate = (Migration(sources, Database.temporary(spark)) for _ in range(2))
+    shared.staged.prepare_all_loads()
+    for migration in (shared, separate):
+        migration.load(*tables)
+    for table in tables:
+        assert bag(shared.database.read(table)) == bag(separate.database.read(table))
+    stored = enumerate(map(separate.database.read, CHILD_TABLES))
+    keys = [(child, row[0]) for child, rows in stored for row in rows.collect()]
+    assert bag(child_keys(shared.staged.parents())) == bag(keys)
+
+
+def test_the_shared_key_check_lets_no_repeated_key_through(spark, company, database):
+    tallies = {"key_range": 0, "alias_tally": 1, "user_tally": 0}
+    same = {"alias": "Al", "phone": 5125550111, **tallies}
+    rows = [{"employee_id": n, "contact_tally": n, **same} for n in (1, 2)]
+    database.replace(TALLIED_EMPLOYEE, frame(spark, TALLIED_EMPLOYEE, rows))
+    migration = Migration(company, database)
+    migration.staged.prepare_all_loads()
+    migration.load(ALIAS, CONTACT)
+    assert bag(database.read_offered(ALIAS), "reject_reason") == {("repeated_key",): 2}
+    assert bag(database.read(CONTACT), "contact_id") == {(1,): 1, (2,): 1}
+
+
+def test_a_table_that_fills_two_cells_is_counted_once(spark, migrated):
+    cells = {
+        "twice": {"before": migrated.read(CONTACT), "after": migrated.read(CONTACT)},
+        "empty": {"after": migrated.read(CONTACT).limit(0)},
+    }
+    with measured(spark) as cost:
+        counts = bag(tabulate_counts(cells, "name"))
+    assert counts == bag([("twice", 5, 5), ("empty", None, 0)])
+    assert cost.rows_read < 2 * 5
