@@ -83,15 +83,15 @@ def find_by_phone(
     still come from all employees.
     """
 
-    def searched(rows: DataFrame) -> DataFrame:
-        if isinstance(phones, str):
-            return rows.where(F.col("searched_phone") == phones.rstrip(" "))
-        numbers = phones.select(F.rtrim("phone").alias("searched_phone"))
+    def searched(rows: DataFrame, wanted: str | DataFrame) -> DataFrame:
+        if isinstance(wanted, str):
+            return rows.where(F.col("searched_phone") == wanted.rstrip(" "))
+        numbers = wanted.select(F.rtrim("phone").alias("searched_phone"))
         return where_listed(rows, numbers, "searched_phone")
 
     contacts = database.read(CONTACT)
-    matches = searched(contacts.withColumn("searched_phone", F.rtrim("contact")))
-    holders = materialize(matches.select("employee_id"))
+    matches = searched(contacts.withColumn("searched_phone", F.rtrim("contact")), phones)
+    holders = materialize(matches.selectExpr("employee_id", "searched_phone as phone"))
     nearby = near_keys(holders, "employee_id")
 
     def only_holders() -> DataFrame:
@@ -101,7 +101,9 @@ def find_by_phone(
     profiles = _profiles(database, only_holders, organizations, answer_forms, nearby)
     carried = F.array_distinct(F.array(*map(F.rtrim, PROFILE_PHONE_COLUMNS.values())))
     number = F.explode(F.array_compact(carried))
-    return searched(profiles.select(number.alias("searched_phone"), "*"))
+    # The holders list every requested number that a profile carries, so requests are read once.
+    matched = phones if isinstance(phones, str) else holders
+    return searched(profiles.select(number.alias("searched_phone"), "*"), matched)
 
 
 def _with_managers(database: Database) -> DataFrame:

@@ -5,8 +5,10 @@ import pytest
 from staffloom.plans.directory.contacts import contact_lists, contacts_full, typed_contacts
 from staffloom.plans.directory.export import export_profiles, profile_documents, read_profiles
 from staffloom.plans.directory.profiles import employee_directory, find_by_phone
+from staffloom.schemas.feeds import LOOKUP_REQUESTS
 from staffloom.schemas.staff import ANSWER_LONG, ANSWER_WIDE, CONTACT, ORGANIZATIONS
-from tests.builders import bag, frame
+from staffloom.sources.extracts import Extracts
+from tests.builders import bag, frame, write_extracts
 from tests.company import HELP_DESK
 from tests.comparison import physical_plan
 
@@ -81,6 +83,15 @@ def test_contacts_are_read_once(migrated, configure):
     assert len(scans_of(found, "contact_type_id")) == 1 and "LeftSemi" not in physical_plan(found)
 
 
+def test_requests_are_read_once_whether_null_repeated_or_unmatched(spark, migrated, tmp_path):
+    numbers = (HELP_DESK, HELP_DESK, HELP_DESK + " ", " 5125550122", "5125550114", "", None)
+    requests = [{"request_id": 1, "phone": number} for number in numbers]
+    extracts = Extracts(spark, write_extracts(tmp_path, {LOOKUP_REQUESTS.name: requests}))
+    found = find_by_phone(*tables(migrated), extracts.read(LOOKUP_REQUESTS))
+    assert bag(found, "searched_phone", "employee_id") == bag([(HELP_DESK, 2), (HELP_DESK, 3)])
+    assert not [path for path in found.inputFiles() if LOOKUP_REQUESTS.name in path]
+
+
 def test_filters_on_a_department_or_a_number_reach_the_scans(migrated, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     department = employee_directory(*tables(migrated)).where("department_id = 2")
